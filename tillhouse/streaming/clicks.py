@@ -1,0 +1,244 @@
+"""Streams of clicks: silver clickstream, hourly traffic, trending products and abandoned carts."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.entities import CLICKSTREAM, INGESTED_AT, PRODUCTS, SOURCE_FILE
+from tillhouse.functions.clicks import VISIT_GAP, is_event, time_of
+from tillhouse.functions.dates import HOUR, micros, slot_start, time_slot, within
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import earliest_per_key, require, top_per_group
+from tillhouse.operators.sessions import assign_sessions
+from tillhouse.runtime import checkpoint, checkpoint_and_measure, concurrently, stack
+from tillhouse.sources.shop import ShopData
+from tillhouse.sources.warehouse import Progress, Warehouse
+from tillhouse.streaming.batches import catch_up, value_range
+from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
+
+# Trending windows start every slide and last this many slides.
+TREND_SLIDE = timedelta(hours=6)
+TREND_SLIDES = 4
+
+
+def follow_click_dedupe(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append each event to silver clickstream when it is first delivered, and return that table.
+
+    The stored ids are the memory, so a copy is recognised however late it comes. Trackers number
+    events in sequence, which lets a batch skip the files outside its range of ids.
+    """
+    events = (
+        require(clicks, *CLICKSTREAM.required)
+        .select(*CLICKSTREAM.fields.names, "context.*", INGESTED_AT, SOURCE_FILE)
+        .drop("context")
+    )
+    silver = warehouse.table(CLICKSTREAM.silver_table, events.schema)
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        stored = silver.read().where(F.col("event_id").between(*value_range(batch, "event_id")))
+        first_copies = earliest_per_key(batch, ["event_id"], [INGESTED_AT, "event_ts"])
+        silver.append(first_copies.join(stored, "event_id", "left_anti"), progress)
+
+    catch_up(events, warehouse, "click_dedupe", apply)
+    return silver.read()
+
+
+def follow_hourly_traffic(
+    clicks: DataFrame, warehouse: Warehouse, allowed_delay: timedelta = timedelta(hours=72)
+) -> DataFrame:
+    """Keep `hourly_traffic` current, with exact event and visitor counts per hour and event type.
+
+    A row loaded more than `allowed_delay` after it happened goes to `late_clicks` and is only
+    counted as late. So a batch has to recount no more than the hours of that delay.
+    """
+    group = ["hour_start", "event_type"]
+    hour = time_slot("event_ts", HOUR)
+    on_time = within("event_ts", INGESTED_AT, allowed_delay)
+    late_clicks = warehouse.table("late_clicks")
+    counted = warehouse.table(
+        "hourly_traffic_events",
+        "hour_start timestamp, event_type string, event_id long, visitor_id string",
+    )
+    traffic = warehouse.table(
+        "hourly_traffic",
+        "hour_start timestamp, event_type string, event_count long, visitor_count long, late_rows long",
+    )
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        hourly = batch.withColumn("hour_start", slot_start(hour, HOUR))
+        events = hourly.where(on_time).select(*counted.schema.names)
+        hours = (slot_start(F.lit(end), HOUR) for end in value_range(batch.where(on_time), hour))
+        recounts = (
+            events.union(counted.read().where(F.col("hour_start").between(*hours)))
+            .groupBy(*group)
+            .agg(
+                F.count_distinct("event_id").alias("event_count"),
+                F.count_distinct("visitor_id").alias("visitor_count"),
+            )
+        )
+        late = hourly.where(~on_time).select(*group, F.lit(1).alias("late_rows"))
+        # Distinct counts only grow, so the greater of the stored and the recounted one is current.
+        totals = stack([traffic.read(), recounts, late]).groupBy(*group).agg(
+            F.zeroifnull(F.max("event_count")).alias("event_count"),
+            F.zeroifnull(F.max("visitor_count")).alias("visitor_count"),
+            F.zeroifnull(F.sum("late_rows")).alias("late_rows"),
+        )
+        concurrently(
+            warehouse.spark,
+            {
+                "late": partial(late_clicks.append, batch.where(~on_time), progress),
+                "counted": partial(counted.append, events, progress),
+                "totals": partial(traffic.replace, totals, progress),
+            },
+        )
+
+    catch_up(require(clicks, *CLICKSTREAM.required), warehouse, "hourly_traffic", apply)
+    return traffic.read()
+
+
+def follow_trending_products(
+    clicks: DataFrame, products: DataFrame, warehouse: Warehouse, top: int = 10
+) -> DataFrame:
+    """Keep `trending_products` current: the known products with most viewers in each sliding day.
+
+    A batch recounts only the products and windows that it has views for. Viewer counts never fall,
+    so the new leaders are found among those and the old leaders.
+    """
+    seen = warehouse.table("trending_views", "slide long, product_id string, visitor_id string")
+    trending = warehouse.table(
+        "trending_products",
+        "window_start timestamp, view_rank int, product_id string, category string, viewers long",
+    )
+    entry = ["window_start", "product_id"]
+    reach = TREND_SLIDES - 1
+
+    def in_windows(views: DataFrame) -> DataFrame:
+        starts = [slot_start(F.col("slide") - back, TREND_SLIDE) for back in range(TREND_SLIDES)]
+        return views.withColumn("window_start", F.explode(F.array(*starts)))
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        first, last = value_range(batch, "slide")
+        nearby = seen.read().where(F.col("slide").between(first - reach, last + reach))
+        touched = in_windows(batch).select(*entry).distinct()
+        recounts = (
+            in_windows(batch)
+            .union(lookup(in_windows(nearby), touched, entry, "left_semi"))
+            .groupBy(*entry)
+            .agg(F.count_distinct("visitor_id").alias("viewers"))
+            .join(products.select("product_id", "category"), "product_id")
+        )
+        contenders = (
+            stack([trending.read(), recounts])
+            .groupBy(*entry)
+            .agg(F.max_by("category", "viewers").alias("category"), F.max("viewers").alias("viewers"))
+        )
+        leaders = top_per_group(
+            contenders, ["window_start"], [F.desc("viewers"), "product_id"], top, "view_rank"
+        )
+        concurrently(
+            warehouse.spark,
+            {
+                "views": partial(seen.append, batch.distinct(), progress),
+                "leaders": partial(trending.replace, leaders.select(*trending.schema.names), progress),
+            },
+        )
+
+    views = require(clicks.where(is_event("product_view")), "visitor_id", "event_ts", "product_id")
+    slides = views.select(time_slot("event_ts", TREND_SLIDE).alias("slide"), "product_id", "visitor_id")
+    catch_up(slides, warehouse, "trending_products", apply)
+    return trending.read()
+
+
+def follow_abandoned_carts(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep `carts` current, and return the products that were in a cart when its visit ended.
+
+    The table has a row per visit and cart product, and one without a product for the visit's other
+    clicks. A batch reopens its visitors' recent visits and groups them anew with its clicks, so a
+    late click can extend a visit, join two, or show that a cart was bought after all.
+    """
+    visit = ["visitor_id", "session_start"]
+    marks = {"added_at": "add_to_cart", "removed_at": "remove_from_cart", "bought_at": "purchase"}
+    # A click enters as a visit of its own.
+    visits = require(clicks, "visitor_id", "event_ts").select(
+        "visitor_id",
+        F.col("event_ts").alias("session_start"),
+        F.col("event_ts").alias("session_end"),
+        F.when(is_event("add_to_cart", "remove_from_cart"), F.col("product_id")).alias("product_id"),
+        *(time_of(event_type).alias(mark) for mark, event_type in marks.items()),
+    )
+    carts = warehouse.table("carts", visits.schema)
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        reaches_back_to = F.min(F.unix_micros("session_start")) - micros(VISIT_GAP)
+        visitors, overall = checkpoint_and_measure(
+            batch.groupBy("visitor_id").agg(reaches_back_to.alias("since")), since=F.min("since")
+        )
+        ended = F.col("session_end")
+        recent = carts.read().where(ended >= F.timestamp_micros(F.lit(overall["since"]).cast("long")))
+        reopened = checkpoint(
+            lookup(recent, visitors, "visitor_id", "left_semi", ended >= F.timestamp_micros("since"))
+        )
+        pieces = batch.union(reopened).withColumnsRenamed({"session_start": "from", "session_end": "to"})
+        regrouped = (
+            assign_sessions(pieces, "visitor_id", "from", VISIT_GAP, end="to")
+            .groupBy(*visit, "session_end", "product_id")
+            .agg(*(F.max(mark).alias(mark) for mark in marks))
+        )
+        stale = reopened.select(*visit).distinct()
+        carts.rewrite(stale, lambda rows: lookup(rows, stale, visit, "left_anti").union(regrouped), progress)
+
+    catch_up(visits, warehouse, "abandoned_carts", apply)
+
+    def after_last_add(mark: str) -> Column:
+        return (F.col(mark) >= F.col("added_at")).eqNullSafe(True)
+
+    stored = carts.read()
+    in_cart = require(stored, "product_id", "added_at").where(~after_last_add("removed_at"))
+    purchases = require(stored, "bought_at").select(*visit, "bought_at")
+    products = in_cart.drop("removed_at", "bought_at")
+    return lookup(products, purchases, visit, "left_anti", where=after_last_add("bought_at"))
+
+
+def _browsing(shop: ShopData) -> DataFrame:
+    """All clicks, with just the columns that say who did what with which product, and when."""
+    columns = ["visitor_id", "event_type", "product_id", "event_ts", INGESTED_AT]
+    return shop.bronze(CLICKSTREAM).select(*columns)
+
+
+def stream_click_dedupe(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Build silver clickstream from the bronze stream, with each event once."""
+    follow = partial(follow_click_dedupe, warehouse=Warehouse(spark))
+    return replay([ShopData(spark, data_dir).bronze(CLICKSTREAM)], follow, batches)
+
+
+def stream_hourly_traffic(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Count events and visitors per hour from the bronze stream, setting late rows aside."""
+    follow = partial(follow_hourly_traffic, warehouse=Warehouse(spark))
+    return replay([ShopData(spark, data_dir).bronze(CLICKSTREAM)], follow, batches)
+
+
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """The ten most viewed products of every 24-hour window, from the bronze stream."""
+    shop = ShopData(spark, data_dir)
+    follow = partial(
+        follow_trending_products, products=shop.silver(PRODUCTS), warehouse=Warehouse(spark)
+    )
+    return replay([_browsing(shop)], follow, batches)
+
+
+def stream_abandoned_carts(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """The products left in a cart at the end of each visit, from the bronze stream."""
+    follow = partial(follow_abandoned_carts, warehouse=Warehouse(spark))
+    return replay([_browsing(ShopData(spark, data_dir))], follow, batches)

@@ -1,0 +1,240 @@
+"""Streams of orders: keeping silver and daily sales current, and waiting for what is missing."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.entities import CLICKSTREAM, CUSTOMERS, INGESTED_AT, ORDER_LINES, ORDERS, Entity
+from tillhouse.functions.clicks import is_event
+from tillhouse.functions.dates import utc_date, within
+from tillhouse.functions.money import line_amount
+from tillhouse.gold.facts import touched_orders
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import require
+from tillhouse.runtime import checkpoint, concurrently, stack
+from tillhouse.silver.merge import current_rows, merge_rows
+from tillhouse.sources.shop import ShopData
+from tillhouse.sources.warehouse import Progress, Warehouse
+from tillhouse.streaming.batches import catch_up, interleave, part, value_range
+from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
+
+# Revenue is kept as a decimal, so that taking an amount back leaves no rounding error behind.
+_REVENUE = "decimal(38,10)"
+
+_BEFORE_ANY_LOAD = date(1900, 1, 1)
+
+
+def follow_merge(bronze: DataFrame, warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """Upsert each batch of bronze rows into the entity's silver table, and return that table."""
+    silver = warehouse.table(entity.silver_table, entity.silver_schema)
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        merge_rows(silver, batch, entity, progress)
+
+    catch_up(bronze, warehouse, f"merge_{entity.name}", apply)
+    return silver.read()
+
+
+def _daily_figures(orders: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its day, given all bronze versions of it and of its lines."""
+    totals = (
+        current_rows(lines, ORDER_LINES)
+        .groupBy("order_id")
+        .agg(
+            F.lit(sign).alias("order_count"),
+            (sign * F.count("*")).alias("line_count"),
+            (sign * F.count(line_amount())).alias("priced_lines"),
+            F.sum((sign * line_amount()).try_cast(_REVENUE)).alias("revenue"),
+        )
+    )
+    dates = current_rows(orders, ORDERS).select("order_id", "order_date")
+    return dates.join(totals, "order_id").drop("order_id")
+
+
+def follow_daily_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep `live_daily_sales` current and return orders, lines and revenue per order date.
+
+    For the orders that a batch touches, the figures so far are taken back and the new ones added.
+    So a line may come before its order, be amended, or move with its order to another day.
+    """
+    seen_orders = warehouse.table("daily_sales_orders", orders.schema)
+    seen_lines = warehouse.table("daily_sales_lines", lines.schema)
+    figures = ["order_count", "line_count", "priced_lines", "revenue"]
+    mart = warehouse.table(
+        "live_daily_sales",
+        f"order_date date, order_count long, line_count long, priced_lines long, revenue {_REVENUE}",
+    )
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        new_orders, new_lines = part(batch, "orders"), part(batch, "lines")
+        touched = checkpoint(touched_orders(new_orders, new_lines))
+        old_orders = lookup(seen_orders.read(), touched, "order_id", "left_semi")
+        old_lines = lookup(seen_lines.read(), touched, "order_id", "left_semi")
+        taken_back = _daily_figures(old_orders, old_lines, sign=-1)
+        added = _daily_figures(old_orders.union(new_orders), old_lines.union(new_lines), sign=1)
+        days = (
+            stack([mart.read(), taken_back, added])
+            .groupBy("order_date")
+            .agg(*(F.sum(figure).alias(figure) for figure in figures))
+        )
+        # The mart goes first: it has to be computed from tables that lack this batch.
+        mart.replace(days.where(F.col("line_count") > 0), progress)
+        concurrently(
+            warehouse.spark,
+            {
+                "orders": partial(seen_orders.append, new_orders, progress),
+                "lines": partial(seen_lines.append, new_lines, progress),
+            },
+        )
+
+    both = interleave(
+        orders=require(orders, *ORDERS.required), lines=require(lines, *ORDER_LINES.required)
+    )
+    catch_up(both, warehouse, "daily_sales", apply)
+    revenue = F.when(F.col("priced_lines") > 0, F.col("revenue").cast("double"))
+    return mart.read().withColumn("revenue", revenue).drop("priced_lines")
+
+
+def follow_orphan_hold(
+    orders: DataFrame, customers: DataFrame, known_customers: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Pass orders to `admitted_orders` once their customer is known; the rest wait in `held_orders`.
+
+    Returns each order and customer that had to wait beyond the day of its arrival, and for how long.
+    """
+    arrivals = warehouse.table("customer_arrivals", "customer_id string, known_on date")
+    held = warehouse.table("held_orders", orders.schema)
+    admitted = warehouse.table("admitted_orders", f"{orders.schema.toDDL()}, known_on date")
+    known_from_start = known_customers.select("customer_id", F.lit(_BEFORE_ANY_LOAD).alias("known_on"))
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        new_customers = part(batch, "customers")
+        known = (
+            stack([known_from_start, arrivals.read(), new_customers])
+            .groupBy("customer_id")
+            .agg(F.min("known_on").alias("known_on"))
+        )
+        waiting = checkpoint(lookup(held.read().union(part(batch, "orders")), known, "customer_id"))
+        concurrently(
+            warehouse.spark,
+            {
+                "customers": partial(arrivals.append, new_customers.distinct(), progress),
+                "orders": partial(admitted.append, require(waiting, "known_on"), progress),
+            },
+        )
+        # Released orders leave the hold last, when they are safely in the other table.
+        held.replace(waiting.where(F.isnull("known_on")).drop("known_on"), progress)
+
+    both = interleave(
+        orders=require(orders, *ORDERS.required),
+        customers=require(customers, "customer_id").select(
+            "customer_id", utc_date(INGESTED_AT).alias("known_on")
+        ),
+    )
+    catch_up(both, warehouse, "orphan_hold", apply)
+
+    arrived_on = utc_date(INGESTED_AT)
+    return (
+        stack([admitted.read().where(F.col("known_on") > arrived_on), held.read()])
+        .groupBy("order_id", "customer_id")
+        .agg(F.min(arrived_on).alias("held_on"), F.min("known_on").alias("released_on"))
+        .withColumn("days_held", F.datediff("released_on", "held_on"))
+    )
+
+
+def follow_purchase_confirmation(
+    clicks: DataFrame,
+    orders: DataFrame,
+    settled_orders: DataFrame,
+    warehouse: Warehouse,
+    patience: timedelta = timedelta(hours=48),
+) -> DataFrame:
+    """Keep `purchase_confirmations` current: each purchase click, and when its order arrived.
+
+    An order confirms a click if it is loaded within `patience` after it. Either may be delivered
+    first. Clicks on `settled_orders` need no confirmation and are left out.
+    """
+    purchase = ["order_id", "purchased_at"]
+    arrivals = warehouse.table("order_arrivals", "order_id string, arrived_at timestamp")
+    confirmations = warehouse.table(
+        "purchase_confirmations", "order_id string, purchased_at timestamp, confirmed_at timestamp"
+    )
+    in_time = (F.col("arrived_at") >= F.col("purchased_at")) & within("purchased_at", "arrived_at", patience)
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        # One row per order and load: a click meets no more rows than there are loads in `patience`.
+        new_arrivals = part(batch, "orders").distinct()
+        new_purchases = part(batch, "purchases")
+        earliest, _ = value_range(new_purchases, F.unix_micros("purchased_at"))
+        old_arrivals = arrivals.read().where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+        unconfirmed = confirmations.read().where(F.isnull("confirmed_at")).select(*purchase)
+        open_purchases = stack(
+            [
+                lookup(new_purchases, settled_orders.select("order_id"), "order_id", "left_anti"),
+                lookup(unconfirmed, new_arrivals, "order_id", "left_semi", where=in_time),
+            ]
+        )
+        decided = (
+            lookup(open_purchases, old_arrivals.union(new_arrivals), "order_id", where=in_time)
+            .groupBy(*purchase)
+            .agg(F.min("arrived_at").alias("confirmed_at"))
+        )
+        confirmations.upsert(
+            checkpoint(decided), purchase, progress, unique_changes=True, unique_target=True
+        )
+        arrivals.append(new_arrivals, progress)
+
+    both = interleave(
+        purchases=require(clicks.where(is_event("purchase")), "order_id", "event_ts").select(
+            "order_id", F.col("event_ts").alias("purchased_at")
+        ),
+        orders=require(orders, "order_id").select("order_id", F.col(INGESTED_AT).alias("arrived_at")),
+    )
+    catch_up(both, warehouse, "purchase_confirmation", apply)
+    return confirmations.read().withColumn("confirmed", F.isnotnull("confirmed_at"))
+
+
+def stream_orders_merge(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Stream bronze orders into a copy of silver. The result equals that of the batch merge."""
+    shop, warehouse = ShopData(spark, data_dir), Warehouse(spark)
+    shop.copy_silver(ORDERS, warehouse)
+    follow = partial(follow_merge, warehouse=warehouse, entity=ORDERS)
+    return replay([shop.bronze(ORDERS)], follow, batches)
+
+
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Build daily sales from nothing but the streams of bronze orders and order lines."""
+    shop = ShopData(spark, data_dir)
+    follow = partial(follow_daily_sales, warehouse=Warehouse(spark))
+    return replay([shop.bronze(ORDERS), shop.bronze(ORDER_LINES)], follow, batches)
+
+
+def stream_orphan_hold(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Report the streamed orders that came before their customer, instead of failing on them."""
+    shop = ShopData(spark, data_dir)
+    follow = partial(
+        follow_orphan_hold, known_customers=shop.silver(CUSTOMERS), warehouse=Warehouse(spark)
+    )
+    return replay([shop.bronze(ORDERS), shop.bronze(CUSTOMERS)], follow, batches)
+
+
+def stream_purchase_confirmation(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Flag the purchase clicks that silver does not know and that no order followed in time."""
+    shop = ShopData(spark, data_dir)
+    follow = partial(
+        follow_purchase_confirmation, settled_orders=shop.silver(ORDERS), warehouse=Warehouse(spark)
+    )
+    clicks = shop.bronze(CLICKSTREAM).select("event_type", "order_id", "event_ts", INGESTED_AT)
+    return replay([clicks, shop.bronze(ORDERS).select("order_id", INGESTED_AT)], follow, batches)
