@@ -1 +1,6 @@
-"""Models learned from the warehouse, each scored on data that it has not seen."""
+"""Models learned from the warehouse. Forecasts come with the outcomes that they did not see."""
+
+from datetime import date
+
+# By default, models of sales learn from the days before this one and are judged on those after.
+BACKTEST_START = date(2025, 10, 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, with `table`, which has few rows per key.
 
@@ -31,10 +33,12 @@ def lookup(
     Args:
         how: inner, left, left_semi or left_anti.
         where: a further condition that a matching pair of rows has to meet.
+        nulls_match: treat null as a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    equal = F.equal_null if nulls_match else operator.eq
+    conditions = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     conditions.append(F.hash(*keys) == F.hash(*renamed.values()))
     if where is not None:
         conditions.append(where)

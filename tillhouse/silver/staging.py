@@ -25,14 +25,13 @@ def draw_customers(customers: DataFrame, share: Fraction, seed: int) -> DataFram
     Customers are drawn in the order of a seeded hash of their id, so the draw is even and does not
     depend on how the rows are ordered or partitioned.
     """
-    # Inside a struct, a null segment joins like any other.
-    lots = customers.withColumns(
-        {"stratum": F.struct("customer_segment"), "lot": F.xxhash64(F.lit(seed), "customer_id")}
-    )
+    segment = ["customer_segment"]
     quota = F.ceil(F.count("*") * share.numerator / share.denominator)
-    quotas = lots.groupBy("stratum").agg(quota.alias("quota"))
-    queued = running_totals(lots, ["stratum"], ["lot", "customer_id"], place=F.lit(1))
-    drawn = lookup(queued, quotas, "stratum", "left_semi", where=F.col("place") <= F.col("quota"))
+    quotas = customers.groupBy(*segment).agg(quota.alias("quota"))
+    lots = customers.withColumn("lot", F.xxhash64(F.lit(seed), "customer_id"))
+    queued = running_totals(lots, segment, ["lot", "customer_id"], place=F.lit(1))
+    in_quota = F.col("place") <= F.col("quota")
+    drawn = lookup(queued, quotas, segment, "left_semi", where=in_quota, nulls_match=True)
     return drawn.select(*customers.columns)
 
 
