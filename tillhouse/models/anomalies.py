@@ -12,13 +12,13 @@ from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint
 from tillhouse.sources.shop import ShopData
 
-# What is measured of each order. All are logarithms, and larger is odder.
+# What is measured of each order. Larger is odder.
 SIGNALS = ("price", "quantity", "value", "lines", "unknown_products", "burst")
 
 # In a normal distribution, the 90th percentile lies this many standard deviations above the median.
 _DEVIATIONS_TO_P90 = 1.2816
 
-# Where nearly all orders agree, a signal still has to be off by a fifth to count as one deviation.
+# Where nearly all orders agree, a signal still has to be off by this much to count as one deviation.
 _LEAST_SPREAD = 0.2
 
 
@@ -26,7 +26,8 @@ def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     """Each order with its total and its `SIGNALS`, which are null where they cannot be measured.
 
     `price` is how far any line lies from its product's median price, either way. `burst` compares
-    the customer's orders on that day with their median day, over one row per day.
+    the customer's orders on that day with their median day, over one row per day. It uses square
+    roots, on which chance moves the counts of busy and of quiet accounts equally far.
     """
     usual_prices = lines.groupBy("product_id").agg(
         F.percentile_approx("unit_price", 0.5, 100).alias("usual_price")
@@ -51,7 +52,7 @@ def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
         require(orders, "order_date")
         .groupBy(*customer_day)
         .count()
-        .select(*customer_day, (F.log1p("count") - F.log1p(usual_day)).alias("burst"))
+        .select(*customer_day, (F.sqrt("count") - F.sqrt(usual_day)).alias("burst"))
     )
     placed = orders.select("order_id", *customer_day).join(contents, "order_id", "left")
     return lookup(placed, bursts, customer_day)

@@ -19,12 +19,14 @@ from tillhouse.sources.folders import Folder
 
 JSON_FORMATS = ("json", "jsonl")
 
-# RFC 4180: quoted fields may span lines, a quote is escaped by doubling it.
+# RFC 4180: quoted fields may span lines, and a quote is escaped by doubling it. A record with too
+# few or too many fields is only noticed if all columns are parsed.
 _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
-    "columnNameOfCorruptRecord": "_unparsed",
+    "mode": "DROPMALFORMED",
+    "columnPruning": False,
 }
 
 
@@ -97,8 +99,8 @@ def _decode(load: Callable[..., DataFrame], extension: str, entity: Entity) -> D
         delivered = texts.select(SOURCE_FILE, F.inline(records))
         return conform(delivered, entity.fields, entity.former_names, keep=[SOURCE_FILE])
     if extension == "csv":
-        rows = load("csv", all_text([*entity.fields.names, "_unparsed"]), **_CSV_OPTIONS)
-        return conform(rows.where(F.isnull("_unparsed")), entity.fields, {}, keep=[SOURCE_FILE])
+        rows = load("csv", all_text(entity.fields.names), **_CSV_OPTIONS)
+        return conform(rows, entity.fields, {}, keep=[SOURCE_FILE])
     return load(extension, entity.fields)
 
 
