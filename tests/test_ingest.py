@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import json
+import os
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, landed, read_rows, tuples, write_shop
 from tillhouse.bronze.compaction import bronze_reload_compaction
@@ -17,7 +19,7 @@ from tillhouse.bronze.ingest import (
     next_load_time,
     products_csv_ingest,
 )
-from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.landing import LandingSource, read_landing
 from tillhouse.sources.shop import ShopData
@@ -44,7 +46,8 @@ def test_every_batch_load_appends_all_files_with_time_and_origin(warehouse, land
 
     bronze = warehouse.read("bronze_orders")
     assert bronze.schema == ORDERS.bronze_schema
-    records = [("1", "orders/a.json")] * 2 + [(key, "orders/2026/b+ é.jsonl") for key in ("2", None)]
+    records = [("1", "orders/a.json")] * 2
+    records += [(key, "orders/2026/b+ é.jsonl") for key in ("2", None)]
     expected = [(*record, day) for record in records for day in days]
     assert_same_rows(bronze.select("order_id", "_source_file", "_ingested_at"), expected)
 
@@ -63,6 +66,31 @@ def test_a_source_without_a_folder_loads_nothing(warehouse, landing):
     assert warehouse.read("bronze_orders").schema == ORDERS.bronze_schema
 
 
+def test_a_file_with_an_old_modification_time_is_still_loaded(warehouse, landing):
+    deliver(landing, "orders/new.json", "{}")
+    assert load_new_files(warehouse, str(landing), SOURCE) == 1
+    deliver(landing, "orders/restored.json", "{}")
+    os.utime(landing / "orders/restored.json", (at("2020-01-01").timestamp(),) * 2)
+    assert [load_new_files(warehouse, str(landing), SOURCE) for _ in range(2)] == [1, 0]
+
+
+@pytest.mark.parametrize("load", [load_all_files, load_new_files])
+def test_undeclared_fields_are_inferred_by_the_first_load_and_then_kept(warehouse, landing, load):
+    source = LandingSource.of(Entity("notes", StructType(), (), ()), ("json", "jsonl", "orc"))
+    assert load(warehouse, str(landing), source) == 0
+
+    deliver(landing, "notes/a.json", '[{"id": 1, "tags": ["x"],\n "by": {"age": 7}}]')
+    deliver(landing, "notes/b.jsonl", '{"id": "two", "read": true}\n{"id": ')
+    assert load(warehouse, str(landing), source) == 2
+    expected = [("1", ["x"], 7, None), ("two", None, None, True)]
+    notes = warehouse.read("bronze_notes")
+    assert_same_rows(notes.select("id", "tags", "by.age", "read"), expected)
+
+    deliver(landing, "notes/d.json", '{"id": 3, "colour": "red"}')
+    assert load(warehouse, str(landing), source) > 0
+    assert warehouse.read("bronze_notes").schema == notes.schema
+
+
 def test_load_times_never_run_backwards(warehouse, landing):
     deliver(landing, "orders/a.json", "{}")
     load_all_files(warehouse, str(landing), SOURCE, at("2200-01-01"))
@@ -112,7 +140,8 @@ def test_csv_ingest_agrees_with_the_csv_module(spark, any_shop):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_text_is_unchanged_and_odd_records_are_left_out(spark, landing, ending):
-    lines = [",".join(PRODUCTS.fields.names), ' a ,"b,""c""\n",\\,"",', "1,2,3,4,5,6", "", "end,2", ",,,,"]
+    header = ",".join(PRODUCTS.fields.names)
+    lines = [header, ' a ,"b,""c""\n",\\,"",', "1,2,3,4,5,6", "", "end,2", ",,,,"]
     deliver(landing, "products/a.csv", ending.join(lines))
     products = read_landing(spark, str(landing), LandingSource.of(PRODUCTS, ("csv",)))
     expected = [(" a ", 'b,"c"\n', "\\", None, None), (None,) * 5]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,9 @@ from tillhouse.sources.landing import LandingSource
 
 FIRST_NIGHT = {
     "orders": [{"order_id": "1", "customer_id": "kim", "order_timestamp": "2026-04-01T09:00:00Z"}],
-    "order_lines": [{"order_id": "1", "line_number": 1, "product_id": "kite", "qty": 2, "price": 4.5}],
+    "order_lines": [
+        {"order_id": "1", "line_number": 1, "product_id": "kite", "qty": 2, "price": 4.5}
+    ],
     "customers": [{"customer_id": "kim"}],
     "products": [{"product_id": "kite"}],
     "clickstream": [{"event_id": 1}],
@@ -48,7 +51,7 @@ def test_three_nights_with_an_orphan_and_its_repair(spark, warehouse, config):
     assert reports["facts"].counts == {"fact_sales": 1, "fact_orders": 1}
     assert_same_rows(warehouse.read("kpi_summary"), [(1, 1, 9.0)])
 
-    lines = [{"order_id": order, "line_number": 1, "quantity": 1, "unit_price": 3} for order in "12"]
+    lines = [{"order_id": key, "line_number": 1, "quantity": 1, "unit_price": 3} for key in "12"]
     deliver(config, 2, {"orders": [{"order_id": "2", "customer_id": "sam"}], "order_lines": lines})
     reports = NightlyRun(spark, config, "2").execute()
     assert sum(reports["ingest"].counts.values()) == 3
@@ -99,17 +102,78 @@ def test_mistakes_in_the_set_up_are_refused(spark, config):
         replace(config, sources=(LandingSource.of(ORDERS),) * 2)
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('merged = ["order"]', "no entity is named order"),
+        ('merged = ["notes"]\n[entities.notes]', "without keys"),
+    ],
+)
+def test_mistakes_in_a_configuration_file_are_refused(tmp_path, text, complaint):
+    settings = tmp_path / "nightly.toml"
+    settings.write_text(f'warehouse_dir = "anywhere"\n{text}')
+    with pytest.raises(ValueError, match=complaint):
+        RunConfig.from_toml(settings)
+
+
+def test_further_entities_need_only_configuration(spark, warehouse, config, tmp_path):
+    settings = tmp_path / "nightly.toml"
+    settings.write_text(
+        f"""
+        warehouse_dir = "{config.warehouse_dir}"
+        landing_dir = "{config.landing_dir}"
+        sources = [{{ entity = "returns" }}, {{ entity = "ratings", folder = "stars" }}]
+        merged = ["returns", "ratings"]
+        entities.returns = {{ fields = "id long, day date", keys = ["id"], required = ["day"] }}
+        entities.ratings = {{ keys = ["id"] }}
+        """
+    )
+    returns = [{"id": "1", "day": "2026-04-01"}, {"id": 2}]
+    for night, stars in enumerate([3, 5]):
+        deliver(config, night, {"returns": returns, "stars": [{"id": "kite", "stars": stars}]})
+        run = NightlyRun(spark, RunConfig.from_toml(settings), str(night))
+        run.execute(only=["ingest", "bronze_gate", "merge_returns", "merge_ratings"])
+
+    assert_same_rows(warehouse.sql("SELECT id, day FROM silver_returns"), [(1, date(2026, 4, 1))])
+    assert_same_rows(warehouse.sql("SELECT id, stars FROM silver_ratings"), [("kite", 5)])
+
+
+def test_catalog_views_move_only_at_the_end_of_a_run(spark, config, tmp_path):
+    spark.sql(f"CREATE SCHEMA shop_window LOCATION '{tmp_path / 'catalog'}'")
+    config = replace(config, catalog_schema="shop_window")
+    deliver(config, 1, FIRST_NIGHT)
+    NightlyRun(spark, config, "1").execute()
+    assert_same_rows(spark.table("shop_window.kpi_summary"), [(1, 1, 9.0)])
+
+    deliver(config, 2, {"customers": [{"customer_id": "sam"}]})
+    NightlyRun(spark, config, "2").execute(only=["ingest", "merge_customers", "dimensions"])
+    assert spark.table("shop_window.dim_customer").count() == 1
+    NightlyRun(spark, config, "2").execute()
+    assert spark.table("shop_window.dim_customer").count() == 2
+
+
 def test_command_line_runs_the_example_configuration_and_a_job(spark, config, tmp_path, capsys):
     example = (Path(__file__).parents[1] / "conf" / "nightly.toml").read_text()
     settings = tmp_path / "nightly.toml"
     settings.write_text(example.replace("hdfs:///shop", str(tmp_path)))
-    assert main(["nightly", str(settings), "--run-id", "nothing-landed"], spark) == 1
+    assert main(["nightly", str(settings), "--run-id", "nothing-landed"]) == 1
 
     deliver(config, 1, FIRST_NIGHT)
-    assert main(["nightly", str(settings)], spark) == 0
+    assert main(["nightly", str(settings)]) == 0
     output = str(tmp_path / "result")
-    assert main(["job", "daily_sales_mart", config.warehouse_dir, "--output", output], spark) == 0
+    assert main(["job", "daily_sales_mart", config.warehouse_dir, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output).select("units", "revenue"), [(2, 9.0)])
 
+    weekdays = "SELECT day_name FROM silver_orders JOIN dim_date ON order_date = calendar_date"
+    assert main(["sql", config.warehouse_dir, weekdays]) == 0
+    assert "Wednesday" in capsys.readouterr().out
+
+    in_place = [config.warehouse_dir, "--warehouse", config.warehouse_dir]
+    assert main(["job", "gold_sales_fact", *in_place]) == 0
+    assert "kite" in capsys.readouterr().out
+    assert main(["superseded", config.warehouse_dir]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed and all("/fact_sales/data/00000001-" in file for file in listed)
+
     assert main(["list"]) == 0
     assert "daily_sales_mart: " in capsys.readouterr().out

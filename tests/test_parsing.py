@@ -9,7 +9,13 @@ from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from tests.support import at, tuples
 from tillhouse.functions.dates import leading_date, utc_date
-from tillhouse.functions.parsing import all_text, json_field_types, json_records, parse_as
+from tillhouse.functions.parsing import (
+    all_text,
+    filled_fields,
+    json_layouts,
+    json_records,
+    parse_as,
+)
 from tillhouse.runtime import literal_rows
 
 
@@ -44,7 +50,7 @@ def test_anything_else_is_malformed(spark):
         *("[{}, null]", "[{}, 3]", "[[{}]]", '[""]', "null", "3", '"a"', "\N{NO-BREAK SPACE}"),
     ]
     check(spark, values_of_a(True), dict.fromkeys(malformed))
-    check(spark, lambda text: json_field_types(text, F.lit(True)), dict.fromkeys(malformed))
+    check(spark, lambda text: json_layouts(text, F.lit(True)), dict.fromkeys(malformed))
 
 
 def test_a_line_may_not_be_an_array(spark):
@@ -53,15 +59,17 @@ def test_a_line_may_not_be_an_array(spark):
 
 def test_field_types_tell_quoted_values_from_others(spark):
     def described(text):
-        fields = F.flatten(json_field_types(text, F.lit(True)))
-        return F.sort_array(F.transform(fields, lambda f: F.concat(f.field_name, F.lit("="), f.json_type)))
+        fields = F.flatten(F.transform(json_layouts(text, F.lit(True)), filled_fields))
+        pairs = F.transform(fields, lambda f: F.concat_ws("=", f.field_name, f.json_type))
+        return F.array_join(F.sort_array(pairs), " ")
 
     cases = {
-        '{"a": "1", "b": -1.5, "c": "true", "d": false}': ["a=string", "b=number", "c=string", "d=boolean"],
-        '{"a": "{}", "b": {"x": 1, "x": 2}, "c": [], "": ""}': ["=string", "a=string", "b=object", "c=array"],
-        '{"a": 1, "a": "x", "b": 1, "b": null}': ["a=string"],
-        '[{"q\\"": "\\\\"}, {"\\u0061": 1}]': ["a=number", 'q"=string'],
-        '{"long": "' + '\\"x' * 50_000 + '"}': ["long=string"],
+        '{"a": "1", "b": -1.5, "c": "true", "d": false}': "a=string b=number c=string d=boolean",
+        '{"a": "{}", "b": {"x": 1, "x": 2}, "c": [], "": ""}': "=string a=string b=object c=array",
+        '{"a": 1, "a": "x", "b": 1, "b": null}': "a=string",
+        '{"a:" :\n "1:", "b: ": 1, ":\\"": ":\\""}': ':"=string a:=string b: =number',
+        '[{"q\\"": "\\\\"}, {"\\u0061": 1}]': 'a=number q"=string',
+        '{"long": "' + '\\"x' * 50_000 + '"}': "long=string",
     }
     check(spark, described, cases)
 

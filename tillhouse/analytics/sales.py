@@ -52,30 +52,43 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("quantity").alias("units"),
             F.sum(line_amount()).alias("revenue"),
         )
-        .select("order_month", "grain", "category", "subcategory", "order_count", "units", "revenue")
+        .select("order_month", "grain", *levels[1:], "order_count", "units", "revenue")
     )
 
 
 def kpi_country_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs for every combination of year, country and segment, or all of each.
 
-    `rolled_up` adds 4 where years are combined, 2 for countries and 1 for segments. Sales are
-    reduced to a row per customer and year before the cube multiplies them by eight.
+    `rolled_up` adds 4 where years are combined, 2 for countries and 1 for segments.
+
+    A customer has one country, one segment and one first year. Exact customer counts can therefore
+    be added up like orders, and the cube is taken over the small table of the finest cells.
     """
     shop = ShopData(spark, data_dir)
     filters = ["order_year", "country", "customer_segment"]
-    customer_years = (
+    by_year = Window.partitionBy("customer_id").orderBy("order_year")
+    cells = (
         order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
         .groupBy("customer_id", F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("orders"), F.sum("order_total").alias("revenue"))
+        .withColumn("is_first_year", F.row_number().over(by_year) == 1)
+        .join(shop.silver(CUSTOMERS), "customer_id", "left")
+        .groupBy(*filters)
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.count("*").alias("customers"),
+            F.count_if("is_first_year").alias("new_customers"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
+    all_years = F.grouping("order_year") == 1
+    customers = F.when(all_years, F.sum("new_customers")).otherwise(F.sum("customers"))
     return (
-        customer_years.join(shop.silver(CUSTOMERS), "customer_id", "left")
-        .cube(*filters)
+        cells.cube(*filters)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("total_orders"),
-            F.count_distinct("customer_id").alias("total_customers"),
+            customers.alias("total_customers"),
             F.sum("revenue").alias("total_revenue"),
         )
         .select("rolled_up", *filters, "total_orders", "total_customers", "total_revenue")
@@ -113,7 +126,10 @@ def category_calendar_trend(
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The known products with the highest revenue in each month and category; ties go by id."""
+    """The known products with the highest revenue in each month and category.
+
+    Revenue is summed in exact cents, so equal products tie on every run. Ties go by product id.
+    """
     sales, products = _sales_and_products(spark, data_dir)
     monthly = (
         require(sales, "order_date", "quantity", "unit_price")

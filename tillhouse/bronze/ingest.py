@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, NIGHTLY_ENTITIES, PRODUCTS, SOURCE_FILE
 from tillhouse.runtime import concurrently, scratch_folder, stack
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.landing import LandingSource, read_landing, stream_landing
+from tillhouse.sources.landing import LandingSource, infer_fields, read_landing, stream_landing
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
 from tillhouse.streaming.batches import catch_up
@@ -50,6 +51,18 @@ def next_load_time(warehouse: Warehouse, sources: Sequence[LandingSource]) -> da
     return max(now, datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest + 1))
 
 
+def _with_fields(warehouse: Warehouse, landing_dir: str, source: LandingSource) -> LandingSource:
+    """Give a source that declares no fields those of its bronze table or, at first, of its files."""
+    if source.entity.fields:
+        return source
+    table = warehouse.table(source.table)
+    if table.exists():
+        fields = table.read().drop(INGESTED_AT, SOURCE_FILE).schema
+    else:
+        fields = infer_fields(warehouse.spark, landing_dir, source)
+    return replace(source, entity=replace(source.entity, fields=fields))
+
+
 def load_all_files(
     warehouse: Warehouse,
     landing_dir: str,
@@ -58,6 +71,9 @@ def load_all_files(
     progress: Progress | None = None,
 ) -> int:
     """Append every file in the source's folder, loaded before or not. Returns the rows written."""
+    source = _with_fields(warehouse, landing_dir, source)
+    if not source.entity.fields:
+        return 0
     rows = stamp(read_landing(warehouse.spark, landing_dir, source), ingested_at)
     written = warehouse.table(source.table).append(rows, progress)
     log.info("appended %d rows to %s", written, source.table)
@@ -71,6 +87,9 @@ def load_new_files(
     ingested_at: datetime | None = None,
 ) -> int:
     """Append the files that this function has not loaded before. Returns the rows written."""
+    source = _with_fields(warehouse, landing_dir, source)
+    if not source.entity.fields:
+        return 0
     table = warehouse.table(source.table)
     batches: list[int] = []
     catch_up(
@@ -101,7 +120,12 @@ def bronze_batch_ingest(
     warehouse_dir: str | None = None,
     sources: Sequence[LandingSource] = NIGHTLY_SOURCES,
 ) -> DataFrame:
-    """Load the archived JSON deliveries into bronze and list each stored record with its file."""
+    """Load the archived JSON deliveries into bronze and list each stored record with its file.
+
+    Each source is read from its landing folder with its own schema and appended to its own table.
+    Bronze is the record of what arrived, so repeated records and null ids stay. Malformed files and
+    lines are skipped. The listing shows each record's id and one telling field as `detail`.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     landing_dir = restore_sources(ShopData(spark, data_dir).landing_files(), sources)
     load = partial(load_all_files, warehouse, landing_dir, ingested_at=datetime.now(UTC))
@@ -140,14 +164,18 @@ def bronze_stream_ingest(
     load_new_files(warehouse, landing_dir, source)
 
     events = warehouse.table(source.table, CLICKSTREAM.bronze_schema).read()
-    flat = events.select(*CLICKSTREAM.fields.names, "context.*", F.col(SOURCE_FILE).alias("file_path"))
-    return flat.drop("context")
+    file_path = F.col(SOURCE_FILE).alias("file_path")
+    return events.select(*CLICKSTREAM.fields.names, "context.*", file_path).drop("context")
 
 
 def products_csv_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the product exports that come as CSV, leaving out trailers, and return what is stored."""
+    """Load the product exports that come as CSV into bronze, and return what is stored.
+
+    Quoted fields may hold commas, quotes and line breaks. An empty field is null, and a record with
+    too few or too many fields, such as a trailer, is left out.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     source = LandingSource.of(PRODUCTS, formats=("csv",))
     landing_dir = restore_sources(ShopData(spark, data_dir).landing_files(), [source])

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from tillhouse.functions.parsing import json_field_types, json_records
+from tillhouse.functions.parsing import filled_fields, json_layouts, json_records
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import earliest_per_key
+from tillhouse.runtime import checkpoint, spread
 from tillhouse.sources.archive import json_texts
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
@@ -15,44 +18,80 @@ from tillhouse.sources.warehouse import Warehouse
 def delivered_fields(archive: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that a source has sent, how often, and since when.
 
-    `conflicting` marks the fields that the source sends with more than one type.
+    `conflicting` marks the fields that the source sends with more than one type. A file's records
+    share a few layouts, so layouts are counted first and only those are taken apart into fields.
     """
-    field = ["source_name", "field_name", "json_type"]
-    fields = F.flatten(json_field_types(F.col("text"), F.col("is_document")))
-    per_file = (
-        json_texts(archive)
-        .select("source_name", "file_path", "landed_at", F.inline(fields))
-        .groupBy(*field, "file_path", "landed_at")
+    file = ["source_name", "file_path", "landed_at"]
+    layouts = json_layouts(F.col("text"), F.col("is_document"))
+    type_count = F.count("*").over(Window.partitionBy("source_name", "field_name"))
+    return (
+        spread(json_texts(archive))
+        .select(*file, F.explode(layouts).alias("layout"))
+        .groupBy(*file, "layout")
         .count()
+        .select(*file, "count", F.inline(filled_fields(F.col("layout"))))
+        .groupBy("source_name", "field_name", "json_type")
+        .agg(
+            F.sum("count").alias("record_count"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.min("landed_at").alias("first_landed_at"),
+        )
+        .withColumn("conflicting", type_count > 1)
     )
-    per_field = per_file.groupBy(*field).agg(
-        F.sum("count").alias("record_count"),
-        F.count("*").alias("file_count"),
-        F.min("landed_at").alias("first_landed_at"),
-    )
-    type_count = F.count("*").over(Window.partitionBy("source_name", "field_name"))
-    return per_field.withColumn("conflicting", type_count > 1)
 
 
 def malformed_json(archive: DataFrame) -> DataFrame:
     """The json files (as line 0) and jsonl lines that cannot be read, with their raw text."""
     any_object = MapType(StringType(), StringType())
-    records = json_records(F.col("text"), F.col("is_document"), any_object)
-    return (
-        json_texts(archive)
-        .where(records.isNull())
-        .select("source_name", "file_path", "line_number", F.col("text").alias("raw_text"))
+    is_malformed = json_records(F.col("text"), F.col("is_document"), any_object).isNull()
+    # As a filter, the parsing would be pushed back into the scan that `spread` is to relieve.
+    raw_text = F.explode(F.when(is_malformed, F.array("text"))).alias("raw_text")
+    return spread(json_texts(archive)).select("source_name", "file_path", "line_number", raw_text)
+
+
+def resent_files(archive: DataFrame) -> DataFrame:
+    """The files whose whole text the same source has delivered before, with that first delivery.
+
+    Texts are compared by their SHA-256 digests, so no text is shuffled. Blank files are left out.
+    """
+    content = ["source_name", "digest"]
+    files = checkpoint(
+        archive.where(F.col("body").rlike(r"\S")).select(
+            "source_name", "file_path", "landed_at", F.sha2("body", 256).alias("digest")
+        )
     )
+    originals = earliest_per_key(files, content, ["landed_at", "file_path"]).withColumnsRenamed(
+        {"file_path": "original_path", "landed_at": "original_landed_at"}
+    )
+    is_copy = F.col("file_path") != F.col("original_path")
+    return lookup(files, originals, content, "inner", where=is_copy).drop("digest")
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show new fields and type conflicts in the deliveries before they affect a load."""
+    """Show new fields and type conflicts in the deliveries before they affect a load.
+
+    One row per source, top-level field and JSON type, from all readable JSON and without a schema.
+    A quoted number is a string, and null values count nowhere.
+    """
     return delivered_fields(ShopData(spark, data_dir).landing_files())
 
 
 def landing_corrupt_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store all unreadable JSON in a quarantine table, so that it can be repaired and resent."""
+    """Store all unreadable JSON in `quarantine_landing`, so that it can be repaired and resent.
+
+    These are exactly the files and lines that a load skips. Missing, unknown or wrongly typed
+    fields do not make a record unreadable.
+    """
     malformed = malformed_json(ShopData(spark, data_dir).landing_files())
     return Warehouse(spark, warehouse_dir).publish("quarantine_landing", malformed)
+
+
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were sent again under a new name.
+
+    A load recognises files by name, so it takes these as new, and their stale records then
+    overwrite newer ones in silver. One row per copy names the file that it repeats.
+    """
+    return resent_files(ShopData(spark, data_dir).landing_files())

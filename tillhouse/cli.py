@@ -1,4 +1,4 @@
-"""The command line: run the nightly job, or any single job on a folder of tables."""
+"""The command line: run the nightly job or a single one, and look into a warehouse."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ import tillhouse
 from tillhouse.plans.config import RunConfig
 from tillhouse.plans.nightly import NightlyRun
 from tillhouse.runtime import build_session
+from tillhouse.sources.warehouse import Warehouse
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -30,18 +31,24 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return the exit status, which is 1 if a gate has failed."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    return options.command(options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=tillhouse.__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
 
-    job = commands.add_parser("job", help="run one job and show or store its result")
-    job.add_argument("name", choices=find_jobs(), metavar="NAME")
-    job.add_argument("data_dir", help="a warehouse, or a folder with a NAME.parquet per table")
-    job.add_argument("--warehouse", help="where a job that stores tables keeps them")
-    job.add_argument("--output", help="a new folder for the result, as Parquet")
+    def add(name: str, command: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    nightly = commands.add_parser("nightly", help="take landed files through to the KPIs")
+    nightly = add("nightly", _nightly)
     nightly.add_argument("config", help="a TOML file such as conf/nightly.toml")
     nightly.add_argument(
         "--run-id",
@@ -49,33 +56,70 @@ def _parser() -> argparse.ArgumentParser:
         help="a run with this id is continued, not repeated (default: today's UTC date)",
     )
     nightly.add_argument("--step", action="append", help="run only this step; may be repeated")
+
+    add("list", _list).add_argument("--long", action="store_true", help="describe them in full")
+
+    job = add("job", _job)
+    job.add_argument("name", choices=find_jobs(), metavar="NAME")
+    job.add_argument("data_dir", help="a warehouse, or a folder with a NAME.parquet per table")
+    job.add_argument("--warehouse", help="where a job that stores tables keeps them")
+
+    sql = add("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("query", help="Spark SQL over the warehouse's tables, by their names")
+
+    for command in (job, sql):
+        command.add_argument("--output", help="a new folder for the result, as Parquet")
+
+    add("superseded", _superseded).add_argument("warehouse")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return the exit status, which is 1 if a gate has failed."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
+def _nightly(options: argparse.Namespace) -> int:
+    """Take landed files through to the KPIs."""
+    run = NightlyRun(_session(), RunConfig.from_toml(options.config), options.run_id)
+    return int(any(report.failed for report in run.execute(options.step).values()))
 
-    if options.command == "list":
-        for name, job in find_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return 0
 
-    if options.command == "nightly":
-        config = RunConfig.from_toml(options.config)
-        reports = NightlyRun(spark or build_session(), config, options.run_id).execute(options.step)
-        return int(any(report.failed for report in reports.values()))
+def _list(options: argparse.Namespace) -> int:
+    """List the jobs."""
+    for name, job in find_jobs().items():
+        description = inspect.getdoc(job)
+        print(f"{name}:", f"{description}\n" if options.long else description.splitlines()[0])
+    return 0
+
 
+def _job(options: argparse.Namespace) -> int:
+    """Run one job and show or store its result."""
     job = find_jobs()[options.name]
     settings = {"warehouse_dir": options.warehouse} if options.warehouse else {}
     if not settings.keys() <= inspect.signature(job).parameters.keys():
-        parser.error(f"{options.name} takes no --warehouse")
-    result = job(spark or build_session(), options.data_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
+        raise SystemExit(f"{options.name} takes no --warehouse")
+    _deliver(job(_session(), options.data_dir, **settings), options.output)
+    return 0
+
+
+def _sql(options: argparse.Namespace) -> int:
+    """Query a warehouse and show or store the result."""
+    _deliver(Warehouse(_session(), options.warehouse).sql(options.query), options.output)
+    return 0
+
+
+def _superseded(options: argparse.Namespace) -> int:
+    """List the files that no table of a warehouse needs any more."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    for name in warehouse.table_names():
+        for file in warehouse.table(name).superseded_files():
+            print(file)
+    return 0
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
-    return 0

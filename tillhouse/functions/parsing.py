@@ -21,7 +21,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
@@ -69,35 +68,39 @@ def json_records(text: Column, may_be_array: Column, record_type: DataType) -> C
     return F.when(text.rlike(r"\S"), F.transform(parsed_once, unwrap)[0]).otherwise(F.array())
 
 
-def json_field_types(text: Column, may_be_array: Column) -> Column:
-    """For each record of a JSON text, its non-null fields as (field_name, json_type).
+def json_layouts(text: Column, may_be_array: Column) -> Column:
+    """For each record of a JSON text, its fields in order as (field_name, json_type).
 
-    Of a name that a record repeats, the last value counts.
+    The type of a null value is null. The result is null if the text is malformed.
     """
-    # Read as text, "1" and 1 look the same, so every string first gets a mark that it keeps.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    # Read as text, "1" and 1 look the same, so every string value first gets a leading space.
+    # Where the pattern meets a closing quote instead, the space falls outside and changes nothing.
+    marked = F.regexp_replace(text, r':\s*+"', "$0 ")
     records = json_records(marked, may_be_array, MapType(StringType(), StringType()))
 
     def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
+        value = entry["value"]
         json_type = (
-            F.when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
+            F.when(value.startswith(" "), "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.isNotNull(), "number")
         )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(entry["key"].alias("field_name"), json_type.alias("json_type"))
 
-    def fields(record: Column) -> Column:
-        def counts(entry: Column, position: Column) -> Column:
-            is_last = F.array_position(F.reverse(F.map_keys(record)), entry["key"]) == position + 1
-            return is_last & entry["value"].isNotNull()
+    return F.transform(records, lambda record: F.transform(F.map_entries(record), describe))
 
-        return F.transform(F.filter(F.reverse(F.map_entries(record)), counts), describe)
 
-    return F.transform(records, fields)
+def filled_fields(layout: Column) -> Column:
+    """The fields of a record's layout that hold a value. Of a repeated name, the last counts."""
+    last_first = F.reverse(layout)
+
+    def is_filled(field: Column, index: Column) -> Column:
+        is_last = F.array_position(last_first["field_name"], field["field_name"]) == index + 1
+        return is_last & field["json_type"].isNotNull()
+
+    return F.filter(last_first, is_filled)
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:

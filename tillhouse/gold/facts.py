@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_LINES, ORDERS
@@ -19,10 +19,13 @@ from tillhouse.sources.warehouse import Table, Warehouse
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date")
 
 
-def sales_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line that has an order, of any status, with that order's customer and date."""
-    return lookup(lines, orders.select(*_ORDER_COLUMNS), "order_id", "inner").select(
-        "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price"
+def sales_fact(orders: DataFrame, lines: DataFrame, *further: Column | str) -> DataFrame:
+    """Each line that has an order, of any status, with that order's customer and date.
+
+    Any `further` columns of the order or the line are added at the end.
+    """
+    return lookup(lines, orders, "order_id", "inner").select(
+        "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", *further
     )
 
 
@@ -53,9 +56,20 @@ def order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.select(*_ORDER_COLUMNS).join(line_totals(lines), "order_id")
 
 
+def in_date_order(fact: DataFrame) -> DataFrame:
+    """Sort within each future file by order date, so that a date filter skips most of its pages.
+
+    Unlike partitioning by date, this needs no shuffle and makes no more files than there are tasks.
+    """
+    return fact.sortWithinPartitions("order_date")
+
+
 def fact_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The two facts by table name."""
-    return {"fact_sales": sales_fact(orders, lines), "fact_orders": order_fact(orders, lines)}
+    """The two facts by table name, ready to be stored."""
+    return {
+        "fact_sales": in_date_order(sales_fact(orders, lines)),
+        "fact_orders": in_date_order(order_fact(orders, lines)),
+    }
 
 
 def touched_orders(new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -65,7 +79,9 @@ def touched_orders(new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
     return from_orders.union(from_lines).distinct()
 
 
-def refresh_order_fact(fact: Table, orders: DataFrame, lines: DataFrame, touched: DataFrame) -> None:
+def refresh_order_fact(
+    fact: Table, orders: DataFrame, lines: DataFrame, touched: DataFrame
+) -> None:
     """Recompute only the `touched` orders from silver and upsert them into the stored fact."""
     recomputed = order_fact(
         orders.join(touched, "order_id", "left_semi"),
@@ -77,19 +93,25 @@ def refresh_order_fact(fact: Table, orders: DataFrame, lines: DataFrame, touched
 def gold_sales_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `fact_sales` and return it as stored."""
+    """Replace `fact_sales`, with one row per order line, and return it as stored.
+
+    Lines are unchanged, repeats and refunds included. A line without an order is left out.
+    """
     shop = ShopData(spark, data_dir)
     sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    return Warehouse(spark, warehouse_dir).publish("fact_sales", sales)
+    return Warehouse(spark, warehouse_dir).publish("fact_sales", in_date_order(sales))
 
 
 def gold_order_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `fact_orders` and return it as stored."""
+    """Replace `fact_orders`, with each order's line count and value, and return it as stored.
+
+    Orders of every status count, and so do those without lines. Refunded quantities subtract.
+    """
     shop = ShopData(spark, data_dir)
     orders = order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    return Warehouse(spark, warehouse_dir).publish("fact_orders", orders)
+    return Warehouse(spark, warehouse_dir).publish("fact_orders", in_date_order(orders))
 
 
 def order_fact_incremental_refresh(
@@ -104,17 +126,16 @@ def order_fact_incremental_refresh(
     orders, lines = shop.copy_silver(ORDERS, warehouse), shop.copy_silver(ORDER_LINES, warehouse)
     new_orders, new_lines = shop.bronze(ORDERS), shop.bronze(ORDER_LINES)
     fact = warehouse.table("fact_orders")
+    preparations = {
+        "orders": partial(merge_rows, orders, new_orders, ORDERS),
+        "lines": partial(merge_rows, lines, new_lines, ORDER_LINES),
+        "touched": partial(checkpoint, touched_orders(new_orders, new_lines)),
+    }
     if not fact.exists():
-        fact.replace(order_fact(orders.read(), lines.read()))
-
-    touched = concurrently(
-        spark,
-        {
-            "orders": partial(merge_rows, orders, new_orders, ORDERS),
-            "lines": partial(merge_rows, lines, new_lines, ORDER_LINES),
-            "touched": partial(checkpoint, touched_orders(new_orders, new_lines)),
-        },
-    )["touched"]
+        # A frame keeps reading the version that it was made from, whatever the merges do meanwhile.
+        preparations["fact"] = partial(fact.replace, order_fact(orders.read(), lines.read()))
+    touched = concurrently(spark, preparations)["touched"]
+
     refresh_order_fact(fact, orders.read(), lines.read(), touched)
     marked = fact.read().join(touched.withColumn("refreshed", F.lit(True)), "order_id", "left")
     return marked.fillna({"refreshed": False})

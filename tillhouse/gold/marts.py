@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.functions.money import line_amount
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar, calendar_attributes
-from tillhouse.gold.facts import order_sales, sales_fact
+from tillhouse.gold.facts import in_date_order, order_sales, sales_fact
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
 
 def headline_kpis(sales: DataFrame) -> DataFrame:
-    """One row with the orders, customers and revenue in the sales fact.
+    """One row with the orders, customers and revenue in the sales fact."""
+    orders = sales.groupBy("order_id", "customer_id").agg(F.sum(line_amount()).alias("order_total"))
+    return _kpis_of_orders(orders)
 
-    An order has one customer, so rolling up to orders and then to customers counts both exactly.
-    Two distinct counts in one aggregation would make Spark triple every row instead.
+
+def _kpis_of_orders(orders: DataFrame) -> DataFrame:
+    """The headline KPIs from sales that are already summed per order.
+
+    An order has one customer, so rolling orders up to customers counts both exactly. Two distinct
+    counts in one aggregation would make Spark triple every row instead.
     """
-    orders = sales.groupBy("order_id", "customer_id").agg(F.sum(line_amount()).alias("revenue"))
     customers = orders.groupBy("customer_id").agg(
-        F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue")
+        F.count("order_id").alias("orders"), F.sum("order_total").alias("revenue")
     )
     return customers.agg(
         F.zeroifnull(F.sum("orders")).alias("total_orders"),
@@ -75,37 +80,44 @@ def lifetime_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
 
 
 def wide_sales(
-    sales: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """The sales fact with its dimensions' attributes, null where a dimension has no such member.
 
-    Calendar attributes follow from the date, so they are computed instead of joined.
+    Customers are joined to orders, which are fewer than lines. Calendar attributes follow from the
+    date, so they are computed instead of joined.
     """
+    of_customer = ["country", "customer_segment"]
+    placed = lookup(orders, customers.select("customer_id", *of_customer), "customer_id")
+    sales = sales_fact(placed, lines, line_amount().alias("amount"), *of_customer)
+    wide = lookup(sales, products.select("product_id", "category", "subcategory"), "product_id")
     day = calendar_attributes(F.when(calendar.covers("order_date"), F.col("order_date")))
-    return (
-        sales.withColumn("amount", line_amount())
-        .transform(lookup, customers.select("customer_id", "country", "customer_segment"), "customer_id")
-        .transform(lookup, products.select("product_id", "category", "subcategory"), "product_id")
-        .withColumns({name: day[name] for name in ("date_key", "day_name")})
-    )
+    return wide.withColumns({name: day[name] for name in ("date_key", "day_name")})
 
 
 def headline_kpis_publish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the single row of `kpi_summary` and return it as stored."""
+    """Replace the single row of `kpi_summary` that dashboards show, and return it as stored.
+
+    Only orders with lines count, dated or not. Without any, the row is (0, 0, null).
+    """
     shop = ShopData(spark, data_dir)
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    return Warehouse(spark, warehouse_dir).publish("kpi_summary", headline_kpis(sales))
+    sales = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    return Warehouse(spark, warehouse_dir).publish("kpi_summary", _kpis_of_orders(sales))
 
 
 def daily_sales_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `mart_daily_sales` and return it as stored."""
+    """Replace `mart_daily_sales`, with a row per order date that has sales, and return it.
+
+    Its orders and revenue add up to the headline KPIs, because undated orders have a row too.
+    """
     shop = ShopData(spark, data_dir)
     mart = daily_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
     return Warehouse(spark, warehouse_dir).publish("mart_daily_sales", mart)
@@ -114,7 +126,10 @@ def daily_sales_mart(
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `mart_customer_value` and return it as stored."""
+    """Replace `mart_customer_value`, with every customer's orders and revenue, and return it.
+
+    A customer who never bought has no orders and a null value. Unknown buyers are left out.
+    """
     shop = ShopData(spark, data_dir)
     mart = lifetime_values(shop.silver(CUSTOMERS), shop.silver(ORDERS), shop.silver(ORDER_LINES))
     return Warehouse(spark, warehouse_dir).publish("mart_customer_value", mart)
@@ -123,8 +138,12 @@ def customer_lifetime_value(
 def sales_star_flatten(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `mart_wide_sales`, the one table that a BI tool needs, and return it as stored."""
+    """Replace `mart_wide_sales`, the one table that a BI tool needs, and return it as stored.
+
+    It has exactly the rows of the sales fact: an unknown customer, product or date loses no sale.
+    """
     shop = ShopData(spark, data_dir)
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    mart = wide_sales(sales, shop.silver(CUSTOMERS), shop.silver(PRODUCTS))
-    return Warehouse(spark, warehouse_dir).publish("mart_wide_sales", mart)
+    mart = wide_sales(
+        shop.silver(ORDERS), shop.silver(ORDER_LINES), shop.silver(CUSTOMERS), shop.silver(PRODUCTS)
+    )
+    return Warehouse(spark, warehouse_dir).publish("mart_wide_sales", in_date_order(mart))

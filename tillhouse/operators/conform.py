@@ -32,5 +32,7 @@ def conform(
         *(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema),
         F.struct(*schema.names).alias("_text"),
     )
-    failures = [F.when(F.isnull(name) & F.col("_text")[name].isNotNull(), name) for name in schema.names]
+    failures = [
+        F.when(F.isnull(name) & F.col("_text")[name].isNotNull(), name) for name in schema.names
+    ]
     return parsed.select(*keep, *schema.names, F.concat_ws(",", *failures).alias(FAILED_COLUMNS))

@@ -28,7 +28,8 @@ def lookup(
     adaptive execution splits the hot partitions. It only does that when both sides come straight
     from a shuffle and no later step relies on the join's partitioning, which an aggregation on the
     same key before or after the join would spoil. Adding the keys' hash to the join condition
-    changes no result but gives the join a partitioning of its own, so it can always be split.
+    changes no result but gives the join a partitioning of its own, so it can be split. The hash
+    goes first, because it also sorts faster than ids that start alike.
 
     Args:
         how: inner, left, left_semi or left_anti.
@@ -38,8 +39,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
     equal = F.equal_null if nulls_match else operator.eq
-    conditions = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
-    conditions.append(F.hash(*keys) == F.hash(*renamed.values()))
+    conditions = [F.hash(*keys) == F.hash(*renamed.values())]
+    conditions += [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())

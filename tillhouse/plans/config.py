@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql.types import StructType
+
 from tillhouse.bronze.ingest import NIGHTLY_SOURCES
 from tillhouse.entities import ENTITIES, STAR_ENTITIES, Entity
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar
@@ -21,6 +24,8 @@ class RunConfig:
         landing_dir: the folder with a subfolder per source. Without one, a run starts from bronze.
         only_new_files: load each file once. If false, every run loads all files that are there.
         merged: the entities whose bronze rows are merged into silver.
+        catalog_schema: an existing schema of the Spark catalog, in which a run that has passed all
+            gates exposes the gold tables as views.
     """
 
     warehouse_dir: str
@@ -29,12 +34,15 @@ class RunConfig:
     only_new_files: bool = True
     merged: tuple[Entity, ...] = STAR_ENTITIES
     calendar: Calendar = DEFAULT_CALENDAR
+    catalog_schema: str | None = None
 
     def __post_init__(self) -> None:
         entities = {source.entity.name for source in self.sources}
         tables = {source.table for source in self.sources}
         if min(len(entities), len(tables)) < len(self.sources):
             raise ValueError("each source needs an entity and a bronze table of its own")
+        if keyless := [entity.name for entity in self.merged if not entity.keys]:
+            raise ValueError(f"{keyless} cannot be merged without keys")
 
     def bronze_table(self, entity: Entity) -> str:
         """The table that holds this entity's raw rows."""
@@ -43,16 +51,39 @@ class RunConfig:
 
     @classmethod
     def from_toml(cls, path: str | Path) -> RunConfig:
-        """Read a file such as conf/nightly.toml. An unknown setting is an error."""
+        """Read a file such as conf/nightly.toml. An unknown setting is an error.
+
+        Declared fields are parsed by Spark, so a session has to be running.
+        """
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        declared = settings.pop("entities", {})
+        entities = ENTITIES | {name: _entity(name, **entry) for name, entry in declared.items()}
         if "sources" in settings:
-            settings["sources"] = tuple(_source(**entry) for entry in settings["sources"])
+            settings["sources"] = tuple(_source(entities, **entry) for entry in settings["sources"])
         if "merged" in settings:
-            settings["merged"] = tuple(ENTITIES[name] for name in settings["merged"])
+            settings["merged"] = tuple(_named(entities, name) for name in settings["merged"])
         if "calendar" in settings:
             settings["calendar"] = Calendar(**settings["calendar"])
         return cls(**settings)
 
 
-def _source(entity: str, formats: tuple[str, ...] = JSON_FORMATS, **places: Any) -> LandingSource:
-    return replace(LandingSource.of(ENTITIES[entity], tuple(formats)), **places)
+def _entity(
+    name: str, fields: str = "", keys: Sequence[str] = (), required: Sequence[str] = ()
+) -> Entity:
+    schema = StructType.fromDDL(fields) if fields else StructType()
+    return Entity(name, schema, keys=tuple(keys), required=(*keys, *required))
+
+
+def _named(entities: Mapping[str, Entity], name: str) -> Entity:
+    if name not in entities:
+        raise ValueError(f"no entity is named {name}; the entities are {list(entities)}")
+    return entities[name]
+
+
+def _source(
+    entities: Mapping[str, Entity],
+    entity: str,
+    formats: Sequence[str] = JSON_FORMATS,
+    **places: Any,
+) -> LandingSource:
+    return replace(LandingSource.of(_named(entities, entity), tuple(formats)), **places)

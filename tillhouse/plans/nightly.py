@@ -69,6 +69,7 @@ class NightlyRun:
             {"dimensions": self.dimensions, "facts": self.facts},
             {"gold_gate": self.gold_gate},
             {"kpis": self.kpis},
+            *([{"expose": self.expose}] if self.config.catalog_schema else []),
         ]
 
     def execute(self, only: Collection[str] | None = None) -> dict[str, StepReport]:
@@ -88,6 +89,7 @@ class NightlyRun:
         return reports
 
     def ingest(self) -> dict[str, int]:
+        """Append every source's landed files to bronze, all with the same load time."""
         config = self.config
         if config.only_new_files:
             load = load_new_files
@@ -101,10 +103,13 @@ class NightlyRun:
         return concurrently(self.spark, loads)
 
     def bronze_gate(self) -> dict[str, int]:
-        tables = {source.table: self._bronze(source.entity).read() for source in self.config.sources}
+        """Fail if any source's bronze table is empty."""
+        sources = self.config.sources
+        tables = {source.table: self._bronze(source.entity).read() for source in sources}
         return enforce_not_empty(size_report(tables))
 
     def merge(self, entity: Entity) -> dict[str, int]:
+        """Upsert the entity's bronze loads that silver has not seen yet."""
         merge_new_loads(self.warehouse.table(entity.silver_table), self._bronze(entity), entity)
         return {entity.silver_table: self._silver(entity).count()}
 
@@ -113,24 +118,36 @@ class NightlyRun:
         return ORDERS_HAVE_CUSTOMERS.report(self._silver(ORDERS), self._silver(CUSTOMERS))
 
     def silver_gate(self) -> dict[str, int]:
+        """Fail if any order names a customer that silver does not have."""
         return ORDERS_HAVE_CUSTOMERS.enforce(self.orphan_report())
 
     def dimensions(self) -> dict[str, int]:
+        """Replace the customer, product and date dimensions."""
         customers, products = self._silver(CUSTOMERS), self._silver(PRODUCTS)
-        return self.warehouse.publish_all(dimension_tables(customers, products, self.config.calendar))
+        tables = dimension_tables(customers, products, self.config.calendar)
+        return self.warehouse.publish_all(tables)
 
     def facts(self) -> dict[str, int]:
+        """Replace the sales fact and the order fact."""
         orders, lines = self._silver(ORDERS), self._silver(ORDER_LINES)
         return self.warehouse.publish_all(fact_tables(orders, lines))
 
     def gold_gate(self) -> dict[str, int]:
+        """Fail if any table of the star schema is empty."""
         tables = {name: self.warehouse.read(name) for name in STAR_TABLES}
         return enforce_not_empty(size_report(tables))
 
     def kpis(self) -> dict[str, int]:
+        """Replace the single row of headline KPIs."""
         summary = headline_kpis(self.warehouse.read("fact_sales"))
         return self.warehouse.publish_all({"kpi_summary": summary})
 
+    def expose(self) -> dict[str, int]:
+        """Move the catalog's views to tonight's gold tables, now that all gates have passed."""
+        for name in (*STAR_TABLES, "kpi_summary"):
+            self.warehouse.expose(name, self.config.catalog_schema)
+        return {}
+
     def _attempt(self, name: str, step: Step) -> StepReport:
         """Run a step unless it is on record as finished. A failed gate is tried again next time."""
         record = f"{name}.json"

@@ -1,4 +1,4 @@
-"""Whole runs on a copy of the input tables, to see what tonight will bring without changing them."""
+"""Whole runs on a copy of the input tables, to see what tonight will bring and change nothing."""
 
 from __future__ import annotations
 
@@ -47,7 +47,8 @@ def _kpis(reports: Mapping[str, StepReport], warehouse: Warehouse) -> tuple:
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived deliveries through the whole run, merging orders and customers.
 
-    One row sums it up. The figures of steps behind a failed gate are null.
+    One row sums it up: the first gate that failed, the rows loaded, the orders and orphans in
+    silver, and the KPIs. The figures of steps behind a failed gate are null.
     """
     shop = ShopData(spark, data_dir)
     warehouse = _copy_of(shop, bronze=NIGHTLY_ENTITIES)

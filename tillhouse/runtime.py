@@ -45,13 +45,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-            folder = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(folder)
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
 
 
@@ -80,6 +79,15 @@ def checkpoint_and_measure(
     return checkpoint(observed), observation.get
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly scanned rows to all cores before costly work, if the scan may leave some idle.
+
+    A scan with more partitions than cores is left alone, so only a small input is ever shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side. All have ended before an error is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -24,7 +24,8 @@ def json_texts(archive: DataFrame) -> DataFrame:
     A json file is one piece with `line_number` 0. A jsonl file has a piece per line, from 1.
     """
     is_document = F.col("file_format") == "json"
-    pieces = F.when(is_document, F.array("body")).otherwise(F.split("body", r"\r?\n"))
+    lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    pieces = F.when(is_document, F.array("body")).otherwise(lines)
     return (
         archive.where(F.col("file_format").isin("json", "jsonl"))
         .select(

@@ -27,6 +27,9 @@ class Folder:
         """The folder's full, percent-encoded URI, as Spark writes it in `_metadata.file_path`."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    def names(self) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

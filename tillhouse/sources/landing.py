@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillhouse.entities import SOURCE_FILE, Entity
 from tillhouse.functions.parsing import all_text, json_records
@@ -29,12 +29,17 @@ _CSV_OPTIONS = {
     "columnPruning": False,
 }
 
+# By default, a file stream overlooks a file that was modified a week before the newest one, which is
+# true of many a file that is moved or restored into the landing folder.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class LandingSource:
     """A sender of files.
 
     Attributes:
+        entity: what it sends. If that has no fields, the first load infers them from the files.
         folder: where its files land, relative to the landing folder.
         table: the bronze table that receives its records.
         formats: the file extensions to read. json is one object or array per file, jsonl one
@@ -71,6 +76,32 @@ def stream_landing(spark: SparkSession, landing_dir: str, source: LandingSource)
     return _records(spark, landing_dir, source, streaming=True)
 
 
+def infer_fields(spark: SparkSession, landing_dir: str, source: LandingSource) -> StructType:
+    """The fields that Spark finds in all of a source's files, which costs a pass over them.
+
+    A field on whose type the formats disagree is text, which can hold every value.
+    """
+    folder = f"{landing_dir}/{source.folder}"
+    if not Folder(spark, folder).exists():
+        return StructType()
+
+    types: dict[str, DataType] = {}
+    for extension in source.formats:
+        files = spark.read.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+        if not files.text(folder).inputFiles():
+            continue
+        if extension in JSON_FORMATS:
+            found = files.json(folder, multiLine=extension == "json").drop("_corrupt_record")
+        elif extension == "csv":
+            found = files.options(**_CSV_OPTIONS).csv(folder)
+        else:
+            found = files.load(folder, extension, mergeSchema=True)
+        for field in found.schema:
+            if types.setdefault(field.name, field.dataType) != field.dataType:
+                types[field.name] = StringType()
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def _records(
     spark: SparkSession, landing_dir: str, source: LandingSource, streaming: bool
 ) -> DataFrame:
@@ -78,7 +109,7 @@ def _records(
 
     def read_format(extension: str) -> DataFrame:
         def load(reader_format: str, schema: StructType, **options: object) -> DataFrame:
-            reader = spark.readStream if streaming else spark.read
+            reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE) if streaming else spark.read
             files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
             rows = files.load(f"{landing_dir}/{source.folder}", reader_format, schema, **options)
             return rows.select("*", source_file)

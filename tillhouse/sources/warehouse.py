@@ -162,6 +162,13 @@ class Table:
         else:
             self.replace(changes, progress)
 
+    def superseded_files(self) -> list[str]:
+        """The files that were written for this table but are not part of it now."""
+        if not Folder(self.spark, f"{self.path}/data").exists():
+            return []
+        written = self._scan([f"{self.path}/data/*"]).inputFiles()
+        return sorted(set(written) - set(self.read().inputFiles()))
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], self.schema)
@@ -219,6 +226,9 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -232,3 +242,23 @@ class Warehouse:
         """Replace several tables side by side and return their row counts."""
         writes = {name: partial(self.table(name).replace, rows) for name, rows in tables.items()}
         return concurrently(self.spark, writes)
+
+    def expose(self, name: str, catalog_schema: str) -> None:
+        """Point the catalog view `catalog_schema.name` at a published table as it is now.
+
+        SQL and BI tools can then read the table without this library. They see a later version
+        only once that has been exposed too.
+        """
+        paths = self.table(name).paths
+        if len(paths) != 1:
+            raise ValueError(f"{name} was not published in one piece")
+        location = paths[0].replace("`", "``")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {catalog_schema}.{name} AS SELECT * FROM parquet.`{location}`"
+        )
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which every table of the warehouse goes by its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
