@@ -31,8 +31,9 @@ ORDER_TIMES = [
 ]
 ORDER_DATES = [
     *(None, date(1970, 1, 1), date(2024, 1, 1), date(2024, 2, 29), date(2024, 12, 30)),
-    *(date(2025, 3, 31), date(2025, 7, 5), date(2025, 9, 30), date(2025, 10, 1), date(2025, 12, 29)),
-    *(date(2025, 12, 30), date(2026, 1, 1), date(2026, 3, 7), date(2026, 3, 15), date(2052, 1, 1)),
+    *(date(2025, 3, 31), date(2025, 7, 5), date(2025, 9, 30), date(2025, 10, 1)),
+    *(date(2025, 12, 29), date(2025, 12, 30), date(2026, 1, 1), date(2026, 3, 7)),
+    *(date(2026, 3, 15), date(2052, 1, 1)),
 ]
 EVENT_TYPES = [
     *["product_view"] * 5,
@@ -155,13 +156,13 @@ class _Generator:
             lines = [*objects, self.pick(["", " \t"]), self.pick([*BROKEN_JSON, "[{}]", ""])]
             return self.pick(["\n", "\r\n"]).join(self.random.sample(lines, len(lines)))
         array = "\n[" + ",\n".join(objects) + "]\n"
-        return self.pick([array, array, array, array[:-3], "", *objects[:1], self.pick(BROKEN_JSON)])
+        return self.pick([*[array] * 3, array[:-3], "", *objects[:1], self.pick(BROKEN_JSON)])
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     make = _Generator(seed)
-    sizes = {"orders": 200, "order_lines": 200, "customers": 60, "products": 40, "clickstream": 1200}
+    sizes = dict(orders=200, order_lines=200, customers=60, products=40, clickstream=1200)
     deliveries = [(source, extension) for source in sizes for extension in ("json", "jsonl")]
     return {
         **{f"bronze_{source}": make.table(source, size) for source, size in sizes.items()},

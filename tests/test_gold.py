@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, tuples, write_shop
+from tests.support import assert_same_rows, at, tuples, write_shop
 from tillhouse.gold.dimensions import Calendar, gold_dimensions_publish
 from tillhouse.gold.facts import gold_order_fact, gold_sales_fact, order_fact_incremental_refresh
+from tillhouse.gold.fulfilment import order_fulfilment_fact
 from tillhouse.gold.marts import headline_kpis_publish
 from tillhouse.quality.gates import (
     GateError,
@@ -45,12 +46,30 @@ def corner_shop(tmp_path):
 def test_facts_and_kpis_by_example(spark, corner_shop):
     assert_same_rows(
         gold_order_fact(spark, corner_shop),
-        [("full", "kim", DAY, 2, 12.5), ("blank", "kim", DAY, 0, None), ("bare", "sam", DAY, None, None)],
+        [
+            ("full", "kim", DAY, 2, 12.5),
+            ("blank", "kim", DAY, 0, None),
+            ("bare", "sam", DAY, None, None),
+        ],
     )
     assert gold_sales_fact(spark, corner_shop).count() == 4
     assert_same_rows(headline_kpis_publish(spark, corner_shop), [(2, 1, 12.5)])
 
 
+def test_a_reloaded_status_moves_no_milestone(spark, tmp_path):
+    loads = [("placed", 1), ("shipped", 3), ("delivered", 7), ("placed", 8), ("returned", 9)]
+    order = {"order_id": "1", "customer_id": "kim"}
+    versions = [
+        order | {"order_status": status, "_ingested_at": at(f"2026-03-{day:02}")}
+        for status, day in loads
+    ]
+    placed, shipped, delivered, returned = (date(2026, 3, day) for day in (1, 3, 7, 9))
+    assert_same_rows(
+        order_fulfilment_fact(spark, write_shop(tmp_path, bronze_orders=versions)),
+        [("1", placed, shipped, delivered, None, returned, 2, 4)],
+    )
+
+
 def test_publishing_replaces_the_dimensions(spark, warehouse, messy_shop, corner_shop):
     gold_dimensions_publish(spark, messy_shop, warehouse.root)
     leap_day = date(2024, 2, 29)
@@ -71,7 +90,8 @@ def test_refreshing_the_order_fact_again_changes_nothing(spark, warehouse, messy
 
 
 def test_enforced_gates_name_everything_that_is_wrong(spark, corner_shop, empty_shop):
-    with pytest.raises(GateError, match="in bronze_clickstream, bronze_customers, bronze_products$"):
+    empty_tables = "bronze_clickstream, bronze_customers, bronze_products"
+    with pytest.raises(GateError, match=f"in {empty_tables}$"):
         bronze_nonempty_gate(spark, corner_shop, enforce=True)
     with pytest.raises(GateError, match="orders -> customers: 2 rows have a customer_id"):
         silver_orphan_gate(spark, corner_shop, enforce=True)

@@ -141,12 +141,18 @@ def test_csv_ingest_agrees_with_the_csv_module(spark, any_shop):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_text_is_unchanged_and_odd_records_are_left_out(spark, landing, ending):
     header = ",".join(PRODUCTS.fields.names)
-    lines = [header, ' a ,"b,""c""\n",\\,"",', "1,2,3,4,5,6", "", "end,2", ",,,,"]
+    lines = [header, ' a ,"b,""c""\n",\\,"",', '#,"\r\n",,,"d\r\n"', "1,2,3,4,5", "1,2,3,4,5,6"]
+    lines += ["", "end,2", ",,,,"]
     deliver(landing, "products/a.csv", ending.join(lines))
     products = read_landing(spark, str(landing), LandingSource.of(PRODUCTS, ("csv",)))
-    expected = [(" a ", 'b,"c"\n', "\\", None, None), (None,) * 5]
+    expected = [
+        (" a ", 'b,"c"\n', "\\", None, None),
+        ("#", "\r\n", None, None, "d\r\n"),
+        ("1", "2", "3", "4", "5"),
+        (None,) * 5,
+    ]
     assert_same_rows(products.drop("_source_file"), expected)
-    assert products.count() == 2
+    assert products.count() == len(expected)
 
 
 def test_archived_files_make_a_round_trip(spark, landing, messy_shop):

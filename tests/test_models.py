@@ -1,7 +1,9 @@
-"""Held-out accuracy of the models, their blindness to the future, and their behaviour on odd data."""
+"""The models' held-out accuracy, their blindness to the future, and their behaviour on odd data."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,15 +13,13 @@ from tests.brute_force import area_under_roc
 from tests.support import SCHEMAS, assert_same_rows, at, read_rows, run_sql, tuples, write_shop
 from tillhouse.models import BACKTEST_START
 from tillhouse.models.anomalies import order_anomaly_scores
-from tillhouse.models.buyers import (
-    customer_churn_scores,
-    customer_future_value,
-    customer_value_clusters,
-)
+from tillhouse.models.buyers import customer_churn_scores, customer_future_value
 from tillhouse.models.categories import product_category_prediction
+from tillhouse.models.clusters import customer_value_clusters
 from tillhouse.models.demand import subcategory_demand_forecast
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import PRIOR_PURCHASES, product_recommendations, recommend
 from tillhouse.models.visits import visit_purchase_scores
+from tillhouse.runtime import literal_rows
 
 SALES = "silver_order_lines JOIN silver_orders USING (order_id)"
 
@@ -106,7 +106,12 @@ def test_everyone_gets_a_sane_prediction_next_to_the_true_outcome(spark, any_sho
 
 @pytest.mark.parametrize(
     "model",
-    [customer_churn_scores, customer_future_value, subcategory_demand_forecast, product_recommendations],
+    [
+        customer_churn_scores,
+        customer_future_value,
+        subcategory_demand_forecast,
+        product_recommendations,
+    ],
 )
 def test_later_and_undated_orders_have_no_influence(spark, small_shop, tmp_path, model):
     orders = read_rows(small_shop, "silver_orders")
@@ -121,7 +126,8 @@ def test_later_clicks_have_no_influence_on_a_visit(spark, medium_shop, tmp_path)
     moment = scores[scores.purchased].visit_start.iloc[10]
     clicks = read_rows(medium_shop, "bronze_clickstream")
     so_far = [click for click in clicks if click["event_ts"] and click["event_ts"] <= moment]
-    blind = visit_purchase_scores(spark, altered_shop(tmp_path, medium_shop, bronze_clickstream=so_far))
+    shop_so_far = altered_shop(tmp_path, medium_shop, bronze_clickstream=so_far)
+    blind = visit_purchase_scores(spark, shop_so_far)
     columns = ["visitor_id", "purchase_probability"]
     assert_same_rows(blind.select(*columns), scores[scores.visit_start <= moment][columns].values)
 
@@ -146,11 +152,29 @@ def test_future_value_beats_repeating_the_last_quarter(spark, large_shop):
     values = frame(customer_future_value(spark, large_shop))
     values = values.merge(run_sql(large_shop, last_quarter).to_pandas(), how="left").fillna(0)
     actual = values.actual_value
-    assert values.nlargest(len(values) // 10, "predicted_value").actual_value.sum() >= 0.3 * actual.sum()
+    top_tenth = values.nlargest(len(values) // 10, "predicted_value")
+    assert top_tenth.actual_value.sum() >= 0.3 * actual.sum()
     assert values.predicted_value.sum() == pytest.approx(actual.sum(), rel=0.25)
     assert (values.predicted_value - actual).abs().mean() < (values.repeated - actual).abs().mean()
 
 
+def test_future_value_withstands_a_huge_account_and_a_freak_order(spark, large_shop, tmp_path):
+    orders = read_rows(large_shop, "silver_orders")
+    for order in orders[::3]:
+        order["customer_id"] = "guest"
+    orders.append({"order_id": "freak", "customer_id": "guest", "order_date": date(2025, 6, 1)})
+    lines = read_rows(large_shop, "silver_order_lines")
+    lines.append({"order_id": "freak", "quantity": 10**6, "unit_price": 99.0})
+    shop = write_shop(
+        tmp_path,
+        silver_orders=orders,
+        silver_order_lines=lines,
+        silver_customers=read_rows(large_shop, "silver_customers"),
+    )
+    values = frame(customer_future_value(spark, shop))
+    assert values.predicted_value.sum() == pytest.approx(values.actual_value.sum(), rel=0.25)
+
+
 def test_forecast_beats_last_week_and_the_monthly_mean(spark, large_shop):
     sql = f"""
         SELECT category, subcategory, order_date - DATE '2025-10-01', count(DISTINCT order_id)
@@ -197,11 +221,29 @@ def test_every_buyer_gets_a_full_list_of_products_new_to_them(spark, any_shop):
         assert listed.score.is_monotonic_decreasing and np.isfinite(listed.score).all()
 
 
+def test_the_lists_equal_those_from_scoring_every_product(spark):
+    pick = random.Random(0)
+    sizes = [1, 2, 5, 20] * 10 + [58, 60]
+    owned = [pick.sample(range(60), size) for size in sizes]
+    rows = [(customer, p, str(p % 4)) for customer, own in enumerate(owned) for p in own]
+    buyers, shelf_buyers = Counter(row[1] for row in rows), Counter(row[1] % 4 for row in rows)
+
+    expected = []
+    for customer, own in enumerate(owned):
+        shelves = Counter(product % 4 for product in own)
+        tastes = [shelves[n] / shelf_buyers[n] + PRIOR_PURCHASES / len(rows) for n in range(4)]
+        best = sorted((-buyers[p] * tastes[p % 4], p) for p in buyers if p not in own)[:3]
+        expected += [(customer, rank, p, -score) for rank, (score, p) in enumerate(best, 1)]
+    bought = literal_rows(spark, rows, "customer_id long, product_id long, shelf string")
+    assert_same_rows(recommend(bought, 3), expected)
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_shop):
     owned, later = purchases(large_shop, "<"), purchases(large_shop, ">=")
     products, buyers = np.unique([p for own in owned.values() for p in own], return_counts=True)
     best_sellers = products[np.argsort(-buyers, kind="stable")].tolist()
-    offers = frame(product_recommendations(spark, large_shop)).groupby("customer_id").product_id.agg(set)
+    lists = frame(product_recommendations(spark, large_shop)).groupby("customer_id")
+    offers = lists.product_id.agg(set)
     hits = baseline_hits = 0
     for customer in owned.keys() & later.keys():
         own = owned[customer]
@@ -237,33 +279,44 @@ def test_categories_are_predicted_from_any_text_or_none(spark, tmp_path):
     ]
     assert all(0.5 <= row[3] <= 1 for row in predictions)
 
-    untrained = product_category_prediction(spark, write_shop(tmp_path / "new", silver_products=others))
+    new_shop = write_shop(tmp_path / "new", silver_products=others)
+    untrained = product_category_prediction(spark, new_shop)
     assert [row[2:] for row in tuples(untrained)] == [(None, None)] * 3
 
 
 def test_planted_anomalies_are_found_and_few_other_orders_are(spark, medium_shop, tmp_path):
-    orders, lines = read_rows(medium_shop, "silver_orders"), read_rows(medium_shop, "silver_order_lines")
+    orders = read_rows(medium_shop, "silver_orders")
+    lines = read_rows(medium_shop, "silver_order_lines")
     best_seller = """
         SELECT product_id, median(unit_price) AS unit_price FROM silver_order_lines
         GROUP BY ALL ORDER BY count(*) DESC LIMIT 1
     """
     usual = run_sql(medium_shop, best_seller).to_pylist()[0] | {"quantity": 1}
     # Made up for the test: a slipped decimal point, a huge quantity, and forty orders in a day.
-    planted = {"price": usual | {"unit_price": usual["unit_price"] / 100}, "quantity": usual | {"quantity": 400}}
+    planted = {
+        "price": usual | {"unit_price": usual["unit_price"] / 100},
+        "quantity": usual | {"quantity": 400},
+    }
     days = [date(2025, 6, 1) + timedelta(days=max(n - 40, 0)) for n in range(50)]
-    spree = [{"order_id": f"spree {n}", "customer_id": "spree", "order_date": day} for n, day in enumerate(days)]
+    spree = [
+        {"order_id": f"spree {n}", "customer_id": "spree", "order_date": day}
+        for n, day in enumerate(days)
+    ]
+    odd_orders = spree + [{"order_id": name, "customer_id": name} for name in planted]
     shop = altered_shop(
         tmp_path,
         medium_shop,
-        silver_orders=orders + spree + [{"order_id": name, "customer_id": name} for name in planted],
+        silver_orders=orders + odd_orders,
         silver_order_lines=lines + [line | {"order_id": name} for name, line in planted.items()],
     )
     scores = frame(order_anomaly_scores(spark, shop)).set_index("order_id")
-    assert list(scores.reason[["price", "quantity", "spree 0", "spree 49"]]) == ["price", "quantity", "burst", None]
+    reasons = {"price": "price", "quantity": "quantity", "spree 0": "burst", "spree 49": None}
+    assert scores.reason[list(reasons)].to_dict() == reasons
     assert scores.is_anomaly[[row["order_id"] for row in orders]].mean() < 0.02
 
 
 def test_every_order_gets_an_anomaly_score(spark, any_shop):
     scores = frame(order_anomaly_scores(spark, any_shop))
-    assert sorted(scores.order_id) == sorted(row["order_id"] for row in read_rows(any_shop, "silver_orders"))
+    orders = read_rows(any_shop, "silver_orders")
+    assert sorted(scores.order_id) == sorted(order["order_id"] for order in orders)
     assert np.isfinite(scores.anomaly_score).all() and (scores.anomaly_score >= 0).all()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, at, tuples
 from tillhouse.functions.dates import within
-from tillhouse.operators import joins, markov
+from tillhouse.operators import graph, joins, markov
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.joins import lookup, orphans, tiled_join
 from tillhouse.operators.ordered import as_of_join, neighbours, next_within, running_totals
@@ -41,10 +41,8 @@ def largest_task_share(rows):
 @pytest.fixture(scope="module")
 def events(spark):
     pick = random.Random(0)
-    rows = [
-        (pick.choice("aaaabcdefghi"), at("2026-01-01") + timedelta(minutes=10 * pick.randint(0, 200)), n)
-        for n in range(600)
-    ]
+    times = [at("2026-01-01") + timedelta(minutes=10 * step) for step in range(201)]
+    rows = [(pick.choice("aaaabcdefghi"), pick.choice(times), n) for n in range(600)]
     return literal_rows(spark, rows, "key string, time timestamp, number long")
 
 
@@ -109,17 +107,23 @@ def test_running_totals_equal_a_plain_window(events, settings, keys):
         assert largest_task_share(totals) < 0.25
 
 
-def test_as_of_join_finds_the_latest_record(events):
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_finds_the_nearest_record(events, forward):
     rows = events.where("number < 400")
     records = events.where("number >= 400").toDF("key", "since", "value")
-    history = sorted(tuples(records), key=lambda record: (record[1], -record[2]))
+    history = tuples(records)
 
-    def latest(key, time):
-        earlier = [record[1:] for record in history if record[0] == key and record[1] <= time]
-        return earlier[-1] if earlier else (None, None)
+    def nearest(row_key, time):
+        usable = [
+            (abs(since - time), value, since)
+            for key, since, value in history
+            if key == row_key and (since >= time if forward else since <= time)
+        ]
+        _, value, since = min(usable, default=(None, None, None))
+        return since, value
 
-    expected = [(*row, *latest(*row[:2])) for row in tuples(rows)]
-    assert_same_rows(as_of_join(rows, records, "key", "time", "since"), expected)
+    expected = [(*row, *nearest(*row[:2])) for row in tuples(rows)]
+    assert_same_rows(as_of_join(rows, records, "key", "time", "since", forward), expected)
 
 
 def memberships(spark, groups):
@@ -127,7 +131,9 @@ def memberships(spark, groups):
     return checkpoint(literal_rows(spark, rows, "group long, item long"))
 
 
-@pytest.mark.parametrize("needed", [lambda a, b: a * 0 + 3, lambda a, b: (a + b) / 4], ids=["fixed", "relative"])
+@pytest.mark.parametrize(
+    "needed", [lambda a, b: a * 0 + 3, lambda a, b: (a + b) / 4], ids=["fixed", "relative"]
+)
 def test_overlapping_pairs_are_exact_despite_huge_groups(spark, needed):
     pick = random.Random(0)
     sizes = [200, 150, 60, 60, 45, SMALL_GROUP + 1, SMALL_GROUP, *[1, 2, 5] * 60]
@@ -144,8 +150,8 @@ def test_overlapping_pairs_are_exact_despite_huge_groups(spark, needed):
 
 def test_frequent_sets_have_no_size_limit(spark):
     groups = [range(7), range(7), range(3, 9), range(3, 9), range(3000)]
-    subsets = {items for group in groups[:4] for n in range(2, 8) for items in combinations(group, n)}
-    expected = [(list(items), sum(set(items) <= set(group) for group in groups)) for items in subsets]
+    subsets = {some for group in groups[:4] for n in range(2, 8) for some in combinations(group, n)}
+    expected = [(list(some), sum(set(some) <= set(group) for group in groups)) for some in subsets]
     found = frequent_sets(memberships(spark, groups), 3)
     assert_same_rows(found.select(F.sort_array("items"), "shared"), expected)
 
@@ -153,7 +159,8 @@ def test_frequent_sets_have_no_size_limit(spark):
 def test_texts_one_edit_apart(spark):
     pick = random.Random(0)
     texts = {"".join(pick.choices("ab😀", k=pick.randint(1, 5))) for _ in range(150)}
-    texts |= {"x" * 400 + text for text in ("", "a", "b", "ab")} | {"y" + "x" * 400, "xy" + "x" * 398}
+    texts |= {"x" * 400 + ending for ending in ("", "a", "b", "ab")}
+    texts |= {"y" + "x" * 400, "xy" + "x" * 398}
     rows = [(pick.choice("AAAB"), text) for text in sorted(texts)]
     expected = [
         (scope, a, b)
@@ -161,8 +168,8 @@ def test_texts_one_edit_apart(spark):
         for other_scope, b in rows
         if scope == other_scope and a != b and brute_force.at_most_one_edit(a, b)
     ]
-    found = one_edit_apart(literal_rows(spark, rows * 2, "scope string, text string"), "scope", "text")
-    assert_same_rows(found, expected)
+    twice = literal_rows(spark, rows * 2, "scope string, text string")
+    assert_same_rows(one_edit_apart(twice, "scope", "text"), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -175,12 +182,15 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert_same_rows(connected_components(literal_rows(spark, edges, "a long, b long")), expected)
 
 
-def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark):
+@pytest.mark.parametrize("limit", [graph.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark, monkeypatch, limit):
+    monkeypatch.setattr(graph, "BROADCAST_BYTES", limit)
     weights = {**dict.fromkeys(pairwise(range(30)), 1), (29, 28): 1, (0, 40): 9, (41, 40): 2}
     nodes = list(range(45))
+    edges = [(*edge, weight) for edge, weight in weights.items()]
     scores = page_rank(
         literal_rows(spark, [(node,) for node in nodes], "node long"),
-        literal_rows(spark, [(*e, w) for e, w in weights.items()], "source long, target long, weight long"),
+        literal_rows(spark, edges, "source long, target long, weight long"),
     )
     assert_same_rows(scores, brute_force.page_rank(nodes, weights).items(), tolerance=1e-3)
 

@@ -32,8 +32,9 @@ def histories(data_dir):
 
 
 def test_duplicate_customer_pairs(spark, any_shop):
+    compared = ("email", "country", "customer_name")
     accounts = sorted(
-        (row["customer_id"], *((row[name] or "").strip(" ").lower() for name in ("email", "country", "customer_name")))
+        (row["customer_id"], *((row[name] or "").strip(" ").lower() for name in compared))
         for row in read_rows(any_shop, "silver_customers")
     )
     expected = []
@@ -69,7 +70,8 @@ def test_product_navigation_rank(spark, any_shop):
         }
         nodes |= {product for _, product in views}
         moves = pairwise(sorted(views))
-        weights.update({(a, b) for (t, a), (u, b) in moves if a != b and u - t <= timedelta(minutes=30)})
+        in_visit = {(a, b) for (t, a), (u, b) in moves if u - t <= timedelta(minutes=30)}
+        weights.update((a, b) for a, b in in_visit if a != b)
     out_degree, in_degree = (Counter(edge[end] for edge in weights) for end in (0, 1))
     scores = brute_force.page_rank(sorted(nodes), weights)
 
@@ -84,7 +86,8 @@ def test_multi_touch_attribution(spark, any_shop):
     counts, touches = Counter(), Counter()
     for clicks in histories(any_shop):
         purchases = [click["event_ts"] for click in clicks if click["event_type"] == "purchase"]
-        seen = {(click["event_ts"], click["channel"]) for click in clicks if click["channel"] is not None}
+        brought = [click for click in clicks if click["channel"] is not None]
+        seen = {(click["event_ts"], click["channel"]) for click in brought}
         path = [channel for time, channel in sorted(seen) if time <= min(purchases, default=time)]
         if path:
             touches.update(path)
@@ -139,10 +142,14 @@ def test_order_value_quantiles(spark, sketched_shop):
         sketched_shop,
         """
         WITH totals AS (
-            SELECT order_id, sum(quantity * unit_price) AS total FROM silver_order_lines GROUP BY ALL
+            SELECT order_id, sum(quantity * unit_price) AS total
+            FROM silver_order_lines GROUP BY ALL
         )
-        SELECT CAST(date_trunc('month', order_date) AS DATE), customer_segment, list(total ORDER BY total)
-        FROM silver_orders JOIN totals USING (order_id) LEFT JOIN silver_customers USING (customer_id)
+        SELECT CAST(date_trunc('month', order_date) AS DATE), customer_segment,
+            list(total ORDER BY total)
+        FROM silver_orders
+        JOIN totals USING (order_id)
+        LEFT JOIN silver_customers USING (customer_id)
         WHERE order_date IS NOT NULL AND total IS NOT NULL
         GROUP BY ALL
         """,
@@ -152,13 +159,15 @@ def test_order_value_quantiles(spark, sketched_shop):
         n = len(values)
         assert row[:3] == (month, segment, n) and row[3] <= row[4] <= row[5]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
-            near = [v for place, v in enumerate(values, 1) if abs(place - share * n) <= 0.002 * n + 1]
+            slack = 0.002 * n + 1
+            near = [v for place, v in enumerate(values, 1) if abs(place - share * n) <= slack]
             assert estimate == round(estimate, 2)
             assert min(abs(estimate - value) for value in near) <= 0.005 + 1e-9
 
 
 def test_heavy_click_keys(spark, sketched_shop):
-    clicks = [click | (click["context"] or {}) for click in read_rows(sketched_shop, "bronze_clickstream")]
+    nested = read_rows(sketched_shop, "bronze_clickstream")
+    clicks = [click | (click["context"] or {}) for click in nested]
     served = tuples(estimates.approx_heavy_click_keys(spark, sketched_shop))
     for column in ("visitor_id", "product_id", "page_path"):
         counts = Counter(click[column] for click in clicks if click.get(column) is not None)

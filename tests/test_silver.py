@@ -48,7 +48,8 @@ def test_the_sample_holds_a_tenth_of_each_segment_with_all_their_rows(spark, war
     sample = tuples(staging_customer_sample(spark, any_shop, warehouse.root))
 
     sizes = Counter(row["customer_segment"] for row in read_rows(any_shop, "silver_customers"))
-    assert Counter(row[1] for row in sample) == {name: math.ceil(n / 10) for name, n in sizes.items()}
+    quotas = {segment: math.ceil(size / 10) for segment, size in sizes.items()}
+    assert Counter(row[1] for row in sample) == quotas
     everyone = run_sql(
         any_shop,
         """

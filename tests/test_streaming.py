@@ -9,24 +9,31 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_table, at, run_sql, write_shop
-from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS
+from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS, STAR_ENTITIES
 from tillhouse.plain_sql import plain_sql
 from tillhouse.silver.merge import silver_orders_merge
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Table
-from tillhouse.streaming import clicks, orders
 from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.carts import stream_abandoned_carts
+from tillhouse.streaming.confirmations import stream_purchase_confirmation
+from tillhouse.streaming.daily_sales import stream_daily_sales
+from tillhouse.streaming.live import LIVE_STREAMS
+from tillhouse.streaming.orphan_hold import follow_orphan_hold, stream_orphan_hold
 from tillhouse.streaming.replay import replay
+from tillhouse.streaming.silver import stream_click_dedupe, stream_orders_merge
+from tillhouse.streaming.traffic import follow_hourly_traffic, stream_hourly_traffic
+from tillhouse.streaming.trending import stream_trending_products
 
 STREAM_JOBS = [
-    orders.stream_orders_merge,
-    orders.stream_daily_sales,
-    orders.stream_orphan_hold,
-    orders.stream_purchase_confirmation,
-    clicks.stream_click_dedupe,
-    clicks.stream_hourly_traffic,
-    clicks.stream_trending_products,
-    clicks.stream_abandoned_carts,
+    stream_orders_merge,
+    stream_daily_sales,
+    stream_orphan_hold,
+    stream_purchase_confirmation,
+    stream_click_dedupe,
+    stream_hourly_traffic,
+    stream_trending_products,
+    stream_abandoned_carts,
 ]
 
 
@@ -66,23 +73,25 @@ def test_a_crash_after_every_single_write_changes_nothing(spark, messy_shop, mon
     assert len(crashes) >= 2
 
 
-def test_a_job_can_follow_a_bronze_table_of_the_warehouse(spark, warehouse, messy_shop):
-    shop = ShopData(spark, messy_shop)
-    shop.copy_silver(ORDERS, warehouse)
-    bronze = warehouse.table("bronze_orders", ORDERS.bronze_schema)
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_can_follow_a_running_warehouse(spark, warehouse, messy_shop, job):
+    shop, stream = ShopData(spark, messy_shop), LIVE_STREAMS[job.__name__.removeprefix("stream_")]
+    for entity in STAR_ENTITIES:
+        shop.copy_silver(entity, warehouse)
     early = F.col("_ingested_at") < F.lit(at("2026-03-08"))
-    silver = orders.follow_merge(bronze.read_stream(), warehouse, ORDERS)
+    result = stream.catch_up(warehouse)
     for load in (early, ~early):
-        bronze.append(shop.bronze(ORDERS).where(load))
-        silver = orders.follow_merge(bronze.read_stream(), warehouse, ORDERS)
-    assert_same_rows(silver, batch_result(orders.stream_orders_merge, messy_shop))
+        for entity in stream.bronze:
+            warehouse.table(entity.bronze_table).append(shop.bronze(entity).where(load))
+        result = stream.catch_up(warehouse)
+    assert_same_table(result, batch_result(job, messy_shop))
 
 
 def test_every_complete_order_is_either_admitted_or_held(spark, warehouse, messy_shop):
     shop = ShopData(spark, messy_shop)
     replay(
         [shop.bronze(ORDERS), shop.bronze(CUSTOMERS)],
-        lambda *streams: orders.follow_orphan_hold(*streams, shop.silver(CUSTOMERS), warehouse),
+        lambda *streams: follow_orphan_hold(*streams, shop.silver(CUSTOMERS), warehouse),
     )
     complete = shop.bronze(ORDERS).dropna(subset=["order_id", "customer_id"])
     known = shop.silver(CUSTOMERS).union(shop.bronze(CUSTOMERS))
@@ -94,7 +103,7 @@ def test_every_complete_order_is_either_admitted_or_held(spark, warehouse, messy
 
 def test_late_clicks_are_kept_whole_in_a_side_table(spark, warehouse, messy_shop):
     bronze = ShopData(spark, messy_shop).bronze(CLICKSTREAM)
-    replay([bronze], lambda stream: clicks.follow_hourly_traffic(stream, warehouse))
+    replay([bronze], lambda stream: follow_hourly_traffic(stream, warehouse))
     late = "event_id IS NOT NULL AND _ingested_at > event_ts + INTERVAL 72 HOURS"
     expected = run_sql(messy_shop, f"SELECT * FROM bronze_clickstream WHERE {late}")
     assert_same_rows(warehouse.read("late_clicks"), expected)
@@ -117,4 +126,4 @@ def test_a_late_click_can_join_a_cart_to_its_purchase(spark, tmp_path, bridge, a
         click("page_view", bridge, "2026-03-01"),
     ]
     shop = write_shop(tmp_path, bronze_clickstream=history)
-    assert clicks.stream_abandoned_carts(spark, shop).count() == abandoned
+    assert stream_abandoned_carts(spark, shop).count() == abandoned

@@ -48,7 +48,7 @@ def test_other_columns_are_refused(warehouse, rows):
 def test_a_write_that_dies_leaves_the_table_whole(spark, warehouse, rows):
     table = warehouse.table("t")
     table.replace(rows((1, "a"), (2, "b")))
-    doomed = spark.range(4).select(F.col("id").alias("key"), F.raise_error("lost").cast("string").alias("value"))
+    doomed = spark.range(4).toDF("key").withColumn("value", F.raise_error("lost").cast("string"))
     with pytest.raises(SparkRuntimeException, match="lost"):
         table.upsert(doomed, ["key"])
     assert_same_rows(warehouse.read("t"), [(1, "a"), (2, "b")])
@@ -59,7 +59,8 @@ def test_a_write_that_dies_leaves_the_table_whole(spark, warehouse, rows):
 
 def test_a_repeated_write_is_skipped(warehouse, rows):
     for progress in (Progress("a", 0), Progress("b", 0), Progress("a", 0), Progress("a", 1)):
-        assert warehouse.table("t").append(rows((progress.position, progress.writer)), progress) == 1
+        batch = rows((progress.position, progress.writer))
+        assert warehouse.table("t").append(batch, progress) == 1
     assert_same_rows(warehouse.read("t"), [(0, "a"), (0, "b"), (1, "a")])
 
 

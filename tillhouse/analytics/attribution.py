@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.markov import removal_effects
 from tillhouse.operators.ordered import as_of_join, neighbours
 from tillhouse.operators.rows import earliest_per_key, require
-from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
+from tillhouse.runtime import checkpoint_and_measure, stack
 from tillhouse.sources.shop import ShopData
 
 DIRECT = "direct"
@@ -30,7 +30,8 @@ def last_touch_attribution(
 ) -> DataFrame:
     """Credit each web order to the last channel that brought its visitor within `lookback`.
 
-    Direct visits take no credit from a campaign. An order without any other touch is `direct`.
+    An order's visitor and time are those of its first purchase click. Direct visits take no credit
+    from a campaign, so an order is `direct` only if it has no other touch.
     """
     shop = ShopData(spark, data_dir)
     clicks = placed_clicks(shop)
@@ -41,8 +42,10 @@ def last_touch_attribution(
         ["order_id"],
         ["purchased_at"],
     )
-    touches = clicks.where(F.col("channel") != DIRECT).select(
-        "visitor_id", "channel", F.col("event_ts").alias("touched_at")
+    touches = (
+        clicks.where(F.col("channel") != DIRECT)
+        .select("visitor_id", "channel", F.col("event_ts").alias("touched_at"))
+        .distinct()
     )
     is_recent = within("touched_at", "purchased_at", lookback)
     return (
@@ -79,7 +82,8 @@ def channel_transitions(clicks: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("bought_at"), _LOST).otherwise(_BOUGHT)
     leaving = move(F.col("state"), F.coalesce("next_state", outcome))
     entering = move(F.lit(_START), F.col("state"))
-    moves = F.when(F.isnull("previous_state"), F.array(entering, leaving)).otherwise(F.array(leaving))
+    is_first = F.isnull("previous_state")
+    moves = F.when(is_first, F.array(entering, leaving)).otherwise(F.array(leaving))
     return (
         neighbours(paths, "visitor_id", ["event_ts", "state"], "state")
         .select(F.inline(moves))
@@ -89,7 +93,12 @@ def channel_transitions(clicks: DataFrame) -> DataFrame:
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share first purchases among channels by the conversion that would be lost without each."""
+    """Share first purchases among channels by the conversion that would be lost without each.
+
+    Each visitor's channels up to their first purchase are a path through a Markov chain. A
+    channel's `removal_effect` is the share of the chain's purchases that need it, and the real
+    purchases are split in proportion. Unlike the last touch, this credits channels that prepare.
+    """
     transitions, paths = checkpoint_and_measure(
         channel_transitions(placed_clicks(ShopData(spark, data_dir))),
         bought=F.sum(F.when(F.col("target") == _BOUGHT, F.col("count"))),

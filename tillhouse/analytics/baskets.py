@@ -24,7 +24,11 @@ def _products_by(group: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that share enough orders, with confidence both ways and lift."""
+    """Find the pairs of products that share at least `min_baskets` orders, for cross-selling.
+
+    Confidence is the share of one product's orders that hold the other too. Lift is how many times
+    more often they meet than by chance. Quantities and repeated lines play no part.
+    """
     baskets = _products_by("order_id", spark, data_dir)
     all_baskets = baskets.agg(F.count_distinct("group")).scalar()
     shared = F.col("shared")
@@ -44,7 +48,11 @@ def frequent_product_sets(
     min_baskets: int = 5,
     min_support: Fraction = Fraction(1, 2000),
 ) -> DataFrame:
-    """Bundle candidates: all sets of two or more products that enough orders contain."""
+    """Find candidates for bundles: all sets of two or more products that enough orders contain.
+
+    A set needs both `min_baskets` orders and the share `min_support` of all orders with products.
+    Sets of any size are found, and the subsets of a frequent set are listed too.
+    """
     baskets = _products_by("order_id", spark, data_dir)
     all_baskets = baskets.select("group").distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets * min_support))
@@ -62,7 +70,7 @@ def approx_similar_products(
     min_similarity: Fraction = Fraction(1, 5),
     min_buyers: int = 5,
 ) -> DataFrame:
-    """Pairs of products whose sets of buyers are alike, by Jaccard similarity.
+    """Find the pairs of products that largely the same customers buy, by Jaccard similarity.
 
     A few missed pairs would be acceptable, but the exact search is also the safer one: min-hashing
     would put every product of a guest account into one bucket, and this sets that account aside.
@@ -73,7 +81,8 @@ def approx_similar_products(
         return F.ceil((buyers_a + buyers_b) * share_of_both.numerator / share_of_both.denominator)
 
     shared = F.col("shared")
-    return overlapping_pairs(_products_by("customer_id", spark, data_dir), needed, min_buyers).select(
+    purchases = _products_by("customer_id", spark, data_dir)
+    return overlapping_pairs(purchases, needed, min_buyers).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         shared.alias("shared_buyers"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS
@@ -119,3 +119,56 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
             percentiles[1].alias("p90_days"),
         )
     )
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in revenue by what its customers did.
+
+    A customer is new, returns after a pause, spends more, spends less, or pauses. These five parts
+    lead exactly from `previous_revenue` to `revenue`. Each month with dated sales has a row, and so
+    has the month after it. The window sees one row per month.
+    """
+    shop = ShopData(spark, data_dir)
+    month, spent, before = F.col("order_month"), F.col("spent"), F.col("before")
+    by_month = Window.partitionBy("customer_id").orderBy(month)
+    active_months = (
+        require(order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES)), "order_date")
+        .groupBy("customer_id", month_start("order_date").alias("order_month"))
+        .agg(F.zeroifnull(F.sum("exact_total")).alias("spent"))
+        .withColumn("before", F.lag(spent).over(by_month))
+        .withColumn("since_last", F.months_between(month, F.lag(month).over(by_month)))
+        .withColumn("until_next", F.months_between(F.lead(month).over(by_month), month))
+    )
+    arriving = F.struct(
+        month,
+        F.when(F.isnull("since_last"), "new")
+        .when(F.col("since_last") > 1, "returning")
+        .when(spent > before, "growing")
+        .otherwise("shrinking")
+        .alias("behaviour"),
+        spent,
+        F.when(F.col("since_last") == 1, before).otherwise(0).alias("before"),
+    )
+    pausing = F.struct(
+        F.add_months(month, 1).alias("order_month"),
+        F.lit("pausing").alias("behaviour"),
+        F.lit(0).cast(EXACT_MONEY).alias("spent"),
+        spent.alias("before"),
+    )
+    goes_on = F.col("until_next") == 1
+    movements = F.when(goes_on, F.array(arriving)).otherwise(F.array(arriving, pausing))
+
+    def part(behaviour: str) -> Column:
+        of_them = F.col("behaviour") == behaviour
+        now, then = (F.sum(F.when(of_them, amount)) for amount in (spent, before))
+        return F.zeroifnull(now - then).cast(EXACT_MONEY).alias(f"from_{behaviour}")
+
+    return (
+        active_months.select(F.inline(movements))
+        .groupBy(month)
+        .agg(
+            F.sum(before).alias("previous_revenue"),
+            *map(part, ["new", "returning", "growing", "shrinking", "pausing"]),
+            F.sum(spent).alias("revenue"),
+        )
+    )

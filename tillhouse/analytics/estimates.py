@@ -72,14 +72,21 @@ def period_kpis(summaries: DataFrame) -> DataFrame:
 def approx_kpi_periods(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store `kpi_daily_summaries` and serve all periods from it. Only customers are estimated."""
+    """Serve the headline KPIs of each day, month and year from the small `kpi_daily_summaries`.
+
+    Orders and revenue are exact. Customers are estimated, because one who buys on several days has
+    to count once without the sales being read again.
+    """
     shop = ShopData(spark, data_dir)
     summaries = daily_kpi_summaries(shop.silver(ORDERS), shop.silver(ORDER_LINES))
     return period_kpis(Warehouse(spark, warehouse_dir).publish("kpi_daily_summaries", summaries))
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day with clicks, the distinct visitors of the last 1, 7 and 30 days."""
+    """Estimate, for each day with clicks, the distinct visitors of the last 1, 7 and 30 days.
+
+    Clicks are read once into a sketch per day, and only the sketches are repeated for the periods.
+    """
     days = (
         placed_clicks(ShopData(spark, data_dir))
         .groupBy(utc_date("event_ts").alias("day"))
@@ -100,7 +107,10 @@ def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per month and customer segment."""
+    """Estimate the median, 90th and 99th percentile of order value per month and customer segment.
+
+    Each estimate is a real order's value, rounded to cents. Unknown customers have a null segment.
+    """
     shop = ShopData(spark, data_dir)
     orders = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
     percents = (50, 90, 99)

@@ -20,7 +20,10 @@ def _comparable(column: str) -> Column:
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts with the same e-mail, or in one country with names at most a typo apart.
+    """Find the pairs of accounts that probably belong to one person.
+
+    They have the same e-mail, or are in one country and have names at most a typo apart. Case and
+    outer spaces do not matter, and pairs are not chained.
 
     Each account is filed under its e-mail and its name, and looks under those and under the names
     one edit from its own. Two accounts therefore only meet if they are a pair of the result.
@@ -38,9 +41,8 @@ def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         heading = F.struct(country.cast("string").alias("country"), F.col(text).alias("text"))
         return rows.select("customer_id", heading.alias("heading"))
 
-    own = stack(
-        [filed(require(accounts, "email"), F.lit(None), "email"), filed(named, F.col("country"), "name")]
-    )
+    by_email = filed(require(accounts, "email"), F.lit(None), "email")
+    own = stack([by_email, filed(named, F.col("country"), "name")])
     sought = stack([own, filed(misspelt, F.col("country"), "other_name")])
     by_name = F.isnotnull("heading.country")
     return (

@@ -23,7 +23,11 @@ def placed_clicks(shop: ShopData) -> DataFrame:
 
 
 def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per visit: its size, the channel that opened it, the last account and the outcome."""
+    """Turn clicks into one row per visit, which a pause of more than half an hour ends.
+
+    A row counts the visit's distinct events and viewed products, and has the first channel, the
+    last account and whether there was a purchase. Copies and the order of arrival change nothing.
+    """
     clicks = require(placed_clicks(ShopData(spark, data_dir)), "event_id")
 
     def in_click_order(column: str) -> Column:
@@ -61,13 +65,14 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     viewers = checkpoint(require(ends, "first_view"))
     carted, checked_out = time_of("add_to_cart"), time_of("checkout")
+    was_paid = checked_out <= F.col("last_purchase")
     middle = (
         lookup(clicks.where(is_event("add_to_cart", "checkout")), viewers, visitor_day, "inner")
         .groupBy(*visitor_day)
         .agg(
             F.min(F.when(carted >= F.col("first_view"), carted)).alias("cart"),
             F.max(checked_out).alias("checkout"),
-            F.max(F.when(checked_out <= F.col("last_purchase"), checked_out)).alias("paid_checkout"),
+            F.max(F.when(was_paid, checked_out)).alias("paid_checkout"),
         )
     )
     return (
@@ -84,7 +89,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_term_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search term, how often the very next thing in the visit is a product page."""
+    """Show what visitors search for, and how often the very next click is on a product page.
+
+    A term that is often sought and seldom clicked marks a gap in the catalogue or in the search.
+    Terms are compared in lower case with single spaces, and each event counts once.
+    """
     clicks = require(placed_clicks(ShopData(spark, data_dir)), "event_id")
     events = earliest_per_key(
         clicks.select("event_id", "event_ts", "visitor_id", "event_type", "search_text"),
@@ -106,16 +115,16 @@ def search_term_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of the viewed products, over moves from one product page to the next in a visit.
+    """Rank the viewed products by PageRank over visitors' moves from one product page to the next.
 
     A move weighs as many visitors as have made it, so a crawler cannot lift a page by repetition.
     """
     clicks = require(placed_clicks(ShopData(spark, data_dir)), "product_id")
     views = clicks.where(is_event("product_view")).select("visitor_id", "event_ts", "product_id")
-    # Copies of a view sort next to each other and make no move, so they need not be removed.
+    in_order = ["event_ts", "product_id"]
     # Views that lead nowhere keep a null target, and so every viewed product stays a source.
     moves = checkpoint(
-        next_within(views, "visitor_id", ["event_ts", "product_id"], "product_id", VISIT_GAP)
+        next_within(views.distinct(), "visitor_id", in_order, "product_id", VISIT_GAP)
         .groupBy(
             F.col("product_id").alias("source"),
             F.nullif("next_product_id", "product_id").alias("target"),

@@ -38,6 +38,9 @@ def drop_reloads(bronze: Table) -> DataFrame:
 def bronze_reload_compaction(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compact bronze clickstream, the largest table, and report its rows before and after."""
+    """Shrink bronze clickstream, the largest table, to the first load of each file.
+
+    One row per file tells when it was first loaded, how often, and its rows before and after.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return drop_reloads(ShopData(spark, data_dir).copy_bronze(CLICKSTREAM, warehouse))

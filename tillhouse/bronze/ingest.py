@@ -52,7 +52,7 @@ def next_load_time(warehouse: Warehouse, sources: Sequence[LandingSource]) -> da
 
 
 def _with_fields(warehouse: Warehouse, landing_dir: str, source: LandingSource) -> LandingSource:
-    """Give a source that declares no fields those of its bronze table or, at first, of its files."""
+    """Give a source without declared fields those of its table or, at first, of its files."""
     if source.entity.fields:
         return source
     table = warehouse.table(source.table)

@@ -17,6 +17,7 @@ from tillhouse.plans.config import RunConfig
 from tillhouse.plans.nightly import NightlyRun
 from tillhouse.runtime import build_session
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.live import LIVE_STREAMS
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,11 +65,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="a warehouse, or a folder with a NAME.parquet per table")
     job.add_argument("--warehouse", help="where a job that stores tables keeps them")
 
+    follow = add("follow", _follow)
+    follow.add_argument("stream", choices=LIVE_STREAMS)
+    follow.add_argument("warehouse")
+
     sql = add("sql", _sql)
     sql.add_argument("warehouse")
     sql.add_argument("query", help="Spark SQL over the warehouse's tables, by their names")
 
-    for command in (job, sql):
+    for command in (job, follow, sql):
         command.add_argument("--output", help="a new folder for the result, as Parquet")
 
     add("superseded", _superseded).add_argument("warehouse")
@@ -99,6 +104,13 @@ def _job(options: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(options: argparse.Namespace) -> int:
+    """Let a stream catch up with a warehouse's bronze tables, and show or store its result."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    _deliver(LIVE_STREAMS[options.stream].catch_up(warehouse), options.output)
+    return 0
+
+
 def _sql(options: argparse.Namespace) -> int:
     """Query a warehouse and show or store the result."""
     _deliver(Warehouse(_session(), options.warehouse).sql(options.query), options.output)

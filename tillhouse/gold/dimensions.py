@@ -73,7 +73,10 @@ def gold_dimensions_publish(
     warehouse_dir: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Replace the three dimensions and return all their stored members in one listing."""
+    """Replace `dim_customer`, `dim_product` and `dim_date`, and list all their stored members.
+
+    Values come from silver unchanged. In the listing, the other dimensions' columns are null.
+    """
     shop, warehouse = ShopData(spark, data_dir), Warehouse(spark, warehouse_dir)
     tables = dimension_tables(shop.silver(CUSTOMERS), shop.silver(PRODUCTS), calendar)
     warehouse.publish_all(tables)

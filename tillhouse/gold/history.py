@@ -30,8 +30,9 @@ def customer_versions(records: DataFrame) -> DataFrame:
     per_load = latest_per_key(_tracked(records), ["customer_id", INGESTED_AT], [SOURCE_FILE])
     in_load_order = Window.partitionBy("customer_id").orderBy(INGESTED_AT)
     attributes = F.struct(*TRACKED)
+    unchanged = F.lag(attributes).over(in_load_order).eqNullSafe(attributes)
     return (
-        per_load.withColumn("unchanged", F.lag(attributes).over(in_load_order).eqNullSafe(attributes))
+        per_load.withColumn("unchanged", unchanged)
         .where(~F.col("unchanged"))
         .select(
             "customer_id",
@@ -67,7 +68,8 @@ def with_customer_at_order_date(orders: DataFrame, records: DataFrame) -> DataFr
         F.isnull("replaced_on") | (day < F.col("replaced_on"))
     )
     placed = orders.select("order_id", "customer_id", "order_date")
-    return lookup(placed, periods, "customer_id", where=in_effect).drop("effective_from", "replaced_on")
+    matched = lookup(placed, periods, "customer_id", where=in_effect)
+    return matched.drop("effective_from", "replaced_on")
 
 
 def _customer_records(shop: ShopData) -> DataFrame:
@@ -77,13 +79,21 @@ def _customer_records(shop: ShopData) -> DataFrame:
 def customer_history_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace `dim_customer_history`, built from silver and bronze, and return it as stored."""
+    """Replace `dim_customer_history`, built from silver and bronze, and return it as stored.
+
+    A change of name, country or segment starts a version, and an unchanged resend does not. A
+    version is valid from its load up to but not including the next one's, so there are no gaps.
+    """
     versions = customer_versions(_customer_records(ShopData(spark, data_dir)))
     return Warehouse(spark, warehouse_dir).publish("dim_customer_history", versions)
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders, merged or still in bronze, with their customer as known on the order date."""
+    """Give every order, merged or still in bronze, its customer's country and segment of that day.
+
+    Past sales then stay where they were made when a customer moves. `known_at` is the load time of
+    the record that was used. All three are null if the order is undated or no record is that old.
+    """
     shop = ShopData(spark, data_dir)
     pending = current_rows(shop.bronze(ORDERS), ORDERS)
     orders = upsert(shop.silver(ORDERS), pending, ORDERS.keys, unique_target=True)

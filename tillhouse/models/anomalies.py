@@ -18,7 +18,7 @@ SIGNALS = ("price", "quantity", "value", "lines", "unknown_products", "burst")
 # In a normal distribution, the 90th percentile lies this many standard deviations above the median.
 _DEVIATIONS_TO_P90 = 1.2816
 
-# Where nearly all orders agree, a signal still has to be off by this much to count as one deviation.
+# Where nearly all orders agree, a signal must still be off by this much to count as one deviation.
 _LEAST_SPREAD = 0.2
 
 

@@ -1,22 +1,18 @@
-"""What to expect of each customer: their peer group, whether they will return, and their spend."""
+"""What to expect of each buyer in the next 90 days: whether they will return, and their spend."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import SCORING_DAY, recency_frequency_money
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS
 from tillhouse.gold.facts import order_sales
 from tillhouse.models import BACKTEST_START
-from tillhouse.models.regression import fit_glm
+from tillhouse.models.regression import fit_glm, indicators
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint, checkpoint_and_measure, concurrently
 from tillhouse.sources.shop import ShopData
 
@@ -27,66 +23,101 @@ HORIZON_DAYS = 90
 _TRAINING_AGES = (91, 182, 273, 364)
 _RECENT_DAYS = (30, 90, 180)
 
+# An account with more orders, such as the one that guests share, is modelled as several buyers with
+# this many each. It then neither dominates the fit nor lies outside all that was learned.
+_ORDERS_PER_BUYER = 50
+
 # A customer's average order value starts from their segment's, which counts as this many orders.
 _PRIOR_ORDERS = 4
 
+# An order is a freak if the logarithm of its value lies this many deviations above the mean.
+_FREAK_DEVIATIONS = 5
+
 
-def _snapshots(orders: DataFrame, customers: DataFrame, today: date) -> DataFrame:
-    """Each customer's past and next orders, as seen `age` days before today, for age 0 and training.
+def with_credible_totals(orders: DataFrame, today: date) -> DataFrame:
+    """Add `credible_total`: the order's value, limited so that a freak is not expected again.
 
-    The columns `next_orders` and `next_value` are outcomes; no other column looks past its snapshot.
+    The limit is learned from the orders dated before `today`.
+    """
+    total = F.col("order_total")
+    size = F.when(F.col("order_date") < today, F.log1p(F.abs(total)))
+    stored, past = checkpoint_and_measure(
+        orders.select("customer_id", "order_date", total),
+        limit=F.expm1(F.zeroifnull(F.avg(size) + _FREAK_DEVIATIONS * F.stddev_pop(size))),
+    )
+    limited = F.signum(total) * F.least(F.abs(total), F.lit(past["limit"]))
+    return stored.withColumn("credible_total", limited)
+
+
+def buyer_snapshots(orders: DataFrame, customers: DataFrame, today: date) -> DataFrame:
+    """Each buyer's past and next orders as seen `age` days before today: 0, or a training age.
+
+    `next_orders` and `next_value` are the outcomes. No other column looks past its snapshot.
     """
     days_ago = F.datediff(F.lit(today), "order_date") - F.col("age")
     is_past, is_next = days_ago > 0, days_ago.between(1 - HORIZON_DAYS, 0)
-    summaries = (
-        require(orders, "order_date")
-        .where(F.col("order_date") < today + timedelta(HORIZON_DAYS))
+    return (
+        orders.where(F.col("order_date") < today + timedelta(HORIZON_DAYS))
         .withColumn("age", F.explode(F.lit([0, *_TRAINING_AGES])))
+        .where(is_past | is_next)
         .groupBy("customer_id", "age")
         .agg(
             F.min(F.when(is_past, days_ago)).alias("recency"),
             F.max(days_ago).alias("tenure"),
             F.count_if(is_past).alias("orders"),
-            *(F.count_if(days_ago.between(1, days)).alias(f"orders_{days}") for days in _RECENT_DAYS),
-            F.zeroifnull(F.sum(F.when(is_past, F.col("order_total")))).alias("value"),
+            *(F.count_if(days_ago.between(1, n)).alias(f"orders_{n}") for n in _RECENT_DAYS),
+            F.zeroifnull(F.sum(F.when(is_past, F.col("credible_total")))).alias("value"),
             F.count_if(is_next).alias("next_orders"),
             F.zeroifnull(F.sum(F.when(is_next, F.col("order_total")))).alias("next_value"),
         )
         .where(F.col("orders") > 0)
+        .withColumn("buyers", F.greatest(F.col("orders") / _ORDERS_PER_BUYER, F.lit(1.0)))
+        .join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     )
-    segments = customers.select("customer_id", "customer_segment")
-    return checkpoint(summaries.join(segments, "customer_id", "left"))
 
 
-def _buying_habits() -> list[Column]:
-    """The features of a snapshot: how often the customer buys, and how unusual their silence is."""
-    daily_rate = F.col("orders") / (F.col("tenure") - F.col("recency") + HORIZON_DAYS)
+def _training_and_current(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = checkpoint(snapshots)
+    return stored.where(F.col("age") > 0), stored.where(F.col("age") == 0)
+
+
+def _per_buyer(count: str) -> Column:
+    return F.col(count) / F.col("buyers")
+
+
+def _features(training: DataFrame) -> list[Column]:
+    """How often a customer buys, how unusual their silence is, the season and their segment."""
+    daily_rate = _per_buyer("orders") / (F.col("tenure") - F.col("recency") + HORIZON_DAYS)
     missed_orders = daily_rate * F.col("recency")
     return [
         F.log(daily_rate),
         F.log1p(missed_orders),
         F.least(missed_orders, F.lit(10)),
         F.log("recency"),
-        F.log("orders"),
-        *(F.log1p(f"orders_{days}") for days in _RECENT_DAYS),
+        F.log(_per_buyer("orders")),
+        *(F.log1p(_per_buyer(f"orders_{days}")) for days in _RECENT_DAYS),
         F.col("age").isin(0, _TRAINING_AGES[-1]),
+        *indicators(training, ["customer_segment"]),
     ]
 
 
 def customer_churn_scores(
     spark: SparkSession, data_dir: str, today: date = BACKTEST_START
 ) -> DataFrame:
-    """Each buyer's chance of placing no order in the 90 days from `today`, and what happened.
+    """Give each buyer's chance of placing no order in the 90 days from `today`, and what happened.
 
-    A logistic regression learns from earlier dates, using only orders dated before `today`.
+    A logistic regression learns from how buyers behaved after earlier dates. It sees only orders
+    dated before `today`, so comparing `churn_probability` with `churned` is a fair backtest.
     """
     shop = ShopData(spark, data_dir)
-    orders = shop.silver(ORDERS).withColumn("order_total", F.lit(0.0))
-    snapshots = _snapshots(orders, shop.silver(CUSTOMERS), today)
+    # The model does not use order values, so the lines need not be read.
+    no_values = dict.fromkeys(["order_total", "credible_total"], F.lit(0.0))
+    orders = shop.silver(ORDERS).withColumns(no_values)
+    snapshots = buyer_snapshots(orders, shop.silver(CUSTOMERS), today)
+    training, current = _training_and_current(snapshots)
     churned = F.col("next_orders") == 0
-    training = snapshots.where(F.col("age") > 0)
-    probability = fit_glm(training, churned, "binomial", _buying_habits(), ["customer_segment"])
-    return snapshots.where(F.col("age") == 0).select(
+    probability = fit_glm(training, churned, "binomial", _features(training))
+    return current.select(
         "customer_id", probability.alias("churn_probability"), churned.alias("churned")
     )
 
@@ -94,63 +125,32 @@ def customer_churn_scores(
 def customer_future_value(
     spark: SparkSession, data_dir: str, today: date = BACKTEST_START
 ) -> DataFrame:
-    """Each buyer's expected revenue in the 90 days from `today`, and what they really spent.
+    """Give each buyer's expected revenue in the 90 days from `today`, and what they really spent.
 
     It is the product of the chance that they return, the orders to expect if they do, and their
     average order value. All three are learned from sales dated before `today`.
     """
     shop = ShopData(spark, data_dir)
-    orders = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    snapshots = _snapshots(orders, shop.silver(CUSTOMERS), today)
-    training, current = snapshots.where(F.col("age") > 0), snapshots.where(F.col("age") == 0)
-    next_orders = F.col("next_orders")
-    fit = partial(fit_glm, numbers=_buying_habits(), categories=["customer_segment"])
+    orders = with_credible_totals(order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES)), today)
+    snapshots = buyer_snapshots(orders, shop.silver(CUSTOMERS), today)
+    training, current = _training_and_current(snapshots)
+    returned = F.col("next_orders") > 0
+    fit = partial(fit_glm, features=_features(training))
     expected = concurrently(
         spark,
         {
-            "returns": partial(fit, training, next_orders > 0, "binomial"),
-            "orders": partial(fit, training.where(next_orders > 0), next_orders, "poisson"),
+            "returns": partial(fit, training, returned, "binomial"),
+            "orders": partial(fit, training.where(returned), _per_buyer("next_orders"), "poisson"),
         },
     )
+    expected_orders = expected["returns"] * expected["orders"] * F.col("buyers")
+
     segments = current.groupBy("customer_segment").agg(
         (_PRIOR_ORDERS * F.sum("value") / F.sum("orders")).alias("prior_value")
     )
     order_value = (F.col("value") + F.col("prior_value")) / (F.col("orders") + _PRIOR_ORDERS)
-    predicted = expected["returns"] * expected["orders"] * F.greatest(order_value, F.lit(0.0))
     return lookup(current, segments, "customer_segment", nulls_match=True).select(
-        "customer_id", predicted.alias("predicted_value"), F.col("next_value").alias("actual_value")
-    )
-
-
-def customer_value_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    scoring_day: date = SCORING_DAY,
-    clusters: int = 5,
-    seed: int = 0,
-) -> DataFrame:
-    """Group buyers by k-means on their recency, frequency and spend.
-
-    The measures are taken as logarithms, so that a few huge accounts do not claim the clusters, and
-    standardised, so that each weighs the same.
-    """
-    shop = ShopData(spark, data_dir)
-    sales = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    measures = ("recency_days", "frequency", "monetary")
-    buyers, stats = checkpoint_and_measure(
-        recency_frequency_money(sales, scoring_day, "order_total").withColumn(
-            "monetary", F.greatest("monetary", F.lit(0.0))
-        ),
-        count=F.count("*"),
-        **{f"mean_{name}": F.avg(F.log1p(name)) for name in measures},
-        **{f"spread_{name}": F.stddev_pop(F.log1p(name)) for name in measures},
-    )
-    if not stats["count"]:
-        return buyers.withColumn("cluster_id", F.lit(0))
-
-    point = (
-        (F.log1p(name) - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1.0) for name in measures
+        "customer_id",
+        (expected_orders * F.greatest(order_value, F.lit(0.0))).alias("predicted_value"),
+        F.col("next_value").alias("actual_value"),
     )
-    points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")

@@ -40,25 +40,25 @@ def learn_evidence(labelled: DataFrame) -> DataFrame:
     uncertainty = priors.agg(-F.sum(F.col("prior") * F.log("prior"))).scalar()
 
     of_word = Window.partitionBy("word")
-    counts = labelled.select(label, F.explode(_words()).alias("word")).groupBy("word", "label").count()
+    words = labelled.select(label, F.explode(_words()).alias("word"))
     clarity = F.greatest(1 - F.try_divide("uncertainty_left", uncertainty), F.lit(0.0))
     of_words = (
-        lookup(counts, priors, "label", "inner")
+        lookup(words.groupBy("word", "label").count(), priors, "label", "inner")
         .withColumn("share", F.col("count") / F.sum("count").over(of_word))
         .withColumn("uncertainty_left", -F.sum(F.col("share") * F.log("share")).over(of_word))
         .withColumn("evidence", clarity * F.log1p(F.col("count") / F.col("prior")))
         .select("word", "label", "evidence")
     )
-    of_any = priors.select(F.lit(_ANY_PRODUCT).alias("word"), "label", F.log("prior").alias("evidence"))
-    return stack([of_words, of_any])
+    of_any = priors.withColumns({"word": F.lit(_ANY_PRODUCT), "evidence": F.log("prior")})
+    return stack([of_words, of_any.drop("prior")])
 
 
 def predict_categories(products: DataFrame, evidence: DataFrame) -> DataFrame:
     """Each product's likeliest label and its probability, both null if nothing was learned."""
     product = ["product_id", "category"]
-    words = products.select(*product, F.explode(F.array_append(_words(), _ANY_PRODUCT)).alias("word"))
+    word = F.explode(F.array_append(_words(), _ANY_PRODUCT)).alias("word")
     return (
-        lookup(words, evidence, "word")
+        lookup(products.select(*product, word), evidence, "word")
         .groupBy(*product, "label")
         .agg(F.sum("evidence").alias("score"))
         .withColumn("behind", F.max("score").over(Window.partitionBy(*product)) - F.col("score"))
@@ -73,7 +73,12 @@ def predict_categories(products: DataFrame, evidence: DataFrame) -> DataFrame:
 def product_category_prediction(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Learn from the older products that have a category, and predict one for all the others."""
+    """Learn from the older products that have a category, and predict one for all the others.
+
+    That fills the gaps in the product dimension. For a newer product, the stored `category` stands
+    next to the prediction, so a confident disagreement points to a wrong entry.
+    """
     products = ShopData(spark, data_dir).silver(PRODUCTS)
     is_example = F.isnotnull("category") & (F.col(INGESTED_AT) < F.lit(learn_before))
-    return predict_categories(products.where(~is_example), learn_evidence(products.where(is_example)))
+    evidence = learn_evidence(products.where(is_example))
+    return predict_categories(products.where(~is_example), evidence)

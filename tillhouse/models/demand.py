@@ -37,18 +37,19 @@ def forecast(demand: DataFrame, today: date, days: int) -> DataFrame:
     def weighted(half_life: int) -> Column:
         return orders * F.pow(0.5, weeks_ago / half_life)
 
+    def on_weekday(weekday: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.weekday(day) == weekday, weighted(_RHYTHM_HALF_LIFE))))
+
     demand, shop = checkpoint_and_measure(
         demand,
         weeks=F.zeroifnull(F.max(weeks_ago)) + 1,
         recent=F.zeroifnull(F.sum(weighted(_TOTAL_HALF_LIFE))),
         all_series=F.zeroifnull(F.sum(weighted(_SHARE_HALF_LIFE))),
-        **{
-            f"weekday_{weekday}": F.sum(F.when(F.weekday(day) == weekday, weighted(_RHYTHM_HALF_LIFE)))
-            for weekday in range(7)
-        },
+        **{f"weekday_{weekday}": on_weekday(weekday) for weekday in range(7)},
     )
-    weekly_total = shop["recent"] / sum(0.5 ** (age / _TOTAL_HALF_LIFE) for age in range(shop["weeks"]))
-    rhythm = [shop[f"weekday_{weekday}"] or 0.0 for weekday in range(7)]
+    week_weights = sum(0.5 ** (age / _TOTAL_HALF_LIFE) for age in range(shop["weeks"]))
+    weekly_total = shop["recent"] / week_weights
+    rhythm = [shop[f"weekday_{weekday}"] for weekday in range(7)]
     weekday_share = F.try_divide(F.lit(rhythm)[F.weekday(day)], F.lit(sum(rhythm)))
     share = F.try_divide(F.sum(weighted(_SHARE_HALF_LIFE)), F.lit(shop["all_series"]))
     return (
@@ -73,12 +74,17 @@ def subcategory_demand_forecast(
     days: int = 28,
     history_start: date = DEFAULT_CALENDAR.first_day,
 ) -> DataFrame:
-    """The expected and the actual orders of each subcategory on each of the days from `today`."""
+    """Forecast each subcategory's daily orders for four weeks from `today`, for planning stock.
+
+    An order counts once for each subcategory that it has a product of. Only sales dated before
+    `today` are learned from, so `actual_orders` next to the forecast is a fair backtest.
+    """
     shop = ShopData(spark, data_dir)
     sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
     in_period = F.col("order_date").between(history_start, today + timedelta(days - 1))
+    categorised = require(shop.silver(PRODUCTS), *SERIES)
     demand = (
-        lookup(sales.where(in_period), require(shop.silver(PRODUCTS), *SERIES), "product_id", "inner")
+        lookup(sales.where(in_period), categorised, "product_id", "inner")
         .groupBy(*SERIES, F.col("order_date").alias("day"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )

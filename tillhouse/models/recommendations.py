@@ -1,4 +1,9 @@
-"""Which products to offer each customer next."""
+"""Which products to offer each customer next.
+
+In the model, a customer picks a shelf by a taste learned from their purchases, and then a product
+by its popularity there. For a customer who owns n products of a shelf, only its n + k best sellers
+can make a list of k. Scoring just those gives the same lists as scoring the whole catalogue.
+"""
 
 from __future__ import annotations
 
@@ -17,40 +22,47 @@ from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
 from tillhouse.sources.shop import ShopData
 
 # A customer's taste starts from that of all customers, which counts as this many purchases.
-_PRIOR_PURCHASES = 3
+PRIOR_PURCHASES = 3
 
 # The shelf that holds every product. The others are named by JSON objects, so none can clash.
 _WHOLE_SHOP = "all"
 
+# Places are listed in pages of this many, which spreads an account that owns nearly everything.
 _PAGE = 1000
 
 
-def recommend(purchases: DataFrame, offers: int) -> DataFrame:
-    """The products that each customer is most likely to buy next, among those new to them.
-
-    `purchases` holds distinct (customer_id, product_id, shelf). In the model, a customer picks a
-    shelf by a taste learned from their purchases, and then a product by its popularity there. So
-    for a customer who owns n products of a shelf, only its n + `offers` best sellers can make the
-    list. Scoring just those gives the same lists as scoring the whole catalogue.
-    """
-    purchases, overall = checkpoint_and_measure(purchases, count=F.count("*"))
-    shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+def _best_sellers(shelved: DataFrame) -> DataFrame:
+    """Each shelf's products with their `buyers`, their `place` by those, and the shelf's total."""
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    shelf_sales = shelved.groupBy("shelf").agg(F.count("*").alias("shelf_buyers"))
     ranked = running_totals(popularity, ["shelf"], [F.desc("buyers"), "product_id"], place=F.lit(1))
-    best_sellers = checkpoint(lookup(ranked, shelf_sales, "shelf", "inner"))
+    totals = shelved.groupBy("shelf").agg(F.count("*").alias("shelf_buyers"))
+    return checkpoint(lookup(ranked, totals, "shelf", "inner"))
 
-    # Places are listed a page at a time, which spreads an account that has bought nearly everything.
+
+def _places_to_score(shelved: DataFrame, offers: int) -> DataFrame:
+    """For each customer and shelf that they have `owned` from, each `place` worth scoring."""
     depth = F.col("owned") + offers
-    places = (
+    page_end = F.least(F.col("page") + _PAGE - 1, depth)
+    return (
         shelved.groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
         .repartition("customer_id", "page")
-        .withColumn("place", F.explode(F.sequence("page", F.least(F.col("page") + _PAGE - 1, depth))))
+        .withColumn("place", F.explode(F.sequence("page", page_end)))
     )
+
+
+def recommend(purchases: DataFrame, offers: int) -> DataFrame:
+    """The products that each customer is most likely to buy next, among those new to them.
+
+    `purchases` holds distinct (customer_id, product_id, shelf).
+    """
+    purchases, overall = checkpoint_and_measure(purchases, count=F.count("*"))
+    shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+    places, best_sellers = _places_to_score(shelved, offers), _best_sellers(shelved)
+
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers"))
-    common_taste = _PRIOR_PURCHASES / max(overall["count"], 1)
+    common_taste = PRIOR_PURCHASES / max(overall["count"], 1)
     candidates = lookup(places, best_sellers, ["shelf", "place"], "inner").select(
         "customer_id",
         "product_id",
@@ -70,9 +82,10 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, data_dir: str, today: date = BACKTEST_START, offers: int = 10
 ) -> DataFrame:
-    """Offers for every buyer, from the sales of known products dated before `today`.
+    """Rank ten products for every buyer to be offered next, none of which they have bought.
 
-    Each subcategory is a shelf. Scores are comparable within a customer's list.
+    The model learns from the sales of known products dated before `today`, with each subcategory
+    as a shelf. Scores are comparable within a customer's list.
     """
     shop = ShopData(spark, data_dir)
     sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))

@@ -23,8 +23,7 @@ def fit_glm(
     training: DataFrame,
     label: Column,
     family: Literal["binomial", "poisson"],
-    numbers: Sequence[Column],
-    categories: Sequence[str] = (),
+    features: Sequence[Column],
 ) -> Column:
     """Learn the expected `label`, a probability or a count, and return the expression for it.
 
@@ -38,7 +37,7 @@ def fit_glm(
     if lowest == highest:
         return F.lit(((total or 0) + 0.5) / (count + 1))
 
-    features = [term.cast("double") for term in (*numbers, *_indicators(training, categories))]
+    features = [feature.cast("double") for feature in features]
     examples = training.select(
         label.alias("label"), array_to_vector(F.array(*features)).alias("features")
     ).persist()
@@ -47,15 +46,14 @@ def fit_glm(
     finally:
         examples.unpersist()
 
-    terms = (weight * term for weight, term in zip(model.coefficients.tolist(), features, strict=True))
+    weights = model.coefficients.tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
     mean = F.exp(F.least(sum(terms, F.lit(model.intercept)), F.lit(_MAX_LINEAR)))
     return mean / (1 + mean) if family == "binomial" else mean
 
 
-def _indicators(training: DataFrame, categories: Sequence[str]) -> list[Column]:
-    """A yes-or-no column for each common value of each category."""
-    if not categories:
-        return []
+def indicators(training: DataFrame, categories: Sequence[str]) -> list[Column]:
+    """A yes-or-no feature for each common value of each of these text columns."""
     values = require(training.unpivot([], list(categories), "category", "value"), "value")
     counts = values.groupBy("category", "value").count()
     common = top_per_group(counts, ["category"], [F.desc("count"), "value"], COMMON_VALUES, "place")

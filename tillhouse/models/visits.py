@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.web import placed_clicks
 from tillhouse.functions.clicks import is_event, time_of
 from tillhouse.functions.dates import HOUR, time_slot, utc_date, within
-from tillhouse.models.regression import fit_glm
+from tillhouse.models.regression import fit_glm, indicators
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint
@@ -53,7 +53,8 @@ def visit_starts(clicks: DataFrame) -> DataFrame:
             F.bool_or(F.isnotnull("customer_id")).alias("signed_in"),
         )
     )
-    bought = (F.col("last_purchase") > F.col("visit_start")) | within("visit_start", "later_purchase", HOUR)
+    bought_that_hour = F.col("last_purchase") > F.col("visit_start")
+    bought = bought_that_hour | within("visit_start", "later_purchase", HOUR)
     return lookup(starts, hours, ["visitor_id", "hour"], "inner").select(
         *starts.drop("hour").columns,
         F.dayname(utc_date("visit_start")).alias("weekday"),
@@ -67,22 +68,22 @@ def visit_starts(clicks: DataFrame) -> DataFrame:
 def visit_purchase_scores(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2026, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The chance of a purchase for each visit from `now` on, and what happened.
+    """Give the chance of a purchase within an hour for each visit from `now` on, and what happened.
 
-    A logistic regression learns from the visits whose hour had run out before `now`.
+    A logistic regression learns from the visits whose hour had run out before `now`. A score uses
+    only what is known when the visit starts, so a site could act on it at once.
     """
     visits = checkpoint(visit_starts(placed_clicks(ShopData(spark, data_dir))))
-    numbers = [
+    training = visits.where(F.col("visit_start") < F.lit(now - HOUR))
+    features = [
         F.col("signed_in"),
         F.col("signed_in") | F.col("known_before"),
         F.col("earlier_visits") > 0,
         F.log1p("earlier_visits"),
         F.log1p("earlier_purchases"),
+        *indicators(training, ["channel", "device", "weekday"]),
     ]
-    training = visits.where(F.col("visit_start") < F.lit(now - HOUR))
-    probability = fit_glm(
-        training, F.col("purchased"), "binomial", numbers, ["channel", "device", "weekday"]
-    )
+    probability = fit_glm(training, F.col("purchased"), "binomial", features)
     return visits.where(F.col("visit_start") >= F.lit(now)).select(
         "visitor_id", "visit_start", probability.alias("purchase_probability"), "purchased"
     )

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
 
+# PageRank broadcasts its scores if, together with the nodes' ids, they take no more than this.
+BROADCAST_BYTES = 32 * 2**20
+
 _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` with its `component`, the smallest node that it is connected to.
 
-    `edges` has two columns, the ends of an undirected edge; edges from a node to itself are ignored.
-    Edges are rehung until every component is a star around its smallest node (Kiveris et al., 2014).
-    A chain needs about log(length) passes, and a hub's neighbours are never gathered in one task.
+    `edges` has two columns, the ends of an undirected edge. Loops are ignored.
+
+    Edges are rehung until every component is a star around its smallest node (Kiveris et al.,
+    2014). A chain needs about log(length) passes, and a hub's neighbours are never gathered in one
+    task.
     """
     a, b = edges.columns
     downward = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("neighbour"))
@@ -38,7 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             neighbour.alias("node"), smallest.alias("neighbour")
         )
         lowest = rehung.groupBy("node").agg(F.min(neighbour).alias("smallest"))
-        handed_on = lookup(rehung, lowest, "node", "inner").select(neighbour.alias("node"), smallest)
+        handed_on = lookup(rehung, lowest, "node", "inner").select(
+            neighbour.alias("node"), smallest
+        )
         downward = stack([lowest, handed_on]).withColumnRenamed("smallest", "neighbour")
 
 
@@ -47,32 +56,53 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, for edges (source, target, weight).
 
-    Scores sum to 1. Restarts are uniform, and so are moves from a node without outgoing edges.
+    Scores sum to 1, and each is within a share `tolerance` of its limit. Restarts are uniform, and
+    so are moves from a node without outgoing edges.
 
-    Up to a factor, the scores solve x = inflow + damping * P'x for any even inflow. If a step moves
-    no node by more than e * inflow, every node is within a share e of that solution. Iteration goes
-    on until this proves `tolerance` for each score, however small.
+    If the nodes are measured to be few, the edges stay in place and each step broadcasts the
+    scores to them. Otherwise each step is a shuffled join.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = damping * F.col("weight") / F.col("total")
     moves = lookup(edges, totals, "source", "inner").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
+        F.col("source").alias("node"), "target", share.alias("share")
     )
     # A link without a share from each node to itself carries the node and its last score along.
+    is_node = F.isnull("share")
     links, graph = checkpoint_and_measure(
         stack([moves, nodes.select("node", F.col("node").alias("target"))]),
-        nodes=F.count_if(F.isnull("share")),
+        nodes=F.count_if(is_node),
+        score_bytes=F.sum(F.when(is_node, F.octet_length(F.col("node").cast("string")) + 8)),
         passed_on=F.zeroifnull(F.sum("share")),
     )
-    scores = links.where(F.isnull("share")).select("node", F.lit(1.0).alias("score"))
+    start = links.where(is_node).select("node", F.lit(1.0).alias("score"))
     if not graph["nodes"]:
-        return scores
+        return start
 
-    score = F.col("score")
     inflow = 1 - graph["passed_on"] / graph["nodes"]
+    if graph["score_bytes"] > BROADCAST_BYTES:
+        return _converge(start, lambda old: lookup(links, old, "node", "inner"), inflow, tolerance)
+    links = links.repartition("target").persist()
+    try:
+        return _converge(start, lambda old: links.join(F.broadcast(old), "node"), inflow, tolerance)
+    finally:
+        links.unpersist()
+
+
+def _converge(
+    scores: DataFrame, to_links: Callable[[DataFrame], DataFrame], inflow: float, tolerance: float
+) -> DataFrame:
+    """Pass scores along the links until they have settled, and scale them to sum to 1.
+
+    Up to a factor, the scores solve x = inflow + damping * P'x for any even inflow. If a step moves
+    no node by more than e * inflow, every node is within a share e of that solution. Iteration goes
+    on until this proves `tolerance` for each score, however small.
+    """
+    score, move = F.col("score"), F.col("score") - F.col("before")
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = (
-                lookup(links, scores.select("node", "score"), "node", "inner")
+                to_links(scores.select("node", "score"))
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     (inflow + F.zeroifnull(F.sum(score * F.col("share")))).alias("score"),
@@ -80,12 +110,10 @@ def page_rank(
                 )
             )
         scores, step = checkpoint_and_measure(
-            scores,
-            total=F.sum(score),
-            gain=F.avg(score - F.col("before")),
-            largest_move=F.max(F.abs(score - F.col("before"))),
+            scores, total=F.sum(score), gain=F.avg(move), largest_move=F.max(F.abs(move))
         )
         # Dividing by the total can double the error, hence the margin.
         if step["largest_move"] <= inflow * tolerance / (2 + tolerance):
             return scores.select("node", (score / step["total"]).alias("score"))
+        # An inflow that keeps the total steady lets the scores settle soonest.
         inflow -= step["gain"]

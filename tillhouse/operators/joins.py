@@ -54,22 +54,28 @@ def orphans(
     return lookup(children, parent_keys, key, "left_anti")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str | None = None) -> DataFrame:
     """An inner join for keys that repeat on both sides, with large keys spread over many tasks.
 
     Adaptive execution cannot help here, as it sees the size of a task's input but not of its
     output. The right rows of a large key are dealt into tiles instead, and each left row is sent
     to all tiles of its key.
+
+    Args:
+        size: a column of both sides that bounds the key's right rows, which saves counting them.
     """
-    tile_counts = right.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    large_keys = checkpoint(tile_counts.where(F.col("_tiles") > 1))
-    tiles = F.coalesce("_tiles", F.lit(1))
+    if size is None:
+        counts = right.groupBy(key).agg(F.count("*").alias("_size"))
+        large_keys = checkpoint(counts.where(F.col("_size") > TILE_ROWS))
+        sized = (lookup(rows, large_keys, key).fillna({"_size": 1}) for rows in (left, right))
+        return tiled_join(*sized, key, "_size")
+
+    tiles = F.ceil(F.col(size) / TILE_ROWS)
     # A stated number keeps Spark from merging partitions that are small only until they are joined.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(rows: DataFrame, tile: Column) -> DataFrame:
-        dealt = lookup(rows, large_keys, key).withColumn("_tile", tile).drop("_tiles")
-        return dealt.repartition(partitions, key, "_tile")
+        return rows.withColumn("_tile", tile).drop(size).repartition(partitions, key, "_tile")
 
     to_every_tile = deal(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
     to_one_tile = deal(right, F.pmod(F.xxhash64(*right.columns), tiles))

@@ -1,7 +1,8 @@
 """Window operations for keys that may have too many rows for one task.
 
 A plain window sends all rows of a key to the same task. These operators cut each key's ordered rows
-into slices, work on the slices in parallel, and pass only a row or two from slice to slice.
+into slices, work on the slices in parallel, and pass only a row or two from slice to slice. Copies
+of a row always share a slice, so callers remove them first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import HOUR, time_slot, within
+from tillhouse.functions.dates import HOUR, micros, time_slot, within
 from tillhouse.runtime import checkpoint, stack
 
 Aggregate = Callable[[str], Column]
@@ -31,7 +32,8 @@ def next_within(
     """
     instant = order_by[0]
     slot = time_slot(instant, horizon)
-    slices = F.array_distinct(F.array(*(F.floor(n / _HORIZONS_PER_SLICE) for n in (slot, slot - 1))))
+    own, before = (F.floor(number / _HORIZONS_PER_SLICE) for number in (slot, slot - 1))
+    slices = F.when(own == before, F.array(own)).otherwise(F.array(own, before))
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)
     is_soon = within(instant, F.lead(instant).over(in_slice), horizon)
     return (
@@ -80,12 +82,13 @@ def accumulate(
             one task, a row each, so there should be thousands of them rather than billions.
         aggregates: functions that can also combine their own results, such as sum, min and max.
     """
+    values = {name: aggregate(name) for name, aggregate in aggregates.items()}
     sliced = rows.withColumn("_slice", slice_by)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
+        .agg(*(value.alias(name) for name, value in values.items()))
+        .withColumns({name: value.over(earlier) for name, value in values.items()})
         .withColumn("_carried", F.lit(True))
     )
     so_far = (
@@ -95,7 +98,7 @@ def accumulate(
     )
     return (
         stack([sliced, carried_in])
-        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+        .withColumns({name: value.over(so_far) for name, value in values.items()})
         .where(F.isnull("_carried"))
         .drop("_carried", "_slice")
     )
@@ -116,22 +119,33 @@ def running_totals(
 
 
 def as_of_join(
-    rows: DataFrame, records: DataFrame, key: str, row_time: str, record_time: str
+    rows: DataFrame,
+    records: DataFrame,
+    key: str,
+    row_time: str,
+    record_time: str,
+    forward: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's latest record at or before its time, else nulls.
 
     Among records of the same instant, the one with the smallest values wins. Rows and records are
     merged into one timeline instead of being joined, so their numbers add and do not multiply.
+
+    Args:
+        forward: take the earliest record at or after the row's time instead.
     """
+
+    def position(instant: str) -> Column:
+        return F.unix_micros(instant) * (-1 if forward else 1)
+
     values = [name for name in records.columns if name != key]
-    newest_first = F.struct((-F.unix_micros(record_time)).alias("_age"), *values)
+    nearest_first = F.struct((-position(record_time)).alias("_distance"), *values)
     timeline = stack(
         [
-            records.select(key, F.col(record_time).alias("_time"), newest_first.alias("_record")),
-            rows.withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)}),
+            records.select(key, position(record_time).alias("_at"), nearest_first.alias("_record")),
+            rows.withColumns({"_at": position(row_time), "_is_row": F.lit(True)}),
         ]
     )
-    filled = accumulate(
-        timeline, [key], ["_time", "_is_row"], time_slot("_time", HOUR), {"_record": F.min}
-    )
+    hour = F.floor(F.col("_at") / micros(HOUR))
+    filled = accumulate(timeline, [key], ["_at", "_is_row"], hour, {"_record": F.min})
     return filled.where("_is_row").select(*rows.columns, *(f"_record.{name}" for name in values))

@@ -16,10 +16,14 @@ from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
 # Counting a group of up to this many items directly is cheaper than setting it aside.
 SMALL_GROUP = 32
 
+# The overlap that two items must have, given the number of groups of each.
+Threshold = Callable[[Column, Column], Column]
 
-def overlapping_pairs(
-    members: DataFrame, needed: Callable[[Column, Column], Column], min_groups: int
-) -> DataFrame:
+_PAIR = ("item_a", "item_b", "groups_a", "groups_b")
+_PROFILE = ("item", "groups", "aside", "largest_kept")
+
+
+def overlapping_pairs(members: DataFrame, needed: Threshold, min_groups: int) -> DataFrame:
     """All pairs of items that share enough groups, by prefix filtering (Chaudhuri et al., 2006).
 
     An item that must share n groups with a partner can set its n - 1 largest groups aside: one
@@ -28,63 +32,31 @@ def overlapping_pairs(
     candidates that could still reach their threshold. No pair is missed and all counts are exact.
 
     Args:
-        members: read several times, so it should be stored.
-        needed: the overlap that two items in so many groups must have; it must not fall as they grow.
+        members: read twice, so it should be stored.
+        needed: the overlap that a pair must have. It must not fall as an item's groups grow.
         min_groups: items in fewer groups take no part.
 
     Returns:
         item_a < item_b, the number of groups of each (groups_a, groups_b), and `shared`.
     """
     group_sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    sized = checkpoint(lookup(members, group_sizes, "group", "inner"))
-    items = checkpoint(_set_aside(sized, needed, min_groups))
-    described = lookup(sized, items, "item", "inner")
-    is_aside = F.col("size") > F.col("largest_kept")
-
-    def side(suffix: str) -> DataFrame:
-        kept = described.where(~is_aside & (F.col("size") > 1))
-        return kept.select("group", *(F.col(name).alias(f"{name}_{suffix}") for name in items.columns))
-
-    threshold = needed(F.col("groups_a"), F.col("groups_b"))
-    met = tiled_join(side("a"), side("b"), "group").drop("group")
-    possible = (F.col("item_a") < F.col("item_b")) & (F.least("groups_a", "groups_b") >= threshold)
-
-    # Every shared group that is still uncounted was set aside by the item with the lower limit.
-    def open_side(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"largest_kept_{own}").alias("limit"),
-            F.col(f"aside_{own}").alias("aside"),
-            F.col(f"item_{own}").alias("item"),
-            F.col(f"item_{other}").alias("partner"),
-        )
-
-    pair = ["item_a", "item_b", "groups_a", "groups_b"]
-    candidates = checkpoint(
-        met.where(possible)
-        .groupBy(*met.columns)
-        .agg(F.count("*").alias("shared"))
-        .select(*pair, "shared", F.least(open_side("a", "b"), open_side("b", "a")).alias("open"))
-        .where(F.col("shared") + F.col("open.aside") >= threshold)
-    )
-    to_check = lookup(
-        described.where(is_aside).select("item", "group"),
-        candidates.where(F.col("open.aside") > 0).select(*pair, "open.item", "open.partner"),
-        "item",
-        "inner",
+    sized = lookup(members, group_sizes, "group", "inner")
+    profiled = checkpoint(
+        lookup(sized, _profiles(sized, needed, min_groups), "item", "inner")
+        .where(F.col("size") > 1)
+        .withColumn("is_aside", F.col("size") > F.col("largest_kept"))
     )
-    in_large_groups = sized.where(F.col("size") > SMALL_GROUP).withColumnRenamed("item", "partner")
-    confirmed = lookup(to_check, in_large_groups, ["group", "partner"], "left_semi")
+    threshold = needed(F.col("groups_a"), F.col("groups_b"))
+    candidates = checkpoint(_candidates(profiled.where(~F.col("is_aside")), threshold))
     return (
-        stack([candidates.drop("open"), confirmed.select(*pair, F.lit(1).alias("shared"))])
-        .groupBy(*pair)
+        stack([candidates.select(*_PAIR, "shared"), _shared_aside(candidates, profiled)])
+        .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= threshold)
     )
 
 
-def _set_aside(
-    sized: DataFrame, needed: Callable[[Column, Column], Column], min_groups: int
-) -> DataFrame:
+def _profiles(sized: DataFrame, needed: Threshold, min_groups: int) -> DataFrame:
     """Per item: its `groups`, how many it sets `aside`, and the size of the largest that it keeps.
 
     The windows see a row per distinct group size, which for n rows is at most the root of 2n.
@@ -106,24 +78,67 @@ def _set_aside(
     )
 
 
+def _candidates(kept: DataFrame, threshold: Column) -> DataFrame:
+    """The pairs that could reach the threshold, with the groups that both have kept as `shared`.
+
+    Any other group that they share was set aside by the one that keeps only smaller groups. That
+    one is named `item`, with its number of groups `aside`, and the other is its `partner`.
+    """
+
+    def side(suffix: str) -> DataFrame:
+        profile = (F.col(name).alias(f"{name}_{suffix}") for name in _PROFILE)
+        return kept.select("group", "size", *profile)
+
+    def seen_from(own: str, other: str) -> Column:
+        profile = (F.col(f"{name}_{own}").alias(name) for name in ("largest_kept", "aside", "item"))
+        return F.struct(*profile, F.col(f"item_{other}").alias("partner"))
+
+    met = tiled_join(side("a"), side("b"), "group", "size").drop("group")
+    return (
+        met.where(F.col("item_a") < F.col("item_b"))
+        .where(F.least("groups_a", "groups_b") >= threshold)
+        .groupBy(*met.columns)
+        .agg(F.count("*").alias("shared"))
+        .withColumn("open", F.least(seen_from("a", "b"), seen_from("b", "a")))
+        .select(*_PAIR, "shared", "open.item", "open.aside", "open.partner")
+        .where(F.col("shared") + F.col("aside") >= threshold)
+    )
+
+
+def _shared_aside(candidates: DataFrame, profiled: DataFrame) -> DataFrame:
+    """A row for each group that a candidate's item has set aside and that holds its partner too."""
+    aside = profiled.where("is_aside").select("item", "group")
+    to_check = lookup(candidates.where(F.col("aside") > 0), aside, "item", "inner")
+    in_large_groups = profiled.where(F.col("size") > SMALL_GROUP)
+    partners = in_large_groups.select("group", F.col("item").alias("partner"))
+    confirmed = lookup(to_check, partners, ["group", "partner"], "left_semi")
+    return confirmed.select(*_PAIR, F.lit(1).alias("shared"))
+
+
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
-    """All sets of two or more `items` that at least `min_groups` groups hold, with that `shared` count.
+    """All sets of two or more `items` that are `shared` by at least `min_groups` groups.
 
     Sets grow an item at a time by intersecting the groups of two frequent sets that differ in their
     last item (Eclat; Zaki, 2000). The intersections are joins, so no group is ever gathered in one
     row or expanded into its subsets. Items are added from rare to common, which keeps the rows of
     a best seller from being multiplied by its many partners.
     """
-    a, b = (F.struct(F.col(f"groups_{s}").alias("groups"), F.col(f"item_{s}").alias("item")) for s in "ab")
-    rare_first = F.array(F.least(a, b)["item"], F.greatest(a, b)["item"])
+    common_items = members.groupBy("item").count().where(F.col("count") >= min_groups)
+    members = checkpoint(lookup(members, common_items, "item", "left_semi"))
+
+    def by_rarity(side: str) -> Column:
+        return F.struct(F.col(f"groups_{side}").alias("n"), F.col(f"item_{side}").alias("item"))
+
+    rare_first = F.sort_array(F.array(by_rarity("a"), by_rarity("b")))["item"]
     pairs = overlapping_pairs(members, lambda *_: F.lit(min_groups), min_groups)
     frequent = checkpoint(pairs.select(rare_first.alias("items"), "shared"))
     levels = [frequent]
 
     items = F.col("items")
     links = frequent.select(items[0].alias("last"), items[1].alias("added"))
-    extensions = links.select(F.array("last").alias("items"), F.array("added").alias("sibling"), "added")
-    occurrences = _intersect(members.select("group", F.array("item").alias("items")), extensions)
+    singles = members.select("group", F.array("item").alias("items"))
+    to_pairs = links.withColumns({"items": F.array("last"), "sibling": F.array("added")})
+    occurrences = _intersect(singles, to_pairs)
     while True:
         extensions, found = checkpoint_and_measure(_extensions(frequent, links), rows=F.count("*"))
         if not found["rows"]:

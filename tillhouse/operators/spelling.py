@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import checkpoint
+
 
 def one_edit_apart(rows: DataFrame, scope: str, text: str) -> DataFrame:
     """Pair each distinct text with every `other_TEXT` of its scope that is one edit away.
@@ -21,7 +23,7 @@ def one_edit_apart(rows: DataFrame, scope: str, text: str) -> DataFrame:
 
     # The position after the last code point deletes nothing and stands for the text itself.
     forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(value) + 1), without))
-    shortened = texts.select("_id", F.explode(forms).alias("_form"))
+    shortened = checkpoint(texts.select("_id", F.explode(forms).alias("_form")))
     candidates = (
         shortened.join(shortened.withColumnRenamed("_id", "_other_id"), "_form")
         .where(F.col("_id") != F.col("_other_id"))

@@ -82,7 +82,7 @@ def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def freshness_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `size_report` of bronze tables, plus the rows each got on the last day that any got some."""
+    """The `size_report` of bronze tables, plus each one's rows from the last day with any load."""
     runs = rows_per_run(tables)
     every_table = literal_rows(
         runs.sparkSession, [(name, 0) for name in tables], "table_name string, row_count long"
@@ -111,16 +111,24 @@ def enforce_not_empty(report: DataFrame) -> dict[str, int]:
 
 
 def bronze_nonempty_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """Report whether each nightly bronze table has rows, and whether the last run added any."""
+    """Report whether each nightly bronze table has rows, and whether the last run added any.
+
+    With `enforce`, one error names all empty tables. A table that is merely not `fresh` passes.
+    """
     shop = ShopData(spark, data_dir)
-    report = freshness_report({entity.bronze_table: shop.bronze(entity) for entity in NIGHTLY_ENTITIES})
+    tables = {entity.bronze_table: shop.bronze(entity) for entity in NIGHTLY_ENTITIES}
+    report = freshness_report(tables)
     if enforce:
         enforce_not_empty(report)
     return report
 
 
 def silver_orphan_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """Report how many silver orders name a customer that silver does not have."""
+    """Report how many silver orders name a customer that silver does not have.
+
+    Gold would count such an order in its totals but under no customer. With `enforce`, a single one
+    raises an error.
+    """
     shop = ShopData(spark, data_dir)
     report = ORDERS_HAVE_CUSTOMERS.report(shop.silver(ORDERS), shop.silver(CUSTOMERS))
     if enforce:
@@ -131,7 +139,10 @@ def silver_orphan_gate(spark: SparkSession, data_dir: str, enforce: bool = False
 def gold_nonempty_gate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, enforce: bool = False
 ) -> DataFrame:
-    """Publish the five tables of the star schema and report the size of what was stored."""
+    """Publish the five tables of the star schema and report whether each has stored rows.
+
+    With `enforce`, one error names all empty tables, so that no KPI is refreshed from them.
+    """
     shop, warehouse = ShopData(spark, data_dir), Warehouse(spark, warehouse_dir)
     star = {
         **dimension_tables(shop.silver(CUSTOMERS), shop.silver(PRODUCTS)),

@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.gold.dimensions import dimension_tables
 from tillhouse.gold.facts import fact_tables
 from tillhouse.operators.joins import orphans
+from tillhouse.operators.rows import require
 from tillhouse.runtime import literal_rows, stack
 from tillhouse.sources.shop import ShopData
 
@@ -30,6 +31,9 @@ _DATE = Link("order_date", "dim_date", "calendar_date")
 
 STAR_LINKS = {"fact_sales": (_CUSTOMER, _PRODUCT, _DATE), "fact_orders": (_CUSTOMER, _DATE)}
 
+# Each of silver's children, with the parent whose key it holds.
+SILVER_LINKS = ((ORDERS, CUSTOMERS), (ORDER_LINES, ORDERS), (ORDER_LINES, PRODUCTS))
+
 
 def link_report(
     tables: Mapping[str, DataFrame], links: Mapping[str, Sequence[Link]] = STAR_LINKS
@@ -57,7 +61,7 @@ def link_report(
         )
         for link in sorted({link for fact_links in links.values() for link in fact_links})
     ).distinct()
-    used = stack(key_counts(fact) for fact in links).join(members, ["dimension_name", "key"], "left")
+    used = stack(map(key_counts, links)).join(members, ["dimension_name", "key"], "left")
     every_link = literal_rows(
         used.sparkSession,
         [(fact, link.dimension, 0) for fact in links for link in links[fact]],
@@ -77,8 +81,35 @@ def link_report(
     )
 
 
+def key_repairs(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Each key that no parent has, and the parents that differ from it only in case or padding.
+
+    Both sides are reduced to a row per spelling before they meet, so a hot key is one row.
+    """
+    spelling = F.lower(F.trim(key)).alias("spelling")
+    counts = require(children, key).groupBy(key).agg(F.count("*").alias("orphan_rows"))
+    alike = parents.groupBy(spelling).agg(
+        F.count("*").alias("similar_parents"), F.min(key).alias("parent_key")
+    )
+    return (
+        orphans(counts, parents, key)
+        .select("*", spelling)
+        .join(alike, "spelling", "left")
+        .select(
+            F.col(key).alias("orphan_key"),
+            "orphan_rows",
+            F.zeroifnull("similar_parents").alias("similar_parents"),
+            F.when(F.col("similar_parents") == 1, F.col("parent_key")).alias("suggested_key"),
+        )
+    )
+
+
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all five links of the star schema that silver would give."""
+    """Check all five links of the star schema that silver would give.
+
+    One row per link counts the fact rows whose key is null or missing from the dimension, and the
+    distinct keys that are missing. A BI tool that joins the two would silently lose those rows.
+    """
     shop = ShopData(spark, data_dir)
     return link_report(
         dimension_tables(shop.silver(CUSTOMERS), shop.silver(PRODUCTS))
@@ -87,6 +118,24 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order lines without an order, which neither fact contains."""
+    """List the order lines without an order, which vanish from both facts without notice.
+
+    Ids have to match exactly, so a null, padded or wrongly cased id makes an orphan too.
+    """
     shop = ShopData(spark, data_dir)
     return orphans(shop.silver(ORDER_LINES), shop.silver(ORDERS), "order_id")
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a work list for repairing silver's broken links, with a row per link and unknown key.
+
+    Where exactly one parent matches a key apart from case and outer spaces, it is suggested. For
+    the other keys, the parent has to be requested from its source.
+    """
+    shop = ShopData(spark, data_dir)
+
+    def repairs(child: Entity, parent: Entity) -> DataFrame:
+        found = key_repairs(shop.silver(child), shop.silver(parent), *parent.keys)
+        return found.select(F.lit(f"{child.name} -> {parent.name}").alias("link"), "*")
+
+    return stack(repairs(child, parent) for child, parent in SILVER_LINKS)

@@ -117,11 +117,20 @@ def _bronze_tables(shop: ShopData) -> dict[str, DataFrame]:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the delivered columns of all bronze tables, as a basis for quality rules."""
+    """Profile the delivered columns of all bronze tables, as a basis for quality rules.
+
+    One row per column counts its nulls, its distinct values and the rows of its commonest value.
+    Text columns also show their blank values and their greatest length.
+    """
     tables = _bronze_tables(ShopData(spark, data_dir))
-    return column_profile({name: rows.drop(INGESTED_AT, SOURCE_FILE) for name, rows in tables.items()})
+    delivered = {name: rows.drop(INGESTED_AT, SOURCE_FILE) for name, rows in tables.items()}
+    return column_profile(delivered)
 
 
 def ingest_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a source sent nothing, or far less or more than usual."""
+    """Find the days on which a source sent nothing, or far less or more than usual.
+
+    The bronze gate cannot see these, because a table that was once filled is never empty again.
+    Each table and day is `empty`, `low`, `high` or `ok`, against the median of the week before.
+    """
     return volume_report(_bronze_tables(ShopData(spark, data_dir)))

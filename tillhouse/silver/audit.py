@@ -40,9 +40,8 @@ def reconciliation(bronze: DataFrame, silver: DataFrame, entity: Entity) -> Data
     keys = list(entity.keys)
     complete = require(bronze, *entity.required)
     stored = silver.select(*keys).distinct().withColumn("stored", F.lit(True))
-    survivors = (
-        complete.groupBy(*keys).agg(F.max(INGESTED_AT).alias(INGESTED_AT)).join(stored, keys, "left")
-    )
+    last_loads = complete.groupBy(*keys).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
+    survivors = last_loads.join(stored, keys, "left")
     stages = stack(
         rows.select(utc_date(INGESTED_AT).alias("run_date"), stage.alias("stage"))
         for rows, stage in (
@@ -114,23 +113,38 @@ def daily_status_counts(bronze_orders: DataFrame) -> DataFrame:
 
 
 def orders_merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what the orders merge changes, for audits and for refreshes further down."""
+    """List what the orders merge changes, for audits and for refreshes further down.
+
+    One row per inserted or altered order has its customer, timestamp and status before and after.
+    """
     shop = ShopData(spark, data_dir)
     return change_feed(shop.bronze(ORDERS), shop.silver(ORDERS), ORDERS)
 
 
 def orders_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze order row, so that none goes missing unexplained."""
+    """Account for every bronze order row, so that none goes missing unexplained.
+
+    Per day of loading, the rows received are split into those rejected for a missing id, those
+    superseded by another version, and those that insert or update an order.
+    """
     shop = ShopData(spark, data_dir)
     return reconciliation(shop.bronze(ORDERS), shop.silver(ORDERS), ORDERS)
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late new orders arrive, and so how long a day's sales keep changing."""
+    """Show how late new orders arrive, and so how long a day's sales keep changing.
+
+    Per order date, it counts the orders that missed the next day's run, with the median and the
+    longest lag in days.
+    """
     shop = ShopData(spark, data_dir)
     return arrival_lags(shop.bronze(ORDERS), shop.silver(ORDERS))
 
 
 def order_status_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze orders into a daily count per status."""
+    """Replay bronze to count the orders in each status at the end of every day.
+
+    That shows a backlog building up, which silver cannot, as it knows only today's status. Like a
+    merge, the replay believes the version that was loaded last, even a stale one.
+    """
     return daily_status_counts(ShopData(spark, data_dir).bronze(ORDERS))

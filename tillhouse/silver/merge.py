@@ -63,26 +63,42 @@ def _merged(
 def silver_orders_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge bronze orders into silver, deriving `order_date`, and return the stored table."""
+    """Merge bronze orders into silver and return the stored table, with one row per order.
+
+    Rows without an order id or a customer id are dropped, and the last loaded version of each order
+    wins. Its `order_date` is the date that its timestamp starts with, or null if there is none.
+    """
     return _merged(spark, data_dir, warehouse_dir, ORDERS)
 
 
 def silver_order_lines_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and amended order lines into silver and return the stored table."""
+    """Merge new and amended order lines, which both facts read, and return the stored table.
+
+    A line is known by its order and its number. Stored lines that repeat this key or lack it are
+    kept, and a quantity of zero deletes nothing.
+    """
     return _merged(spark, data_dir, warehouse_dir, ORDER_LINES)
 
 
 def silver_customers_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and changed customers into silver and return the stored table."""
+    """Merge new and changed customers into silver and return the stored table.
+
+    The orphan gate and the customer dimension read it. Each row is a customer's last loaded record,
+    whole and with its text unchanged.
+    """
     return _merged(spark, data_dir, warehouse_dir, CUSTOMERS)
 
 
 def silver_products_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and changed products into silver and return the stored table."""
+    """Merge new and changed products into silver and return the stored table.
+
+    The product dimension reads it. Each row is a product's last loaded record, whole and with its
+    text unchanged.
+    """
     return _merged(spark, data_dir, warehouse_dir, PRODUCTS)

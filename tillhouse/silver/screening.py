@@ -44,7 +44,9 @@ def order_rules() -> list[Rule]:
     ]
 
 
-def screen(warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
+def screen(
+    warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequence[Rule]
+) -> dict[str, int]:
     """Publish `accepted_NAME` and `quarantine_NAME`, and return how many rows broke each rule.
 
     The quarantine holds every row that breaks a rule, with `broken_rules` and `rejected`.
@@ -68,7 +70,11 @@ def screen(warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequence[Rul
 def orders_quality_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split bronze orders into accepted and quarantined rows, and return the quarantine."""
+    """Split bronze orders into `accepted_orders` and `quarantine_orders`, and return the latter.
+
+    A merge drops incomplete rows silently. Here each is kept with the rules that it breaks, and is
+    `rejected` if it lacks an id. An unreadable timestamp alone is only a warning.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     screen(warehouse, "orders", ShopData(spark, data_dir).bronze(ORDERS), order_rules())
     return warehouse.read("quarantine_orders")
@@ -77,7 +83,11 @@ def orders_quality_quarantine(
 def order_lines_conform(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the delivered order lines under the silver types, naming the values that did not fit."""
+    """Store the delivered order lines under the silver types as `conformed_order_lines`.
+
+    Numbers may come as text, and under the former names qty and price. A value that does not fit
+    becomes null and is named in `failed_columns`, but its row stays.
+    """
     archive = ShopData(spark, data_dir).landing_files()
     texts = json_texts(archive.where(F.col("source_name") == ORDER_LINES.name))
     record_type = all_text([*ORDER_LINES.fields.names, *ORDER_LINES.former_names.values()])

@@ -73,7 +73,10 @@ def staging_customer_sample(
         lookup(lines, orders.select("order_id", "customer_id"), "order_id", "inner")
         .transform(lookup, known, "product_id")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("known_product").alias("product_count"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("known_product").alias("product_count"),
+        )
     )
     order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("order_count"))
     return (

@@ -29,8 +29,8 @@ _CSV_OPTIONS = {
     "columnPruning": False,
 }
 
-# By default, a file stream overlooks a file that was modified a week before the newest one, which is
-# true of many a file that is moved or restored into the landing folder.
+# By default, a file stream overlooks a file that was modified a week before the newest one. That
+# would lose files that are moved or restored into the landing folder.
 _ANY_FILE_AGE = "36500d"
 
 
@@ -130,8 +130,12 @@ def _decode(load: Callable[..., DataFrame], extension: str, entity: Entity) -> D
         delivered = texts.select(SOURCE_FILE, F.inline(records))
         return conform(delivered, entity.fields, entity.former_names, keep=[SOURCE_FILE])
     if extension == "csv":
-        rows = load("csv", all_text(entity.fields.names), **_CSV_OPTIONS)
-        return conform(rows, entity.fields, {}, keep=[SOURCE_FILE])
+        # Left to detect CRLF, the parser would also turn it into LF inside quoted text. So records
+        # are split at LF, and a CR at the end of the last field is taken as part of the ending.
+        rows = load("csv", all_text(entity.fields.names), lineSep="\n", **_CSV_OPTIONS)
+        last = entity.fields.names[-1]
+        without_ending = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+        return conform(rows.withColumn(last, without_ending), entity.fields, {}, keep=[SOURCE_FILE])
     return load(extension, entity.fields)
 
 

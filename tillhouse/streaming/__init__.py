@@ -2,8 +2,9 @@
 
 Rows arrive weeks late and must still count, so no watermark could ever release state. The jobs
 therefore keep what they need to remember in warehouse tables instead of the executors' state store,
-and each batch reads only the part of it that the batch can affect.
+and each batch recomputes only the part of the result that it can affect.
 
-Every `follow_` function takes streams of bronze rows in load order, catches up and stops. Every
-`stream_` job replays stored bronze tables through one of them and returns the final result.
+Every `follow_` function takes streams of bronze rows in load order, catches up and stops. `live`
+connects these functions to a running warehouse. Every `stream_` job replays stored bronze tables
+through one of them and returns the final result.
 """

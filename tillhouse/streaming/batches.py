@@ -49,7 +49,7 @@ def part(batch: DataFrame, name: str) -> DataFrame:
 def value_range(batch: DataFrame, number: Column | str) -> tuple[int, int]:
     """The least and greatest of a whole number in a batch, or an empty range if there is none.
 
-    As literals in a filter, the bounds let Parquet skip the stored files that the batch cannot affect.
+    As literals in a filter, the bounds let a scan skip stored files that the batch cannot affect.
     """
     low, high = batch.agg(F.min(number), F.max(number)).first()
     return (0, -1) if low is None else (low, high)

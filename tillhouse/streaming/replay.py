@@ -40,8 +40,8 @@ def replay(
         files = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return files.parquet(f"{root}/arrived/{name}")
 
-    names = {f"table-{number}": rows for number, rows in enumerate(tables)}
-    streams = concurrently(spark, {name: partial(hold_back, name, rows) for name, rows in names.items()})
+    named = {f"table-{number}": rows for number, rows in enumerate(tables)}
+    streams = concurrently(spark, {name: partial(hold_back, name, named[name]) for name in named})
     folder = Folder(spark, root)
     for delivery in range(batches):
         for name in streams:
