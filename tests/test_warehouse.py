@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from tillhouse.runtime import literal_rows
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import FEW_FILES, Progress
+from tillhouse.streaming.batches import catch_up
 
 SCHEMA = "key long, value string"
 
@@ -85,6 +86,16 @@ def test_upsert_creates_updates_inserts_and_keeps(warehouse, rows):
     assert_same_rows(table.read(), expected)
 
 
+@pytest.mark.parametrize("unique_target", [False, True])
+def test_a_further_condition_narrows_what_matches(warehouse, rows, unique_target):
+    table = warehouse.table("t")
+    table.replace(rows((1, "a"), (2, "b"), (3, None)))
+    same_letter = F.expr("upper(target.value) = source.value")
+    changes = rows((1, "A"), (2, "C"), (3, "D"))
+    table.upsert(changes, ["key"], where=same_letter, unique_target=unique_target)
+    assert_same_rows(table.read(), [(1, "A"), (2, "b"), (2, "C"), (3, None), (3, "D")])
+
+
 def test_upsert_refuses_two_changes_for_one_key(warehouse, rows):
     with pytest.raises(ValueError, match="'key': 1"):
         warehouse.table("t").upsert(rows((1, "a"), (1, "b")), ["key"])
@@ -99,10 +110,31 @@ def test_upsert_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse
     table.upsert(rows((5, "new"), (25, "new"), (-1, "new")), ["key"])
 
     assert len(before & set(table.read().inputFiles())) == files - 2
+    assert len(table.superseded_files()) == 2
     expected = [(key, "new" if key in (5, 25, -1) else "old") for key in range(-1, 10 * files)]
     assert_same_rows(table.read(), expected)
 
 
+def test_a_stream_sees_each_append_once_despite_a_compaction(warehouse, rows):
+    table, copy = warehouse.table("t"), warehouse.table("copy")
+    for row in [(1, "a"), (2, "b")]:
+        table.append(rows(row))
+        table.replace(table.read())
+        catch_up(table.read_stream(), warehouse, "copy", copy.append)
+    assert_same_rows(copy.read(), [(1, "a"), (2, "b")])
+
+
+def test_adopted_and_current_files_are_never_listed_as_superseded(warehouse, rows):
+    original, copy = warehouse.table("original"), warehouse.table("copy")
+    original.replace(rows((1, "a")))
+    copy.adopt(original.paths, original.schema)
+    assert copy.superseded_files() == []
+    first = warehouse.publish("copy", rows((2, "b")))
+    copy.replace(rows((3, "c")))
+    assert copy.superseded_files() == sorted(first.inputFiles())
+    assert warehouse.table_names() == ["copy", "original"]
+
+
 def test_a_document_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.add("a.json", {"é": 1})

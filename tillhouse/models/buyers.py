@@ -21,7 +21,7 @@ HORIZON_DAYS = 90
 # Training looks at customers as they were these many days before the prediction. Each is at least
 # the horizon, so the outcomes are known by then. The last is the same season a year earlier.
 _TRAINING_AGES = (91, 182, 273, 364)
-_RECENT_DAYS = (30, 90, 180)
+_RECENT_DAYS = (30, HORIZON_DAYS, 180)
 
 # An account with more orders, such as the one that guests share, is modelled as several buyers with
 # this many each. It then neither dominates the fit nor lies outside all that was learned.
@@ -143,7 +143,9 @@ def customer_future_value(
             "orders": partial(fit, training.where(returned), _per_buyer("next_orders"), "poisson"),
         },
     )
-    expected_orders = expected["returns"] * expected["orders"] * F.col("buyers")
+    # Beyond its first buyer, an account is large enough to be expected to go on as it has lately.
+    steady_orders = (F.col("buyers") - 1) * _per_buyer(f"orders_{HORIZON_DAYS}")
+    expected_orders = expected["returns"] * expected["orders"] + steady_orders
 
     segments = current.groupBy("customer_segment").agg(
         (_PRIOR_ORDERS * F.sum("value") / F.sum("orders")).alias("prior_value")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -12,7 +12,11 @@ from tillhouse.operators.rows import require
 
 
 def upsert(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], unique_target: bool = False
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    where: Column | None = None,
+    unique_target: bool = False,
 ) -> DataFrame:
     """`target` after each change has replaced the rows with its key, or has been added.
 
@@ -21,21 +25,19 @@ def upsert(
     few changes, the target is read but not shuffled.
 
     Args:
+        where: a further condition for a match, on columns named `target.NAME` and `source.NAME`.
         unique_target: promise that the target repeats no key, which saves two joins.
     """
     if sorted(changes.dtypes) != sorted(target.dtypes):
         raise ValueError(f"changes have columns {changes.dtypes}, the target has {target.dtypes}")
-    changed_keys = changes.select(*keys)
+    old = target.select(*keys, F.struct(*target.columns).alias("target"))
+    new = changes.select(*keys, F.struct(*target.columns).alias("source"))
     if unique_target:
-        return lookup(target, changed_keys, keys, "left_anti").unionByName(changes)
-
-    whole_row = F.struct(*target.columns)
-    updated = (
-        lookup(target, changes.select(*keys, whole_row.alias("_change")), keys)
-        .select(F.coalesce("_change", whole_row).alias("_row"))
-        .select("_row.*")
-    )
-    matched_keys = lookup(target.select(*keys), changed_keys, keys, "left_semi").distinct()
+        return lookup(old, new, keys, "left_anti", where).select("target.*").unionByName(changes)
+
+    current = F.coalesce("source", "target").alias("row")
+    updated = lookup(old, new, keys, "left", where).select(current).select("row.*")
+    matched_keys = lookup(old, new, keys, "left_semi", where).select(*keys).distinct()
     return updated.unionByName(changes.join(matched_keys, list(keys), "left_anti"))
 
 

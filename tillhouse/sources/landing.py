@@ -29,9 +29,13 @@ _CSV_OPTIONS = {
     "columnPruning": False,
 }
 
-# By default, a file stream overlooks a file that was modified a week before the newest one. That
-# would lose files that are moved or restored into the landing folder.
-_ANY_FILE_AGE = "36500d"
+_STREAM_OPTIONS = {
+    # By default, a file that was modified a week before the newest one is overlooked. That would
+    # lose files that are moved or restored into the landing folder.
+    "maxFileAge": "36500d",
+    # A large backlog is loaded in several batches, so that a restart does not begin it anew.
+    "maxBytesPerTrigger": 2**40,
+}
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ def _records(
 
     def read_format(extension: str) -> DataFrame:
         def load(reader_format: str, schema: StructType, **options: object) -> DataFrame:
-            reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE) if streaming else spark.read
+            reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
             files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
             rows = files.load(f"{landing_dir}/{source.folder}", reader_format, schema, **options)
             return rows.select("*", source_file)

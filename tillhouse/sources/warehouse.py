@@ -16,7 +16,7 @@ from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from tillhouse.runtime import concurrently, literal_rows, scratch_folder
 from tillhouse.sources.folders import Folder
 
 # Up to this many files, rewriting all costs less than searching for the ones that change.
-FEW_FILES = 16
+FEW_FILES = 32
 
 
 class Progress(NamedTuple):
@@ -91,12 +91,12 @@ class Table:
         return self._scan([path for path in self.paths if path not in older])
 
     def read_stream(self) -> DataFrame:
-        """Follow a table that is only appended to.
+        """Follow the rows that are appended to the table. Rewriting it delivers nothing again.
 
         The rows of an append that died just before its switch come through as well, like those of
         a file that was sent twice.
         """
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/data/*")
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/data/*-append")
 
     def adopt(self, paths: Sequence[str], schema: StructType) -> None:
         """Make the table a copy of existing Parquet files, which are neither moved nor changed."""
@@ -110,11 +110,11 @@ class Table:
             if _column_types(rows.schema) != _column_types(expected):
                 raise ValueError(f"{self.path} takes {expected.simpleString()}, not {rows.dtypes}")
             rows = rows.select(*expected.names)
-        return self._write(base, rows, base.paths, progress)
+        return self._write("append", base, rows, base.paths, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make these rows the whole table and return their number."""
-        return self._write(self._current(), rows, [], progress)
+        return self._write("replace", self._current(), rows, [], progress)
 
     def rewrite(
         self,
@@ -127,15 +127,16 @@ class Table:
         `change` gets all rows of those files, and has to return the ones it does not alter too.
         """
         base = self._current()
-        files = [unquote(uri) for uri in self._scan(base.paths).inputFiles()]
+        stored = self._scan(base.paths)
+        files = [unquote(uri) for uri in stored.inputFiles()]
         touched = set(files)
         if len(files) > FEW_FILES:
-            located = self._scan(base.paths).select(*keys.columns, "_metadata.file_name")
+            located = stored.select(*keys.columns, "_metadata.file_name")
             hits = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
             names = {unquote(row.file_name) for row in hits.collect()}
             touched = {file for file in files if basename(file) in names}
         kept = [file for file in files if file not in touched]
-        self._write(base, change(self._scan(sorted(touched))), kept, progress)
+        self._write("rewrite", base, change(self._scan(sorted(touched))), kept, progress)
 
     def upsert(
         self,
@@ -143,6 +144,7 @@ class Table:
         keys: Sequence[str],
         progress: Progress | None = None,
         *,
+        where: Column | None = None,
         unique_changes: bool = False,
         unique_target: bool = False,
     ) -> None:
@@ -151,13 +153,17 @@ class Table:
         A table that does not exist yet is created. Changes that repeat a key are refused.
 
         Args:
+            where: a further condition for a match, on `target.NAME` and `source.NAME`.
             unique_changes: promise that `changes` repeats no key, which saves the check.
             unique_target: promise that the table repeats no key, which allows a cheaper plan.
         """
         if not unique_changes:
             check_unique(changes, keys)
+
+        def apply(stored: DataFrame) -> DataFrame:
+            return upsert(stored, changes, keys, where, unique_target)
+
         if self.exists():
-            apply = partial(upsert, changes=changes, keys=keys, unique_target=unique_target)
             self.rewrite(changes.select(*keys), apply, progress)
         else:
             self.replace(changes, progress)
@@ -175,11 +181,12 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(
-        self, base: _Version, rows: DataFrame, kept: list[str], progress: Progress | None
+        self, kind: str, base: _Version, rows: DataFrame, kept: list[str], progress: Progress | None
     ) -> int:
+        """Write `rows` to a new folder, and switch from `base` to that and the `kept` paths."""
         if progress and self.position(progress.writer) == progress.position:
             return base.progress[progress.writer]["rows"]
-        folder = f"{self.path}/data/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/data/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
         count = written.get["rows"]
