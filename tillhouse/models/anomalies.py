@@ -28,6 +28,7 @@ def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     `price` is how far any line lies from its product's median price, either way. `burst` compares
     the customer's orders on that day with their median day, over one row per day. It uses square
     roots, on which chance moves the counts of busy and of quiet accounts equally far.
+    `first_of_day` marks one order of each customer and day.
     """
     usual_prices = lines.groupBy("product_id").agg(
         F.percentile_approx("unit_price", 0.5, 100).alias("usual_price")
@@ -51,25 +52,29 @@ def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     bursts = (
         require(orders, "order_date")
         .groupBy(*customer_day)
-        .count()
-        .select(*customer_day, (F.sqrt("count") - F.sqrt(usual_day)).alias("burst"))
+        .agg(F.count("*").alias("count"), F.min("order_id").alias("first_order"))
+        .select(*customer_day, "first_order", (F.sqrt("count") - F.sqrt(usual_day)).alias("burst"))
     )
     placed = orders.select("order_id", *customer_day).join(contents, "order_id", "left")
-    return lookup(placed, bursts, customer_day)
+    is_first = F.isnull("first_order") | (F.col("order_id") == F.col("first_order"))
+    signals = lookup(placed, bursts, customer_day)
+    return signals.withColumn("first_of_day", is_first).drop("first_order")
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Score every order by its oddest signal, in robust standard deviations above its peers.
 
     What is normal is learned per customer segment from medians and 90th percentiles, which the odd
-    orders themselves hardly move. Orders from `threshold` on are flagged, and `reason` names the
-    signal.
+    orders themselves hardly move. A customer's day counts once in the norm for bursts, or a long
+    enough spree would become the norm. Orders from `threshold` on are flagged, and `reason` names
+    the signal.
     """
     shop = ShopData(spark, data_dir)
     signals = order_signals(shop.silver(ORDERS), shop.silver(ORDER_LINES), shop.silver(PRODUCTS))
     segments = shop.silver(CUSTOMERS).select("customer_id", "customer_segment")
     measured = checkpoint(lookup(signals, segments, "customer_id"))
-    norms = measured.groupBy("customer_segment").agg(
+    examples = measured.withColumn("burst", F.when(F.col("first_of_day"), F.col("burst")))
+    norms = examples.groupBy("customer_segment").agg(
         *(F.percentile_approx(name, [0.5, 0.9], 1000).alias(f"usual_{name}") for name in SIGNALS)
     )
 

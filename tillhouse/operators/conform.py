@@ -8,31 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.parsing import parse_as
+from tillhouse.functions.parsing import all_text, json_records, parse_as
 
-FAILED_COLUMNS = "failed_columns"
 
-
-def conform(
-    records: DataFrame,
-    schema: StructType,
-    former_names: Mapping[str, str],
-    keep: Sequence[str] = (),
+def text_records(
+    texts: DataFrame, names: Sequence[str], former_names: Mapping[str, str], keep: Sequence[str]
 ) -> DataFrame:
-    """Convert text columns to the types of `schema`, keeping every row and the `keep` columns.
+    """A row per record of the JSON in `text`, with the `keep` columns and these fields as text.
 
-    Where a column is null, the one under its former name stands in. A value that does not fit
-    becomes null, and `failed_columns` lists the columns where that happened, separated by commas.
+    A text may be an array of records where `is_document` is true. Malformed texts give no row.
+    Where a field is absent or null, the one under its former name stands in.
     """
-    delivered = records.withColumns(
-        {name: F.coalesce(name, former) for name, former in former_names.items()}
+    record_type = all_text([*names, *former_names.values()])
+    records = json_records(F.col("text"), F.col("is_document"), record_type)
+    return (
+        texts.select(*keep, F.inline(records))
+        .withColumns({name: F.coalesce(name, former) for name, former in former_names.items()})
+        .drop(*former_names.values())
     )
-    parsed = delivered.select(
-        *keep,
-        *(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema),
-        F.struct(*schema.names).alias("_text"),
+
+
+def conform(records: DataFrame, schema: StructType) -> DataFrame:
+    """Convert the text columns that `schema` names to its types. What does not fit becomes null."""
+    return records.withColumns(
+        {field.name: parse_as(F.col(field.name), field.dataType) for field in schema}
     )
+
+
+def conform_and_flag(records: DataFrame, schema: StructType) -> DataFrame:
+    """`conform`, plus `failed_columns`: those whose value did not fit, separated by commas."""
     failures = [
         F.when(F.isnull(name) & F.col("_text")[name].isNotNull(), name) for name in schema.names
     ]
-    return parsed.select(*keep, *schema.names, F.concat_ws(",", *failures).alias(FAILED_COLUMNS))
+    converted = conform(records.withColumn("_text", F.struct(*schema.names)), schema)
+    return converted.withColumn("failed_columns", F.concat_ws(",", *failures)).drop("_text")

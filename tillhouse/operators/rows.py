@@ -34,9 +34,7 @@ def _one_per_key(
 ) -> DataFrame:
     tie_breakers = [name for name in rows.columns if name not in (*keys, *order_by)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *tie_breakers)).alias("_row"))
-    return picked.select(
-        *(name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns)
-    )
+    return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
 def top_per_group(

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_LINES, ORDERS
 from tillhouse.functions.dates import leading_date
-from tillhouse.functions.parsing import all_text, json_records
-from tillhouse.operators.conform import conform
+from tillhouse.operators.conform import conform_and_flag, text_records
 from tillhouse.sources.archive import json_texts
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
@@ -90,9 +89,6 @@ def order_lines_conform(
     """
     archive = ShopData(spark, data_dir).landing_files()
     texts = json_texts(archive.where(F.col("source_name") == ORDER_LINES.name))
-    record_type = all_text([*ORDER_LINES.fields.names, *ORDER_LINES.former_names.values()])
-    records = texts.select(
-        "file_path", F.inline(json_records(F.col("text"), F.col("is_document"), record_type))
-    )
-    lines = conform(records, ORDER_LINES.fields, ORDER_LINES.former_names, keep=["file_path"])
+    records = text_records(texts, ORDER_LINES.fields.names, ORDER_LINES.former_names, ["file_path"])
+    lines = conform_and_flag(records, ORDER_LINES.fields)
     return Warehouse(spark, warehouse_dir).publish("conformed_order_lines", lines)

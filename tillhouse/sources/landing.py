@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillhouse.entities import SOURCE_FILE, Entity
-from tillhouse.functions.parsing import all_text, json_records
-from tillhouse.operators.conform import conform
+from tillhouse.functions.parsing import all_text
+from tillhouse.operators.conform import conform, text_records
 from tillhouse.runtime import literal_rows, stack
 from tillhouse.sources.folders import Folder
 
 JSON_FORMATS = ("json", "jsonl")
 
+# Opens a source's files of one extension with a Spark format, a schema and options.
+_Load = Callable[..., DataFrame]
+
 # RFC 4180: quoted fields may span lines, and a quote is escaped by doubling it. A record with too
 # few or too many fields is only noticed if all columns are parsed.
 _CSV_OPTIONS = {
@@ -111,36 +114,44 @@ def _records(
 ) -> DataFrame:
     source_file = _path_below(Folder(spark, landing_dir)).alias(SOURCE_FILE)
 
-    def read_format(extension: str) -> DataFrame:
-        def load(reader_format: str, schema: StructType, **options: object) -> DataFrame:
-            reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
-            files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-            rows = files.load(f"{landing_dir}/{source.folder}", reader_format, schema, **options)
-            return rows.select("*", source_file)
+    def load(extension: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
+        reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
+        files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+        rows = files.load(f"{landing_dir}/{source.folder}", file_format, schema, **options)
+        return rows.select("*", source_file)
 
-        return _decode(load, extension, source.entity)
+    entity, formats = source.entity, source.formats
+    typed_formats = [name for name in formats if name not in (*JSON_FORMATS, "csv")]
+    parts = [load(name, name, entity.fields) for name in typed_formats]
+    if json_formats := [name for name in formats if name in JSON_FORMATS]:
+        parts.append(_json_records(load, json_formats, entity))
+    if "csv" in formats:
+        parts.append(_csv_records(load, entity))
+    return stack(parts).select(*entity.fields.names, SOURCE_FILE)
 
-    records = stack(read_format(extension) for extension in source.formats)
-    return records.select(*source.entity.fields.names, SOURCE_FILE)
 
+def _json_records(load: _Load, extensions: Sequence[str], entity: Entity) -> DataFrame:
+    """JSON is read as text, because Spark's JSON reader lets some malformed input through."""
 
-def _decode(load: Callable[..., DataFrame], extension: str, entity: Entity) -> DataFrame:
-    """The typed records in the files of one format, which `load` opens."""
-    if extension in JSON_FORMATS:
+    def texts(extension: str) -> DataFrame:
         is_document = extension == "json"
-        texts = load("text", all_text(["value"]), wholetext=is_document, lineSep="\n")
-        record_type = all_text([*entity.fields.names, *entity.former_names.values()])
-        records = json_records(F.col("value"), F.lit(is_document), record_type)
-        delivered = texts.select(SOURCE_FILE, F.inline(records))
-        return conform(delivered, entity.fields, entity.former_names, keep=[SOURCE_FILE])
-    if extension == "csv":
-        # Left to detect CRLF, the parser would also turn it into LF inside quoted text. So records
-        # are split at LF, and a CR at the end of the last field is taken as part of the ending.
-        rows = load("csv", all_text(entity.fields.names), lineSep="\n", **_CSV_OPTIONS)
-        last = entity.fields.names[-1]
-        without_ending = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-        return conform(rows.withColumn(last, without_ending), entity.fields, {}, keep=[SOURCE_FILE])
-    return load(extension, entity.fields)
+        rows = load(extension, "text", all_text(["text"]), wholetext=is_document, lineSep="\n")
+        return rows.withColumn("is_document", F.lit(is_document))
+
+    all_texts = stack(map(texts, extensions))
+    records = text_records(all_texts, entity.fields.names, entity.former_names, [SOURCE_FILE])
+    return conform(records, entity.fields)
+
+
+def _csv_records(load: _Load, entity: Entity) -> DataFrame:
+    """Records end at LF, and a CR at the end of the last field is taken as part of that ending.
+
+    Left to detect CRLF by itself, the parser would also turn it into LF inside quoted text.
+    """
+    rows = load("csv", "csv", all_text(entity.fields.names), lineSep="\n", **_CSV_OPTIONS)
+    last = entity.fields.names[-1]
+    without_ending = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return conform(rows.withColumn(last, without_ending), entity.fields)
 
 
 def _path_below(folder: Folder) -> Column:
