@@ -53,6 +53,11 @@ def test_orphans_include_null_keys_and_near_misses(spark):
     assert_same_rows(orphans(children, children, "parent"), [(None,)])
 
 
+def test_keys_of_different_number_types_match_by_value(spark):
+    children = literal_rows(spark, [(1,), (7,)], "parent int")
+    assert_same_rows(orphans(children, spark.range(3), "parent", "id"), [(7,)])
+
+
 def test_required_columns_may_hold_nan_and_empty_text(spark):
     rows = literal_rows(spark, [("", float("nan")), ("a", None)], "text string, number double")
     assert require(rows, "text", "number").count() == 1

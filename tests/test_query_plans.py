@@ -72,8 +72,8 @@ def test_a_top_list_is_cut_in_every_task_before_the_shuffle(spark, small_shop, p
 
 
 def test_exact_customer_counts_do_not_multiply_the_sales(spark, shop, small_shop, plan):
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    assert "Expand" not in plan(headline_kpis(sales))
+    orders = order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    assert "Expand" not in plan(headline_kpis(orders))
     assert not re.search("Expand.*customer_id", plan(kpi_country_segment_cube(spark, small_shop)))
 
 

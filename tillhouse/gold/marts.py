@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.functions.money import line_amount
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar, calendar_attributes
-from tillhouse.gold.facts import in_date_order, order_sales, sales_fact
+from tillhouse.gold.facts import in_date_order, order_fact, order_sales, sales_fact
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import require
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
 
-def headline_kpis(sales: DataFrame) -> DataFrame:
-    """One row with the orders, customers and revenue in the sales fact."""
-    orders = sales.groupBy("order_id", "customer_id").agg(F.sum(line_amount()).alias("order_total"))
-    return _kpis_of_orders(orders)
+def headline_kpis(orders: DataFrame) -> DataFrame:
+    """One row with the distinct orders, distinct customers and revenue of all sales.
 
-
-def _kpis_of_orders(orders: DataFrame) -> DataFrame:
-    """The headline KPIs from sales that are already summed per order.
-
-    An order has one customer, so rolling orders up to customers counts both exactly. Two distinct
-    counts in one aggregation would make Spark triple every row instead.
+    The order fact's rows with a line count are the sales fact summed per order, so the KPIs are
+    taken from those. An order has one customer, so rolling orders up to customers counts both
+    exactly. Two distinct counts on the sales fact would make Spark triple every line instead.
     """
-    customers = orders.groupBy("customer_id").agg(
+    customers = require(orders, "line_count").groupBy("customer_id").agg(
         F.count("order_id").alias("orders"), F.sum("order_total").alias("revenue")
     )
     return customers.agg(
@@ -107,8 +103,8 @@ def headline_kpis_publish(
     Only orders with lines count, dated or not. Without any, the row is (0, 0, null).
     """
     shop = ShopData(spark, data_dir)
-    sales = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    return Warehouse(spark, warehouse_dir).publish("kpi_summary", _kpis_of_orders(sales))
+    orders = order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    return Warehouse(spark, warehouse_dir).publish("kpi_summary", headline_kpis(orders))
 
 
 def daily_sales_mart(

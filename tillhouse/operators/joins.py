@@ -39,7 +39,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
     equal = F.equal_null if nulls_match else operator.eq
-    conditions = [F.hash(*keys) == F.hash(*renamed.values())]
+    # Equal values of different types, such as an int and a long, do not have equal hashes.
+    hashed = [key for key in keys if rows.schema[key].dataType == table.schema[key].dataType]
+    conditions = [F.hash(*hashed) == F.hash(*map(renamed.get, hashed))] if hashed else []
     conditions += [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)

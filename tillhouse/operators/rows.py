@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def has_values(*columns: str) -> Column:
+    """Whether a row has a value in all these columns. NaN and empty text are values."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have a value in all these columns. NaN and empty text are values."""
-    for column in columns:
-        rows = rows.where(F.isnotnull(column))
-    return rows
+    """The rows that have a value in all these columns."""
+    return rows.where(has_values(*columns)) if columns else rows
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -139,7 +139,7 @@ class NightlyRun:
 
     def kpis(self) -> dict[str, int]:
         """Replace the single row of headline KPIs."""
-        summary = headline_kpis(self.warehouse.read("fact_sales"))
+        summary = headline_kpis(self.warehouse.read("fact_orders"))
         return self.warehouse.publish_all({"kpi_summary": summary})
 
     def expose(self) -> dict[str, int]:

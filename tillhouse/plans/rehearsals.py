@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.bronze.ingest import NIGHTLY_SOURCES, restore_sources
-from tillhouse.entities import (
-    CUSTOMERS,
-    NIGHTLY_ENTITIES,
-    ORDER_LINES,
-    ORDERS,
-    PRODUCTS,
-    STAR_ENTITIES,
-    Entity,
-)
+from tillhouse.entities import CUSTOMERS, NIGHTLY_ENTITIES, ORDERS, STAR_ENTITIES, Entity
 from tillhouse.plans.config import RunConfig
 from tillhouse.plans.nightly import NightlyRun, StepReport
 from tillhouse.runtime import literal_rows
@@ -35,13 +28,16 @@ def _copy_of(shop: ShopData, bronze: tuple[Entity, ...]) -> Warehouse:
     return warehouse
 
 
-def _counted(reports: Mapping[str, StepReport], step: str) -> int | None:
-    """All that a step counted, or None if the run did not get that far."""
-    return sum(reports[step].counts.values()) if step in reports else None
+def _counted(reports: Mapping[str, StepReport], step: str) -> Column:
+    """All that a step counted, or null if the run did not get that far."""
+    return F.lit(sum(reports[step].counts.values()) if step in reports else None).cast("long")
 
 
-def _kpis(reports: Mapping[str, StepReport], warehouse: Warehouse) -> tuple:
-    return warehouse.read("kpi_summary").first() if "kpis" in reports else (None, None, None)
+def _kpis(reports: Mapping[str, StepReport], warehouse: Warehouse) -> DataFrame:
+    """The published KPIs, or a row of nulls if the run did not get that far."""
+    if "kpis" in reports:
+        return warehouse.read("kpi_summary")
+    return literal_rows(warehouse.spark, [(None, None, None)], _KPI_COLUMNS)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +56,13 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reports = NightlyRun(spark, config, _RUN_ID).execute()
     failed = (step.removesuffix("_gate") for step, report in reports.items() if report.failed)
-    summary = (
-        next(failed, None),
-        *(_counted(reports, step) for step in ("ingest", "merge_orders", "silver_gate")),
-        *_kpis(reports, warehouse),
+    return _kpis(reports, warehouse).select(
+        F.lit(next(failed, None)).cast("string").alias("failed_gate"),
+        _counted(reports, "ingest").alias("ingested_rows"),
+        _counted(reports, "merge_orders").alias("order_rows"),
+        _counted(reports, "silver_gate").alias("orphan_orders"),
+        "*",
     )
-    columns = "failed_gate string, ingested_rows long, order_rows long, orphan_orders long"
-    return literal_rows(spark, [summary], f"{columns}, {_KPI_COLUMNS}")
 
 
 def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +78,12 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans_at_stop = stopped.orphan_report().first().orphan_count
 
     reports = NightlyRun(spark, config, _RUN_ID).execute()
-    merged = (ORDERS, CUSTOMERS, PRODUCTS, ORDER_LINES)
-    summary = (
-        *(_counted(reports, f"merge_{entity.name}") for entity in merged),
-        orphans_at_stop,
-        _counted(reports, "silver_gate"),
-        *_kpis(reports, warehouse),
+    return _kpis(reports, warehouse).select(
+        _counted(reports, "merge_orders").alias("order_rows"),
+        _counted(reports, "merge_customers").alias("customer_rows"),
+        _counted(reports, "merge_products").alias("product_rows"),
+        _counted(reports, "merge_order_lines").alias("line_rows"),
+        F.lit(orphans_at_stop).cast("long").alias("orphans_at_stop"),
+        _counted(reports, "silver_gate").alias("orphans_at_end"),
+        "*",
     )
-    columns = (
-        "order_rows long, customer_rows long, product_rows long, line_rows long, "
-        "orphans_at_stop long, orphans_at_end long"
-    )
-    return literal_rows(spark, [summary], f"{columns}, {_KPI_COLUMNS}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import (
@@ -20,7 +20,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.gold.dimensions import dimension_tables
 from tillhouse.gold.facts import fact_tables
 from tillhouse.operators.joins import orphans
-from tillhouse.runtime import literal_rows, stack
+from tillhouse.runtime import checkpoint_and_measure, literal_rows, stack
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,10 +42,13 @@ class OrphanCheck:
     parent_key: str | None = None
 
     def report(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        return orphans(children, parents, self.key, self.parent_key).agg(
+        """One row that counts the orphans. Children are counted per key before they are joined."""
+        per_key = children.groupBy(self.key).agg(F.count("*").alias("_rows"))
+        orphan_count = F.zeroifnull(F.sum("_rows"))
+        return orphans(per_key, parents, self.key, self.parent_key).agg(
             F.lit(self.name).alias("check_name"),
-            F.count("*").alias("orphan_count"),
-            (F.count("*") == 0).alias("passed"),
+            orphan_count.alias("orphan_count"),
+            (orphan_count == 0).alias("passed"),
         )
 
     def enforce(self, report: DataFrame) -> dict[str, int]:
@@ -72,22 +75,26 @@ def size_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("passed", F.col("row_count") > 0)
 
 
-def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows each bronze table received on each UTC day on which it received any."""
+def rows_per_run(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """Each bronze table's rows for each UTC day on which it got any, and the last of all days."""
     loads = stack(
         rows.select(F.lit(name).alias("table_name"), utc_date(INGESTED_AT).alias("run_date"))
         for name, rows in tables.items()
     )
-    return loads.groupBy("table_name", "run_date").agg(F.count("*").alias("row_count"))
+    runs, measured = checkpoint_and_measure(
+        loads.groupBy("table_name", "run_date").agg(F.count("*").alias("row_count")),
+        last_day=F.max("run_date"),
+    )
+    return runs, F.lit(measured["last_day"]).cast("date")
 
 
 def freshness_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `size_report` of bronze tables, plus each one's rows from the last day with any load."""
-    runs = rows_per_run(tables)
+    runs, last_day = rows_per_run(tables)
     every_table = literal_rows(
         runs.sparkSession, [(name, 0) for name in tables], "table_name string, row_count long"
     )
-    is_latest = F.col("run_date") == runs.agg(F.max("run_date")).scalar()
+    is_latest = F.col("run_date") == last_day
     return (
         stack([runs, every_table])
         .withColumn("latest_rows", F.when(is_latest, F.col("row_count")).otherwise(0))

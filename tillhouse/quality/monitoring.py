@@ -90,9 +90,8 @@ def volume_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     After the first count there is one row per table and day, which is all the windows see.
     """
-    runs = rows_per_run(tables)
+    runs, last_day = rows_per_run(tables)
     by_day = Window.partitionBy("table_name").orderBy("run_date")
-    last_day = runs.agg(F.max("run_date")).scalar()
     until_next_run = F.sequence("run_date", F.coalesce(F.date_sub("next_run", 1), last_day))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     days = (

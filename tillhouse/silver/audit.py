@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTED_AT, ORDERS, SOURCE_FILE, Entity
 from tillhouse.functions.dates import leading_date, utc_date
-from tillhouse.operators.rows import latest_per_key, require
+from tillhouse.operators.rows import has_values, latest_per_key, require
 from tillhouse.runtime import stack
 from tillhouse.silver.merge import current_rows
 from tillhouse.sources.shop import ShopData
@@ -38,26 +38,23 @@ def change_feed(bronze: DataFrame, silver: DataFrame, entity: Entity) -> DataFra
 def reconciliation(bronze: DataFrame, silver: DataFrame, entity: Entity) -> DataFrame:
     """Per day of loading, how many bronze rows a merge rejects, supersedes, inserts and updates."""
     keys = list(entity.keys)
-    complete = require(bronze, *entity.required)
-    stored = silver.select(*keys).distinct().withColumn("stored", F.lit(True))
-    last_loads = complete.groupBy(*keys).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
-    survivors = last_loads.join(stored, keys, "left")
-    stages = stack(
-        rows.select(utc_date(INGESTED_AT).alias("run_date"), stage.alias("stage"))
-        for rows, stage in (
-            (bronze, F.lit("received")),
-            (complete, F.lit("complete")),
-            (survivors, F.when(F.col("stored"), "updated").otherwise("inserted")),
-        )
+    loads = bronze.groupBy(INGESTED_AT).agg(
+        F.count("*").alias("received"), F.count_if(has_values(*entity.required)).alias("complete")
     )
-    received, passed, inserted, updated = (
-        F.count_if(F.col("stage") == stage)
-        for stage in ("received", "complete", "inserted", "updated")
+    survivors = (
+        require(bronze, *entity.required)
+        .groupBy(*keys)
+        .agg(F.max(INGESTED_AT).alias(INGESTED_AT))
+        .join(silver.select(*keys, F.lit(True).alias("stored")).distinct(), keys, "left")
+        .select(INGESTED_AT, F.isnotnull("stored").alias("is_update"))
     )
-    return stages.groupBy("run_date").agg(
+    received, complete = F.sum("received"), F.sum("complete")
+    inserted, updated = F.count_if(~F.col("is_update")), F.count_if("is_update")
+    per_day = stack([loads, survivors]).groupBy(utc_date(INGESTED_AT).alias("run_date"))
+    return per_day.agg(
         received.alias("received"),
-        (received - passed).alias("rejected"),
-        (passed - inserted - updated).alias("superseded"),
+        (received - complete).alias("rejected"),
+        (complete - inserted - updated).alias("superseded"),
         inserted.alias("inserted"),
         updated.alias("updated"),
     )
