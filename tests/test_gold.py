@@ -6,11 +6,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, at, tuples, write_shop
+from tests.support import assert_same_rows, assert_same_table, at, run_sql, tuples, write_shop
+from tillhouse.analytics.baskets import basket_product_pairs
+from tillhouse.analytics.customers import customer_rfm_scores
 from tillhouse.gold.dimensions import Calendar, gold_dimensions_publish
 from tillhouse.gold.facts import gold_order_fact, gold_sales_fact, order_fact_incremental_refresh
 from tillhouse.gold.fulfilment import order_fulfilment_fact
-from tillhouse.gold.marts import headline_kpis_publish
+from tillhouse.gold.marts import daily_sales_mart, headline_kpis_publish
+from tillhouse.plain_sql import plain_sql
 from tillhouse.quality.gates import (
     GateError,
     bronze_nonempty_gate,
@@ -79,6 +82,12 @@ def test_publishing_replaces_the_dimensions(spark, warehouse, messy_shop, corner
     assert_same_rows(warehouse.read("dim_date"), [(20240229, leap_day, 2024, 1, 2, 29, "Thursday")])
 
 
+def test_reports_need_only_the_published_sales_fact(spark, warehouse, messy_shop):
+    gold_sales_fact(spark, messy_shop, warehouse.root)
+    for job in (daily_sales_mart, customer_rfm_scores, basket_product_pairs):
+        assert_same_table(job(spark, warehouse.root), run_sql(messy_shop, plain_sql(job)))
+
+
 def test_a_calendar_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="before"):
         Calendar(date(2025, 1, 2), date(2025, 1, 1))

@@ -20,7 +20,7 @@ from tillhouse.bronze.ingest import (
     products_csv_ingest,
 )
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS, PRODUCTS, Entity
-from tillhouse.sources.archive import restore_files
+from tillhouse.sources.archive import archive_files, restore_files
 from tillhouse.sources.landing import LandingSource, read_landing
 from tillhouse.sources.shop import ShopData
 
@@ -162,6 +162,10 @@ def test_archived_files_make_a_round_trip(spark, landing, messy_shop):
         (str(path.relative_to(landing)), path.read_bytes().decode()) for path in landing.glob("*/*")
     ]
     assert_same_rows(restored, archive.select("file_path", "body"))
+    archived_again = archive_files(spark, str(landing))
+    assert archived_again.dtypes == archive.dtypes
+    not_empty = archive.where("body != ''")
+    assert_same_rows(archived_again.drop("landed_at"), not_empty.drop("landed_at"))
 
 
 def test_an_archived_path_cannot_leave_the_landing_folder(spark, landing, tmp_path):

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows
 from tillhouse.cli import main
@@ -138,6 +139,19 @@ def test_further_entities_need_only_configuration(spark, warehouse, config, tmp_
     assert_same_rows(warehouse.sql("SELECT id, stars FROM silver_ratings"), [("kite", 5)])
 
 
+def test_a_newly_declared_field_reaches_bronze_and_silver(spark, warehouse, config):
+    wider = replace(ORDERS, fields=StructType.fromDDL(f"{ORDERS.fields.toDDL()}, coupon string"))
+    for night, entity in (("1", ORDERS), ("2", wider)):
+        order = {"order_id": night, "customer_id": "kim", "coupon": "SPRING"}
+        deliver(config, night, {"orders": [order]})
+        tonight = replace(config, sources=(LandingSource.of(entity),), merged=(entity,))
+        NightlyRun(spark, tonight, night).execute(only=["ingest", "merge_orders"])
+
+    for table in ("bronze_orders", "silver_orders"):
+        coupons = warehouse.read(table).select("order_id", "coupon")
+        assert_same_rows(coupons, [("1", None), ("2", "SPRING")])
+
+
 def test_catalog_views_move_only_at_the_end_of_a_run(spark, config, tmp_path):
     spark.sql(f"CREATE SCHEMA shop_window LOCATION '{tmp_path / 'catalog'}'")
     config = replace(config, catalog_schema="shop_window")
@@ -177,3 +191,16 @@ def test_command_line_runs_the_example_configuration_and_a_job(spark, config, tm
 
     assert main(["list"]) == 0
     assert "daily_sales_mart: " in capsys.readouterr().out
+
+
+def test_command_line_finds_a_broken_file_and_follows_a_stream(spark, config, capsys):
+    deliver(config, 1, FIRST_NIGHT)
+    # Made up for the test: a delivery that was cut off.
+    Path(config.landing_dir, "orders", "cut.json").write_text('[{"order_id": "2"')
+    assert main(["archive", config.landing_dir, config.warehouse_dir]) == 0
+    assert main(["job", "landing_corrupt_quarantine", config.warehouse_dir]) == 0
+    assert "orders/cut.json" in capsys.readouterr().out
+
+    NightlyRun(spark, config, "1").ingest()
+    assert main(["follow", "daily_sales", config.warehouse_dir]) == 0
+    assert "2026-04-01" in capsys.readouterr().out

@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.sales import kpi_country_segment_cube, top_products_by_category
+from tillhouse.analytics.products import top_products_by_category
+from tillhouse.analytics.sales import kpi_country_segment_cube
 from tillhouse.analytics.web import search_term_click_through
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS
 from tillhouse.gold.facts import order_fact, sales_fact

@@ -11,7 +11,7 @@ from tillhouse.analytics.web import placed_clicks
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS
 from tillhouse.functions.clicks import is_event
 from tillhouse.functions.dates import month_start, utc_date, within
-from tillhouse.gold.facts import order_fact, sales_fact
+from tillhouse.gold.facts import order_fact, read_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.markov import removal_effects
 from tillhouse.operators.ordered import as_of_join, neighbours
@@ -25,16 +25,8 @@ DIRECT = "direct"
 _START, _BOUGHT, _LOST, _CHANNEL = "start", "bought", "lost", "channel:"
 
 
-def last_touch_attribution(
-    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=168)
-) -> DataFrame:
-    """Credit each web order to the last channel that brought its visitor within `lookback`.
-
-    An order's visitor and time are those of its first purchase click. Direct visits take no credit
-    from a campaign, so an order is `direct` only if it has no other touch.
-    """
-    shop = ShopData(spark, data_dir)
-    clicks = placed_clicks(shop)
+def last_touches(clicks: DataFrame, orders: DataFrame, lookback: timedelta) -> DataFrame:
+    """The orders of the order fact that have a purchase click, with the last touch before it."""
     purchases = earliest_per_key(
         require(clicks.where(is_event("purchase")), "order_id").select(
             "order_id", "visitor_id", F.col("event_ts").alias("purchased_at")
@@ -50,7 +42,7 @@ def last_touch_attribution(
     is_recent = within("touched_at", "purchased_at", lookback)
     return (
         as_of_join(purchases, touches, "visitor_id", "purchased_at", "touched_at")
-        .join(order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES)), "order_id")
+        .join(orders, "order_id")
         .select(
             "order_id",
             "visitor_id",
@@ -92,15 +84,10 @@ def channel_transitions(clicks: DataFrame) -> DataFrame:
     )
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share first purchases among channels by the conversion that would be lost without each.
-
-    Each visitor's channels up to their first purchase are a path through a Markov chain. A
-    channel's `removal_effect` is the share of the chain's purchases that need it, and the real
-    purchases are split in proportion. Unlike the last touch, this credits channels that prepare.
-    """
+def channel_credits(clicks: DataFrame) -> DataFrame:
+    """Each channel with its touches, its removal effect and its share of the first purchases."""
     transitions, paths = checkpoint_and_measure(
-        channel_transitions(placed_clicks(ShopData(spark, data_dir))),
+        channel_transitions(clicks),
         bought=F.sum(F.when(F.col("target") == _BOUGHT, F.col("count"))),
     )
     is_channel = F.col("state").startswith(_CHANNEL)
@@ -122,16 +109,14 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_view_conversion(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Per month and product, how often a signed-in viewer orders it within `days` of a view.
+def view_conversions(clicks: DataFrame, sales: DataFrame, days: int) -> DataFrame:
+    """Per month and product, the customers' views and those that an order followed within `days`.
 
     Views and orders are merged into a row per customer, product and day, so the window that looks
     for the next order is no longer than the calendar.
     """
-    shop = ShopData(spark, data_dir)
     ids = ["customer_id", "product_id"]
-    views = shop.bronze(CLICKSTREAM).where(is_event("product_view"))
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    views = clicks.where(is_event("product_view"))
     activity = stack(
         [
             views.select(*ids, utc_date("event_ts").alias("day"), F.lit(True).alias("viewed")),
@@ -153,3 +138,35 @@ def product_view_conversion(spark: SparkSession, data_dir: str, days: int = 7) -
         )
         .withColumn("conversion", F.col("converted_views") / F.col("view_count"))
     )
+
+
+def last_touch_attribution(
+    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=168)
+) -> DataFrame:
+    """Credit each web order to the last channel that brought its visitor within `lookback`.
+
+    An order's visitor and time are those of its first purchase click. Direct visits take no credit
+    from a campaign, so an order is `direct` only if it has no other touch.
+    """
+    shop = ShopData(spark, data_dir)
+    orders = order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    return last_touches(placed_clicks(shop), orders, lookback)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share first purchases among channels by the conversion that would be lost without each.
+
+    Each visitor's channels up to their first purchase are a path through a Markov chain. A
+    channel's `removal_effect` is the share of the chain's purchases that need it, and the real
+    purchases are split in proportion. Unlike the last touch, this credits channels that prepare.
+    """
+    return channel_credits(placed_clicks(ShopData(spark, data_dir)))
+
+
+def product_view_conversion(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Show per month and product how often a signed-in viewer orders it within a week.
+
+    A customer's views of a product on one day are one view, and one order may convert several.
+    """
+    shop = ShopData(spark, data_dir)
+    return view_conversions(shop.bronze(CLICKSTREAM), read_sales(shop), days)

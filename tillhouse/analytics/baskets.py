@@ -8,28 +8,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_LINES, ORDERS
-from tillhouse.gold.facts import sales_fact
+from tillhouse.gold.facts import read_sales
 from tillhouse.operators.overlap import frequent_sets, overlapping_pairs
 from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint
 from tillhouse.sources.shop import ShopData
 
 
-def _products_by(group: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def _products_by(group: str, sales: DataFrame) -> DataFrame:
     """The distinct products, known or not, that each order or each customer has bought."""
-    shop = ShopData(spark, data_dir)
-    sales = require(sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES)), "product_id")
-    return checkpoint(sales.select(group, "product_id").toDF("group", "item").distinct())
+    members = require(sales, "product_id").select(group, "product_id").toDF("group", "item")
+    return checkpoint(members.distinct())
 
 
-def basket_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Find the pairs of products that share at least `min_baskets` orders, for cross-selling.
-
-    Confidence is the share of one product's orders that hold the other too. Lift is how many times
-    more often they meet than by chance. Quantities and repeated lines play no part.
-    """
-    baskets = _products_by("order_id", spark, data_dir)
+def product_pairs(sales: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs of products that share enough orders, with confidence both ways and lift."""
+    baskets = _products_by("order_id", sales)
     all_baskets = baskets.agg(F.count_distinct("group")).scalar()
     shared = F.col("shared")
     return overlapping_pairs(baskets, lambda *_: F.lit(min_baskets), min_baskets).select(
@@ -42,18 +36,9 @@ def basket_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int =
     )
 
 
-def frequent_product_sets(
-    spark: SparkSession,
-    data_dir: str,
-    min_baskets: int = 5,
-    min_support: Fraction = Fraction(1, 2000),
-) -> DataFrame:
-    """Find candidates for bundles: all sets of two or more products that enough orders contain.
-
-    A set needs both `min_baskets` orders and the share `min_support` of all orders with products.
-    Sets of any size are found, and the subsets of a frequent set are listed too.
-    """
-    baskets = _products_by("order_id", spark, data_dir)
+def product_sets(sales: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
+    """The sets of products in at least `min_baskets` orders and the share `min_support` of all."""
+    baskets = _products_by("order_id", sales)
     all_baskets = baskets.select("group").distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets * min_support))
     return frequent_sets(baskets, threshold).select(
@@ -64,16 +49,11 @@ def frequent_product_sets(
     )
 
 
-def approx_similar_products(
-    spark: SparkSession,
-    data_dir: str,
-    min_similarity: Fraction = Fraction(1, 5),
-    min_buyers: int = 5,
-) -> DataFrame:
-    """Find the pairs of products that largely the same customers buy, by Jaccard similarity.
+def similar_products(sales: DataFrame, min_similarity: Fraction, min_buyers: int) -> DataFrame:
+    """The pairs of products whose sets of buyers reach this Jaccard similarity.
 
     A few missed pairs would be acceptable, but the exact search is also the safer one: min-hashing
-    would put every product of a guest account into one bucket, and this sets that account aside.
+    would put many products of a guest account into one bucket, and this sets that account aside.
     """
     share_of_both = min_similarity / (1 + min_similarity)
 
@@ -81,10 +61,46 @@ def approx_similar_products(
         return F.ceil((buyers_a + buyers_b) * share_of_both.numerator / share_of_both.denominator)
 
     shared = F.col("shared")
-    purchases = _products_by("customer_id", spark, data_dir)
-    return overlapping_pairs(purchases, needed, min_buyers).select(
+    return overlapping_pairs(_products_by("customer_id", sales), needed, min_buyers).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         shared.alias("shared_buyers"),
         (shared / (F.col("groups_a") + F.col("groups_b") - shared)).alias("similarity"),
     )
+
+
+def basket_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
+    """Find the pairs of products that share at least `min_baskets` orders, for cross-selling.
+
+    Confidence is the share of one product's orders that hold the other too. Lift is how many times
+    more often they meet than by chance. Quantities and repeated lines play no part.
+    """
+    return product_pairs(read_sales(ShopData(spark, data_dir)), min_baskets)
+
+
+def frequent_product_sets(
+    spark: SparkSession,
+    data_dir: str,
+    min_baskets: int = 5,
+    min_support: Fraction = Fraction(1, 2000),
+) -> DataFrame:
+    """Find candidates for bundles: all sets of two or more products that enough orders contain.
+
+    Support is the share of all orders with products. Sets of any size are found, and the subsets of
+    a frequent set are listed too.
+    """
+    return product_sets(read_sales(ShopData(spark, data_dir)), min_baskets, min_support)
+
+
+def approx_similar_products(
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: Fraction = Fraction(1, 5),
+    min_buyers: int = 5,
+) -> DataFrame:
+    """Find the pairs of products that largely the same customers buy, across all their orders.
+
+    Similarity is the buyers of both divided by the buyers of either. Products with fewer than
+    `min_buyers` would be alike by chance and take no part.
+    """
+    return similar_products(read_sales(ShopData(spark, data_dir)), min_similarity, min_buyers)

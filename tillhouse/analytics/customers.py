@@ -1,16 +1,17 @@
-"""How customers behave over time: retention, buying rhythm and scores."""
+"""How customers behave over time: scores, retention, buying rhythm and their effect on revenue."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS
+from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import EXACT_MONEY
-from tillhouse.gold.facts import order_sales
+from tillhouse.gold.facts import read_order_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.rows import require
@@ -20,6 +21,9 @@ from tillhouse.sources.shop import ShopData
 SCORING_DAY = date(2026, 1, 1)
 BEST_SCORE = 5
 
+# What a customer can do in a month, compared with the month before.
+BEHAVIOURS = ("new", "returning", "growing", "shrinking", "pausing")
+
 
 def recency_frequency_money(order_sales: DataFrame, scoring_day: date, amount: str) -> DataFrame:
     """Per buyer, the days since their last order, their orders and the sum of `amount`."""
@@ -34,54 +38,41 @@ def recency_frequency_money(order_sales: DataFrame, scoring_day: date, amount: s
     )
 
 
-def customer_rfm_scores(
-    spark: SparkSession, data_dir: str, scoring_day: date = SCORING_DAY
-) -> DataFrame:
-    """Score each buyer from 1 to 5 on recency, frequency and money, by the share who are worse.
+def with_scores(buyers: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
+    """Add a score from 1 to 5 for each merit, by the exact share of buyers who have less of it.
 
-    Distinct values are ranked rather than customers, so equal values get equal scores and the
-    great many customers with a single order are one row in the ranking.
+    Distinct values are ranked rather than buyers, so equal values get equal scores and the great
+    many buyers with a single order are one row in the ranking.
     """
-    shop = ShopData(spark, data_dir)
-    sales = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    buyers, all_buyers = checkpoint_and_measure(
-        recency_frequency_money(sales, scoring_day, "exact_total"), count=F.count("*")
-    )
-    merits = {
-        "r_score": -F.col("recency_days").cast(EXACT_MONEY),
-        "f_score": F.col("frequency").cast(EXACT_MONEY),
-        "m_score": F.col("monetary"),
-    }
+    merits = {name: merit.cast(EXACT_MONEY) for name, merit in merits.items()}
+    buyers, all_buyers = checkpoint_and_measure(buyers, count=F.count("*"))
     ties = (
         buyers.withColumns(merits)
         .unpivot([], list(merits), "measure", "merit")
         .groupBy("measure", "merit")
         .count()
     )
+    ranked = running_totals(ties, ["measure"], ["merit"], not_better=F.col("count"))
     worse = F.col("not_better") - F.col("count")
     score = 1 + F.floor(F.try_divide(BEST_SCORE * worse, F.lit(all_buyers["count"])))
-    scale = checkpoint(
-        running_totals(ties, ["measure"], ["merit"], not_better=F.col("count")).select(
-            "measure", "merit", score.cast("int").alias("score")
-        )
-    )
+    scale = checkpoint(ranked.select("measure", "merit", score.cast("int").alias("score")))
     for name, merit in merits.items():
         scores = scale.where(F.col("measure") == name).select("merit", F.col("score").alias(name))
         buyers = lookup(buyers.withColumn("merit", merit), scores, "merit").drop("merit")
     return buyers
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month's first-time buyers, the share who order in each later month.
+def retention(orders: DataFrame) -> DataFrame:
+    """The active customers and orders of each cohort in each month since its first.
 
     Both windows run after an aggregation and see one row per month.
     """
-    orders = require(ShopData(spark, data_dir).silver(ORDERS), "order_date")
     offset = F.months_between("order_month", "cohort_month").cast("int")
     # Every member of a cohort is active in its first month, so no other month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        orders.groupBy("customer_id", month_start("order_date").alias("order_month"))
+        require(orders, "order_date")
+        .groupBy("customer_id", month_start("order_date").alias("order_month"))
         .count()
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", offset.alias("month_offset"))
@@ -91,16 +82,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The days between a customer's consecutive order dates, summarised by country and segment.
 
     The window sees a customer's distinct dates, and the exact percentiles keep one counter per
     distinct gap. The calendar bounds both.
     """
-    shop = ShopData(spark, data_dir)
     by_date = Window.partitionBy("customer_id").orderBy("order_date")
     gaps = (
-        require(shop.silver(ORDERS), "order_date")
+        require(orders, "order_date")
         .select("customer_id", "order_date")
         .distinct()
         .withColumn("gap", F.datediff(F.lead("order_date").over(by_date), "order_date"))
@@ -109,7 +99,7 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     percentiles = F.percentile("gap", [0.5, 0.9])
     return (
         require(gaps, "gap")
-        .join(shop.silver(CUSTOMERS), "customer_id", "left")
+        .join(customers, "customer_id", "left")
         .groupBy("country", "customer_segment")
         .agg(
             F.count_if("is_first").alias("repeat_customers"),
@@ -121,25 +111,23 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's change in revenue by what its customers did.
+def monthly_behaviour(order_sales: DataFrame) -> DataFrame:
+    """Each customer's `behaviour` per month, with what they `spent` in it and the month `before`.
 
-    A customer is new, returns after a pause, spends more, spends less, or pauses. These five parts
-    lead exactly from `previous_revenue` to `revenue`. Each month with dated sales has a row, and so
-    has the month after it. The window sees one row per month.
+    A customer has a row for each month with orders and for the month after it. The window sees one
+    row per month.
     """
-    shop = ShopData(spark, data_dir)
     month, spent, before = F.col("order_month"), F.col("spent"), F.col("before")
     by_month = Window.partitionBy("customer_id").orderBy(month)
     active_months = (
-        require(order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES)), "order_date")
+        require(order_sales, "order_date")
         .groupBy("customer_id", month_start("order_date").alias("order_month"))
         .agg(F.zeroifnull(F.sum("exact_total")).alias("spent"))
         .withColumn("before", F.lag(spent).over(by_month))
         .withColumn("since_last", F.months_between(month, F.lag(month).over(by_month)))
         .withColumn("until_next", F.months_between(F.lead(month).over(by_month), month))
     )
-    arriving = F.struct(
+    buying = F.struct(
         month,
         F.when(F.isnull("since_last"), "new")
         .when(F.col("since_last") > 1, "returning")
@@ -155,20 +143,68 @@ def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0).cast(EXACT_MONEY).alias("spent"),
         spent.alias("before"),
     )
-    goes_on = F.col("until_next") == 1
-    movements = F.when(goes_on, F.array(arriving)).otherwise(F.array(arriving, pausing))
+    months = F.when(F.col("until_next") == 1, F.array(buying)).otherwise(F.array(buying, pausing))
+    return active_months.select(F.inline(months))
 
-    def part(behaviour: str) -> Column:
-        of_them = F.col("behaviour") == behaviour
-        now, then = (F.sum(F.when(of_them, amount)) for amount in (spent, before))
-        return F.zeroifnull(now - then).cast(EXACT_MONEY).alias(f"from_{behaviour}")
+
+def revenue_bridge(order_sales: DataFrame) -> DataFrame:
+    """Each month's revenue, that of the month before, and the change due to each behaviour."""
+
+    def change(behaviour: str) -> Column:
+        shows_it = F.col("behaviour") == behaviour
+        spent, before = (F.sum(F.when(shows_it, F.col(name))) for name in ("spent", "before"))
+        return F.zeroifnull(spent - before).cast(EXACT_MONEY).alias(f"from_{behaviour}")
 
     return (
-        active_months.select(F.inline(movements))
-        .groupBy(month)
+        monthly_behaviour(order_sales)
+        .groupBy("order_month")
         .agg(
-            F.sum(before).alias("previous_revenue"),
-            *map(part, ["new", "returning", "growing", "shrinking", "pausing"]),
-            F.sum(spent).alias("revenue"),
+            F.sum("before").alias("previous_revenue"),
+            *map(change, BEHAVIOURS),
+            F.sum("spent").alias("revenue"),
         )
     )
+
+
+def customer_rfm_scores(
+    spark: SparkSession, data_dir: str, scoring_day: date = SCORING_DAY
+) -> DataFrame:
+    """Score each buyer from 1 to 5 on recency, frequency and money, to choose whom to address.
+
+    A score of 5 means that at least four fifths of all buyers are worse. Only sales dated before
+    `scoring_day` count, and money is summed in exact cents.
+    """
+    sales = read_order_sales(ShopData(spark, data_dir))
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
+    return with_scores(recency_frequency_money(sales, scoring_day, "exact_total"), merits)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track what share of each month's first-time buyers order again in each later month.
+
+    Every dated order counts, with or without lines. A month in which a cohort is silent has no row.
+    """
+    return retention(ShopData(spark, data_dir).silver(ORDERS))
+
+
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the days between purchases by country and segment, to time reminders.
+
+    Orders on the same day are one purchase. The median and the 90th percentile are exact.
+    """
+    shop = ShopData(spark, data_dir)
+    return purchase_gaps(shop.silver(ORDERS), shop.silver(CUSTOMERS))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in revenue by what its customers did.
+
+    A customer is new, returns after a pause, spends more, spends less, or pauses. These five parts
+    lead exactly from `previous_revenue` to `revenue`. Each month with dated sales has a row, and so
+    has the month after it.
+    """
+    return revenue_bridge(read_order_sales(ShopData(spark, data_dir)))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.web import placed_clicks
-from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDER_LINES, ORDERS
+from tillhouse.entities import CLICKSTREAM, CUSTOMERS
 from tillhouse.functions.dates import month_start, utc_date
-from tillhouse.gold.facts import order_sales
+from tillhouse.gold.facts import read_order_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.sources.shop import ShopData
@@ -36,10 +36,10 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(column), HLL_PRECISION)
 
 
-def daily_kpi_summaries(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def daily_kpi_summaries(order_sales: DataFrame) -> DataFrame:
     """One row per order date, from which the KPIs of any set of days can be combined."""
     return (
-        require(order_sales(orders, lines), "order_date")
+        require(order_sales, "order_date")
         .groupBy("order_date")
         .agg(
             F.count("*").alias("orders"),
@@ -69,28 +69,13 @@ def period_kpis(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_kpi_periods(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Serve the headline KPIs of each day, month and year from the small `kpi_daily_summaries`.
-
-    Orders and revenue are exact. Customers are estimated, because one who buys on several days has
-    to count once without the sales being read again.
-    """
-    shop = ShopData(spark, data_dir)
-    summaries = daily_kpi_summaries(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-    return period_kpis(Warehouse(spark, warehouse_dir).publish("kpi_daily_summaries", summaries))
-
-
-def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, for each day with clicks, the distinct visitors of the last 1, 7 and 30 days.
+def active_visitors(clicks: DataFrame) -> DataFrame:
+    """For each day with placed clicks, the distinct visitors of the `ACTIVE_PERIODS` up to it.
 
     Clicks are read once into a sketch per day, and only the sketches are repeated for the periods.
     """
-    days = (
-        placed_clicks(ShopData(spark, data_dir))
-        .groupBy(utc_date("event_ts").alias("day"))
-        .agg(_distinct_sketch("visitor_id").alias("visitors"))
+    days = clicks.groupBy(utc_date("event_ts").alias("day")).agg(
+        _distinct_sketch("visitor_id").alias("visitors")
     )
     days_it_counts_for = F.sequence("day", F.date_add("day", max(ACTIVE_PERIODS) - 1))
 
@@ -106,19 +91,14 @@ def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of order value per month and customer segment.
-
-    Each estimate is a real order's value, rounded to cents. Unknown customers have a null segment.
-    """
-    shop = ShopData(spark, data_dir)
-    orders = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+def order_value_quantiles(order_sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month and segment, the number of orders with a value and three percentiles of it."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(
         F.round("order_total", 2), [percent / 100 for percent in percents], QUANTILE_ACCURACY
     )
     return (
-        lookup(require(orders, "order_date", "order_total"), shop.silver(CUSTOMERS), "customer_id")
+        lookup(require(order_sales, "order_date", "order_total"), customers, "customer_id")
         .groupBy(month_start("order_date").alias("order_month"), "customer_segment")
         .agg(
             F.count("*").alias("order_count"),
@@ -127,17 +107,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_heavy_click_keys(
-    spark: SparkSession, data_dir: str, min_share: float = 0.0015
-) -> DataFrame:
-    """The visitors, products and pages that hold at least about `min_share` of the clicks.
+def heavy_values(keys: DataFrame, min_share: float) -> DataFrame:
+    """For each text column, the values that hold at least about `min_share` of its non-null rows.
 
     One pass feeds a frequent-items sketch per column, so the many rare values are never shuffled.
-    By default every value with 0.2% of its column's rows is reported, and none with under 0.1%.
     """
-    keys = ShopData(spark, data_dir).bronze(CLICKSTREAM).select(
-        "visitor_id", "product_id", "context.page_path"
-    )
     most_reported = math.ceil(2 / min_share)
     merged = f"approx_top_k_combine(sketch, {HEAVY_KEY_COUNTERS})"
     return (
@@ -156,3 +130,40 @@ def approx_heavy_click_keys(
         .select("column_name", F.inline("heaviest").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )
+
+
+def approx_kpi_periods(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Serve the headline KPIs of each day, month and year from the small `kpi_daily_summaries`.
+
+    Orders and revenue are exact. Customers are estimated, because one who buys on several days has
+    to count once without the sales being read again.
+    """
+    summaries = daily_kpi_summaries(read_order_sales(ShopData(spark, data_dir)))
+    return period_kpis(Warehouse(spark, warehouse_dir).publish("kpi_daily_summaries", summaries))
+
+
+def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the daily, weekly and monthly active visitors for every UTC day with clicks."""
+    return active_visitors(placed_clicks(ShopData(spark, data_dir)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median, 90th and 99th percentile of order value per month and customer segment.
+
+    Each estimate is a real order's value, rounded to cents. Unknown customers have a null segment.
+    """
+    shop = ShopData(spark, data_dir)
+    return order_value_quantiles(read_order_sales(shop), shop.silver(CUSTOMERS))
+
+
+def approx_heavy_click_keys(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0015
+) -> DataFrame:
+    """Find the visitors, products and pages that dominate the clicks, such as crawlers.
+
+    By default every value with 0.2% of its column's rows is reported, and none with under 0.1%.
+    """
+    clicks = ShopData(spark, data_dir).bronze(CLICKSTREAM)
+    return heavy_values(clicks.select("visitor_id", "product_id", "context.page_path"), min_share)

@@ -19,16 +19,19 @@ def _comparable(column: str) -> Column:
     return F.nullif(F.lower(F.trim(column)), F.lit(""))
 
 
-def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of accounts that probably belong to one person.
+def _filed_under(accounts: DataFrame, text: str, country: Column) -> DataFrame:
+    """Each account with a `heading`: a name within its country, or an e-mail within none."""
+    heading = F.struct(country.cast("string").alias("country"), F.col(text).alias("text"))
+    return accounts.select("customer_id", heading.alias("heading"))
 
-    They have the same e-mail, or are in one country and have names at most a typo apart. Case and
-    outer spaces do not matter, and pairs are not chained.
+
+def duplicate_accounts(customers: DataFrame) -> DataFrame:
+    """The pairs of accounts with the `same_email`, a `similar_name` in one country, or both.
 
     Each account is filed under its e-mail and its name, and looks under those and under the names
     one edit from its own. Two accounts therefore only meet if they are a pair of the result.
     """
-    accounts = ShopData(spark, data_dir).silver(CUSTOMERS).select(
+    accounts = customers.select(
         "customer_id",
         _comparable("email").alias("email"),
         _comparable("country").alias("country"),
@@ -37,33 +40,26 @@ def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     named = require(accounts, "country", "name")
     misspelt = lookup(named, one_edit_apart(named, "country", "name"), ["country", "name"], "inner")
 
-    def filed(rows: DataFrame, country: Column, text: str) -> DataFrame:
-        heading = F.struct(country.cast("string").alias("country"), F.col(text).alias("text"))
-        return rows.select("customer_id", heading.alias("heading"))
-
-    by_email = filed(require(accounts, "email"), F.lit(None), "email")
-    own = stack([by_email, filed(named, F.col("country"), "name")])
-    sought = stack([own, filed(misspelt, F.col("country"), "other_name")])
-    by_name = F.isnotnull("heading.country")
+    by_email = _filed_under(require(accounts, "email"), "email", F.lit(None))
+    by_name = _filed_under(named, "name", F.col("country"))
+    by_other_name = _filed_under(misspelt, "other_name", F.col("country"))
+    seeking = stack([by_email, by_name, by_other_name]).toDF("customer_a", "heading")
+    filed = stack([by_email, by_name]).toDF("customer_b", "heading")
+    is_name = F.isnotnull("heading.country")
     return (
-        tiled_join(
-            sought.withColumnRenamed("customer_id", "customer_a"),
-            own.withColumnRenamed("customer_id", "customer_b"),
-            "heading",
-        )
+        tiled_join(seeking, filed, "heading")
         .where(F.col("customer_a") < F.col("customer_b"))
         .groupBy("customer_a", "customer_b")
-        .agg(F.bool_or(~by_name).alias("same_email"), F.bool_or(by_name).alias("similar_name"))
+        .agg(F.bool_or(~is_name).alias("same_email"), F.bool_or(is_name).alias("similar_name"))
     )
 
 
-def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join browsers and accounts that sign-ins connect, through chains of any length.
+def identities(clicks: DataFrame) -> DataFrame:
+    """Each browser and account that has signed in, with its identity and the size of that.
 
-    An identity is named after its smallest customer id. Each browser is first folded into its
-    smallest account, so only browsers that several accounts share enter the graph search.
+    Each browser is first folded into its smallest account, so only browsers that several accounts
+    share enter the graph search.
     """
-    clicks = ShopData(spark, data_dir).bronze(CLICKSTREAM)
     ids = ["visitor_id", "customer_id"]
     sign_ins = checkpoint(require(clicks, *ids).select(*ids).distinct())
     browsers = sign_ins.groupBy("visitor_id").agg(F.min("customer_id").alias("node"))
@@ -84,3 +80,21 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("id_kind") == "visitor").alias("visitor_count"),
     )
     return lookup(identified, sizes, "identity_id", "inner")
+
+
+def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of accounts that probably belong to one person.
+
+    They have the same e-mail, or are in one country and have names at most a typo apart. Case and
+    outer spaces do not matter, and pairs are not chained.
+    """
+    return duplicate_accounts(ShopData(spark, data_dir).silver(CUSTOMERS))
+
+
+def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the browsers and accounts that sign-ins connect, through chains of any length.
+
+    Anonymous clicks can then be tied to a customer across devices. An identity is named after its
+    smallest customer id, and ids that were never linked have no row.
+    """
+    return identities(ShopData(spark, data_dir).bronze(CLICKSTREAM))

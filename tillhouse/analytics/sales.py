@@ -1,41 +1,26 @@
-"""Sales by product, category, market and day."""
+"""Sales by category, market and day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.entities import CUSTOMERS, PRODUCTS
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import EXACT_MONEY, exact_line_amount, line_amount
+from tillhouse.functions.money import line_amount
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar
-from tillhouse.gold.facts import order_sales, sales_fact
+from tillhouse.gold.facts import read_order_sales, read_sales
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running_totals
-from tillhouse.operators.rows import require, top_per_group
+from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint_and_measure, stack
 from tillhouse.sources.shop import ShopData
 
 # 52 weeks, so that a day is compared with the same weekday.
 DAYS_TO_LAST_YEAR = 364
 
-# A product is in the class if those ranked before it hold under this percentage of the revenue.
-CLASS_A_PERCENT = 80
-CLASS_B_PERCENT = 95
 
-
-def _sales_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    shop = ShopData(spark, data_dir)
-    return sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES)), shop.silver(PRODUCTS)
-
-
-def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders, units and revenue per subcategory, with category subtotals and a total.
-
-    `grain` tells a subtotal from sales whose category is unknown. An order counts once in each row
-    that it touches, so order counts do not add up.
-    """
-    sales, products = _sales_and_products(spark, data_dir)
+def category_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly orders, units and revenue at three grains: subcategory, category and total."""
     levels = ["order_month", "category", "subcategory"]
     grain = (
         F.when(F.grouping("category") == 1, "total")
@@ -56,54 +41,45 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_country_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline KPIs for every combination of year, country and segment, or all of each.
-
-    `rolled_up` adds 4 where years are combined, 2 for countries and 1 for segments.
+def kpi_cube(order_sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The headline KPIs over all eight subsets of year, country and segment.
 
     A customer has one country, one segment and one first year. Exact customer counts can therefore
     be added up like orders, and the cube is taken over the small table of the finest cells.
     """
-    shop = ShopData(spark, data_dir)
     filters = ["order_year", "country", "customer_segment"]
     by_year = Window.partitionBy("customer_id").orderBy("order_year")
     cells = (
-        order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
-        .groupBy("customer_id", F.year("order_date").alias("order_year"))
+        order_sales.groupBy("customer_id", F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("orders"), F.sum("order_total").alias("revenue"))
         .withColumn("is_first_year", F.row_number().over(by_year) == 1)
-        .join(shop.silver(CUSTOMERS), "customer_id", "left")
+        .join(customers, "customer_id", "left")
         .groupBy(*filters)
         .agg(
             F.sum("orders").alias("orders"),
-            F.count("*").alias("customers"),
-            F.count_if("is_first_year").alias("new_customers"),
+            F.count("*").alias("buyers"),
+            F.count_if("is_first_year").alias("new_buyers"),
             F.sum("revenue").alias("revenue"),
         )
     )
-    all_years = F.grouping("order_year") == 1
-    customers = F.when(all_years, F.sum("new_customers")).otherwise(F.sum("customers"))
+    buyers = F.when(F.grouping("order_year") == 1, F.sum("new_buyers")).otherwise(F.sum("buyers"))
     return (
         cells.cube(*filters)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("total_orders"),
-            customers.alias("total_customers"),
+            buyers.alias("total_customers"),
             F.sum("revenue").alias("total_revenue"),
         )
         .select("rolled_up", *filters, "total_orders", "total_customers", "total_revenue")
     )
 
 
-def category_calendar_trend(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
-    """Daily revenue per category without gaps, with a 7-day mean, year to date and last year's.
+def category_trend(sales: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each category's revenue on every day from the first sale within the calendar to the last.
 
-    All categories cover the same days, from the first sale within the calendar to the last. That
-    also bounds the windows, which see one row per day.
+    The calendar also bounds the windows, which see one row per day.
     """
-    sales, products = _sales_and_products(spark, data_dir)
     sold, period = checkpoint_and_measure(
         lookup(sales.where(calendar.covers("order_date")), products, "product_id")
         .groupBy("category", F.col("order_date").alias("calendar_date"))
@@ -125,54 +101,32 @@ def category_calendar_trend(
     )
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The known products with the highest revenue in each month and category.
+def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report monthly sales per subcategory, with category subtotals and a total.
 
-    Revenue is summed in exact cents, so equal products tie on every run. Ties go by product id.
+    `grain` tells a subtotal from sales whose category is unknown. An order counts once in each row
+    that it touches, so order counts do not add up. Undated orders are left out.
     """
-    sales, products = _sales_and_products(spark, data_dir)
-    monthly = (
-        require(sales, "order_date", "quantity", "unit_price")
-        .groupBy(month_start("order_date").alias("order_month"), "product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(exact_line_amount()).alias("revenue"))
-        .join(products, "product_id")
-    )
-    group = ["order_month", "category"]
-    best = top_per_group(monthly, group, [F.desc("revenue"), "product_id"], top, "sales_rank")
-    return best.select(*group, "sales_rank", "product_id", "product_name", "units", "revenue")
+    shop = ShopData(spark, data_dir)
+    return category_rollup(read_sales(shop), shop.silver(PRODUCTS))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole catalogue by revenue and class it: A earns the first 80%, B the next 15%.
+def kpi_country_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the headline KPIs for every way to filter a dashboard by year, country and segment.
 
-    Products that earn nothing, or less, have the class `none` and no rank.
+    `rolled_up` adds 4 where years are combined, 2 for countries and 1 for segments. That tells such
+    rows from those whose year, country or segment is unknown.
     """
-    sales, products = _sales_and_products(spark, data_dir)
-    revenue = F.col("revenue")
-    earned = sales.groupBy("product_id").agg(F.sum(exact_line_amount()).alias("revenue"))
-    catalogue, measured = checkpoint_and_measure(
-        products.join(earned, "product_id", "left").select(
-            "product_id", F.zeroifnull(revenue).cast(EXACT_MONEY).alias("revenue")
-        ),
-        total=F.sum(F.when(revenue > 0, revenue)),
-    )
-    ranked = running_totals(
-        catalogue.where(revenue > 0),
-        keys=[],
-        order_by=[F.desc("revenue"), "product_id"],
-        revenue_rank=F.lit(1),
-        cumulative=revenue,
-    )
-    total = F.lit(measured["total"]).cast(EXACT_MONEY)
-    before = F.col("cumulative") - revenue
-    classed = ranked.select(
-        "product_id",
-        "revenue",
-        "revenue_rank",
-        (F.col("cumulative").cast("double") / total.cast("double")).alias("cumulative_share"),
-        F.when(before * 100 < total * CLASS_A_PERCENT, "A")
-        .when(before * 100 < total * CLASS_B_PERCENT, "B")
-        .otherwise("C")
-        .alias("abc_class"),
-    )
-    return stack([classed, catalogue.where(revenue <= 0).withColumn("abc_class", F.lit("none"))])
+    shop = ShopData(spark, data_dir)
+    return kpi_cube(read_order_sales(shop), shop.silver(CUSTOMERS))
+
+
+def category_calendar_trend(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Report daily revenue per category, with a 7-day mean, the year to date and last year's.
+
+    All categories cover the same days, with zero where they sold nothing, so charts have no gaps.
+    """
+    shop = ShopData(spark, data_dir)
+    return category_trend(read_sales(shop), shop.silver(PRODUCTS), calendar)

@@ -22,20 +22,15 @@ def placed_clicks(shop: ShopData) -> DataFrame:
     return require(shop.bronze(CLICKSTREAM), "visitor_id", "event_ts")
 
 
-def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn clicks into one row per visit, which a pause of more than half an hour ends.
-
-    A row counts the visit's distinct events and viewed products, and has the first channel, the
-    last account and whether there was a purchase. Copies and the order of arrival change nothing.
-    """
-    clicks = require(placed_clicks(ShopData(spark, data_dir)), "event_id")
+def session_fact(clicks: DataFrame) -> DataFrame:
+    """One row per visit of the placed clicks, with its size, origin and outcome."""
 
     def in_click_order(column: str) -> Column:
         return F.when(F.isnotnull(column), F.struct("event_ts", "event_id", column))
 
     viewed_product = F.when(is_event("product_view"), F.col("product_id"))
     return (
-        assign_sessions(clicks, "visitor_id", "event_ts", VISIT_GAP)
+        assign_sessions(require(clicks, "event_id"), "visitor_id", "event_ts", VISIT_GAP)
         .groupBy("visitor_id", "session_start", "session_end")
         .agg(
             F.count_distinct("event_id").alias("event_count"),
@@ -47,13 +42,13 @@ def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the visitors who view a product, then add to the cart, check out and purchase.
+def daily_funnel(clicks: DataFrame) -> DataFrame:
+    """Per UTC day, how many visitors of the placed clicks reach each stage of a purchase.
 
     No visitor's events are sorted. The funnel is closed from both ends: the first view fixes the
     earliest usable cart event, and the last purchase fixes the latest usable checkout.
     """
-    clicks = placed_clicks(ShopData(spark, data_dir)).withColumn("event_date", utc_date("event_ts"))
+    clicks = clicks.withColumn("event_date", utc_date("event_ts"))
     visitor_day = ["visitor_id", "event_date"]
     ends = (
         clicks.where(is_event("product_view", "purchase"))
@@ -88,18 +83,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_term_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what visitors search for, and how often the very next click is on a product page.
-
-    A term that is often sought and seldom clicked marks a gap in the catalogue or in the search.
-    Terms are compared in lower case with single spaces, and each event counts once.
-    """
-    clicks = require(placed_clicks(ShopData(spark, data_dir)), "event_id")
-    events = earliest_per_key(
-        clicks.select("event_id", "event_ts", "visitor_id", "event_type", "search_text"),
-        ["event_id"],
-        ["event_ts"],
-    )
+def search_terms(clicks: DataFrame) -> DataFrame:
+    """Per term that the placed clicks search for, its searches and those that led to a product."""
+    columns = ["event_id", "event_ts", "visitor_id", "event_type", "search_text"]
+    copies = require(clicks, "event_id").select(*columns)
+    events = earliest_per_key(copies, ["event_id"], ["event_ts"])
     term = F.trim(F.regexp_replace(F.lower("search_text"), r"\s+", " "))
     return (
         next_within(events, "visitor_id", ["event_ts", "event_id"], "event_type", VISIT_GAP)
@@ -114,17 +102,13 @@ def search_term_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the viewed products by PageRank over visitors' moves from one product page to the next.
-
-    A move weighs as many visitors as have made it, so a crawler cannot lift a page by repetition.
-    """
-    clicks = require(placed_clicks(ShopData(spark, data_dir)), "product_id")
-    views = clicks.where(is_event("product_view")).select("visitor_id", "event_ts", "product_id")
-    in_order = ["event_ts", "product_id"]
+def navigation_ranks(clicks: DataFrame) -> DataFrame:
+    """Each product that the placed clicks view, with its PageRank and its moves in and out."""
+    product_views = require(clicks.where(is_event("product_view")), "product_id")
+    views = product_views.select("visitor_id", "event_ts", "product_id").distinct()
     # Views that lead nowhere keep a null target, and so every viewed product stays a source.
     moves = checkpoint(
-        next_within(views.distinct(), "visitor_id", in_order, "product_id", VISIT_GAP)
+        next_within(views, "visitor_id", ["event_ts", "product_id"], "product_id", VISIT_GAP)
         .groupBy(
             F.col("product_id").alias("source"),
             F.nullif("next_product_id", "product_id").alias("target"),
@@ -142,3 +126,38 @@ def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("end") == "source").alias("out_degree"),
         )
     )
+
+
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn clicks into one row per visit, which a pause of more than half an hour ends.
+
+    A row counts the visit's distinct events and viewed products, and has the first channel, the
+    last account and whether there was a purchase. Copies and the order of arrival change nothing.
+    """
+    return session_fact(placed_clicks(ShopData(spark, data_dir)))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the visitors who view a product, then add to the cart, check out and purchase.
+
+    The stages have to come in that order within the day. Other clicks may lie between them, and
+    they need not concern the same product.
+    """
+    return daily_funnel(placed_clicks(ShopData(spark, data_dir)))
+
+
+def search_term_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what visitors search for, and how often the very next click is on a product page.
+
+    A term that is often sought and seldom clicked marks a gap in the catalogue or in the search.
+    Terms are compared in lower case with single spaces, and each event counts once.
+    """
+    return search_terms(placed_clicks(ShopData(spark, data_dir)))
+
+
+def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the viewed products by PageRank over visitors' moves from one product page to the next.
+
+    A move weighs as many visitors as have made it, so a crawler cannot lift a page by repetition.
+    """
+    return navigation_ranks(placed_clicks(ShopData(spark, data_dir)))

@@ -51,11 +51,16 @@ def next_load_time(warehouse: Warehouse, sources: Sequence[LandingSource]) -> da
     return max(now, datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest + 1))
 
 
-def _with_fields(warehouse: Warehouse, landing_dir: str, source: LandingSource) -> LandingSource:
-    """Give a source without declared fields those of its table or, at first, of its files."""
+def _agree_fields(warehouse: Warehouse, landing_dir: str, source: LandingSource) -> LandingSource:
+    """The source with the fields that its load is to write.
+
+    Newly declared fields are added to its table. A source that declares none gets those of its
+    table or, at first, those found in its files.
+    """
+    table = warehouse.table(source.table)
     if source.entity.fields:
+        table.widen(source.entity.fields)
         return source
-    table = warehouse.table(source.table)
     if table.exists():
         fields = table.read().drop(INGESTED_AT, SOURCE_FILE).schema
     else:
@@ -71,7 +76,7 @@ def load_all_files(
     progress: Progress | None = None,
 ) -> int:
     """Append every file in the source's folder, loaded before or not. Returns the rows written."""
-    source = _with_fields(warehouse, landing_dir, source)
+    source = _agree_fields(warehouse, landing_dir, source)
     if not source.entity.fields:
         return 0
     rows = stamp(read_landing(warehouse.spark, landing_dir, source), ingested_at)
@@ -87,7 +92,7 @@ def load_new_files(
     ingested_at: datetime | None = None,
 ) -> int:
     """Append the files that this function has not loaded before. Returns the rows written."""
-    source = _with_fields(warehouse, landing_dir, source)
+    source = _agree_fields(warehouse, landing_dir, source)
     if not source.entity.fields:
         return 0
     table = warehouse.table(source.table)

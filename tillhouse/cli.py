@@ -16,6 +16,7 @@ import tillhouse
 from tillhouse.plans.config import RunConfig
 from tillhouse.plans.nightly import NightlyRun
 from tillhouse.runtime import build_session
+from tillhouse.sources.archive import archive_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.live import LIVE_STREAMS
 
@@ -76,6 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (job, follow, sql):
         command.add_argument("--output", help="a new folder for the result, as Parquet")
 
+    archive = add("archive", _archive)
+    archive.add_argument("landing_dir")
+    archive.add_argument("warehouse")
+
     add("superseded", _superseded).add_argument("warehouse")
     return parser
 
@@ -117,6 +122,14 @@ def _sql(options: argparse.Namespace) -> int:
     return 0
 
 
+def _archive(options: argparse.Namespace) -> int:
+    """Store a landing folder's text files as the table landing_files, for inspecting them."""
+    spark = _session()
+    archive = archive_files(spark, options.landing_dir)
+    Warehouse(spark, options.warehouse).publish("landing_files", archive)
+    return 0
+
+
 def _superseded(options: argparse.Namespace) -> int:
     """List the files that no table of a warehouse needs any more."""
     warehouse = Warehouse(_session(), options.warehouse)

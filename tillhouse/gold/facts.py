@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,9 @@ def sales_fact(orders: DataFrame, lines: DataFrame, *further: Column | str) -> D
     )
 
 
-def line_totals(lines: DataFrame) -> DataFrame:
+def line_totals(lines: DataFrame, order_columns: Sequence[str] = ("order_id",)) -> DataFrame:
     """Each order's lines summed up. Spark computes only the sums that a caller selects."""
-    return lines.groupBy("order_id").agg(
+    return lines.groupBy(*order_columns).agg(
         F.count("product_id").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum(line_amount()).alias("order_total"),
@@ -48,12 +49,22 @@ def order_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return totalled.select(*_ORDER_COLUMNS, "line_count", "order_total")
 
 
-def order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sales fact summed per order, for reports that need no products.
+def read_sales(shop: ShopData) -> DataFrame:
+    """The sales that reports work on: the published fact if there is one, else those in silver."""
+    if (published := shop.published("fact_sales")) is not None:
+        return published
+    return sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+
+
+def read_order_sales(shop: ShopData) -> DataFrame:
+    """The same sales as `line_totals` per order, for reports that need no products.
 
     Lines are summed before they are shuffled, and rows can be counted instead of distinct orders.
     """
-    return orders.select(*_ORDER_COLUMNS).join(line_totals(lines), "order_id")
+    if (published := shop.published("fact_sales")) is not None:
+        return line_totals(published, _ORDER_COLUMNS)
+    orders = shop.silver(ORDERS).select(*_ORDER_COLUMNS)
+    return orders.join(line_totals(shop.silver(ORDER_LINES)), "order_id")
 
 
 def in_date_order(fact: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.functions.money import line_amount
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar, calendar_attributes
-from tillhouse.gold.facts import in_date_order, order_fact, order_sales, sales_fact
+from tillhouse.gold.facts import in_date_order, order_fact, read_order_sales, sales_fact
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.sources.shop import ShopData
@@ -32,16 +32,12 @@ def headline_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def daily_sales(order_sales: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue per order date. Undated orders form one more row."""
-    customer_days = (
-        order_sales(orders, lines)
-        .groupBy("order_date", "customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("units").alias("units"),
-            F.sum("order_total").alias("revenue"),
-        )
+    customer_days = order_sales.groupBy("order_date", "customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("order_total").alias("revenue"),
     )
     return customer_days.groupBy("order_date").agg(
         F.sum("orders").alias("order_count"),
@@ -51,17 +47,13 @@ def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def lifetime_values(customers: DataFrame, order_sales: DataFrame) -> DataFrame:
     """Every known customer, buyer or not, with their orders and revenue to date."""
-    purchases = (
-        order_sales(orders, lines)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("order_total").alias("lifetime_value"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    purchases = order_sales.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum("order_total").alias("lifetime_value"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     return customers.join(purchases, "customer_id", "left").select(
         "customer_id",
@@ -114,8 +106,7 @@ def daily_sales_mart(
 
     Its orders and revenue add up to the headline KPIs, because undated orders have a row too.
     """
-    shop = ShopData(spark, data_dir)
-    mart = daily_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    mart = daily_sales(read_order_sales(ShopData(spark, data_dir)))
     return Warehouse(spark, warehouse_dir).publish("mart_daily_sales", mart)
 
 
@@ -127,7 +118,7 @@ def customer_lifetime_value(
     A customer who never bought has no orders and a null value. Unknown buyers are left out.
     """
     shop = ShopData(spark, data_dir)
-    mart = lifetime_values(shop.silver(CUSTOMERS), shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    mart = lifetime_values(shop.silver(CUSTOMERS), read_order_sales(shop))
     return Warehouse(spark, warehouse_dir).publish("mart_customer_value", mart)
 
 

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS
-from tillhouse.gold.facts import order_sales
+from tillhouse.entities import CUSTOMERS, ORDERS
+from tillhouse.gold.facts import read_order_sales
 from tillhouse.models import BACKTEST_START
 from tillhouse.models.regression import fit_glm, indicators
 from tillhouse.operators.joins import lookup
@@ -131,7 +131,7 @@ def customer_future_value(
     average order value. All three are learned from sales dated before `today`.
     """
     shop = ShopData(spark, data_dir)
-    orders = with_credible_totals(order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES)), today)
+    orders = with_credible_totals(read_order_sales(shop), today)
     snapshots = buyer_snapshots(orders, shop.silver(CUSTOMERS), today)
     training, current = _training_and_current(snapshots)
     returned = F.col("next_orders") > 0

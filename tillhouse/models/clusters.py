@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import SCORING_DAY, recency_frequency_money
-from tillhouse.entities import ORDER_LINES, ORDERS
-from tillhouse.gold.facts import order_sales
+from tillhouse.gold.facts import read_order_sales
 from tillhouse.runtime import checkpoint_and_measure
 from tillhouse.sources.shop import ShopData
 
@@ -52,8 +51,7 @@ def customer_value_clusters(
     One row per buyer shows the three measures and the group. The groups' numbers mean nothing.
     A buyer who was refunded more than they paid counts as having spent nothing.
     """
-    shop = ShopData(spark, data_dir)
-    sales = order_sales(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    sales = read_order_sales(ShopData(spark, data_dir))
     buyers = recency_frequency_money(sales, scoring_day, "order_total")
     spenders = buyers.withColumn("monetary", F.greatest("monetary", F.lit(0.0)))
     return cluster(spenders, ["recency_days", "frequency", "monetary"], clusters, seed)

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.entities import PRODUCTS
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR
-from tillhouse.gold.facts import sales_fact
+from tillhouse.gold.facts import read_sales
 from tillhouse.models import BACKTEST_START
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
@@ -80,7 +80,7 @@ def subcategory_demand_forecast(
     `today` are learned from, so `actual_orders` next to the forecast is a fair backtest.
     """
     shop = ShopData(spark, data_dir)
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    sales = read_sales(shop)
     in_period = F.col("order_date").between(history_start, today + timedelta(days - 1))
     categorised = require(shop.silver(PRODUCTS), *SERIES)
     demand = (

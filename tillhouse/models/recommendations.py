@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_LINES, ORDERS, PRODUCTS
-from tillhouse.gold.facts import sales_fact
+from tillhouse.entities import PRODUCTS
+from tillhouse.gold.facts import read_sales
 from tillhouse.models import BACKTEST_START
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
@@ -88,7 +88,7 @@ def product_recommendations(
     as a shelf. Scores are comparable within a customer's list.
     """
     shop = ShopData(spark, data_dir)
-    sales = sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    sales = read_sales(shop)
     bought = sales.where(F.col("order_date") < today).select("customer_id", "product_id").distinct()
     shelf = F.to_json(F.struct("category", "subcategory"))
     shelves = shop.silver(PRODUCTS).select("product_id", shelf.alias("shelf"))

@@ -159,7 +159,8 @@ class NightlyRun:
                 self._finished.add(record, report.counts)
             except GateError as error:
                 report = StepReport("failed", error.counts, str(error))
-        log.info("run %s, step %s: %s", self.run_id, name, report)
+                log.error("run %s: %s", self.run_id, error)
+        log.info("run %s: %s %s with %s", self.run_id, name, report.outcome, report.counts)
         return report
 
     def _bronze(self, entity: Entity) -> Table:

@@ -34,9 +34,12 @@ def merge_rows(
     """Upsert bronze rows into a silver table, which is created if need be.
 
     A bronze row replaces the stored one whole, even with nulls and even if the stored one is newer.
+    A column that bronze has gained is added to silver.
     """
+    changes = current_rows(bronze, entity)
+    silver.widen(changes.schema)
     silver.upsert(
-        current_rows(bronze, entity),
+        changes,
         entity.keys,
         progress,
         unique_changes=True,

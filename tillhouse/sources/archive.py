@@ -8,10 +8,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.landing import path_below
 
 ARCHIVE_SCHEMA = (
     "file_path string, source_name string, file_format string, landed_at timestamp, body string"
@@ -43,6 +44,19 @@ def json_texts(archive: DataFrame) -> DataFrame:
     )
 
 
+def archive_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The archive of a landing folder's JSON and CSV files. Empty files are left out."""
+    reader = spark.read.options(pathGlobFilter="*.{json,jsonl,csv}", recursiveFileLookup=True)
+    file_path = path_below(Folder(spark, landing_dir))
+    return reader.text(landing_dir, wholetext=True).select(
+        file_path.alias("file_path"),
+        F.substring_index(file_path, "/", 1).alias("source_name"),
+        F.substring_index(file_path, ".", -1).alias("file_format"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def restore_files(archive: DataFrame, landing_dir: str) -> None:
     """Write each archived file at its path under `landing_dir`, from the executors.
 

@@ -112,7 +112,7 @@ def infer_fields(spark: SparkSession, landing_dir: str, source: LandingSource) -
 def _records(
     spark: SparkSession, landing_dir: str, source: LandingSource, streaming: bool
 ) -> DataFrame:
-    source_file = _path_below(Folder(spark, landing_dir)).alias(SOURCE_FILE)
+    source_file = path_below(Folder(spark, landing_dir)).alias(SOURCE_FILE)
 
     def load(extension: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
         reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
@@ -154,7 +154,7 @@ def _csv_records(load: _Load, entity: Entity) -> DataFrame:
     return conform(rows.withColumn(last, without_ending), entity.fields)
 
 
-def _path_below(folder: Folder) -> Column:
+def path_below(folder: Folder) -> Column:
     """The path of the file that a row comes from, relative to `folder`."""
     prefix = r"^[^:/]+:(//[^/]*)?" + re.escape(urlsplit(folder.uri()).path.rstrip("/")) + "/"
     encoded = F.regexp_replace("_metadata.file_path", prefix, "")

@@ -23,6 +23,11 @@ class ShopData:
     def silver(self, entity: Entity) -> DataFrame:
         return self._read(entity.silver_table, entity.silver_schema)
 
+    def published(self, name: str) -> DataFrame | None:
+        """A gold table, if the input is a warehouse that has it."""
+        table = Table(self.spark, f"{self.data_dir}/{name}")
+        return table.read() if table.exists() else None
+
     def landing_files(self) -> DataFrame:
         """The landing archive: one row per delivered file, with its text."""
         return self._read("landing_files", ARCHIVE_SCHEMA)

@@ -102,6 +102,14 @@ class Table:
         """Make the table a copy of existing Parquet files, which are neither moved nor changed."""
         self._switch(self._current(), schema, list(paths), {})
 
+    def widen(self, schema: StructType) -> None:
+        """Give an existing table the columns of `schema` that it lacks, null in all stored rows."""
+        if not self.exists():
+            return
+        stored = self.schema
+        if added := [column for column in schema if column.name not in stored.names]:
+            self.adopt(self.paths, StructType([*stored, *added]))
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Add rows and return their number."""
         base = self._current()
