@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, assert_same_table, at, run_sql, write_shop
 from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS, STAR_ENTITIES
 from tillhouse.plain_sql import plain_sql
+from tillhouse.runtime import literal_rows
 from tillhouse.silver.merge import silver_orders_merge
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Table
@@ -47,6 +48,14 @@ def test_batch_boundaries_change_nothing(spark, messy_shop, job, batches):
     assert_same_table(job(spark, messy_shop, batches=batches), batch_result(job, messy_shop))
 
 
+@pytest.mark.parametrize(
+    "job", [stream_orders_merge, stream_purchase_confirmation, stream_abandoned_carts]
+)
+def test_rewriting_only_the_touched_files_changes_nothing(spark, messy_shop, monkeypatch, job):
+    monkeypatch.setattr("tillhouse.sources.warehouse.FEW_FILES", 0)
+    assert_same_table(job(spark, messy_shop, batches=4), batch_result(job, messy_shop))
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_a_crash_after_every_single_write_changes_nothing(spark, messy_shop, monkeypatch, job):
     switch, writes, crashes = Table._switch, count(), []
@@ -109,6 +118,19 @@ def test_late_clicks_are_kept_whole_in_a_side_table(spark, warehouse, messy_shop
     assert_same_rows(warehouse.read("late_clicks"), expected)
 
 
+def test_an_hour_is_remembered_for_just_as_long_as_it_can_change(spark, warehouse):
+    bronze = warehouse.table("clicks")
+    schema = "event_id long, visitor_id string, event_ts timestamp, _ingested_at timestamp"
+    remembered = []
+    for event_id, loaded in enumerate(["01T11:00", "04T10:59", "04T10:59:59", "04T11:01"]):
+        click = (event_id, "v", at("2026-01-01T10:59:59"), at(f"2026-01-{loaded}"))
+        bronze.append(literal_rows(spark, [click], schema).withColumn("event_type", F.lit("view")))
+        traffic = follow_hourly_traffic(bronze.read_stream(), warehouse)
+        remembered.append(warehouse.read("hourly_traffic_events").count())
+    assert remembered == [1, 2, 3, 0]
+    assert_same_rows(traffic, [(at("2026-01-01T10:00"), "view", 3, 1, 1)])
+
+
 @pytest.mark.parametrize(("bridge", "abandoned"), [("10:30:00", 0), ("10:30:00.000001", 1)])
 def test_a_late_click_can_join_a_cart_to_its_purchase(spark, tmp_path, bridge, abandoned):
     def click(event_type, time, loaded):

@@ -115,6 +115,26 @@ def test_upsert_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse
     assert_same_rows(table.read(), expected)
 
 
+def test_clustered_rewrites_leave_old_days_alone(spark, warehouse, settings):
+    files = 2 * FEW_FILES
+    stored = spark.range(0, 100 * files, 1, files).selectExpr("id AS key", "id % 100 AS day")
+    table = warehouse.table("t")
+    table.replace(stored)
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(files),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    rewritten = []
+    with settings(as_if_huge):
+        for _ in range(2):
+            before = set(table.read().inputFiles())
+            table.upsert(stored.where("day = 99"), ["key"], cluster_by=F.col("day"))
+            rewritten.append(len(before - set(table.read().inputFiles())))
+    assert rewritten == [files, 1]
+    assert_same_rows(table.read(), stored)
+
+
 def test_a_stream_sees_each_append_once_despite_a_compaction(warehouse, rows):
     table, copy = warehouse.table("t"), warehouse.table("copy")
     for row in [(1, "a"), (2, "b")]:

@@ -98,7 +98,8 @@ def refresh_order_fact(
         orders.join(touched, "order_id", "left_semi"),
         lookup(lines, touched, "order_id", "left_semi"),
     )
-    fact.upsert(recomputed, ["order_id"], unique_changes=True, unique_target=True)
+    day = F.col("order_date")
+    fact.upsert(recomputed, ["order_id"], cluster_by=day, unique_changes=True, unique_target=True)
 
 
 def gold_sales_fact(

@@ -13,6 +13,7 @@ from tillhouse.entities import (
     SOURCE_FILE,
     Entity,
 )
+from tillhouse.functions.dates import utc_date
 from tillhouse.operators.rows import latest_per_key, require
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Table, Warehouse
@@ -42,6 +43,7 @@ def merge_rows(
         changes,
         entity.keys,
         progress,
+        cluster_by=utc_date(INGESTED_AT),
         unique_changes=True,
         unique_target=entity.unique_in_silver,
     )

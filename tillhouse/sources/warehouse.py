@@ -129,22 +129,30 @@ class Table:
         keys: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
+        cluster_by: Column | None = None,
     ) -> None:
         """Pass the files that hold any of these keys through `change`; keep the others as they are.
 
-        `change` gets all rows of those files, and has to return the ones it does not alter too.
+        Args:
+            change: gets all rows of those files, and has to return the ones it does not alter too.
+            cluster_by: a day by which a large table's rows are kept together. Without it, old rows
+                mix with those that still change, and are rewritten with them from then on.
         """
         base = self._current()
         stored = self._scan(base.paths)
         files = [unquote(uri) for uri in stored.inputFiles()]
-        touched = set(files)
-        if len(files) > FEW_FILES:
-            located = stored.select(*keys.columns, "_metadata.file_name")
-            hits = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-            names = {unquote(row.file_name) for row in hits.collect()}
-            touched = {file for file in files if basename(file) in names}
-        kept = [file for file in files if file not in touched]
-        self._write("rewrite", base, change(self._scan(sorted(touched))), kept, progress)
+        if len(files) <= FEW_FILES:
+            self._write("rewrite", base, change(stored), [], progress)
+            return
+
+        located = stored.select(*keys.columns, "_metadata.file_name")
+        hits = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
+        touched = {unquote(row.file_name) for row in hits.collect()}
+        rows = change(self._scan([file for file in files if basename(file) in touched]))
+        if cluster_by is not None:
+            rows = rows.withColumn("_day", cluster_by).hint("rebalance", "_day").drop("_day")
+        kept = [file for file in files if basename(file) not in touched]
+        self._write("rewrite", base, rows, kept, progress)
 
     def upsert(
         self,
@@ -153,6 +161,7 @@ class Table:
         progress: Progress | None = None,
         *,
         where: Column | None = None,
+        cluster_by: Column | None = None,
         unique_changes: bool = False,
         unique_target: bool = False,
     ) -> None:
@@ -162,6 +171,7 @@ class Table:
 
         Args:
             where: a further condition for a match, on `target.NAME` and `source.NAME`.
+            cluster_by: as for `rewrite`.
             unique_changes: promise that `changes` repeats no key, which saves the check.
             unique_target: promise that the table repeats no key, which allows a cheaper plan.
         """
@@ -172,7 +182,7 @@ class Table:
             return upsert(stored, changes, keys, where, unique_target)
 
         if self.exists():
-            self.rewrite(changes.select(*keys), apply, progress)
+            self.rewrite(changes.select(*keys), apply, progress, cluster_by)
         else:
             self.replace(changes, progress)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT
 from tillhouse.functions.clicks import VISIT_GAP, is_event, time_of
-from tillhouse.functions.dates import micros
+from tillhouse.functions.dates import micros, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.operators.sessions import assign_sessions
@@ -92,7 +92,7 @@ def follow_abandoned_carts(clicks: DataFrame, warehouse: Warehouse) -> DataFrame
         def swap(rows: DataFrame) -> DataFrame:
             return lookup(rows, stale, _VISIT, "left_anti").union(fresh)
 
-        carts.rewrite(stale, swap, progress)
+        carts.rewrite(stale, swap, progress, cluster_by=utc_date("session_end"))
 
     catch_up(visits, warehouse, "abandoned_carts", apply)
     return abandoned_products(carts.read())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, ORDERS
 from tillhouse.functions.clicks import is_event
-from tillhouse.functions.dates import micros, within
+from tillhouse.functions.dates import micros, utc_date, within
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join
 from tillhouse.operators.rows import require
@@ -51,7 +51,13 @@ def follow_purchase_confirmation(
     confirmations = warehouse.table(
         "purchase_confirmations", "order_id string, purchased_at timestamp, confirmed_at timestamp"
     )
-    store = partial(confirmations.upsert, keys=_PURCHASE, unique_changes=True, unique_target=True)
+    store = partial(
+        confirmations.upsert,
+        keys=_PURCHASE,
+        cluster_by=utc_date("purchased_at"),
+        unique_changes=True,
+        unique_target=True,
+    )
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         instant = F.coalesce("purchases.purchased_at", "orders.arrived_at")

@@ -47,32 +47,33 @@ def follow_hourly_traffic(
     """Keep `hourly_traffic` current, with exact event and visitor counts per hour and event type.
 
     A row loaded more than `allowed_delay` after it happened goes to `late_clicks` and is only
-    counted as late. So a batch never has to recount hours that lie further back than that delay.
+    counted as late. An hour is therefore final once the loads have passed it by that delay, and
+    only the events of the hours that are still open are remembered and recounted.
     """
     late_clicks = warehouse.table("late_clicks")
-    counted = warehouse.table(
+    remembered = warehouse.table(
         "hourly_traffic_events", f"{_GROUP_TYPES}, event_id long, visitor_id string"
     )
     traffic = warehouse.table(
         "hourly_traffic", f"{_GROUP_TYPES}, event_count long, visitor_count long, late_rows long"
     )
-    hour = time_slot("event_ts", HOUR)
     on_time = within("event_ts", INGESTED_AT, allowed_delay)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        hourly = batch.withColumn("hour_start", slot_start(hour, HOUR))
-        events = hourly.where(on_time).select(*counted.schema.names)
-        hours = (slot_start(F.lit(end), HOUR) for end in value_range(batch.where(on_time), hour))
-        earlier = counted.read().where(F.col("hour_start").between(*hours))
-        totals = updated_traffic(traffic.read(), events.union(earlier), hourly.where(~on_time))
-        concurrently(
+        hourly = batch.withColumn("hour_start", slot_start(time_slot("event_ts", HOUR), HOUR))
+        events = hourly.where(on_time).select(*remembered.schema.names).union(remembered.read())
+        totals = updated_traffic(traffic.read(), events, hourly.where(~on_time))
+        _, last_load = concurrently(
             warehouse.spark,
             {
                 "late": partial(late_clicks.append, batch.where(~on_time), progress),
-                "counted": partial(counted.append, events, progress),
                 "totals": partial(traffic.replace, totals, progress),
+                "loads": partial(value_range, batch, F.unix_micros(INGESTED_AT)),
             },
-        )
+        )["loads"]
+        # Events are forgotten last, when the counts that need them are safely stored.
+        is_open = within("hour_start", F.timestamp_micros(F.lit(last_load)), allowed_delay + HOUR)
+        remembered.replace(events.where(is_open), progress)
 
     catch_up(require(clicks, *CLICKSTREAM.required), warehouse, "hourly_traffic", apply)
     return traffic.read()
