@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
+from tillhouse.runtime import checkpoint, checkpoint_and_measure, shuffle_partitions, stack
 
 # PageRank broadcasts its scores if, together with the nodes' ids, they take no more than this.
 BROADCAST_BYTES = 32 * 2**20
 
 _STEPS_PER_CHECKPOINT = 5
 
+# Every step starts a task per partition, which does not pay for fewer links than this.
+_LINKS_PER_TASK = 25_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` with its `component`, the smallest node that it is connected to.
@@ -71,6 +74,7 @@ def page_rank(
     is_node = F.isnull("share")
     links, graph = checkpoint_and_measure(
         stack([moves, nodes.select("node", F.col("node").alias("target"))]),
+        links=F.count("*"),
         nodes=F.count_if(is_node),
         score_bytes=F.sum(F.when(is_node, F.octet_length(F.col("node").cast("string")) + 8)),
         passed_on=F.zeroifnull(F.sum("share")),
@@ -82,7 +86,8 @@ def page_rank(
     inflow = 1 - graph["passed_on"] / graph["nodes"]
     if graph["score_bytes"] > BROADCAST_BYTES:
         return _converge(start, lambda old: lookup(links, old, "node", "inner"), inflow, tolerance)
-    links = links.repartition("target").persist()
+    partitions = min(graph["links"] // _LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    links = links.repartition(partitions, "target").persist()
     try:
         return _converge(start, lambda old: links.join(F.broadcast(old), "node"), inflow, tolerance)
     finally:

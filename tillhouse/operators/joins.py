@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import checkpoint
+from tillhouse.runtime import checkpoint, shuffle_partitions
 
 # In a many-to-many join, a row meets about this many partners at most within one task.
 TILE_ROWS = 500
@@ -74,7 +74,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str | None = N
 
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     # A stated number keeps Spark from merging partitions that are small only until they are joined.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def deal(rows: DataFrame, tile: Column) -> DataFrame:
         return rows.withColumn("_tile", tile).drop(size).repartition(partitions, key, "_tile")

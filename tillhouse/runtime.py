@@ -83,6 +83,10 @@ def checkpoint_and_measure(
     return checkpoint(observed), observation.get
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal freshly scanned rows to all cores before costly work, if the scan may leave some idle.
 

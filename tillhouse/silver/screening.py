@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDER_LINES, ORDERS
 from tillhouse.functions.dates import leading_date
 from tillhouse.operators.conform import conform_and_flag, text_records
+from tillhouse.runtime import spread
 from tillhouse.sources.archive import json_texts
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
@@ -88,7 +89,7 @@ def order_lines_conform(
     becomes null and is named in `failed_columns`, but its row stays.
     """
     archive = ShopData(spark, data_dir).landing_files()
-    texts = json_texts(archive.where(F.col("source_name") == ORDER_LINES.name))
+    texts = spread(json_texts(archive.where(F.col("source_name") == ORDER_LINES.name)))
     records = text_records(texts, ORDER_LINES.fields.names, ORDER_LINES.former_names, ["file_path"])
     lines = conform_and_flag(records, ORDER_LINES.fields)
     return Warehouse(spark, warehouse_dir).publish("conformed_order_lines", lines)

@@ -32,6 +32,8 @@ _CSV_OPTIONS = {
     "columnPruning": False,
 }
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _STREAM_OPTIONS = {
     # By default, a file that was modified a week before the newest one is overlooked. That would
     # lose files that are moved or restored into the landing folder.
@@ -78,7 +80,13 @@ def read_landing(spark: SparkSession, landing_dir: str, source: LandingSource) -
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, source: LandingSource) -> DataFrame:
-    """`read_landing` as a file stream, in which each file appears once."""
+    """`read_landing` as a file stream, in which each file appears once.
+
+    Spark would look up a batch's files with a task for each, which takes longer than reading small
+    ones. Unless the session limits those tasks already, it is given a limit.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(_LISTING_TASKS_SETTING, max(32, spark.sparkContext.defaultParallelism))
     Folder(spark, f"{landing_dir}/{source.folder}").create()
     return _records(spark, landing_dir, source, streaming=True)
 
