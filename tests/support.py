@@ -89,7 +89,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-9)
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-9)
         return left == right
 
     actual, expected = tuples(actual), tuples(expected)

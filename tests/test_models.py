@@ -132,6 +132,21 @@ def test_later_clicks_have_no_influence_on_a_visit(spark, medium_shop, tmp_path)
     assert_same_rows(blind.select(*columns), scores[scores.visit_start <= moment][columns].values)
 
 
+def test_prices_that_are_not_finite_spoil_no_model(spark, small_shop, tmp_path):
+    # Made up for the test: corrupted prices.
+    prices = {"nan": float("nan"), "infinite": float("inf")}
+    lines = read_rows(small_shop, "silver_order_lines")
+    lines += [{"order_id": name, "quantity": 1, "unit_price": prices[name]} for name in prices]
+    orders = read_rows(small_shop, "silver_orders")
+    orders += [orders[0] | {"order_id": name, "order_date": date(2025, 6, 1)} for name in prices]
+    shop = altered_shop(tmp_path, small_shop, silver_orders=orders, silver_order_lines=lines)
+
+    assert set(frame(customer_value_clusters(spark, shop)).cluster_id) == set(range(5))
+    assert np.isfinite(frame(customer_future_value(spark, shop)).predicted_value).all()
+    scores = frame(order_anomaly_scores(spark, shop)).set_index("order_id")
+    assert np.isfinite(scores.anomaly_score).all() and scores.is_anomaly[list(prices)].all()
+
+
 def test_churn_accuracy(spark, large_shop):
     scores = frame(customer_churn_scores(spark, large_shop))
     assert area_under_roc(scores.churn_probability, scores.churned) >= 0.78

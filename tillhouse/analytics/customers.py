@@ -25,7 +25,7 @@ BEST_SCORE = 5
 BEHAVIOURS = ("new", "returning", "growing", "shrinking", "pausing")
 
 
-def recency_frequency_money(order_sales: DataFrame, scoring_day: date, amount: str) -> DataFrame:
+def recency_frequency_money(order_sales: DataFrame, scoring_day: date, amount: Column) -> DataFrame:
     """Per buyer, the days since their last order, their orders and the sum of `amount`."""
     return (
         order_sales.where(F.col("order_date") < scoring_day)
@@ -180,7 +180,7 @@ def customer_rfm_scores(
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    return with_scores(recency_frequency_money(sales, scoring_day, "exact_total"), merits)
+    return with_scores(recency_frequency_money(sales, scoring_day, F.col("exact_total")), merits)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,5 +17,11 @@ def exact_line_amount() -> Column:
     """`line_amount` as a decimal, with the price rounded half up to cents.
 
     Rankings use this form: a sum of doubles depends on the order of the rows, and so would ties.
+    A price that is not finite or has more than 16 digits before the point counts as missing.
     """
     return F.col("quantity").cast("decimal(19,0)") * F.col("unit_price").try_cast("decimal(18,2)")
+
+
+def finite(amount: Column) -> Column:
+    """The amount, or null if it is NaN or infinite. One such value would spoil a whole model."""
+    return F.when(F.abs(amount) < float("inf"), amount)

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillhouse.functions.money import finite
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -110,8 +112,7 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, LongType):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
     if isinstance(data_type, DoubleType):
-        number = text.try_cast(data_type)
-        return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+        return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast(data_type)))
     if isinstance(data_type, TimestampType):
         return _parse_instant(text)
     if isinstance(data_type, StructType | MapType):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
-from tillhouse.functions.money import line_amount
+from tillhouse.functions.money import finite, line_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint
@@ -22,6 +24,12 @@ _DEVIATIONS_TO_P90 = 1.2816
 _LEAST_SPREAD = 0.2
 
 
+def _magnitude(number: Column) -> Column:
+    """The logarithm of a number's size. NaN and infinity count as the largest size there is."""
+    size = F.least(F.abs(number.cast("double")), F.lit(sys.float_info.max))
+    return F.when(number.isNotNull(), F.log1p(size))
+
+
 def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with its total and its `SIGNALS`, which are null where they cannot be measured.
 
@@ -31,18 +39,18 @@ def order_signals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     `first_of_day` marks one order of each customer and day.
     """
     usual_prices = lines.groupBy("product_id").agg(
-        F.percentile_approx("unit_price", 0.5, 100).alias("usual_price")
+        F.percentile_approx(finite(F.col("unit_price")), 0.5, 100).alias("usual_price")
     )
     catalogue = products.select("product_id", F.lit(True).alias("known"))
-    price_gap = F.abs(F.log1p(F.abs("unit_price")) - F.log1p(F.abs("usual_price")))
+    price_gap = F.abs(_magnitude(F.col("unit_price")) - _magnitude(F.col("usual_price")))
     contents = (
         lookup(lines, usual_prices.join(catalogue, "product_id", "left"), "product_id")
         .groupBy("order_id")
         .agg(
             F.sum(line_amount()).alias("order_total"),
             F.max(price_gap).alias("price"),
-            F.log1p(F.max(F.abs("quantity"))).alias("quantity"),
-            F.log1p(F.abs(F.sum(line_amount()))).alias("value"),
+            F.max(_magnitude(F.col("quantity"))).alias("quantity"),
+            _magnitude(F.sum(line_amount())).alias("value"),
             F.log1p(F.count("*")).alias("lines"),
             F.log1p(F.count_if(F.isnull("known"))).alias("unknown_products"),
         )

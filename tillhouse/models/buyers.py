@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS
+from tillhouse.functions.money import finite
 from tillhouse.gold.facts import read_order_sales
 from tillhouse.models import BACKTEST_START
 from tillhouse.models.regression import fit_glm, indicators
@@ -39,10 +40,10 @@ def with_credible_totals(orders: DataFrame, today: date) -> DataFrame:
 
     The limit is learned from the orders dated before `today`.
     """
-    total = F.col("order_total")
+    total = finite(F.col("order_total"))
     size = F.when(F.col("order_date") < today, F.log1p(F.abs(total)))
     stored, past = checkpoint_and_measure(
-        orders.select("customer_id", "order_date", total),
+        orders.select("customer_id", "order_date", "order_total"),
         limit=F.expm1(F.zeroifnull(F.avg(size) + _FREAK_DEVIATIONS * F.stddev_pop(size))),
     )
     limited = F.signum(total) * F.least(F.abs(total), F.lit(past["limit"]))

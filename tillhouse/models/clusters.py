@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import SCORING_DAY, recency_frequency_money
+from tillhouse.functions.money import finite
 from tillhouse.gold.facts import read_order_sales
 from tillhouse.runtime import checkpoint_and_measure
 from tillhouse.sources.shop import ShopData
@@ -52,6 +53,6 @@ def customer_value_clusters(
     A buyer who was refunded more than they paid counts as having spent nothing.
     """
     sales = read_order_sales(ShopData(spark, data_dir))
-    buyers = recency_frequency_money(sales, scoring_day, "order_total")
+    buyers = recency_frequency_money(sales, scoring_day, finite(F.col("order_total")))
     spenders = buyers.withColumn("monetary", F.greatest("monetary", F.lit(0.0)))
     return cluster(spenders, ["recency_days", "frequency", "monetary"], clusters, seed)

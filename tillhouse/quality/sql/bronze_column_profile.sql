@@ -16,9 +16,13 @@ WITH profiled (table_name, column_name) AS (
         'order_id', 'channel', 'search_text', 'context.device', 'context.page_path'
     ])
 ),
+-- Values are compared as text, in which -0.0 and 0.0 would differ.
+lines AS (
+    SELECT * REPLACE (if(unit_price = 0, 0, unit_price) AS unit_price) FROM bronze_order_lines
+),
 records (table_name, record) AS (
     SELECT 'bronze_orders', to_json(bronze_orders) FROM bronze_orders
-    UNION ALL SELECT 'bronze_order_lines', to_json(bronze_order_lines) FROM bronze_order_lines
+    UNION ALL SELECT 'bronze_order_lines', to_json(lines) FROM lines
     UNION ALL SELECT 'bronze_customers', to_json(bronze_customers) FROM bronze_customers
     UNION ALL SELECT 'bronze_products', to_json(bronze_products) FROM bronze_products
     UNION ALL SELECT 'bronze_clickstream', to_json(bronze_clickstream) FROM bronze_clickstream

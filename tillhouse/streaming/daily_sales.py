@@ -21,6 +21,7 @@ from tillhouse.streaming.batches import catch_up, interleave, part
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
 # Revenue is kept as a decimal, so that taking an amount back leaves no rounding error behind.
+# An amount that is not finite could never be taken back, and counts as missing.
 _REVENUE = "decimal(38,10)"
 _MART = f"order_date date, order_count long, line_count long, priced_lines long, revenue {_REVENUE}"
 _FIGURES = ("order_count", "line_count", "priced_lines", "revenue")
