@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
 import json
 import os
@@ -61,6 +63,24 @@ def test_the_incremental_load_takes_each_file_once(warehouse, landing):
     assert warehouse.read("bronze_orders").count() == 2
 
 
+def test_listing_the_formats_in_another_order_loads_nothing_again(warehouse, landing):
+    deliver(landing, "orders/a.json", "{}")
+    sources = [SOURCE, LandingSource.of(ORDERS, SOURCE.formats[::-1])]
+    assert [load_new_files(warehouse, str(landing), source) for source in sources] == [1, 0]
+
+
+def test_compressed_files_are_loaded_and_archived(spark, warehouse, landing):
+    (landing / "orders").mkdir(parents=True)
+    (landing / "orders/a.json.gz").write_bytes(gzip.compress(b'[{"order_id":\n"1"}]'))
+    (landing / "orders/b.jsonl.bz2").write_bytes(bz2.compress(b'{"order_id": "2"}'))
+    (landing / "orders/c.csv.gz").write_bytes(gzip.compress(b"a,b,c,d\n3,,,"))
+    load_new_files(warehouse, str(landing), LandingSource.of(ORDERS, ("json", "jsonl", "csv")))
+    assert_same_rows(warehouse.read("bronze_orders").select("order_id"), [("1",), ("2",), ("3",)])
+
+    archived = archive_files(spark, str(landing)).where("file_format = 'csv'")
+    assert_same_rows(archived.select("file_path", "body"), [("orders/c.csv", "a,b,c,d\n3,,,")])
+
+
 def test_a_source_without_a_folder_loads_nothing(warehouse, landing):
     assert load_all_files(warehouse, str(landing), SOURCE) == 0
     assert warehouse.read("bronze_orders").schema == ORDERS.bronze_schema

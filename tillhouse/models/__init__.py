@@ -2,5 +2,5 @@
 
 from datetime import date
 
-# By default, models of sales learn from the days before this one and are judged on those after.
+# By default, models of sales learn from the days before this one and are tested on those after.
 BACKTEST_START = date(2025, 10, 1)

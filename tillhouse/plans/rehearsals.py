@@ -68,8 +68,9 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run from bronze when only orders are merged, then restart it.
 
-    That is the worst moment, because the new orders' customers are not in silver yet. One row
-    shows the final silver tables, the orphans at the stop and at the end, and the KPIs.
+    That is the worst moment, because the new orders' customers are not in silver yet. A third start
+    finds nothing left to change. One row shows the final silver tables, the orphans at the stop and
+    at the end, and the KPIs, which are null if a gate fails.
     """
     warehouse = _copy_of(ShopData(spark, data_dir), bronze=STAR_ENTITIES)
     config = RunConfig(warehouse.root)
@@ -77,6 +78,7 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.execute(only=["merge_orders"])
     orphans_at_stop = stopped.orphan_report().first().orphan_count
 
+    NightlyRun(spark, config, _RUN_ID).execute()
     reports = NightlyRun(spark, config, _RUN_ID).execute()
     return _kpis(reports, warehouse).select(
         _counted(reports, "merge_orders").alias("order_rows"),

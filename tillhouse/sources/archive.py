@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import path_below
+from tillhouse.sources.landing import COMPRESSIONS, TEXT_FORMATS, files_of, path_below
 
 ARCHIVE_SCHEMA = (
     "file_path string, source_name string, file_format string, landed_at timestamp, body string"
@@ -45,9 +45,13 @@ def json_texts(archive: DataFrame) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The archive of a landing folder's JSON and CSV files. Empty files are left out."""
-    reader = spark.read.options(pathGlobFilter="*.{json,jsonl,csv}", recursiveFileLookup=True)
-    file_path = path_below(Folder(spark, landing_dir))
+    """The archive of a landing folder's JSON and CSV files, without the empty ones.
+
+    A compressed file is archived unpacked, and so without that ending in its path.
+    """
+    reader = spark.read.options(**files_of(*TEXT_FORMATS))
+    compression = rf"\.({'|'.join(COMPRESSIONS)})$"
+    file_path = F.regexp_replace(path_below(Folder(spark, landing_dir)), compression, "")
     return reader.text(landing_dir, wholetext=True).select(
         file_path.alias("file_path"),
         F.substring_index(file_path, "/", 1).alias("source_name"),

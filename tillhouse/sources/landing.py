@@ -18,6 +18,8 @@ from tillhouse.runtime import literal_rows, stack
 from tillhouse.sources.folders import Folder
 
 JSON_FORMATS = ("json", "jsonl")
+TEXT_FORMATS = (*JSON_FORMATS, "csv")
+COMPRESSIONS = ("gz", "bz2")
 
 # Opens a source's files of one extension with a Spark format, a schema and options.
 _Load = Callable[..., DataFrame]
@@ -53,7 +55,7 @@ class LandingSource:
         table: the bronze table that receives its records.
         formats: the file extensions to read. json is one object or array per file, jsonl one
             object per line, csv has a header. Any other, such as parquet or orc, is handed to the
-            Spark reader of that name.
+            Spark reader of that name. Text files may also end in .gz or .bz2.
     """
 
     entity: Entity
@@ -102,7 +104,7 @@ def infer_fields(spark: SparkSession, landing_dir: str, source: LandingSource) -
 
     types: dict[str, DataType] = {}
     for extension in source.formats:
-        files = spark.read.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+        files = spark.read.options(**files_of(extension))
         if not files.text(folder).inputFiles():
             continue
         if extension in JSON_FORMATS:
@@ -124,13 +126,13 @@ def _records(
 
     def load(extension: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
         reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
-        files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+        files = reader.options(**files_of(extension))
         rows = files.load(f"{landing_dir}/{source.folder}", file_format, schema, **options)
         return rows.select("*", source_file)
 
-    entity, formats = source.entity, source.formats
-    typed_formats = [name for name in formats if name not in (*JSON_FORMATS, "csv")]
-    parts = [load(name, name, entity.fields) for name in typed_formats]
+    # A stream's checkpoint knows the formats only by their position, so their order is fixed.
+    entity, formats = source.entity, sorted(source.formats)
+    parts = [load(name, name, entity.fields) for name in formats if name not in TEXT_FORMATS]
     if json_formats := [name for name in formats if name in JSON_FORMATS]:
         parts.append(_json_records(load, json_formats, entity))
     if "csv" in formats:
@@ -162,6 +164,13 @@ def _csv_records(load: _Load, entity: Entity) -> DataFrame:
     return conform(rows.withColumn(last, without_ending), entity.fields)
 
 
+def files_of(*formats: str) -> dict[str, str | bool]:
+    """The reader options that find these formats' files at any depth, compressed or not."""
+    compressed = [f"{name}.{compression}" for name in formats for compression in COMPRESSIONS]
+    endings = ",".join([*formats, *compressed])
+    return {"pathGlobFilter": f"*.{{{endings}}}", "recursiveFileLookup": True}
+
+
 def path_below(folder: Folder) -> Column:
     """The path of the file that a row comes from, relative to `folder`."""
     prefix = r"^[^:/]+:(//[^/]*)?" + re.escape(urlsplit(folder.uri()).path.rstrip("/")) + "/"
