@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, MapType, StringType, TimestampType
 
 from tests.support import at, tuples
 from tillhouse.functions.dates import leading_date, utc_date
@@ -57,6 +60,34 @@ def test_a_line_may_not_be_an_array(spark):
     check(spark, values_of_a(False), {'[{"a": 1}]': None, "[]": None, '{"a": 1}\r': ["1"]})
 
 
+def damaged_texts(count):
+    """Valid JSON in which random stretches are lost, cut off or replaced by stray pieces."""
+    pick = random.Random(0)
+    record = '{"a": "x\\"y", "b": [1, -2.5e3, {"c": null}], "d": {"e": true}}'
+    pieces = [*'{}[],:" \\\t\r0x', "", "", "null", "{}", "]}}", '"k":', record]
+    for _ in range(count):
+        text = pick.choice(["{}", "[{}]", record, f"[{record}, {record}]"])
+        for _ in range(pick.randint(1, 3)):
+            start = pick.choice([0, len(text), pick.randint(0, len(text))])
+            text = text[:start] + pick.choice(pieces) + text[start + pick.choice([0, 1, 9, 999]) :]
+        yield text
+
+
+@pytest.mark.parametrize("may_be_array", [False, True])
+@pytest.mark.parametrize("record_type", [all_text(["a"]), MapType(StringType(), StringType())])
+def test_damaged_json_is_read_as_the_json_module_reads_it(spark, may_be_array, record_type):
+    def record_count(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None if text.strip() else 0
+        records = value if may_be_array and isinstance(value, list) else [value]
+        return len(records) if all(isinstance(record, dict) for record in records) else None
+
+    cases = {text: record_count(text) for text in damaged_texts(20_000)}
+    check(spark, lambda text: F.size(json_records(text, F.lit(may_be_array), record_type)), cases)
+
+
 def test_field_types_tell_quoted_values_from_others(spark):
     def described(text):
         fields = F.flatten(F.transform(json_layouts(text, F.lit(True)), filled_fields))

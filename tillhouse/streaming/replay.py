@@ -1,4 +1,4 @@
-"""Replaying stored bronze rows as streams, to backfill a streaming job or to try one out."""
+"""Replaying stored bronze rows as streams, to see what a streaming job makes of past loads."""
 
 from __future__ import annotations
 
