@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpoint, checkpoint_and_measure, shuffle_partitions, stack
 
-# PageRank broadcasts its scores if, together with the nodes' ids, they take no more than this.
+# PageRank broadcasts its scores, each with its node's number, if they take no more than this.
 BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_SCORE = 16
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -62,29 +63,38 @@ def page_rank(
     Scores sum to 1, and each is within a share `tolerance` of its limit. Restarts are uniform, and
     so are moves from a node without outgoing edges.
 
-    If the nodes are measured to be few, the edges stay in place and each step broadcasts the
-    scores to them. Otherwise each step is a shuffled join.
+    Nodes are numbered first, because every step joins and groups by them.
     """
+    numbers = checkpoint(nodes.select("node", F.monotonically_increasing_id().alias("number")))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = damping * F.col("weight") / F.col("total")
-    moves = lookup(edges, totals, "source", "inner").select(
-        F.col("source").alias("node"), "target", share.alias("share")
+    moves = (
+        lookup(edges, totals.join(numbers.toDF("source", "from"), "source"), "source", "inner")
+        .transform(lookup, numbers.toDF("target", "to"), "target", "inner")
+        .select("from", "to", damping * F.col("weight") / F.col("total"))
+        .toDF("node", "target", "share")
     )
     # A link without a share from each node to itself carries the node and its last score along.
+    stays = numbers.select("number", "number").toDF("node", "target")
+    scores = _rank(stack([moves, stays]), tolerance).toDF("number", "score")
+    return numbers.join(scores, "number").drop("number")
+
+
+def _rank(links: DataFrame, tolerance: float) -> DataFrame:
+    """The score of each node, from links that pass a `share` of a `node`'s score to a `target`.
+
+    If the nodes are counted to be few, the links stay in place and each step broadcasts the scores
+    to them. Otherwise each step is a shuffled join.
+    """
     is_node = F.isnull("share")
     links, graph = checkpoint_and_measure(
-        stack([moves, nodes.select("node", F.col("node").alias("target"))]),
-        links=F.count("*"),
-        nodes=F.count_if(is_node),
-        score_bytes=F.sum(F.when(is_node, F.octet_length(F.col("node").cast("string")) + 8)),
-        passed_on=F.zeroifnull(F.sum("share")),
+        links, links=F.count("*"), nodes=F.count_if(is_node), passed_on=F.zeroifnull(F.sum("share"))
     )
     start = links.where(is_node).select("node", F.lit(1.0).alias("score"))
     if not graph["nodes"]:
         return start
 
     inflow = 1 - graph["passed_on"] / graph["nodes"]
-    if graph["score_bytes"] > BROADCAST_BYTES:
+    if graph["nodes"] * _BYTES_PER_SCORE > BROADCAST_BYTES:
         return _converge(start, lambda old: lookup(links, old, "node", "inner"), inflow, tolerance)
     partitions = min(graph["links"] // _LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     links = links.repartition(partitions, "target").persist()

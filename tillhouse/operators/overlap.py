@@ -32,19 +32,18 @@ def overlapping_pairs(members: DataFrame, needed: Threshold, min_groups: int) ->
     candidates that could still reach their threshold. No pair is missed and all counts are exact.
 
     Args:
-        members: read twice, so it should be stored.
+        members: read several times, so it should be stored.
         needed: the overlap that a pair must have. It must not fall as an item's groups grow.
         min_groups: items in fewer groups take no part.
 
     Returns:
         item_a < item_b, the number of groups of each (groups_a, groups_b), and `shared`.
     """
-    group_sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(members, group_sizes, "group", "inner")
+    sized = _with_group_sizes(members)
     profiled = checkpoint(
-        lookup(sized, _profiles(sized, needed, min_groups), "item", "inner")
-        .where(F.col("size") > 1)
-        .withColumn("is_aside", F.col("size") > F.col("largest_kept"))
+        lookup(sized, _profiles(sized, needed, min_groups), "item", "inner").withColumn(
+            "is_aside", F.col("size") > F.col("largest_kept")
+        )
     )
     threshold = needed(F.col("groups_a"), F.col("groups_b"))
     candidates = checkpoint(_candidates(profiled.where(~F.col("is_aside")), threshold))
@@ -56,6 +55,13 @@ def overlapping_pairs(members: DataFrame, needed: Threshold, min_groups: int) ->
     )
 
 
+def _with_group_sizes(members: DataFrame) -> DataFrame:
+    """Add the group's `size`. Small groups all count as `SMALL_GROUP`, so few sizes are joined."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    large_groups = checkpoint(sizes.where(F.col("size") > SMALL_GROUP))
+    return lookup(members, large_groups, "group").fillna({"size": SMALL_GROUP})
+
+
 def _profiles(sized: DataFrame, needed: Threshold, min_groups: int) -> DataFrame:
     """Per item: its `groups`, how many it sets `aside`, and the size of the largest that it keeps.
 
