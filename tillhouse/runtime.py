@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # More small deliveries share a task, so a load also leaves fewer and larger files in bronze.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this encoding has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every column operation costs seconds of calls into the JVM.
