@@ -20,13 +20,16 @@ from tillhouse.sources.archive import archive_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.live import LIVE_STREAMS
 
+_JOB_PACKAGES = ("analytics", "bronze", "gold", "models", "plans", "quality", "silver", "streaming")
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name. A job is a public function that starts with (spark, data_dir)."""
-    modules = pkgutil.walk_packages(tillhouse.__path__, prefix="tillhouse.")
+    packages = [import_module(f"tillhouse.{name}") for name in _JOB_PACKAGES]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def add(self, name: str, document: Any) -> None:
-        """Store a new document. It appears whole or not at all, and never replaces another."""
+        self.add_file(name, json.dumps(document).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Store a new file. It appears whole or not at all, and never replaces another."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._system.rename(draft, self._child(name)):
