@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 import tillhouse
 from tillhouse.llm.arrays import portions, run_bounds
 from tillhouse.llm.texts import Texts
-from tillhouse.runtime import scratch_folder, shuffle_partitions
+from tillhouse.runtime import checkpoint_and_measure, scratch_folder, shuffle_partitions
 from tillhouse.sources.folders import Folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -33,6 +33,9 @@ DOC_KEY_SCHEMA = "doc_id long, variant int"
 # Arrays over this much text stay within some tens of megabytes.
 PORTION_BYTES = 2**20
 
+# So many narrow rows take some tens of megabytes as a broadcast hash table.
+BROADCAST_ROWS = 500_000
+
 _ARCHIVE = f"tillhouse-{tillhouse.__version__}.zip"
 
 
@@ -45,6 +48,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(*doc_key(), "text")
 
 
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Store some documents' keys for a join with the corpus.
+
+    If they are counted to be few, they are broadcast, which spares the texts a shuffle.
+    """
+    keys, size = checkpoint_and_measure(keys, rows=F.count("*"))
+    return F.broadcast(keys) if size["rows"] <= BROADCAST_ROWS else keys
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
