@@ -21,6 +21,7 @@ LOWER_CASE = AS_WRITTEN.lower()
 NO_PUNCTUATION = b"".join(
     byte.lower() if byte.isalnum() or not byte.isascii() else b" " for byte in _BYTES
 )
+LETTERS = NO_PUNCTUATION.translate(bytes.maketrans(b"0123456789", b" " * 10))
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
