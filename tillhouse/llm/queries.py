@@ -1,16 +1,39 @@
 """Each operator over the whole tables of a folder, with digests in place of bulky outputs.
 
 The folder holds documents.parquet, embeddings.parquet and benchmark.parquet. The digests let two
-runs, or two implementations, be compared row by row.
+runs, or two implementations, be compared row by row. Vocabularies are read from `tokenizer_dir`, by
+default the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import unnest
+from tillhouse.llm.ball_tree import quantize, top_inner_products
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.language_id import language_of, train_language_model
+from tillhouse.llm.minhash import near_duplicate_groups
+from tillhouse.llm.packing import cut_pieces, place_pieces
+from tillhouse.llm.range_coder import ids_crc32
+from tillhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
+from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.tokenizer import tokenizer_file
+from tillhouse.runtime import scratch_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+SEQUENCE_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +46,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", scale=256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to repeats of 200 or more bytes, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200).select(
@@ -32,3 +62,98 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as range-coded ids, and report each one as it is read back."""
+    folder = scratch_folder(spark, "token-files")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _checksum("ids")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a similarity of 0.75 or more on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The placed pieces of any corpus, with a checksum in place of their ids."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
+    digested = pieces.select("doc_id", "start", "length", _checksum("ids"), "doc_tokens")
+    return place_pieces(digested, SEQUENCE_TOKENS)
+
+
+def predicted_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth that is `held_out`."""
+    docs = read_table(spark, data_dir, "documents").where(F.isnotnull("doc_id"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    vocabulary = tokenizer_file(MULTILINGUAL_VOCABULARY, tokenizer_dir)
+    guess = language_of(spark, train_language_model(docs.where(~held_out), vocabulary), "text")
+    return docs.select("doc_id", guess.alias("guess")).select(
+        "doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words and items that it shares with the benchmark in runs of ten words."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the base rules' secrets, and the spans of all rules."""
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _checksum(ids: str) -> Column:
+    return F.arrow_udf(_checksums, "long")(ids).alias("ids_crc32")
+
+
+def _checksums(column: pa.Array) -> pa.Array:
+    ids, bounds = map(np.asarray, unnest(column))
+    return pa.array([ids_crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
