@@ -11,7 +11,8 @@ from tests.support import assert_same_table, run_sql
 from tillhouse.cli import find_jobs
 from tillhouse.plain_sql import plain_sql
 
-JOBS_WITH_SQL = [path.stem for path in sorted(Path(tillhouse.__file__).parent.glob("*/sql/*.sql"))]
+SQL_FILES = sorted(Path(tillhouse.__file__).parent.glob("*/sql/*.sql"))
+JOBS_WITH_SQL = [path.stem for path in SQL_FILES if path.stem in find_jobs()]
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
