@@ -158,13 +158,15 @@ def _document_hits(lengths: Sequence[int], sieve: Broadcast, batches: Batches) -
         words = Words.of(texts, NO_PUNCTUATION)
         hits = np.hstack([sift(words, length) for length in lengths])
         row, length, fingerprint, start, end = hits[:, np.argsort(hits[0])]
-        excerpt = words.slices(start, end).to_arrow()
-        yield keys_of(batch) | {
-            "n_words": np.diff(words.bounds),
-            "hits": nest(
-                row, len(batch), length=length, fingerprint=fingerprint, start=start, excerpt=excerpt
-            ),
-        }
+        per_document = nest(
+            row,
+            len(batch),
+            length=length,
+            fingerprint=fingerprint,
+            start=start - words.bounds[row],
+            excerpt=words.slices(start, end).to_arrow(),
+        )
+        yield keys_of(batch) | {"n_words": np.diff(words.bounds), "hits": per_document}
 
 
 def _runs(numbers: Column) -> Column:
