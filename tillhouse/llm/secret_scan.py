@@ -117,7 +117,8 @@ class Scanner:
             np.insert(rest.symbols, gaps, np.tile(marker, len(rows))),
             rest.bounds + len(marker) * bounds_of(counts),
         )
-        return {"changed": redacted.to_arrow().take(pa.array(range(len(texts)), mask=counts == 0))}
+        changed_rows = pa.array(np.arange(len(texts)), mask=counts == 0)
+        return {"changed": redacted.to_arrow().take(changed_rows)}
 
     def _scan(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """The row, first byte, end byte and rule of every secret, in the order of the batch."""
