@@ -8,7 +8,8 @@ Three predictions are mixed into the probability of the next id:
 
 Their weights are learned too, separately for each state of confidence. Nothing is carried from
 block to block. To suit NumPy, a block is cut into lanes that advance in step. Each lane has its own
-range, and all share one model. The arithmetic is integer, so every machine decodes alike.
+range, and all share one model. Only integers and exactly rounded operations are used, so every
+machine decodes alike.
 
 Layout of a block, little-endian:
 
@@ -215,8 +216,19 @@ class _Model:
 
         # Order 0 keeps a scale of at least 1, so that every symbol stays possible.
         free = 2**_PROBABILITY_BITS - below[-1]
+        masses = (free * self._guess_weights(frequency / below[-1])).astype(np.int64)
+        scale = 1 + (free - masses.sum(axis=0)) // below[-1]
+        self._weights = np.array([scale, *masses], np.int32)
+
+    def _guess_weights(self, order_0: np.ndarray) -> np.ndarray:
+        """By order and state, how much more often the guess is right than order 0 expects."""
+        if not self._steps:
+            return np.zeros((2, _STATES))
         outcomes = self._outcomes.reshape(_STATES, 4)
-        mass_1 = free * outcomes[:, 1] // outcomes.sum(axis=1)
-        mass_2 = free * (outcomes[:, 2] + outcomes[:, 3]) // outcomes.sum(axis=1)
-        scale = 1 + (free - mass_1 - mass_2) // below[-1]
-        self._weights = np.array([scale, mass_1, mass_2], np.int32)
+        neither, only_1, only_2, both = outcomes.T / outcomes.sum(axis=1)
+        one, two = self._order_1.symbol, self._order_2.symbol
+        lanes = np.maximum(np.bincount(self._state, minlength=_STATES), 1)
+        chance_1 = np.bincount(self._state, order_0[one] * (one != two), _STATES) / lanes
+        chance_2 = np.bincount(self._state, order_0[two], _STATES) / lanes
+        weight_0 = neither / np.maximum(1 - chance_1 - chance_2, neither)
+        return np.maximum([only_1 - weight_0 * chance_1, only_2 + both - weight_0 * chance_2], 0)
