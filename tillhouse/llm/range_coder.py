@@ -64,7 +64,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     occurs = np.bincount(ids) > 0
     lanes = min(len(ids) // _IDS_PER_LANE + 1, _MAX_LANES)
     symbols = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
-    steps = np.pad(symbols, (0, -len(ids) % lanes), mode="edge").reshape(lanes, -1).T.copy()
+    steps = np.resize(symbols, (lanes, _lane_length(len(ids), lanes))).T.copy()
 
     model = _Model(int(occurs.sum()), lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
@@ -107,7 +107,7 @@ def decode_block(block: bytes) -> np.ndarray:
 
     model = _Model(len(alphabet), lanes)
     width = np.full(lanes, _FULL_RANGE)
-    steps = np.empty((-(-count // lanes), lanes), np.int32)
+    steps = np.empty((_lane_length(count, lanes), lanes), np.int32)
     for ids in steps:
         model.predict()
         unit = width >> _PROBABILITY_BITS
@@ -128,6 +128,11 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
+def _lane_length(count: int, lanes: int) -> int:
+    """It is odd, as lanes that ran in phase through periodic ids could not learn from each other."""
+    return -(-count // lanes) | 1
+
+
 class _Guesses:
     """For each context, the symbol that is expected next. Misses wear its confidence down."""
 
