@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,7 @@ def identified(rows: Rows) -> list[tuple[int, str]]:
 
 def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

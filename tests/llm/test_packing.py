@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import corpus, identified, prose, with_odd_rows
+from tests.llm.corpora import corpus, identified, packed, prose, with_odd_rows
 from tests.support import assert_same_rows
 from tillhouse.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_patterns
 from tillhouse.llm.queries import BYTE_TOKENIZER
@@ -55,20 +55,21 @@ def test_sequences_hold_every_id_once(spark):
 
     library = Tokenizer.from_file(path)
     expected = [
-        (doc_id, start, len(ids[start : start + 32]), len(ids), ids[start : start + 32])
+        (doc_id, start, len(ids[start : start + 32]), len(ids), packed(ids[start : start + 32]))
         for doc_id, text in identified(rows)
         for ids in [[*library.encode(text).ids, 0]]
         for start in range(0, len(ids), 32)
     ]
     assert_same_rows([piece[:5] for piece in pieces], expected)
 
-    sequences = assemble_sequences(placed, 32, pad_id=-1).orderBy("sequence_id").collect()
+    sequences = assemble_sequences(placed, 32, pad_id=70_000).orderBy("sequence_id").collect()
     assert [sequence.sequence_id for sequence in sequences] == list(range(len(sequences)))
     for number, group in groupby(pieces, lambda piece: piece.sequence_id):
         own = list(group)
-        ids = [token for piece in own for token in piece.ids]
+        padding = 32 - sum(piece.length for piece in own)
         assert [piece.offset for piece in own] == [0, *accumulate(p.length for p in own[:-1])]
-        assert len(ids) <= 32 and sequences[number].ids == ids + [-1] * (32 - len(ids))
+        assert padding >= 0
+        assert sequences[number].ids == b"".join(p.ids for p in own) + packed([70_000] * padding)
 
 
 def test_further_columns_of_pieces_are_carried_along(spark):

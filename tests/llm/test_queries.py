@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import struct
 import zlib
 from hashlib import sha256
 from itertools import accumulate
@@ -12,6 +11,7 @@ import duckdb
 import pytest
 from tokenizers import Tokenizer
 
+from tests.llm.corpora import packed
 from tests.support import assert_same_rows, assert_same_table, read_rows
 from tillhouse.llm import queries
 from tillhouse.llm.tokenizer import tokenizer_file
@@ -20,12 +20,12 @@ from tillhouse.plain_sql import plain_sql
 
 def library_ids(data_dir, tokenizer):
     docs = sorted(read_rows(data_dir, "documents"), key=lambda doc: doc["doc_id"])
-    library = Tokenizer.from_file(tokenizer_file(tokenizer))
-    return {doc["doc_id"]: library.encode(doc["text"], add_special_tokens=False).ids for doc in docs}
+    encode = Tokenizer.from_file(tokenizer_file(tokenizer)).encode
+    return {doc["doc_id"]: encode(doc["text"], add_special_tokens=False).ids for doc in docs}
 
 
 def checksum(ids):
-    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+    return zlib.crc32(packed(ids))
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners, ranges
 from tillhouse.llm.tasks import Batches, Columns, keyed_texts, map_batches, text_portions
-from tillhouse.llm.tokenizer import Encoder, TokenIds, shared_encoder
+from tillhouse.llm.tokenizer import ID_BYTES, Encoder, TokenIds, shared_encoder
 from tillhouse.operators.ordered import accumulate
 from tillhouse.runtime import checkpoint, literal_rows, shuffle_partitions
 
@@ -36,13 +36,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
     Returns:
         Per piece: `doc_id`, its `start` among the document's ids, `length`, the document's
-        `doc_tokens`, and `ids`.
+        `doc_tokens`, and `ids` as little-endian unsigned 32-bit integers.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     return map_batches(
         keyed_texts(docs).drop("variant"),
         partial(_pieces, encoder, end_id, capacity),
-        "doc_id long, start long, length long, doc_tokens long, ids array<int>",
+        "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
 
 
@@ -84,8 +84,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """Per sequence: `sequence_id`, the `lengths` of its pieces in order, and its padded `ids`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
-    ids = F.flatten("pieces.ids")
-    padded = F.concat(ids, F.array_repeat(F.lit(pad_id), capacity - F.size(ids)))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, piece: F.concat(front, piece))
+    padded = F.rpad(ids, ID_BYTES * capacity, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -164,5 +164,5 @@ def _pieces(
             "start": start,
             "length": np.diff(cuts),
             "doc_tokens": doc_tokens[rows],
-            "ids": TokenIds(ids, cuts).to_arrow(),
+            "ids": TokenIds(ids, cuts).to_binary(),
         }

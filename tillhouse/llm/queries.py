@@ -92,7 +92,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """The placed pieces of any corpus, with a checksum in place of their ids."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
-    digested = pieces.select("doc_id", "start", "length", _checksum("ids"), "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return place_pieces(digested, SEQUENCE_TOKENS)
 
 

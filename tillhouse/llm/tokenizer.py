@@ -69,6 +69,8 @@ _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()
 ]
 
+ID_BYTES = 4
+
 _CACHE_SLOTS = 2**20
 _CACHED_BYTES = 24
 _CACHED_IDS = 10
@@ -88,6 +90,10 @@ class TokenIds(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.ids)
 
+    def to_binary(self) -> pa.Array:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        return Texts(self.ids.astype("<u4").view(np.uint8), ID_BYTES * self.bounds).to_arrow()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
@@ -224,7 +230,8 @@ class _Cache:
         bounds = bounds_of(counts)
         ids = np.empty(bounds[-1], np.int32)
         stored = self._ids.reshape(-1)
-        ids[ranges(bounds[old], counts[old])] = stored[ranges(slots[old] * _CACHED_IDS, counts[old])]
+        remembered = stored[ranges(slots[old] * _CACHED_IDS, counts[old])]
+        ids[ranges(bounds[old], counts[old])] = remembered
         ids[ranges(bounds[new], counts[new])] = fresh.ids
 
         new = new[(lengths[new] <= _CACHED_BYTES) & (counts[new] <= _CACHED_IDS)]
