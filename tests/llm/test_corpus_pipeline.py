@@ -11,7 +11,7 @@ import corpus_pipeline
 from tests.llm.corpora import corpus
 from tillhouse.runtime import checkpoint, literal_rows
 
-WORDS = "the a shop sells sends keeps red blue small large chairs lamps tables to from near us".split()
+WORDS = "the a shop sells sends keeps red blue small large chairs lamps tables to from near us"
 
 
 def write_tables(spark, folder, rows, items):
@@ -25,7 +25,7 @@ def write_tables(spark, folder, rows, items):
 def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(13)
     first, second, third, question, long = (
-        " ".join(rng.choices(WORDS, k=count)) for count in (200, 200, 200, 12, 50_000)
+        " ".join(rng.choices(WORDS.split(), k=count)) for count in (200, 200, 200, 12, 50_000)
     )
     rows = [
         *[(1, first)] * 2,

@@ -69,7 +69,8 @@ def test_whole_texts_decide(spark, model):
         (4, "kalo" * 5000),
         *enumerate([None, "", "12 345 ?! € 🙂"], 5),
     ]
-    guesses = dict(corpus(spark, rows).select("doc_id", language_of(spark, model, "text")).collect())
+    guess = language_of(spark, model, "text")
+    guesses = dict(corpus(spark, rows).select("doc_id", guess).collect())
     assert [guesses[doc_id].lang for doc_id, _ in rows] == ["aa", "bb", "bb", "aa", *["und"] * 3]
     assert [round(guesses[doc_id].score, 2) for doc_id, _ in rows] == [1, 1, 1, 1, 0, 0, 0]
 

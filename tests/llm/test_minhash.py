@@ -59,8 +59,8 @@ def test_groups_equal_brute_force(spark, tile_rows):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "x"), (3, "y"), (4, "y"), (5, None), (None, "z")]
-    docs = corpus(spark, rows)
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "x"), (3, "y"), (4, "y"), (5, None)]
+    docs = corpus(spark, [*rows, (None, "z")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(1, "a b"), (3, "x"), (5, None)])

@@ -101,7 +101,9 @@ def test_texts_are_shuffled_once(spark, small_shop, settings):
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
 
 
-PIECES = st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"the quick brown fox ", b"jumps over it. "])
+PIECES = st.sampled_from(
+    [b"a", b"b", b"\x00", b"\xff", b"the quick brown fox ", b"jumps over it. "]
+)
 REPETITIVE_TEXTS = st.lists(st.lists(PIECES, max_size=40).map(b"".join), min_size=1, max_size=6)
 
 

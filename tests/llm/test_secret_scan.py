@@ -55,7 +55,9 @@ def test_scanner_equals_regular_expressions(texts):
     assert found.to_pylist() == list(map(by_regex, texts))
 
 
-@pytest.mark.parametrize("pattern", ["a(b|c)*a", "(ab?){2,3}", "[^a]{2,}c", "(?i:A)b+|c{3}", "(a*b)?c"])
+@pytest.mark.parametrize(
+    "pattern", ["a(b|c)*a", "(ab?){2,3}", "[^a]{2,}c", "(?i:A)b+|c{3}", "(a*b)?c"]
+)
 def test_automata_match_like_regular_expressions(pattern):
     data = bytes(np.random.default_rng(8).choice(list(b"abc"), 300).tolist())
     forward, backward = Automaton.matching(pattern), Automaton.finding_starts([pattern])
@@ -102,7 +104,8 @@ def test_odd_rows_are_scanned(spark):
 
 
 def test_redaction_changes_only_the_secrets(spark):
-    rows = [(1, f"é token = '{'ab' * 16}' and AKIA{'Z' * 12}"), (2, "0" * 32), (3, None), (4, "fine")]
+    leaky = f"é token = '{'ab' * 16}' and AKIA{'Z' * 12}"
+    rows = [(1, leaky), (2, "0" * 32), (3, None), (4, "fine")]
     docs = corpus(spark, rows).coalesce(1)
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns

@@ -64,7 +64,8 @@ def test_a_tokenizer_without_proven_boundaries_gets_whole_texts():
 def test_spliced_counts_equal_whole_counts(spark, name):
     rows = jumbled_rows()
     rows.append(rows[4])
-    counts = count_tokens(corpus(spark, rows), tokenizer_file(name), chunk_bytes=64, overlap_bytes=16)
+    docs = corpus(spark, rows)
+    counts = count_tokens(docs, tokenizer_file(name), chunk_bytes=64, overlap_bytes=16)
     expected = [
         (doc_id, len(text.encode()), len(library_ids(name, text)))
         for doc_id, text in identified(rows)

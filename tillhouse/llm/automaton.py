@@ -91,7 +91,7 @@ class Automaton:
 class _Graph:
     """Thompson's nondeterministic automaton of some patterns. Node 0 is the start.
 
-    A part of a pattern becomes a fragment: the node at which it is entered and the one it leaves by.
+    A part of a pattern becomes a fragment: the nodes by which it is entered and left.
     """
 
     def __init__(self, patterns: Sequence[str], backward: bool) -> None:
@@ -185,10 +185,15 @@ def _bytes_matching(token: str, flags: re.RegexFlag) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each kind, and the kind of each row."""
+    return np.unique(matrix, axis=0, return_index=True, return_inverse=True)[1:]
+
+
 def _determinise(graph: _Graph, restart: bool) -> Automaton:
     """Subset construction. With `restart`, a new match may begin at every byte."""
     signatures = np.column_stack([members for members, _ in graph.byte_moves.values()])
-    _, examples, byte_classes = np.unique(signatures, axis=0, return_index=True, return_inverse=True)
+    examples, byte_classes = _equal_rows(signatures)
     moves = {
         node: (np.flatnonzero(members[examples]).tolist(), graph.closure([target]))
         for node, (members, target) in graph.byte_moves.items()
@@ -216,10 +221,11 @@ def _minimise(automaton: Automaton) -> Automaton:
     """Moore's algorithm: split blocks of states until all states of a block behave alike."""
     behaviour, block_count = automaton.accepts, 0
     while True:
-        _, first, blocks = np.unique(behaviour, axis=0, return_index=True, return_inverse=True)
+        first, blocks = _equal_rows(behaviour)
         if len(first) == block_count:
             break
-        behaviour, block_count = np.column_stack([blocks, blocks[automaton.transitions]]), len(first)
+        behaviour = np.column_stack([blocks, blocks[automaton.transitions]])
+        block_count = len(first)
     # Each block is stood for by its first state, which keeps the start at 0.
     kept, renumbered = np.unique(first[blocks], return_inverse=True)
     transitions = renumbered[automaton.transitions[kept]].astype(np.int32)

@@ -197,7 +197,8 @@ class Search:
     def _scan(self, leaf: Ball, queries: np.ndarray) -> None:
         scores = (self._vectors[queries] @ leaf.vectors.T).astype(np.int64)
         self.products += scores.size
-        enters = self._would_enter(queries, scores, leaf.ids) & (self._ids[queries, None] != leaf.ids)
+        is_other = self._ids[queries, None] != leaf.ids
+        enters = is_other & self._would_enter(queries, scores, leaf.ids)
         rows, columns = np.nonzero(enters)
         changed = queries[enters.any(axis=1)]
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,7 +169,7 @@ def _document_hits(lengths: Sequence[int], sieve: Broadcast, batches: Batches) -
 
 
 def _runs(numbers: Column) -> Column:
-    """The runs of consecutive values in a sorted array, each as a `start` and an exclusive `end`."""
+    """The runs of consecutive values in a sorted array, each as `start` and exclusive `end`."""
     firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
     lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
     return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))

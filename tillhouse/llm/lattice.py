@@ -89,7 +89,8 @@ class Lattice:
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, in words so weighted."""
         forward = self._forward(log_probabilities)
-        uses = np.exp(forward[self._source] + log_probabilities[self._piece] - forward[self._target])
+        arriving = forward[self._source] + log_probabilities[self._piece]
+        uses = np.exp(arriving - forward[self._target])
         passing = np.zeros_like(forward)
         passing[self._ends] = weights
         for _, edges in reversed(self._steps()):

@@ -129,7 +129,7 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 def _lane_length(count: int, lanes: int) -> int:
-    """It is odd, as lanes that ran in phase through periodic ids could not learn from each other."""
+    """It is odd, as lanes that run in phase through periodic ids cannot learn from each other."""
     return -(-count // lanes) | 1
 
 

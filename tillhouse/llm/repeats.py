@@ -144,8 +144,8 @@ def _matches(matcher: Matcher, batch: pa.RecordBatch) -> Iterator[Columns]:
 
     def spans(start: np.ndarray, end: np.ndarray, digests: pa.Array) -> Columns:
         rows = rows_at(excerpts.bounds, start)
-        shift = to_document[rows]
-        return keys_of(batch, rows) | {"start": start + shift, "end": end + shift, "digest": digests}
+        start, end = start + to_document[rows], end + to_document[rows]
+        return keys_of(batch, rows) | {"start": start, "end": end, "digest": digests}
 
     is_repeated = np.zeros(excerpts.bounds[-1], bool)
     is_repeated[starts] = np.bincount(classes)[classes] > 1

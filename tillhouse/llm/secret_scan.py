@@ -107,7 +107,7 @@ class Scanner:
         return {"secrets": secrets}
 
     def redact(self, texts: Texts) -> Columns:
-        """The texts that have secrets, redacted. The others are null, so they do not travel back."""
+        """The texts that have secrets, redacted. The others are null and need not travel back."""
         rows, starts, ends = merge_spans(*self._scan(texts)[:3])
         rest = texts.without(starts, ends)
         marker = np.frombuffer(REDACTION.encode(), np.uint8)

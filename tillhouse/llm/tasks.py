@@ -79,7 +79,8 @@ def text_function(
     arrow_schema = to_arrow_schema(struct)
 
     def run(column: pa.Array) -> pa.Array:
-        parts = [_record_batch(work(part), arrow_schema) for part in Texts.of(column).portions(size)]
+        results = map(work, Texts.of(column).portions(size))
+        parts = [_record_batch(columns, arrow_schema) for columns in results]
         return pa.concat_batches(parts).to_struct_array()
 
     return F.arrow_udf(run, struct)
