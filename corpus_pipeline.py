@@ -1,6 +1,6 @@
 """From a raw corpus to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` holds documents.parquet and benchmark.parquet.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables documents and benchmark.
 All but the last return the columns of `docs`, further ones included. A row without a `doc_id` goes,
 and an empty corpus stays empty.
 """
