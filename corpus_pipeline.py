@@ -7,16 +7,24 @@ and an empty corpus stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.language_id import drop_unidentified, train_language_model
 from tillhouse.llm.minhash import drop_near_duplicates
-from tillhouse.llm.queries import MULTILINGUAL_VOCABULARY, packing_manifest, read_table
+from tillhouse.llm.packing import cut_pieces, place_pieces
+from tillhouse.llm.queries import (
+    BYTE_TOKENIZER,
+    MULTILINGUAL_VOCABULARY,
+    SEQUENCE_TOKENS,
+    read_table,
+)
 from tillhouse.llm.secret_scan import redact_secrets
 from tillhouse.llm.tokenizer import tokenizer_file
-from tillhouse.runtime import checkpoint
+from tillhouse.runtime import build_session, checkpoint
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +47,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and bring `n_chars` up to date. A null text stays null."""
-    redacted = redact_secrets(docs.where(F.isnotnull("doc_id")))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace secrets by a marker and adjust `n_chars`. Other rows and all nulls are unchanged."""
+    length = F.zeroifnull(F.length("text"))
+    before = docs.where(F.isnotnull("doc_id")).withColumn("n_chars", F.col("n_chars") - length)
+    return redact_secrets(before).withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 1,024 tokens."""
-    return packing_manifest(docs)
+    """One row per piece of a document, with its ids and their place in a sequence of 1,024.
+
+    Every row ends with id 0, so a null or empty text is one piece of length 1.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+    return place_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -64,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
