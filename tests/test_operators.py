@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -200,15 +201,42 @@ def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark, monkeypat
     assert_same_rows(scores, brute_force.page_rank(nodes, weights).items(), tolerance=1e-3)
 
 
-@pytest.mark.parametrize("matrix_states", [markov.MATRIX_STATES, 2], ids=["matrix", "joins"])
-def test_removal_effects_either_way(spark, monkeypatch, matrix_states):
-    monkeypatch.setattr(markov, "MATRIX_STATES", matrix_states)
+@pytest.mark.parametrize("tile_states", [markov.TILE_STATES, 4])
+def test_removal_effects_equal_walking_the_chain(spark, tile_states):
     paths = ["SaG"] * 60 + ["SbL"] * 60 + ["SaabG", "SbaL", "ScL", "SbG"]
     counts = Counter(move for path in paths for move in pairwise(path))
     rows = [(*move, count) for move, count in counts.items()]
     transitions = literal_rows(spark, rows, "source string, target string, count long")
-    effects = dict(tuples(markov.removal_effects(transitions, "S", "G")))
+    effects = dict(tuples(markov.removal_effects(transitions, "S", "G", tile_states)))
     overall = brute_force.chance_of_reaching(counts, "S", "G")
     for state in "abc":
         expected = 1 - brute_force.chance_of_reaching(counts, "S", "G", without=state) / overall
         assert effects.get(state, 0) == pytest.approx(expected, abs=1e-10)
+
+
+def test_removal_effects_of_many_states_with_heavy_loops(spark):
+    start, goal, lost = 600, 601, 602
+    rng = np.random.default_rng(1)
+    paths = [[start, *rng.integers(600, size=4), goal + number % 2] for number in range(3000)]
+    counts = np.zeros((603, 603))
+    np.add.at(counts, tuple(np.array([move for path in paths for move in pairwise(path)]).T), 1)
+    counts[0, 0] = counts[1, 599] = counts[599, 1] = 10**6
+    moves = [(str(a), str(b), int(counts[a, b])) for a, b in np.argwhere(counts)]
+    transitions = literal_rows(spark, moves, "source string, target string, count long")
+    effects = dict(tuples(markov.removal_effects(transitions, str(start), str(goal))))
+
+    def conversion(without):
+        chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        chances[without] = 0
+        return np.linalg.solve(np.eye(603) - chances, np.arange(603) == goal)[start]
+
+    for state in (0, 1, 300, 599):
+        assert effects[str(state)] == pytest.approx(1 - conversion(state) / conversion(lost))
+
+
+def test_very_long_texts_one_edit_apart(spark):
+    texts = ["x" * 100_000, "x" * 99_999, "x" * 50_000 + "y" + "x" * 50_000]
+    rows = literal_rows(spark, [(1, text) for text in texts], "scope int, text string")
+    pairs = one_edit_apart(rows, "scope", "text").select(F.length("text"), F.length("other_text"))
+    lengths = [(99_999, 100_000), (100_000, 100_001)]
+    assert_same_rows(pairs, [*lengths, *map(reversed, lengths)])

@@ -2,73 +2,122 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpoint_and_measure, literal_rows, stack
+from tillhouse.operators.ordered import running_totals
+from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
 
-# A chain of up to this many states is a matrix of a few megabytes, and is solved directly.
-MATRIX_STATES = 500
+# The matrix of a chain is held in square tiles of so many states, which take half a megabyte.
+TILE_STATES = 256
 
-_NEGLIGIBLE = 1e-13
+_TILE = "down long, across long, cells array<double>"
 
 
-def removal_effects(transitions: DataFrame, start: str, goal: str) -> DataFrame:
+def removal_effects(
+    transitions: DataFrame, start: str, goal: str, tile_states: int = TILE_STATES
+) -> DataFrame:
     """For each `state`, the share of the walks from `start` to `goal` that pass through it.
 
     `transitions` holds (source, target, count), counted over finite paths that begin at `start`,
-    and should be stored. A state without a row has no effect, or the goal cannot be reached.
+    and should be stored. The effect is null if the goal cannot be reached.
+
+    All effects follow from the matrix of expected visits, the inverse of I - P. Elimination
+    finds it in one pass per `tile_states` states, however long walks linger in loops.
     """
-    states = transitions.select(F.explode(F.array("source", "target"))).distinct()
-    names = [row[0] for row in states.limit(MATRIX_STATES + 1).collect()]
-    if len(names) <= MATRIX_STATES:
-        return _by_matrix(transitions, names, start, goal)
-    return _by_joins(transitions, start, goal)
-
-
-def _by_matrix(transitions: DataFrame, states: list[str], start: str, goal: str) -> DataFrame:
-    """Read all effects from the matrix of expected visits."""
-    schema = "state string, removal_effect double"
-    if goal not in states:
-        return literal_rows(transitions.sparkSession, [], schema)
-    index = {state: number for number, state in enumerate(sorted(states))}
-    counts = np.zeros((len(index), len(index)))
-    for source, target, count in transitions.select("source", "target", "count").collect():
-        counts[index[source], index[target]] = count
-    chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(len(index)) - chances)
-    reaches = visits / np.diag(visits)
-    effects = reaches[index[start]] * reaches[:, index[goal]] / reaches[index[start], index[goal]]
-    return literal_rows(transitions.sparkSession, zip(index, effects.tolist(), strict=True), schema)
-
-
-def _by_joins(transitions: DataFrame, start: str, goal: str) -> DataFrame:
-    """Sum, over ever longer walks, the chance of first reaching each state from each other."""
-    source, target, chance = F.col("source"), F.col("target"), F.col("chance")
+    names = transitions.select(F.explode(F.array("source", "target")).alias("state")).distinct()
+    numbered = running_totals(names, [], ["state"], number=F.lit(1))
+    states, chain = checkpoint_and_measure(
+        numbered.withColumn("number", F.col("number") - 1),
+        size=F.count("*"),
+        start=F.max(F.when(F.col("state") == start, F.col("number"))),
+        goal=F.max(F.when(F.col("state") == goal, F.col("number"))),
+    )
+    side = max(min(chain["size"], tile_states), 1)
+    count = ceil(chain["size"] / side)
+    tiles = _identity_minus(_chances(transitions, states), side, count)
+    for pivot in range(count):
+        tiles = checkpoint(_eliminate(tiles, pivot, side, count))
+
+    row, column, visits = F.col("row"), F.col("column"), F.col("col")
+    from_start, to_goal = row == F.lit(chain["start"]), column == F.lit(chain["goal"])
+    needed = (
+        tiles.select("down", "across", F.posexplode("cells"))
+        .withColumn("row", F.col("down") * side + F.floor(F.col("pos") / side))
+        .withColumn("column", F.col("across") * side + F.col("pos") % side)
+        .where(from_start | to_goal | (row == column))
+    )
+    number = F.col("number")
+    there = F.max(F.when(from_start & (column == number), visits))
+    onward = F.max(F.when(to_goal & (row == number), visits))
+    returns = F.max(F.when(row == column, visits))
+    overall = needed.where(from_start & to_goal).select(visits).scalar()
+    return (
+        needed.withColumn("number", F.explode(F.array(row, column)))
+        .groupBy("number")
+        .agg((there / returns * onward).alias("through"))
+        .join(states, "number")
+        .select("state", F.try_divide("through", overall).alias("removal_effect"))
+    )
+
+
+def _chances(transitions: DataFrame, states: DataFrame) -> DataFrame:
+    """The `chance` of each move, from the state numbered `row` to that numbered `column`."""
     totals = transitions.groupBy("source").agg(F.sum("count").alias("total"))
-    steps = lookup(transitions, totals, "source", "inner").select(
-        "source", target.alias("via"), (F.col("count") / F.col("total")).alias("step")
+    sources = totals.join(states.toDF("source", "row"), "source")
+    return (
+        lookup(transitions, sources, "source", "inner")
+        .transform(lookup, states.toDF("target", "column"), "target", "inner")
+        .select("row", "column", (F.col("count") / F.col("total")).alias("chance"))
+    )
+
+
+def _identity_minus(chances: DataFrame, side: int, count: int) -> DataFrame:
+    """I - P in `count` by `count` tiles, also those without a move."""
+
+    def fill(key: tuple, entries: pa.Table) -> pa.Table:
+        down, across = (part.as_py() for part in key)
+        row, column, chance = (entries[name].to_numpy() for name in ("row", "column", "chance"))
+        cells = np.eye(side) * (down == across)
+        np.subtract.at(cells, (row % side, column % side), chance)
+        return pa.table({"down": [down], "across": [across], "cells": [cells.ravel()]})
+
+    def tile(number: str) -> Column:
+        return F.floor(F.col(number) / side)
+
+    corners = chances.sparkSession.range(count * count).select(
+        (F.floor(F.col("id") / count) * side).alias("row"),
+        (F.col("id") % count * side).alias("column"),
+        F.lit(0.0).alias("chance"),
     )
-    reaches = steps.toDF("source", "target", "chance").withColumn("gain", chance)
-    largest_gain = 1.0
-    while largest_gain > _NEGLIGIBLE:
-        onward = reaches.where(source != target).select(source.alias("via"), "target", "gain")
-        gain = F.col("step") * F.col("gain")
-        longer = lookup(onward, steps, "via", "inner").select(
-            "source", "target", gain.alias("chance"), gain.alias("gain")
-        )
-        reaches, progress = checkpoint_and_measure(
-            stack([reaches.withColumn("gain", F.lit(0.0)), longer])
-            .groupBy("source", "target")
-            .agg(F.sum(chance).alias("chance"), F.sum("gain").alias("gain")),
-            largest_gain=F.max("gain"),
-        )
-        largest_gain = progress["largest_gain"]
-
-    there = reaches.where(source == start).select(target.alias("state"), chance.alias("there"))
-    onward = reaches.where(target == goal).select(source.alias("state"), chance.alias("onward"))
-    overall = reaches.where((source == start) & (target == goal)).select("chance").scalar()
-    effect = F.col("there") * F.col("onward") / overall
-    return there.join(onward, "state").select("state", effect.alias("removal_effect"))
+    entries = stack([chances, corners]).withColumns({"down": tile("row"), "across": tile("column")})
+    return entries.groupBy("down", "across").applyInArrow(fill, _TILE)
+
+
+def _eliminate(tiles: DataFrame, pivot: int, side: int, count: int) -> DataFrame:
+    """One step of Gauss-Jordan inversion in place. I - P needs no exchange of rows.
+
+    Each tile meets the pivot tile and the two that share a row or a column with both.
+    """
+
+    def update(key: tuple, met: pa.Table) -> pa.Table:
+        down, across = (part.as_py() for part in key)
+        places = zip(met["down"].to_pylist(), met["across"].to_pylist(), strict=True)
+        squares = (cells.values.to_numpy().reshape(side, side) for cells in met["cells"])
+        tile = dict(zip(places, squares, strict=True))
+        right = np.eye(side) if across == pivot else tile[pivot, across]
+        cells = np.linalg.solve(tile[pivot, pivot], right)
+        if down != pivot:
+            cells = tile[down, across] * (across != pivot) - tile[down, pivot] @ cells
+        return pa.table({"down": [down], "across": [across], "cells": [cells.ravel()]})
+
+    for axis in ("down", "across"):
+        everywhere = F.sequence(F.lit(0).cast("long"), F.lit(count - 1))
+        needed_at = F.when(F.col(axis) == pivot, everywhere).otherwise(F.array(axis))
+        tiles = tiles.withColumn(f"to_{axis}", F.explode(needed_at))
+    return tiles.groupBy("to_down", "to_across").applyInArrow(update, _TILE)

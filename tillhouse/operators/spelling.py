@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import tiled_join
 from tillhouse.runtime import checkpoint
 
 
 def one_edit_apart(rows: DataFrame, scope: str, text: str) -> DataFrame:
     """Pair each distinct text with every `other_TEXT` of its scope that is one edit away.
 
-    An edit inserts, deletes or replaces a code point. Two such texts become equal when each loses
-    at most one code point, so texts meet only on the hashes of those shortened forms (Bocek et al.,
-    2007). The length and the alphabet bound how many distinct texts can share one.
+    An edit inserts, deletes or replaces a code point. Two such texts become equal when one loses a
+    code point, or both lose that at the same place. So texts meet only on the 128-bit hashes of
+    their shortened forms (Bocek et al., 2007), and the work is linear in their length.
     """
-    value, other = F.col(text), f"other_{text}"
-    texts = rows.select(scope, text).distinct().withColumn("_id", F.xxhash64(scope, text))
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(scope, F.overlay(value, F.lit(""), position, 1))
-
-    # The position after the last code point deletes nothing and stands for the text itself.
-    forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(value) + 1), without))
-    shortened = checkpoint(texts.select("_id", F.explode(forms).alias("_form")))
-    candidates = (
-        shortened.join(shortened.withColumnRenamed("_id", "_other_id"), "_form")
-        .where(F.col("_id") != F.col("_other_id"))
-        .select("_id", "_other_id")
-        .distinct()
+    other = f"other_{text}"
+    texts = checkpoint(
+        rows.select(scope, text).distinct().withColumn("_id", F.monotonically_increasing_id())
     )
-    others = texts.withColumnsRenamed({"_id": "_other_id", text: other})
+    forms = checkpoint(_shortened_forms(texts, scope, text))
+    other_forms = forms.toDF("_other_id", "_form", "_other_first", "_other_last")
+    one_is_whole = F.isnull("_first") | F.isnull("_other_first")
+    same_place = F.greatest("_first", "_other_first") <= F.least("_last", "_other_last")
     return (
-        candidates.join(texts, "_id")
-        .join(others, ["_other_id", scope])
-        .where(F.levenshtein(text, other, threshold=1) == 1)
+        tiled_join(forms, other_forms, "_form")
+        .where((F.col("_id") != F.col("_other_id")) & (one_is_whole | same_place))
+        .join(texts, "_id")
+        .join(texts.toDF(scope, other, "_other_id"), ["_other_id", scope])
         .select(scope, text, other)
     )
+
+
+def _shortened_forms(texts: DataFrame, scope: str, text: str) -> DataFrame:
+    """Each `_form` of a text, with the `_first` and `_last` place whose loss gives it, if any.
+
+    A hash is the XOR of one term per code point and place. Losing a code point moves those after it
+    by one place, so every form is a running XOR from the left and one from the right.
+    """
+    place, letter = F.col("_place"), F.col("_letter")
+    in_order = Window.partitionBy("_id").orderBy(place)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    through = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def half(seed: int) -> Column:
+        staying, moved = (
+            F.bit_xor(F.when(letter.isNotNull(), F.xxhash64(F.lit(seed), letter, at)))
+            for at in (place, place - 1)
+        )
+        parts = (staying.over(before), moved.over(through), moved.over(whole))
+        return reduce(Column.bitwiseXOR, map(F.zeroifnull, parts), F.xxhash64(F.lit(seed), scope))
+
+    # A null after the last code point can be lost without a change, and stands for the whole text.
+    code_points = F.array_remove(F.split(text, ""), "")
+    letters = F.posexplode(F.array_append(code_points, F.lit(None).cast("string")))
+    lost_place = F.when(letter.isNotNull(), place)
+    return (
+        texts.repartition("_id")
+        .select("_id", scope, letters.alias("_place", "_letter"))
+        .withColumn("_form", F.struct(half(0).alias("low"), half(1).alias("high")))
+        .groupBy("_id", "_form")
+        .agg(F.min(lost_place).alias("_first"), F.max(lost_place).alias("_last"))
+    )
