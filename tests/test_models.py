@@ -18,6 +18,7 @@ from tillhouse.models.categories import product_category_prediction
 from tillhouse.models.clusters import customer_value_clusters
 from tillhouse.models.demand import subcategory_demand_forecast
 from tillhouse.models.recommendations import PRIOR_PURCHASES, product_recommendations, recommend
+from tillhouse.models.regression import with_lifts
 from tillhouse.models.visits import visit_purchase_scores
 from tillhouse.runtime import literal_rows
 
@@ -335,3 +336,11 @@ def test_every_order_gets_an_anomaly_score(spark, any_shop):
     orders = read_rows(any_shop, "silver_orders")
     assert sorted(scores.order_id) == sorted(order["order_id"] for order in orders)
     assert np.isfinite(scores.anomaly_score).all() and (scores.anomaly_score >= 0).all()
+
+
+def test_even_the_rarest_of_many_values_has_a_lift_of_its_own(spark):
+    common = [(f"channel {number}", bought) for number in range(30) for bought in [True, False] * 5]
+    training = literal_rows(spark, common + [("rare", True)] * 5, "channel string, bought boolean")
+    asked = literal_rows(spark, [("channel 1",), ("rare",), ("unseen",)], "channel string")
+    lifts = dict(tuples(with_lifts(asked, training, training.bought, ["channel"])))
+    assert lifts["rare"] > 0.3 > abs(lifts["channel 1"]) > lifts["unseen"] == 0

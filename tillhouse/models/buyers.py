@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDERS
+from tillhouse.entities import CUSTOMERS, ORDER_LINES, ORDERS
 from tillhouse.functions.money import finite
-from tillhouse.gold.facts import read_order_sales
+from tillhouse.gold.facts import order_fact, read_order_sales
 from tillhouse.models import BACKTEST_START
-from tillhouse.models.regression import fit_glm, indicators
+from tillhouse.models.regression import fit_glm, with_lifts
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpoint, checkpoint_and_measure, concurrently
 from tillhouse.sources.shop import ShopData
@@ -24,30 +24,25 @@ HORIZON_DAYS = 90
 _TRAINING_AGES = (91, 182, 273, 364)
 _RECENT_DAYS = (30, HORIZON_DAYS, 180)
 
-# An account with more orders, such as the one that guests share, is modelled as several buyers with
-# this many each. It then neither dominates the fit nor lies outside all that was learned.
-_ORDERS_PER_BUYER = 50
-
 # A customer's average order value starts from their segment's, which counts as this many orders.
 _PRIOR_ORDERS = 4
 
-# An order is a freak if the logarithm of its value lies this many deviations above the mean.
-_FREAK_DEVIATIONS = 5
+FREAK_DEVIATIONS = 5
 
 
-def with_credible_totals(orders: DataFrame, today: date) -> DataFrame:
-    """Add `credible_total`: the order's value, limited so that a freak is not expected again.
+def with_credible_totals(orders: DataFrame, today: date, deviations: float) -> DataFrame:
+    """Add `credible_total`: the order's value, damped so that a freak is not expected again.
 
-    The limit is learned from the orders dated before `today`.
+    Values bend smoothly towards a limit, which leaves ordinary ones all but unchanged. Its
+    logarithm lies so many `deviations` above the mean of those of the orders dated before `today`.
     """
     total = finite(F.col("order_total"))
     size = F.when(F.col("order_date") < today, F.log1p(F.abs(total)))
     stored, past = checkpoint_and_measure(
         orders.select("customer_id", "order_date", "order_total"),
-        limit=F.expm1(F.zeroifnull(F.avg(size) + _FREAK_DEVIATIONS * F.stddev_pop(size))),
+        limit=F.exp(F.zeroifnull(F.avg(size) + deviations * F.stddev_pop(size))),
     )
-    limited = F.signum(total) * F.least(F.abs(total), F.lit(past["limit"]))
-    return stored.withColumn("credible_total", limited)
+    return stored.withColumn("credible_total", past["limit"] * F.tanh(total / past["limit"]))
 
 
 def buyer_snapshots(orders: DataFrame, customers: DataFrame, today: date) -> DataFrame:
@@ -72,59 +67,67 @@ def buyer_snapshots(orders: DataFrame, customers: DataFrame, today: date) -> Dat
             F.zeroifnull(F.sum(F.when(is_next, F.col("order_total")))).alias("next_value"),
         )
         .where(F.col("orders") > 0)
-        .withColumn("buyers", F.greatest(F.col("orders") / _ORDERS_PER_BUYER, F.lit(1.0)))
         .join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     )
 
 
 def _training_and_current(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored = checkpoint(snapshots)
-    return stored.where(F.col("age") > 0), stored.where(F.col("age") == 0)
+    stored, is_past = checkpoint(snapshots), F.col("age") > 0
+    returned = F.col("next_orders") > 0
+    lifted = checkpoint(with_lifts(stored, stored.where(is_past), returned, ["customer_segment"]))
+    return lifted.where(is_past), lifted.where(~is_past)
 
 
-def _per_buyer(count: str) -> Column:
-    return F.col(count) / F.col("buyers")
+def _same_season() -> Column:
+    return F.col("age").isin(0, _TRAINING_AGES[-1]).cast("double")
 
 
-def _features(training: DataFrame) -> list[Column]:
-    """How often a customer buys, how unusual their silence is, the season and their segment."""
-    daily_rate = _per_buyer("orders") / (F.col("tenure") - F.col("recency") + HORIZON_DAYS)
+def _features() -> list[Column]:
+    """How often and for how much a customer buys, how unusual their silence is, and their kind."""
+    daily_rate = F.col("orders") / (F.col("tenure") - F.col("recency") + HORIZON_DAYS)
     missed_orders = daily_rate * F.col("recency")
     return [
         F.log(daily_rate),
         F.log1p(missed_orders),
-        F.least(missed_orders, F.lit(10)),
+        1 / (1 + missed_orders),
         F.log("recency"),
-        F.log(_per_buyer("orders")),
-        *(F.log1p(_per_buyer(f"orders_{days}")) for days in _RECENT_DAYS),
-        F.col("age").isin(0, _TRAINING_AGES[-1]),
-        *indicators(training, ["customer_segment"]),
+        F.log("orders"),
+        *(F.log1p(f"orders_{days}") for days in _RECENT_DAYS),
+        F.asinh(F.col("value") / F.col("orders")),
+        _same_season(),
+        F.col("customer_segment_lift"),
     ]
 
 
 def customer_churn_scores(
-    spark: SparkSession, data_dir: str, today: date = BACKTEST_START
+    spark: SparkSession,
+    data_dir: str,
+    today: date = BACKTEST_START,
+    freak_deviations: float = FREAK_DEVIATIONS,
 ) -> DataFrame:
     """Give each buyer's chance of placing no order in the 90 days from `today`, and what happened.
 
     A logistic regression learns from how buyers behaved after earlier dates. It sees only orders
-    dated before `today`, so comparing `churn_probability` with `churned` is a fair backtest.
+    dated before `today` and their lines, so comparing `churn_probability` with `churned` is a fair
+    backtest.
     """
     shop = ShopData(spark, data_dir)
-    # The model does not use order values, so the lines need not be read.
-    no_values = dict.fromkeys(["order_total", "credible_total"], F.lit(0.0))
-    orders = shop.silver(ORDERS).withColumns(no_values)
+    totalled = order_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
+    orders = with_credible_totals(totalled, today, freak_deviations)
     snapshots = buyer_snapshots(orders, shop.silver(CUSTOMERS), today)
     training, current = _training_and_current(snapshots)
     churned = F.col("next_orders") == 0
-    probability = fit_glm(training, churned, "binomial", _features(training))
+    probability = fit_glm(training, churned, "binomial", _features())
     return current.select(
         "customer_id", probability.alias("churn_probability"), churned.alias("churned")
     )
 
 
 def customer_future_value(
-    spark: SparkSession, data_dir: str, today: date = BACKTEST_START
+    spark: SparkSession,
+    data_dir: str,
+    today: date = BACKTEST_START,
+    freak_deviations: float = FREAK_DEVIATIONS,
 ) -> DataFrame:
     """Give each buyer's expected revenue in the 90 days from `today`, and what they really spent.
 
@@ -132,21 +135,25 @@ def customer_future_value(
     average order value. All three are learned from sales dated before `today`.
     """
     shop = ShopData(spark, data_dir)
-    orders = with_credible_totals(read_order_sales(shop), today)
+    orders = with_credible_totals(read_order_sales(shop), today, freak_deviations)
     snapshots = buyer_snapshots(orders, shop.silver(CUSTOMERS), today)
     training, current = _training_and_current(snapshots)
     returned = F.col("next_orders") > 0
-    fit = partial(fit_glm, features=_features(training))
+    # Orders are learned relative to an account's recent pace. The faster that is, the more it says
+    # by itself and the less the other features count, so one model also fits a shared account.
+    pace = 1 + (F.col("orders_90") + F.col("orders_180")) / 3
+    fading = [feature / F.sqrt(pace) for feature in (F.lit(1), *_features())]
+    relative = F.col("next_orders") / pace
     expected = concurrently(
         spark,
         {
-            "returns": partial(fit, training, returned, "binomial"),
-            "orders": partial(fit, training.where(returned), _per_buyer("next_orders"), "poisson"),
+            "returns": partial(fit_glm, training, returned, "binomial", _features()),
+            "orders": partial(
+                fit_glm, training.where(returned), relative, "poisson", [*fading, _same_season()]
+            ),
         },
     )
-    # Beyond its first buyer, an account is large enough to be expected to go on as it has lately.
-    steady_orders = (F.col("buyers") - 1) * _per_buyer(f"orders_{HORIZON_DAYS}")
-    expected_orders = expected["returns"] * expected["orders"] + steady_orders
+    expected_orders = expected["returns"] * expected["orders"] * pace
 
     segments = current.groupBy("customer_segment").agg(
         (_PRIOR_ORDERS * F.sum("value") / F.sum("orders")).alias("prior_value")

@@ -10,10 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import require, top_per_group
+from tillhouse.operators.joins import lookup
 
-# This many values of a category get a coefficient. Rarer and unseen ones share the baseline.
-COMMON_VALUES = 20
+# A value's rate starts from the overall rate, which counts as this many rows.
+_PRIOR_ROWS = 20
 
 _RIDGE = 1e-3
 _MAX_LINEAR = 30.0
@@ -52,9 +52,20 @@ def fit_glm(
     return mean / (1 + mean) if family == "binomial" else mean
 
 
-def indicators(training: DataFrame, categories: Sequence[str]) -> list[Column]:
-    """A yes-or-no feature for each common value of each of these text columns."""
-    values = require(training.unpivot([], list(categories), "category", "value"), "value")
-    counts = values.groupBy("category", "value").count()
-    common = top_per_group(counts, ["category"], [F.desc("count"), "value"], COMMON_VALUES, "place")
-    return [F.col(row.category).eqNullSafe(row.value) for row in sorted(common.collect())]
+def with_lifts(
+    rows: DataFrame, training: DataFrame, outcome: Column, categories: Sequence[str]
+) -> DataFrame:
+    """Add `NAME_lift` for each category: how far its value moves the log odds of the `outcome`.
+
+    Every value of the training rows, null included, gets a smoothed rate of its own, however many
+    values there are. An unseen one has no lift.
+    """
+    hits, total = training.agg(F.count_if(outcome), F.count("*")).first()
+    overall = (hits + 0.5) / (total + 1)
+    lift = F.log1p(F.count_if(outcome) / (_PRIOR_ROWS * overall)) - F.log1p(
+        F.count_if(~outcome) / (_PRIOR_ROWS * (1 - overall))
+    )
+    for name in categories:
+        lifts = training.groupBy(name).agg(lift.alias(f"{name}_lift"))
+        rows = lookup(rows, lifts, name, nulls_match=True).fillna({f"{name}_lift": 0.0})
+    return rows

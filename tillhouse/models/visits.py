@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.web import placed_clicks
 from tillhouse.functions.clicks import is_event, time_of
 from tillhouse.functions.dates import HOUR, time_slot, utc_date, within
-from tillhouse.models.regression import fit_glm, indicators
+from tillhouse.models.regression import fit_glm, with_lifts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint
@@ -74,16 +74,17 @@ def visit_purchase_scores(
     only what is known when the visit starts, so a site could act on it at once.
     """
     visits = checkpoint(visit_starts(placed_clicks(ShopData(spark, data_dir))))
-    training = visits.where(F.col("visit_start") < F.lit(now - HOUR))
+    is_past, categories = F.col("visit_start") < F.lit(now - HOUR), ["channel", "device", "weekday"]
+    visits = checkpoint(with_lifts(visits, visits.where(is_past), F.col("purchased"), categories))
     features = [
         F.col("signed_in"),
         F.col("signed_in") | F.col("known_before"),
         F.col("earlier_visits") > 0,
         F.log1p("earlier_visits"),
         F.log1p("earlier_purchases"),
-        *indicators(training, ["channel", "device", "weekday"]),
+        *(F.col(f"{name}_lift") for name in categories),
     ]
-    probability = fit_glm(training, F.col("purchased"), "binomial", features)
+    probability = fit_glm(visits.where(is_past), F.col("purchased"), "binomial", features)
     return visits.where(F.col("visit_start") >= F.lit(now)).select(
         "visitor_id", "visit_start", probability.alias("purchase_probability"), "purchased"
     )
