@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import top_products_by_category
 from tillhouse.analytics.sales import kpi_country_segment_cube
-from tillhouse.analytics.web import search_term_click_through
+from tillhouse.analytics.web import click_sessions, search_term_click_through
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS
 from tillhouse.gold.facts import order_fact, sales_fact
 from tillhouse.gold.marts import headline_kpis
@@ -89,3 +89,7 @@ def test_a_batch_of_clicks_skips_old_carts_in_the_scan(shop, warehouse, plan):
     visits = single_click_visits(shop.bronze(CLICKSTREAM))
     steps = plan(reopened_visits(warehouse.publish("carts", visits), visits))
     assert "GreaterThanOrEqual(session_end," in steps
+
+
+def test_sessions_do_not_multiply_the_clicks(spark, small_shop, plan):
+    assert "Expand" not in plan(click_sessions(spark, small_shop))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM
 from tillhouse.functions.clicks import VISIT_GAP, is_event, time_of
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import time_slot, utc_date
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import next_within
 from tillhouse.operators.rows import earliest_per_key, require
-from tillhouse.operators.sessions import assign_sessions
+from tillhouse.operators.sessions import with_session_bounds
 from tillhouse.runtime import checkpoint, stack
 from tillhouse.sources.shop import ShopData
 
@@ -23,21 +23,42 @@ def placed_clicks(shop: ShopData) -> DataFrame:
 
 
 def session_fact(clicks: DataFrame) -> DataFrame:
-    """One row per visit of the placed clicks, with its size, origin and outcome."""
+    """One row per visit of the placed clicks, with its size, origin and outcome.
+
+    Clicks are first reduced to a summary per visitor and half hour. Only their ids are then joined
+    with the visits, to be counted.
+    """
 
     def in_click_order(column: str) -> Column:
         return F.when(F.isnotnull(column), F.struct("event_ts", "event_id", column))
 
-    viewed_product = F.when(is_event("product_view"), F.col("product_id"))
+    slot, visit = ["visitor_id", "_slot"], ["visitor_id", "session_start"]
+    clicks = require(clicks, "event_id").withColumn("_slot", time_slot("event_ts", VISIT_GAP))
+    summaries = clicks.groupBy(*slot).agg(
+        F.min("event_ts").alias("_first"),
+        F.max("event_ts").alias("_last"),
+        F.min(in_click_order("channel")).alias("origin"),
+        F.max(in_click_order("customer_id")).alias("account"),
+        F.count_if(is_event("purchase")).alias("purchases"),
+    )
+    slots = checkpoint(with_session_bounds(summaries, "visitor_id", VISIT_GAP))
+
+    def different(rows: DataFrame, column: str, name: str) -> DataFrame:
+        placed = lookup(rows.select(*slot, column), slots, slot, "inner")
+        return placed.groupBy(*visit).agg(F.count_distinct(column).alias(name))
+
+    events = different(clicks, "event_id", "event_count")
+    products = different(clicks.where(is_event("product_view")), "product_id", "products_viewed")
     return (
-        assign_sessions(require(clicks, "event_id"), "visitor_id", "event_ts", VISIT_GAP)
-        .groupBy("visitor_id", "session_start", "session_end")
+        stack([slots, events, products])
+        .groupBy(*visit)
         .agg(
-            F.count_distinct("event_id").alias("event_count"),
-            F.count_distinct(viewed_product).alias("products_viewed"),
-            F.min(in_click_order("channel"))["channel"].alias("channel"),
-            F.max(in_click_order("customer_id"))["customer_id"].alias("customer_id"),
-            (F.count_if(is_event("purchase")) > 0).alias("purchased"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_count").alias("event_count"),
+            F.zeroifnull(F.sum("products_viewed")).alias("products_viewed"),
+            F.min("origin")["channel"].alias("channel"),
+            F.max("account")["customer_id"].alias("customer_id"),
+            (F.sum("purchases") > 0).alias("purchased"),
         )
     )
 

@@ -26,13 +26,18 @@ def assign_sessions(
     slots = slotted.groupBy(key, "_slot").agg(
         F.min(start).alias("_first"), F.max(end or start).alias("_last")
     )
+    sessions = with_session_bounds(slots, key, gap).drop("_first", "_last")
+    return lookup(slotted, sessions, [key, "_slot"], "inner").drop("_slot")
+
+
+def with_session_bounds(slots: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Add the bounds of its session to each key's `_slot`, active from `_first` to `_last`."""
     in_order = Window.partitionBy(key).orderBy("_slot")
     active_until = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(within(active_until, "_first", gap), None).otherwise(F.col("_first"))
-    sessions = (
+    return (
         slots.withColumn("_opening", opening)
         .withColumn("session_start", F.max("_opening").over(in_order))
         .withColumn("session_end", F.max("_last").over(Window.partitionBy(key, "session_start")))
-        .select(key, "_slot", "session_start", "session_end")
+        .drop("_opening")
     )
-    return lookup(slotted, sessions, [key, "_slot"], "inner").drop("_slot")
