@@ -162,7 +162,12 @@ def revenue_bridge(order_sales: DataFrame) -> DataFrame:
             F.sum("before").alias("previous_revenue"),
             *map(change, BEHAVIOURS),
             F.sum("spent").alias("revenue"),
+            F.bool_or(F.col("behaviour") != "pausing").alias("has_sales"),
         )
+        # The month after the last sale has not come yet, so nobody has paused in it.
+        .withColumn("has_come", F.bool_or("has_sales").over(Window.orderBy(F.desc("order_month"))))
+        .where("has_come")
+        .drop("has_sales", "has_come")
     )
 
 

@@ -27,4 +27,5 @@ SELECT
     sum(if(spent IS NULL, -was, 0)) AS from_pausing,
     sum(coalesce(spent, 0)) AS revenue
 FROM changes
+WHERE order_month <= (SELECT max(order_month) FROM spending)
 GROUP BY order_month

@@ -17,9 +17,13 @@ def exact_line_amount() -> Column:
     """`line_amount` as a decimal, with the price rounded half up to cents.
 
     Rankings use this form: a sum of doubles depends on the order of the rows, and so would ties.
-    A price that is not finite or has more than 16 digits before the point counts as missing.
+    No amount is left out. One that no decimal can hold fails the job.
     """
-    return F.col("quantity").cast("decimal(19,0)") * F.col("unit_price").try_cast("decimal(18,2)")
+    amount = F.try_multiply(
+        F.col("quantity").cast("decimal(19,0)"), F.col("unit_price").try_cast(EXACT_MONEY)
+    )
+    too_large = F.concat(F.lit("no exact amount can hold "), line_amount().cast("string"))
+    return F.coalesce(amount, F.when(line_amount().isNotNull(), F.raise_error(too_large)))
 
 
 def finite(amount: Column) -> Column:
