@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.entities import INGESTED_AT, ORDERS
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.rows import require
+from tillhouse.runtime import stack
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
 MILESTONES = ("placed", "shipped", "delivered", "cancelled", "returned")
 
 
-def order_milestones(bronze_orders: DataFrame) -> DataFrame:
+def order_milestones(versions: DataFrame) -> DataFrame:
     """Per order, the UTC date on which each status was first loaded, and the days between them.
 
     A duration is null unless both of its ends were loaded, and in the right order.
@@ -29,7 +30,7 @@ def order_milestones(bronze_orders: DataFrame) -> DataFrame:
         return F.when(days >= 0, days)
 
     return (
-        require(bronze_orders, *ORDERS.required)
+        require(versions, *ORDERS.required)
         .groupBy("order_id")
         .agg(*map(first_seen, MILESTONES))
         .withColumn("days_to_ship", days_between("placed", "shipped"))
@@ -42,8 +43,9 @@ def order_fulfilment_fact(
 ) -> DataFrame:
     """Replace `fact_order_fulfilment`, which shows how fast orders ship and arrive, and return it.
 
-    Silver knows only an order's last status, so the fact is built from all versions in bronze.
-    A file that is loaded again moves no date.
+    Silver knows only an order's last status, so its row is pooled with all versions in bronze.
+    Every order of either has one row, and a status that is loaded again moves no date.
     """
-    milestones = order_milestones(ShopData(spark, data_dir).bronze(ORDERS))
+    shop = ShopData(spark, data_dir)
+    milestones = order_milestones(stack([shop.silver(ORDERS), shop.bronze(ORDERS)]))
     return Warehouse(spark, warehouse_dir).publish("fact_order_fulfilment", milestones)

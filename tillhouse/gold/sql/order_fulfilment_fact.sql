@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT order_id, order_status, CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS loaded_on
-    FROM bronze_orders
+    FROM (FROM silver_orders UNION ALL BY NAME FROM bronze_orders)
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
 ),
 milestones AS (
