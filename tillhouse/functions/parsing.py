@@ -27,6 +27,7 @@ _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 _ISO_TIME = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_CSV_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 
 
 def all_text(names: list[str]) -> StructType:
@@ -105,6 +106,25 @@ def filled_fields(layout: Column) -> Column:
     return F.filter(last_first, is_filled)
 
 
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text (RFC 4180) after its header, each without its own LF or CRLF."""
+    records = F.regexp_extract_all(text, F.lit(rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)\n?"))
+    trimmed = F.transform(records, lambda record: F.regexp_replace(record, r"\r\z", ""))
+    return F.filter(F.array_remove(trimmed, ""), lambda _, number: number > 0)
+
+
+def csv_fields(record: Column) -> Column:
+    """A CSV record's fields without their quoting. An empty one is null."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        value = F.when(field.like('"%"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), value)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"))
+    return F.transform(fields, unquote)
+
+
 def parse_as(text: Column, data_type: DataType) -> Column:
     """Convert text to a type, or to null where it does not fit. Nothing is rounded or guessed."""
     if isinstance(data_type, StringType):

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # More small deliveries share a task, so a load also leaves fewer and larger files in bronze.
     "spark.sql.files.openCostInBytes": "512k",
+    # By default a batch's files are looked up with a task each, which outlasts reading small ones.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Unlike the default INT96, this encoding has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every column operation costs seconds of calls into the JVM.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import COMPRESSIONS, TEXT_FORMATS, files_of, path_below
+from tillhouse.sources.landing import COMPRESSIONS, TEXT_FORMATS, UNHIDDEN, files_of, path_below
 
 ARCHIVE_SCHEMA = (
     "file_path string, source_name string, file_format string, landed_at timestamp, body string"
@@ -22,10 +23,12 @@ ARCHIVE_SCHEMA = (
 def json_texts(archive: DataFrame) -> DataFrame:
     """One row per piece of JSON that is parsed on its own, in place of the file's body.
 
-    A json file is one piece with `line_number` 0. A jsonl file has a piece per line, from 1.
+    A json file is one piece with `line_number` 0. A jsonl file has a piece per line, from 1, and
+    may start with a byte order mark, which the reader of a load skips as well.
     """
     is_document = F.col("file_format") == "json"
-    lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    unmarked = F.substr("body", F.when(F.col("body").startswith("\ufeff"), 2).otherwise(1))
+    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
     pieces = F.when(is_document, F.array("body")).otherwise(lines)
     return (
         archive.where(F.col("file_format").isin("json", "jsonl"))
@@ -65,11 +68,12 @@ def restore_files(archive: DataFrame, landing_dir: str) -> None:
     """Write each archived file at its path under `landing_dir`, from the executors.
 
     A file is written under a hidden name and then renamed, so that a lost or repeated task never
-    leaves part of a file for a reader to find.
+    leaves part of a file for a reader to find. A name that is itself hidden is made visible.
     """
     folder = Folder(archive.sparkSession, landing_dir)
     # Arrow knows Hadoop's s3a scheme as s3.
     uri = folder.uri().replace("s3a://", "s3://", 1)
+    hidden_name = re.compile(f"/(?=[_.]|{UNHIDDEN})")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -77,7 +81,7 @@ def restore_files(archive: DataFrame, landing_dir: str) -> None:
             for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"], strict=True):
                 if file_path.startswith("/") or ".." in file_path.split("/"):
                     raise ValueError(f"{file_path!r} lies outside the landing folder")
-                target = f"{root}/{file_path}"
+                target = root + hidden_name.sub(f"/{UNHIDDEN}", f"/{file_path}")
                 parent = posixpath.dirname(target)
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 system.create_dir(parent)

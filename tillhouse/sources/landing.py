@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillhouse.entities import SOURCE_FILE, Entity
-from tillhouse.functions.parsing import all_text
+from tillhouse.functions.parsing import all_text, csv_fields, csv_records
 from tillhouse.operators.conform import conform, text_records
 from tillhouse.runtime import literal_rows, stack
 from tillhouse.sources.folders import Folder
@@ -24,17 +24,9 @@ COMPRESSIONS = ("gz", "bz2")
 # Opens a source's files of one extension with a Spark format, a schema and options.
 _Load = Callable[..., DataFrame]
 
-# RFC 4180: quoted fields may span lines, and a quote is escaped by doubling it. A record with too
-# few or too many fields is only noticed if all columns are parsed.
-_CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "mode": "DROPMALFORMED",
-    "columnPruning": False,
-}
-
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark overlooks names that start with _ or a dot, which suits uploads in progress. A complete file
+# or a folder of such a name is laid out behind this prefix, and is reported without it.
+UNHIDDEN = "unhidden~"
 
 _STREAM_OPTIONS = {
     # By default, a file that was modified a week before the newest one is overlooked. That would
@@ -82,13 +74,7 @@ def read_landing(spark: SparkSession, landing_dir: str, source: LandingSource) -
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, source: LandingSource) -> DataFrame:
-    """`read_landing` as a file stream, in which each file appears once.
-
-    Spark would look up a batch's files with a task for each, which takes longer than reading small
-    ones. Unless the session limits those tasks already, it is given a limit.
-    """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
-        spark.conf.set(_LISTING_TASKS_SETTING, max(32, spark.sparkContext.defaultParallelism))
+    """`read_landing` as a file stream, in which each file appears once."""
     Folder(spark, f"{landing_dir}/{source.folder}").create()
     return _records(spark, landing_dir, source, streaming=True)
 
@@ -110,7 +96,7 @@ def infer_fields(spark: SparkSession, landing_dir: str, source: LandingSource) -
         if extension in JSON_FORMATS:
             found = files.json(folder, multiLine=extension == "json").drop("_corrupt_record")
         elif extension == "csv":
-            found = files.options(**_CSV_OPTIONS).csv(folder)
+            found = files.csv(folder, header=True, multiLine=True, escape='"')
         else:
             found = files.load(folder, extension, mergeSchema=True)
         for field in found.schema:
@@ -154,14 +140,18 @@ def _json_records(load: _Load, extensions: Sequence[str], entity: Entity) -> Dat
 
 
 def _csv_records(load: _Load, entity: Entity) -> DataFrame:
-    """Records end at LF, and a CR at the end of the last field is taken as part of that ending.
+    """CSV is read as text too. Records with too few or too many fields are left out.
 
-    Left to detect CRLF by itself, the parser would also turn it into LF inside quoted text.
+    Spark's CSV reader cannot tell a CR that ends a quoted field from one that ends the record.
     """
-    rows = load("csv", "csv", all_text(entity.fields.names), lineSep="\n", **_CSV_OPTIONS)
-    last = entity.fields.names[-1]
-    without_ending = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-    return conform(rows.withColumn(last, without_ending), entity.fields)
+    names = entity.fields.names
+    rows = (
+        load("csv", "text", all_text(["text"]), wholetext=True)
+        .select(SOURCE_FILE, F.explode(F.transform(csv_records(F.col("text")), csv_fields)))
+        .where(F.size("col") == len(names))
+        .select(*(F.col("col")[at].alias(name) for at, name in enumerate(names)), SOURCE_FILE)
+    )
+    return conform(rows, entity.fields)
 
 
 def files_of(*formats: str) -> dict[str, str | bool]:
@@ -176,4 +166,5 @@ def path_below(folder: Folder) -> Column:
     prefix = r"^[^:/]+:(//[^/]*)?" + re.escape(urlsplit(folder.uri()).path.rstrip("/")) + "/"
     encoded = F.regexp_replace("_metadata.file_path", prefix, "")
     # In a path a plus is a plus, but url_decode would read it as a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, f"(^|/){UNHIDDEN}", "$1")
