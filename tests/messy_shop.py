@@ -116,6 +116,15 @@ class _Generator:
             "context": self.pick([None, context, context]),
         }
 
+    def deletions(self) -> dict:
+        pools = {"orders": ORDER_IDS[1:], "customers": CUSTOMER_IDS[1:], "products": PRODUCT_IDS}
+        source = self.pick(list(pools))
+        return {
+            "deletion_id": self.random.randrange(2**40),
+            "source_name": self.pick([*[source] * 4, source.upper(), "orders", None]),
+            "record_id": self.some_id(pools[source]),
+        }
+
     def table(self, source: str, size: int) -> list[dict]:
         """Rows with their load columns. A tenth more are exact copies."""
         rows = [
@@ -178,4 +187,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             for source, extension in [*deliveries, ("products", "csv")]
             for number in range(6)
         ],
+        "bronze_deletions": make.table("deletions", 40),
     }

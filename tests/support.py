@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.entities import ENTITIES, STAR_ENTITIES
+from tillhouse.entities import DELETIONS, ENTITIES, STAR_ENTITIES
 
 SCHEMAS = {
     "landing_files": pa.schema(
@@ -26,6 +26,7 @@ SCHEMAS = {
         }
     ),
     **{entity.bronze_table: to_arrow_schema(entity.bronze_schema) for entity in ENTITIES.values()},
+    DELETIONS.bronze_table: to_arrow_schema(DELETIONS.bronze_schema),
     **{entity.silver_table: to_arrow_schema(entity.silver_schema) for entity in STAR_ENTITIES},
 }
 

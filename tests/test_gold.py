@@ -6,14 +6,18 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, assert_same_table, at, run_sql, tuples, write_shop
-from tillhouse.analytics.baskets import basket_product_pairs
-from tillhouse.analytics.customers import customer_rfm_scores
+from tests.support import assert_same_rows, at, tuples, write_shop
+from tillhouse.gold.deletions import silver_delete_propagation
 from tillhouse.gold.dimensions import Calendar, gold_dimensions_publish
-from tillhouse.gold.facts import gold_order_fact, gold_sales_fact, order_fact_incremental_refresh
+from tillhouse.gold.facts import (
+    gold_order_fact,
+    gold_sales_fact,
+    order_fact_incremental_refresh,
+    sales_fact_incremental_refresh,
+)
 from tillhouse.gold.fulfilment import order_fulfilment_fact
 from tillhouse.gold.marts import daily_sales_mart, headline_kpis_publish
-from tillhouse.plain_sql import plain_sql
+from tillhouse.gold.surrogates import late_dimension_members
 from tillhouse.quality.gates import (
     GateError,
     bronze_nonempty_gate,
@@ -82,10 +86,27 @@ def test_publishing_replaces_the_dimensions(spark, warehouse, messy_shop, corner
     assert_same_rows(warehouse.read("dim_date"), [(20240229, leap_day, 2024, 1, 2, 29, "Thursday")])
 
 
-def test_reports_need_only_the_published_sales_fact(spark, warehouse, messy_shop):
-    gold_sales_fact(spark, messy_shop, warehouse.root)
-    for job in (daily_sales_mart, customer_rfm_scores, basket_product_pairs):
-        assert_same_table(job(spark, warehouse.root), run_sql(messy_shop, plain_sql(job)))
+def test_reports_follow_silver_and_not_a_stale_fact(spark, warehouse, messy_shop):
+    stale = gold_sales_fact(spark, messy_shop, warehouse.root)
+    order_fact_incremental_refresh(spark, messy_shop, warehouse.root)
+    kpis = headline_kpis_publish(spark, warehouse.root).drop("total_customers")
+    assert kpis.first().total_orders > stale.select("order_id").distinct().count()
+    days = daily_sales_mart(spark, warehouse.root)
+    assert_same_rows(days.groupBy().sum("order_count", "revenue"), kpis)
+
+
+def test_silver_dates_the_status_that_it_holds(spark, tmp_path):
+    shipped = {"customer_id": "kim", "order_status": "shipped", "_ingested_at": at("2025-05-01")}
+    later = shipped | {"order_id": "resent", "_ingested_at": at("2025-05-04")}
+    shop = write_shop(
+        tmp_path,
+        silver_orders=[shipped | {"order_id": name} for name in ("only", "resent")],
+        bronze_orders=[later, later | {"order_status": "delivered"}, {"order_id": "rejected"}],
+    )
+    assert_same_rows(
+        order_fulfilment_fact(spark, shop).select("order_id", "shipped_on", "days_in_transit"),
+        [("only", DAY, None), ("resent", DAY, 3)],
+    )
 
 
 def test_a_calendar_cannot_end_before_it_starts():
@@ -93,9 +114,39 @@ def test_a_calendar_cannot_end_before_it_starts():
         Calendar(date(2025, 1, 2), date(2025, 1, 1))
 
 
-def test_refreshing_the_order_fact_again_changes_nothing(spark, warehouse, messy_shop):
-    once = tuples(order_fact_incremental_refresh(spark, messy_shop, warehouse.root))
-    assert_same_rows(order_fact_incremental_refresh(spark, messy_shop, warehouse.root), once)
+@pytest.mark.parametrize(
+    "job",
+    [order_fact_incremental_refresh, sales_fact_incremental_refresh, silver_delete_propagation],
+)
+def test_applying_the_same_changes_again_alters_nothing(spark, warehouse, messy_shop, job):
+    once = tuples(job(spark, messy_shop, warehouse.root))
+    assert_same_rows(job(spark, messy_shop, warehouse.root), once)
+
+
+def test_late_members_keep_their_keys(spark, warehouse, tmp_path):
+    shop = write_shop(
+        tmp_path / "shop",
+        silver_orders=[{"order_id": name, "customer_id": name} for name in ("kim", "sam", "lou")],
+        silver_order_lines=[{"order_id": name} for name in ("kim", "sam", "sam", "lou", "stray")],
+        silver_customers=[{"customer_id": "kim", "customer_name": "Kim"}],
+        silver_products=[{"product_id": "kite"}],
+        bronze_customers=[{"customer_id": name, "customer_name": "New"} for name in ("sam", "al")],
+    )
+    members = late_dimension_members(spark, shop, warehouse.root)
+    assert_same_rows(
+        members,
+        [
+            ("dim_customer", "kim", "Kim", "known", 1, 1, 1),
+            ("dim_customer", "lou", None, "placeholder", 2, 2, 1),
+            ("dim_customer", "sam", "New", "completed", 3, 3, 2),
+            ("dim_customer", "al", "New", "new", 4, None, 0),
+            ("dim_product", "kite", None, "known", 1, 1, 0),
+        ],
+    )
+    dimension = tuples(warehouse.read("keyed_dim_customer"))
+    late_dimension_members(spark, shop, warehouse.root)
+    assert_same_rows(warehouse.read("keyed_dim_customer"), dimension)
+    assert warehouse.table("keyed_fact_sales").version == 1
 
 
 def test_enforced_gates_name_everything_that_is_wrong(spark, corner_shop, empty_shop):

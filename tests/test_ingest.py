@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, landed, read_rows, tuples, write_shop
 from tillhouse.bronze.compaction import bronze_reload_compaction
+from tillhouse.bronze.evolution import bronze_schema_evolution
 from tillhouse.bronze.ingest import (
+    bronze_batch_ingest,
     load_all_files,
     load_new_files,
     next_load_time,
     products_csv_ingest,
 )
+from tillhouse.bronze.inspection import landing_corrupt_quarantine
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.sources.archive import archive_files, restore_files
 from tillhouse.sources.landing import LandingSource, read_landing
@@ -162,14 +165,14 @@ def test_csv_ingest_agrees_with_the_csv_module(spark, any_shop):
 def test_csv_text_is_unchanged_and_odd_records_are_left_out(spark, landing, ending):
     header = ",".join(PRODUCTS.fields.names)
     lines = [header, ' a ,"b,""c""\n",\\,"",', '#,"\r\n",,,"d\r\n"', "1,2,3,4,5", "1,2,3,4,5,6"]
-    lines += ["", "end,2", ",,,,"]
+    lines += ["", "end,2", ',,,,"ends\r"', ',,,,"\r"', ',,,,""', ",,,,"]
     deliver(landing, "products/a.csv", ending.join(lines))
     products = read_landing(spark, str(landing), LandingSource.of(PRODUCTS, ("csv",)))
     expected = [
         (" a ", 'b,"c"\n', "\\", None, None),
         ("#", "\r\n", None, None, "d\r\n"),
         ("1", "2", "3", "4", "5"),
-        (None,) * 5,
+        *[(None, None, None, None, last) for last in ("ends\r", "\r", None, None)],
     ]
     assert_same_rows(products.drop("_source_file"), expected)
     assert products.count() == len(expected)
@@ -201,3 +204,42 @@ def test_compacting_again_removes_nothing(spark, warehouse, messy_shop):
     assert tuples(second.select("source_file", "rows_before")) == kept
     assert tuples(second.select("source_file", "rows_after")) == kept
     assert warehouse.read("bronze_clickstream").schema == CLICKSTREAM.bronze_schema
+
+
+def test_every_archived_file_is_either_loaded_or_quarantined(spark, tmp_path):
+    names = ["_a.json", ".b.jsonl", "_day/.c.json", "unhidden~_a.json"]
+    files = [landed(f"orders/{name}", "{}") for name in names]
+    files += [landed(f"orders/marked.{ending}", "\ufeff{}") for ending in ("jsonl", "json")]
+    shop = write_shop(tmp_path, landing_files=files)
+    paths = [(file["file_path"],) for file in files]
+    assert_same_rows(bronze_batch_ingest(spark, shop).select("file_path"), paths[:-1])
+    assert_same_rows(landing_corrupt_quarantine(spark, shop).select("file_path"), paths[-1:])
+
+
+@pytest.mark.parametrize("loads", [[[0, 1]], [[0], [1]]], ids=["one load", "two loads"])
+def test_new_fields_become_columns_of_their_first_type(spark, warehouse, tmp_path, loads):
+    first = '[{"gift": null, "quantity": 2.5}, {"gift": true, "a.b": [1]}]'
+    files = [
+        landed("order_lines/z.json", first),
+        landed("order_lines/a.jsonl", '{"gift": "yes", "Gift": 3, "quantity": "4"}', "2026-04-03"),
+    ]
+    for number, load in enumerate(loads):
+        shop = write_shop(
+            tmp_path / f"load-{number}",
+            landing_files=[files[index] for index in load],
+            bronze_order_lines=[{"quantity": 1}],
+        )
+        report = bronze_schema_evolution(spark, shop, warehouse.root)
+    assert_same_rows(
+        report.where("filled_rows > 0").drop("source_name"),
+        [
+            ("quantity", "number", None, 4, 1, 2),
+            ("a.b", "array", "order_lines/z.json", 4, 1, 0),
+            ("gift", "boolean", "order_lines/z.json", 4, 1, 1),
+            ("Gift", "number", "order_lines/a.jsonl", 4, 1, 0),
+        ],
+    )
+    added = warehouse.read("bronze_order_lines").drop(*ORDER_LINES.bronze_schema.names)
+    assert_same_rows(added.dropna("all"), [("[1]", True, None), (None, None, 3.0)])
+    aside = warehouse.read("aside_order_lines").select("field_name", "value")
+    assert_same_rows(aside, [("quantity", "2.5"), ("quantity", "4"), ("gift", "yes")])

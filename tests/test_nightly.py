@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at
+from tillhouse.bronze.ingest import load_new_files
 from tillhouse.cli import main
 from tillhouse.entities import ENTITIES, ORDERS
 from tillhouse.plans.config import RunConfig
 from tillhouse.plans.nightly import STAR_TABLES, NightlyRun
+from tillhouse.quality.gates import SILENT
 from tillhouse.sources.landing import LandingSource
 
 FIRST_NIGHT = {
@@ -90,6 +92,14 @@ def test_an_empty_source_stops_the_run_before_silver(spark, warehouse, config):
     assert not warehouse.table("silver_orders").exists()
 
 
+def test_a_silent_source_is_named_but_passes(spark, warehouse, config):
+    deliver(config, 1, FIRST_NIGHT)
+    load_new_files(warehouse, config.landing_dir, LandingSource.of(ORDERS), at("2020-01-01"))
+    gate = NightlyRun(spark, config, "1").execute(only=["ingest", "bronze_gate"])["bronze_gate"]
+    assert not gate.failed
+    assert [name for name, count in gate.counts.items() if not count] == [f"bronze_orders{SILENT}"]
+
+
 def test_an_empty_fact_stops_the_run_before_the_kpis(spark, warehouse, config):
     deliver(config, 1, FIRST_NIGHT | {"order_lines": [{"order_id": "9", "line_number": 1}]})
     assert NightlyRun(spark, config, "1").execute()["gold_gate"].error == "no rows in fact_sales"
@@ -185,9 +195,6 @@ def test_command_line_runs_the_example_configuration_and_a_job(spark, config, tm
     in_place = [config.warehouse_dir, "--warehouse", config.warehouse_dir]
     assert main(["job", "gold_sales_fact", *in_place]) == 0
     assert "kite" in capsys.readouterr().out
-    assert main(["superseded", config.warehouse_dir]) == 0
-    listed = capsys.readouterr().out.split()
-    assert listed and all("/fact_sales/data/00000001-" in file for file in listed)
 
     assert main(["list"]) == 0
     assert "daily_sales_mart: " in capsys.readouterr().out

@@ -8,8 +8,17 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import assert_same_rows, read_rows, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    read_rows,
+    run_sql,
+    tuples,
+    write_shop,
+)
 from tillhouse.entities import CUSTOMERS, ORDERS, STAR_ENTITIES
+from tillhouse.plain_sql import plain_sql
+from tillhouse.silver import merge
 from tillhouse.silver.merge import current_rows, merge_rows
 from tillhouse.silver.screening import order_rules, screen
 from tillhouse.silver.staging import draw_customers, staging_customer_sample
@@ -72,3 +81,27 @@ def test_the_draw_depends_on_the_seed_but_not_on_row_order(spark, medium_shop):
     drawn = tuples(draw_customers(customers, Fraction(1, 10), seed=1))
     assert tuples(draw_customers(customers.repartition(7), Fraction(1, 10), seed=1)) == drawn
     assert tuples(draw_customers(customers, Fraction(1, 10), seed=2)) != drawn
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (merge.silver_orders_merge, "order_status"),
+        (merge.silver_orders_merge, "order_date"),
+        (merge.silver_order_lines_merge, "quantity"),
+        (merge.silver_customers_merge, "customer_segment"),
+        (merge.silver_products_merge, "category"),
+    ],
+)
+def test_a_target_of_many_partitions_keeps_its_values(spark, medium_shop, tmp_path, job, column):
+    table = job.__name__.removesuffix("_merge")
+    stored = spark.read.parquet(f"{medium_shop}/{table}.parquet").limit(150)
+    stored = stored.where(~stored[column].cast("string").eqNullSafe(""))
+    bronze = table.replace("silver", "bronze")
+    rows = {table: stored.toArrow().to_pylist(), bronze: read_rows(medium_shop, bronze)}
+    plain, split = write_shop(tmp_path / "plain", **rows), tmp_path / "split"
+    for name, partitions in ((table, [column]), (bronze, [])):
+        writer = spark.read.parquet(f"{plain}/{name}.parquet").write.partitionBy(partitions)
+        writer.option("maxRecordsPerFile", 2 * len(partitions)).parquet(f"{split}/{name}.parquet")
+    assert len(list(split.glob(f"{table}.parquet/*/*.parquet"))) >= 50
+    assert_same_table(job(spark, str(split)), run_sql(plain, plain_sql(job)))

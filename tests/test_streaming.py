@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 import pytest
@@ -9,17 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_table, at, run_sql, write_shop
-from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS, STAR_ENTITIES
+from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, STAR_ENTITIES
 from tillhouse.plain_sql import plain_sql
 from tillhouse.runtime import literal_rows
-from tillhouse.silver.merge import silver_orders_merge
+from tillhouse.silver.merge import merge_new_loads, silver_orders_merge
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Table
-from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.batches import catch_up, value_ranges
 from tillhouse.streaming.carts import stream_abandoned_carts
 from tillhouse.streaming.confirmations import stream_purchase_confirmation
 from tillhouse.streaming.daily_sales import stream_daily_sales
-from tillhouse.streaming.live import LIVE_STREAMS
+from tillhouse.streaming.live import LIVE_STREAMS, table_stream
 from tillhouse.streaming.orphan_hold import follow_orphan_hold, stream_orphan_hold
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.silver import stream_click_dedupe, stream_orders_merge
@@ -48,21 +49,13 @@ def test_batch_boundaries_change_nothing(spark, messy_shop, job, batches):
     assert_same_table(job(spark, messy_shop, batches=batches), batch_result(job, messy_shop))
 
 
-@pytest.mark.parametrize(
-    "job", [stream_orders_merge, stream_purchase_confirmation, stream_abandoned_carts]
-)
-def test_rewriting_only_the_touched_files_changes_nothing(spark, messy_shop, monkeypatch, job):
-    monkeypatch.setattr("tillhouse.sources.warehouse.FEW_FILES", 0)
-    assert_same_table(job(spark, messy_shop, batches=4), batch_result(job, messy_shop))
-
-
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_a_crash_after_every_single_write_changes_nothing(spark, messy_shop, monkeypatch, job):
     switch, writes, crashes = Table._switch, count(), []
 
-    def allow_one_write(*arguments):
+    def allow_one_write(*arguments, **changes):
         if next(writes) == 0:
-            switch(*arguments)
+            switch(*arguments, **changes)
         raise RuntimeError("power cut")
 
     def restart_until_caught_up(*arguments):
@@ -92,6 +85,10 @@ def test_every_stream_can_follow_a_running_warehouse(spark, warehouse, messy_sho
     for load in (early, ~early):
         for entity in stream.bronze:
             warehouse.table(entity.bronze_table).append(shop.bronze(entity).where(load))
+        # What the nightly run merges meanwhile was not known from the start.
+        for entity in stream.known_at_start:
+            silver, bronze = map(warehouse.table, (entity.silver_table, entity.bronze_table))
+            merge_new_loads(silver, bronze, entity)
         result = stream.catch_up(warehouse)
     assert_same_table(result, batch_result(job, messy_shop))
 
@@ -125,7 +122,7 @@ def test_an_hour_is_remembered_for_just_as_long_as_it_can_change(spark, warehous
     for event_id, loaded in enumerate(["01T11:00", "04T10:59", "04T10:59:59", "04T11:01"]):
         click = (event_id, "v", at("2026-01-01T10:59:59"), at(f"2026-01-{loaded}"))
         bronze.append(literal_rows(spark, [click], schema).withColumn("event_type", F.lit("view")))
-        traffic = follow_hourly_traffic(bronze.read_stream(), warehouse)
+        traffic = follow_hourly_traffic(table_stream(bronze, "traffic"), warehouse)
         remembered.append(warehouse.read("hourly_traffic_events").count())
     assert remembered == [1, 2, 3, 0]
     assert_same_rows(traffic, [(at("2026-01-01T10:00"), "view", 3, 1, 1)])
@@ -149,3 +146,72 @@ def test_a_late_click_can_join_a_cart_to_its_purchase(spark, tmp_path, bridge, a
     ]
     shop = write_shop(tmp_path, bronze_clickstream=history)
     assert stream_abandoned_carts(spark, shop).count() == abandoned
+
+
+@pytest.mark.parametrize(("amended", "revenue"), [([], math.inf), ([2], 1e29), ([2, 3], 7.0)])
+def test_outsized_amounts_count_until_they_are_amended(spark, tmp_path, amended, revenue):
+    # Made up for the test: corrupted prices.
+    line, prices = {"order_id": "1", "quantity": 1}, {1: 5, 2: math.inf, 3: 1e29}
+    lines = [line | {"line_number": number, "unit_price": prices[number]} for number in prices]
+    later = line | {"unit_price": 1.0, "_ingested_at": at("2026-02-01")}
+    shop = write_shop(
+        tmp_path,
+        bronze_orders=[{"order_id": "1", "customer_id": "kim"}],
+        bronze_order_lines=[*lines, *(later | {"line_number": number} for number in amended)],
+    )
+    assert_same_rows(stream_daily_sales(spark, shop, batches=2), [(None, 1, 3, revenue)])
+
+
+def test_one_old_row_adds_a_range_of_its_own(spark):
+    batch = spark.range(10**6, 10**6 + 50).union(spark.range(7, 8))
+    assert value_ranges(batch, F.col("id")) == [(7, 7), (10**6, 10**6 + 49)]
+    assert value_ranges(batch.where("id < 0"), F.col("id")) == []
+
+
+def rows_shuffled(spark):
+    """How many rows the stages that Spark still remembers have shuffled, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    newest = context.dagScheduler().numTotalJobs()
+    jobs = filter(None, map(tracker.getJobInfo, range(max(newest - 100, 0), newest)))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return {n: context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages}
+
+
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("click_dedupe", "silver_clickstream"),
+        ("trending_products", "trending_products"),
+        ("abandoned_carts", "carts"),
+        ("daily_sales", "daily_sales_lines"),
+        ("orphan_hold", "admitted_orders"),
+        ("purchase_confirmation", "purchase_confirmations"),
+    ],
+)
+def test_a_small_batch_with_an_old_row_leaves_history_alone(spark, warehouse, name, state):
+    def load(hours, copy):
+        """Every hour brings a new customer, who views a product, buys it and has the order sent."""
+        key = F.concat_ws("-", F.lit(copy), "id")
+        moment = F.timestamp_seconds(F.col("id") * 3600 + at("2025-01-01").timestamp())
+        rows = hours.select(
+            *(key.alias(column) for column in ("visitor_id", "customer_id", "order_id")),
+            *(moment.alias(column) for column in ("event_ts", "_ingested_at")),
+            *(F.lit(1).alias(column) for column in ("line_number", "quantity", "unit_price")),
+            F.lit("kite").alias("product_id"),
+            (F.col("id") * 2 + copy).alias("event_id"),
+            F.explode(F.lit(["product_view", "purchase"])).alias("event_type"),
+        )
+        for entity in stream.bronze:
+            warehouse.table(entity.bronze_table).append(rows.to(entity.bronze_schema))
+        stream.catch_up(warehouse)
+        return set(warehouse.read(state).inputFiles()), rows_shuffled(spark)
+
+    stream, history = LIVE_STREAMS[name], spark.range(365 * 24)
+    kite = literal_rows(spark, [("kite",)], "product_id string")
+    warehouse.publish("silver_products", kite.to(PRODUCTS.silver_schema))
+    old_files, old_stages = load(history, copy=0)
+    new_files, new_stages = load(history.where("id IN (100, 8700)"), copy=1)
+    assert len(old_files - new_files) <= 2 * len(old_files) // 12 and new_files - old_files
+    assert sum(rows for stage, rows in new_stages.items() if stage > max(old_stages)) < 2500

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillhouse.runtime import literal_rows
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.warehouse import FEW_FILES, Progress
+from tillhouse.sources.warehouse import Progress, Table
 from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.live import table_stream
 
 SCHEMA = "key long, value string"
 
@@ -73,7 +74,7 @@ def test_the_slower_of_two_writers_fails(warehouse, rows):
         return stored
 
     with pytest.raises(FileExistsError):
-        warehouse.table("t").rewrite(rows((1, "a")).select("key"), overtaken)
+        warehouse.table("t").rewrite(lambda stored: stored, overtaken)
     assert_same_rows(warehouse.read("t"), [(1, "a"), (2, "b")])
 
 
@@ -101,38 +102,26 @@ def test_upsert_refuses_two_changes_for_one_key(warehouse, rows):
         warehouse.table("t").upsert(rows((1, "a"), (1, "b")), ["key"])
 
 
-def test_upsert_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse, rows):
-    files = 2 * FEW_FILES
-    table = warehouse.table("with space")
-    table.replace(spark.range(0, 10 * files, 1, files).selectExpr("id AS key", "'old' AS value"))
-    before = set(table.read().inputFiles())
+def test_upsert_rewrites_only_the_partitions_that_hold_a_changed_key(spark, warehouse, rows):
+    table, tens = warehouse.table("with space"), F.floor(F.col("key") / 10)
+    stored = spark.range(400).selectExpr("id AS key", "'' AS value")
+    table.upsert(stored, ["key"], partition_by=tens)
+    before = set(table.paths)
 
-    table.upsert(rows((5, "new"), (25, "new"), (-1, "new")), ["key"])
+    table.upsert(rows((5, "new"), (25, "new"), (-1, "new")), ["key"], partition_by=tens)
 
-    assert len(before & set(table.read().inputFiles())) == files - 2
-    assert len(table.superseded_files()) == 2
-    expected = [(key, "new" if key in (5, 25, -1) else "old") for key in range(-1, 10 * files)]
+    assert (len(before), len(before & set(table.paths))) == (40, 38)
+    expected = [(key, "new" if key in (5, 25, -1) else "") for key in range(-1, 400)]
     assert_same_rows(table.read(), expected)
 
 
-def test_clustered_rewrites_leave_old_days_alone(spark, warehouse, settings):
-    files = 2 * FEW_FILES
-    stored = spark.range(0, 100 * files, 1, files).selectExpr("id AS key", "id % 100 AS day")
-    table = warehouse.table("t")
-    table.replace(stored)
-    as_if_huge = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(files),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    rewritten = []
-    with settings(as_if_huge):
-        for _ in range(2):
-            before = set(table.read().inputFiles())
-            table.upsert(stored.where("day = 99"), ["key"], cluster_by=F.col("day"))
-            rewritten.append(len(before - set(table.read().inputFiles())))
-    assert rewritten == [files, 1]
-    assert_same_rows(table.read(), stored)
+def test_a_row_can_leave_its_partition_empty(warehouse, rows):
+    table, value = warehouse.table("t"), F.col("value")
+    table.upsert(rows((1, ""), (2, None), (3, "a/b=c")), ["key"], partition_by=value)
+    table.upsert(rows((3, "")), ["key"], partition_by=value)
+    assert_same_rows(table.read(), [(1, ""), (2, None), (3, "")])
+    table.delete(table.read().select("key"), partition_by=value)
+    assert table.read().count() == 0
 
 
 def test_a_stream_sees_each_append_once_despite_a_compaction(warehouse, rows):
@@ -140,19 +129,22 @@ def test_a_stream_sees_each_append_once_despite_a_compaction(warehouse, rows):
     for row in [(1, "a"), (2, "b")]:
         table.append(rows(row))
         table.replace(table.read())
-        catch_up(table.read_stream(), warehouse, "copy", copy.append)
+        catch_up(table_stream(table, "copy"), warehouse, "copy", copy.append)
     assert_same_rows(copy.read(), [(1, "a"), (2, "b")])
 
 
-def test_adopted_and_current_files_are_never_listed_as_superseded(warehouse, rows):
-    original, copy = warehouse.table("original"), warehouse.table("copy")
+def test_a_stream_starts_from_adopted_rows_and_skips_a_dead_append(warehouse, rows, monkeypatch):
+    original, table, copy = map(warehouse.table, ("original", "t", "copy"))
     original.replace(rows((1, "a")))
-    copy.adopt(original.paths, original.schema)
-    assert copy.superseded_files() == []
-    first = warehouse.publish("copy", rows((2, "b")))
-    copy.replace(rows((3, "c")))
-    assert copy.superseded_files() == sorted(first.inputFiles())
-    assert warehouse.table_names() == ["copy", "original"]
+    table.adopt(original.paths, original.schema)
+    catch_up(table_stream(table, "copy"), warehouse, "copy", copy.append)
+    with monkeypatch.context() as unreliable, pytest.raises(AttributeError):
+        unreliable.delattr(Table, "_switch")
+        table.append(rows((2, "b")))
+    table.append(rows((2, "b")))
+    catch_up(table_stream(table, "copy"), warehouse, "copy", copy.append)
+    assert_same_rows(copy.read(), [(1, "a"), (2, "b")])
+    assert warehouse.table_names() == ["copy", "original", "t"]
 
 
 def test_a_document_is_never_replaced(spark, tmp_path):

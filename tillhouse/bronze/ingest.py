@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, NIGHTLY_ENTITIES, PRODUCTS, SOURCE_FILE
 from tillhouse.runtime import concurrently, scratch_folder, stack
@@ -17,7 +18,7 @@ from tillhouse.sources.archive import restore_files
 from tillhouse.sources.landing import LandingSource, infer_fields, read_landing, stream_landing
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
-from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.batches import finish, start_catching_up
 
 log = logging.getLogger(__name__)
 
@@ -85,24 +86,42 @@ def load_all_files(
     return written
 
 
-def load_new_files(
+def start_new_files_load(
     warehouse: Warehouse,
     landing_dir: str,
     source: LandingSource,
     ingested_at: datetime | None = None,
-) -> int:
-    """Append the files that this function has not loaded before. Returns the rows written."""
+    on_batch: Callable[[int], object] = lambda rows: None,
+) -> StreamingQuery | None:
+    """Start to append the files that were not loaded this way before, and return without waiting.
+
+    There is no query if the source has neither fields nor files to infer them from.
+
+    Args:
+        on_batch: is told the rows that each batch has written.
+    """
     source = _agree_fields(warehouse, landing_dir, source)
     if not source.entity.fields:
-        return 0
+        return None
     table = warehouse.table(source.table)
-    batches: list[int] = []
-    catch_up(
+    return start_catching_up(
         stamp(stream_landing(warehouse.spark, landing_dir, source), ingested_at),
         warehouse,
         f"ingest/{source.table}/{source.folder}",
-        lambda batch, progress: batches.append(table.append(batch, progress)),
+        lambda batch, progress: on_batch(table.append(batch, progress)),
     )
+
+
+def load_new_files(
+    warehouse: Warehouse,
+    landing_dir: str,
+    source: LandingSource,
+    ingested_at: datetime | None = None,
+) -> int:
+    """Run `start_new_files_load` to its end, and return the rows written."""
+    batches: list[int] = []
+    if query := start_new_files_load(warehouse, landing_dir, source, ingested_at, batches.append):
+        finish(query)
     log.info("appended %d new rows to %s", sum(batches), source.table)
     return sum(batches)
 

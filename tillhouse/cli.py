@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 from tillhouse.plans.config import RunConfig
-from tillhouse.plans.nightly import NightlyRun
+from tillhouse.plans.nightly import CatalogRun, NightlyRun
 from tillhouse.runtime import build_session
 from tillhouse.sources.archive import archive_files
 from tillhouse.sources.warehouse import Warehouse
@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add("job", _job)
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
-    job.add_argument("data_dir", help="a warehouse, or a folder with a NAME.parquet per table")
+    job.add_argument("data_dir", help="a warehouse, a folder of NAME.parquet tables, or catalog:")
     job.add_argument("--warehouse", help="where a job that stores tables keeps them")
 
     follow = add("follow", _follow)
@@ -83,14 +83,14 @@ def _parser() -> argparse.ArgumentParser:
     archive = add("archive", _archive)
     archive.add_argument("landing_dir")
     archive.add_argument("warehouse")
-
-    add("superseded", _superseded).add_argument("warehouse")
     return parser
 
 
 def _nightly(options: argparse.Namespace) -> int:
     """Take landed files through to the KPIs."""
-    run = NightlyRun(_session(), RunConfig.from_toml(options.config), options.run_id)
+    spark = _session()
+    config = RunConfig.from_toml(options.config)
+    run = (CatalogRun if config.catalog else NightlyRun)(spark, config, options.run_id)
     return int(any(report.failed for report in run.execute(options.step).values()))
 
 
@@ -133,15 +133,6 @@ def _archive(options: argparse.Namespace) -> int:
     return 0
 
 
-def _superseded(options: argparse.Namespace) -> int:
-    """List the files that no table of a warehouse needs any more."""
-    warehouse = Warehouse(_session(), options.warehouse)
-    for name in warehouse.table_names():
-        for file in warehouse.table(name).superseded_files():
-            print(file)
-    return 0
-
-
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

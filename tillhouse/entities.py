@@ -137,6 +137,14 @@ CLICKSTREAM = Entity(
     required=("event_id", "event_ts"),
 )
 
+# A source's notice that it has deleted the record with this id.
+DELETIONS = Entity(
+    "deletions",
+    _struct(deletion_id=LongType(), source_name=_TEXT, record_id=_TEXT),
+    keys=("deletion_id",),
+    required=("deletion_id",),
+)
+
 ENTITIES = {
     entity.name: entity for entity in (ORDERS, ORDER_LINES, CUSTOMERS, PRODUCTS, CLICKSTREAM)
 }

@@ -47,3 +47,8 @@ def leading_date(text: Column | str) -> Column:
 def month_start(date: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(date, "month")
+
+
+def utc_month(instant: Column | str) -> Column:
+    """The first day of an instant's month in UTC."""
+    return month_start(utc_date(instant))

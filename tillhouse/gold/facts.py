@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_LINES, ORDERS
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import exact_line_amount, line_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
@@ -19,6 +20,9 @@ from tillhouse.sources.warehouse import Table, Warehouse
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date")
 
+# Builds a fact from orders and their lines.
+FactBuilder = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def sales_fact(orders: DataFrame, lines: DataFrame, *further: Column | str) -> DataFrame:
     """Each line that has an order, of any status, with that order's customer and date.
@@ -30,9 +34,9 @@ def sales_fact(orders: DataFrame, lines: DataFrame, *further: Column | str) -> D
     )
 
 
-def line_totals(lines: DataFrame, order_columns: Sequence[str] = ("order_id",)) -> DataFrame:
+def line_totals(lines: DataFrame) -> DataFrame:
     """Each order's lines summed up. Spark computes only the sums that a caller selects."""
-    return lines.groupBy(*order_columns).agg(
+    return lines.groupBy("order_id").agg(
         F.count("product_id").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum(line_amount()).alias("order_total"),
@@ -50,9 +54,7 @@ def order_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def read_sales(shop: ShopData) -> DataFrame:
-    """The sales that reports work on: the published fact if there is one, else those in silver."""
-    if (published := shop.published("fact_sales")) is not None:
-        return published
+    """The sales in silver, which are current even if the published fact is not."""
     return sales_fact(shop.silver(ORDERS), shop.silver(ORDER_LINES))
 
 
@@ -61,8 +63,6 @@ def read_order_sales(shop: ShopData) -> DataFrame:
 
     Lines are summed before they are shuffled, and rows can be counted instead of distinct orders.
     """
-    if (published := shop.published("fact_sales")) is not None:
-        return line_totals(published, _ORDER_COLUMNS)
     orders = shop.silver(ORDERS).select(*_ORDER_COLUMNS)
     return orders.join(line_totals(shop.silver(ORDER_LINES)), "order_id")
 
@@ -90,16 +90,15 @@ def touched_orders(new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
     return from_orders.union(from_lines).distinct()
 
 
-def refresh_order_fact(
-    fact: Table, orders: DataFrame, lines: DataFrame, touched: DataFrame
+def refresh_fact(
+    fact: Table, build: FactBuilder, orders: DataFrame, lines: DataFrame, touched: DataFrame
 ) -> None:
-    """Recompute only the `touched` orders from silver and upsert them into the stored fact."""
-    recomputed = order_fact(
+    """Recompute only the `touched` orders from silver and put their rows in place of the stored."""
+    recomputed = build(
         orders.join(touched, "order_id", "left_semi"),
         lookup(lines, touched, "order_id", "left_semi"),
     )
-    day = F.col("order_date")
-    fact.upsert(recomputed, ["order_id"], cluster_by=day, unique_changes=True, unique_target=True)
+    fact.delete(touched, instead=recomputed, partition_by=month_start("order_date"))
 
 
 def gold_sales_fact(
@@ -134,10 +133,28 @@ def order_fact_incremental_refresh(
     A warehouse without the fact first gets it from silver as it stood. The result is the stored
     fact, with `refreshed` marking the orders that were recomputed.
     """
+    return _refreshed(spark, data_dir, warehouse_dir, "fact_orders", order_fact)
+
+
+def sales_fact_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge bronze orders and lines, and replace only the touched orders' lines in `fact_sales`.
+
+    A corrected order moves all its lines, and a new one brings in the lines that came before it.
+    A warehouse without the fact first gets it from silver as it stood. The result is the stored
+    fact, with `refreshed` marking the lines that were recomputed.
+    """
+    return _refreshed(spark, data_dir, warehouse_dir, "fact_sales", sales_fact)
+
+
+def _refreshed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, build: FactBuilder
+) -> DataFrame:
     shop, warehouse = ShopData(spark, data_dir), Warehouse(spark, warehouse_dir)
     orders, lines = shop.copy_silver(ORDERS, warehouse), shop.copy_silver(ORDER_LINES, warehouse)
     new_orders, new_lines = shop.bronze(ORDERS), shop.bronze(ORDER_LINES)
-    fact = warehouse.table("fact_orders")
+    fact = warehouse.table(name)
     preparations = {
         "orders": partial(merge_rows, orders, new_orders, ORDERS),
         "lines": partial(merge_rows, lines, new_lines, ORDER_LINES),
@@ -145,9 +162,9 @@ def order_fact_incremental_refresh(
     }
     if not fact.exists():
         # A frame keeps reading the version that it was made from, whatever the merges do meanwhile.
-        preparations["fact"] = partial(fact.replace, order_fact(orders.read(), lines.read()))
+        preparations["fact"] = partial(fact.replace, build(orders.read(), lines.read()))
     touched = concurrently(spark, preparations)["touched"]
 
-    refresh_order_fact(fact, orders.read(), lines.read(), touched)
+    refresh_fact(fact, build, orders.read(), lines.read(), touched)
     marked = fact.read().join(touched.withColumn("refreshed", F.lit(True)), "order_id", "left")
     return marked.fillna({"refreshed": False})

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillhouse.bronze.ingest import NIGHTLY_SOURCES
 from tillhouse.entities import ENTITIES, STAR_ENTITIES, Entity
 from tillhouse.gold.dimensions import DEFAULT_CALENDAR, Calendar
+from tillhouse.sources.catalog import CatalogNames
 from tillhouse.sources.landing import JSON_FORMATS, LandingSource
 
 
@@ -26,6 +27,8 @@ class RunConfig:
         merged: the entities whose bronze rows are merged into silver.
         catalog_schema: an existing schema of the Spark catalog, in which a run that has passed all
             gates exposes the gold tables as views.
+        catalog: if given, bronze, silver and gold are these tables of the Spark catalog. The run
+            then starts from bronze, and `warehouse_dir` receives the files that it writes.
     """
 
     warehouse_dir: str
@@ -35,6 +38,7 @@ class RunConfig:
     merged: tuple[Entity, ...] = STAR_ENTITIES
     calendar: Calendar = DEFAULT_CALENDAR
     catalog_schema: str | None = None
+    catalog: CatalogNames | None = None
 
     def __post_init__(self) -> None:
         entities = {source.entity.name for source in self.sources}
@@ -43,6 +47,8 @@ class RunConfig:
             raise ValueError("each source needs an entity and a bronze table of its own")
         if keyless := [entity.name for entity in self.merged if not entity.keys]:
             raise ValueError(f"{keyless} cannot be merged without keys")
+        if self.catalog and (self.landing_dir or self.catalog_schema):
+            raise ValueError("a run on catalog tables takes no landing_dir and no catalog_schema")
 
     def bronze_table(self, entity: Entity) -> str:
         """The table that holds this entity's raw rows."""
@@ -64,6 +70,8 @@ class RunConfig:
             settings["merged"] = tuple(_named(entities, name) for name in settings["merged"])
         if "calendar" in settings:
             settings["calendar"] = Calendar(**settings["calendar"])
+        if "catalog" in settings:
+            settings["catalog"] = CatalogNames(**settings["catalog"])
         return cls(**settings)
 
 

@@ -18,9 +18,16 @@ from tillhouse.gold.dimensions import dimension_tables
 from tillhouse.gold.facts import fact_tables
 from tillhouse.gold.marts import headline_kpis
 from tillhouse.plans.config import RunConfig
-from tillhouse.quality.gates import ORDERS_HAVE_CUSTOMERS, GateError, enforce_not_empty, size_report
+from tillhouse.quality.gates import (
+    ORDERS_HAVE_CUSTOMERS,
+    GateError,
+    enforce_not_empty,
+    freshness_report,
+    size_report,
+)
 from tillhouse.runtime import concurrently
-from tillhouse.silver.merge import merge_new_loads
+from tillhouse.silver.merge import current_rows, merge_new_loads
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Progress, Table, Warehouse
 
@@ -103,10 +110,9 @@ class NightlyRun:
         return concurrently(self.spark, loads)
 
     def bronze_gate(self) -> dict[str, int]:
-        """Fail if any source's bronze table is empty."""
-        sources = self.config.sources
-        tables = {source.table: self._bronze(source.entity).read() for source in sources}
-        return enforce_not_empty(size_report(tables))
+        """Fail if any source's bronze table is empty, and name the sources that were silent."""
+        tables = {source.table: self._bronze_rows(source.entity) for source in self.config.sources}
+        return enforce_not_empty(freshness_report(tables))
 
     def merge(self, entity: Entity) -> dict[str, int]:
         """Upsert the entity's bronze loads that silver has not seen yet."""
@@ -166,5 +172,30 @@ class NightlyRun:
     def _bronze(self, entity: Entity) -> Table:
         return self.warehouse.table(self.config.bronze_table(entity), entity.bronze_schema)
 
+    def _bronze_rows(self, entity: Entity) -> DataFrame:
+        return self._bronze(entity).read()
+
     def _silver(self, entity: Entity) -> DataFrame:
         return self.warehouse.table(entity.silver_table, entity.silver_schema).read()
+
+
+class CatalogRun(NightlyRun):
+    """The same night from bronze on, with every table read and written by its catalog name."""
+
+    def __init__(self, spark: SparkSession, config: RunConfig, run_id: str) -> None:
+        super().__init__(spark, config, run_id)
+        self.warehouse = Catalog(spark, config.catalog, config.warehouse_dir)
+
+    def merge(self, entity: Entity) -> dict[str, int]:
+        """Upsert the last version of every record in the entity's bronze table."""
+        changes = current_rows(self._bronze_rows(entity), entity)
+        on = {key: key for key in entity.keys}
+        return {entity.silver_table: self.warehouse.upsert(entity.silver_table, changes, on)}
+
+    def _bronze_rows(self, entity: Entity) -> DataFrame:
+        rows = self.warehouse.read(self.config.bronze_table(entity))
+        # Ties are broken in the declared order of the columns, which partitioning would change.
+        return rows.to(entity.bronze_schema) if entity.fields else rows
+
+    def _silver(self, entity: Entity) -> DataFrame:
+        return self.warehouse.read(entity.silver_table)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.ingest import NIGHTLY_SOURCES, restore_sources
 from tillhouse.entities import CUSTOMERS, NIGHTLY_ENTITIES, ORDERS, STAR_ENTITIES, Entity
+from tillhouse.functions.money import line_amount
 from tillhouse.plans.config import RunConfig
-from tillhouse.plans.nightly import NightlyRun, StepReport
-from tillhouse.runtime import literal_rows
+from tillhouse.plans.nightly import STAR_TABLES, CatalogRun, NightlyRun, StepReport
+from tillhouse.quality.gates import freshness_report
+from tillhouse.runtime import literal_rows, stack
+from tillhouse.sources.catalog import Catalog, CatalogNames
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
@@ -89,3 +92,45 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         _counted(reports, "silver_gate").alias("orphans_at_end"),
         "*",
     )
+
+
+def catalog_warehouse_run(
+    spark: SparkSession, data_dir: str, names: CatalogNames = CatalogNames()
+) -> DataFrame:
+    """Copy the input to tables of the session's catalog, and run from bronze to KPIs on those.
+
+    Orders and customers are merged. Afterwards plain SQL finds every table under its name, such as
+    gold.kpi_summary. The job refuses to touch a table that this library has not created.
+
+    One row per table has its `row_count`, null if a failed gate left it unpublished, the `revenue`
+    of the facts and the KPIs, and whether a bronze table is `fresh` from the latest day of loading.
+    """
+    shop, catalog = ShopData(spark, data_dir), Catalog(spark, names)
+    bronze = {entity.bronze_table: shop.bronze(entity) for entity in NIGHTLY_ENTITIES}
+    silver = {entity.silver_table: shop.silver(entity) for entity in STAR_ENTITIES}
+    # Each gold table, with the step that has to be reached for it to be published.
+    gold = dict.fromkeys(STAR_TABLES, "facts") | {"kpi_summary": "kpis"}
+    if foreign := list(map(names.of, filter(catalog.is_foreign, bronze | silver | gold))):
+        raise ValueError(f"{foreign} exist already; pass other names")
+    catalog.publish_all(bronze | silver)
+    config = RunConfig(catalog.root, merged=(ORDERS, CUSTOMERS), catalog=names)
+    reports = CatalogRun(spark, config, _RUN_ID).execute()
+
+    revenues = {
+        "fact_sales": line_amount(),
+        "fact_orders": F.col("order_total"),
+        "kpi_summary": F.col("total_revenue"),
+    }
+
+    def figures(table: str) -> DataFrame:
+        if table in gold and gold[table] not in reports:
+            return literal_rows(spark, [(names.of(table),)], "table_name string")
+        return catalog.read(table).agg(
+            F.lit(names.of(table)).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.sum(revenues.get(table, F.lit(None).cast("double"))).alias("revenue"),
+        )
+
+    loaded = freshness_report({names.of(table): catalog.read(table) for table in bronze})
+    listed = stack([loaded, *map(figures, silver | gold)])
+    return listed.select("table_name", "row_count", "revenue", "fresh")

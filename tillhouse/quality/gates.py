@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,10 @@ from tillhouse.runtime import checkpoint_and_measure, literal_rows, stack
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+SILENT = " in the latest run"
+
 
 class GateError(ValueError):
     """An enforced gate did not pass. `counts` holds all that it measured."""
@@ -109,10 +114,17 @@ def freshness_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def enforce_not_empty(report: DataFrame) -> dict[str, int]:
-    """Raise one error that names all empty tables of a report, else return the row counts."""
-    counts = {row.table_name: row.row_count for row in report.collect()}
-    empty = sorted(name for name, count in counts.items() if count == 0)
-    if empty:
+    """Raise one error that names all empty tables of a report, else return the row counts.
+
+    A table of a `freshness_report` that got no rows in the latest run passes. It is logged, and
+    named among the counts once more, with `SILENT` appended and a count of 0.
+    """
+    rows = report.collect()
+    counts = {row.table_name: row.row_count for row in rows}
+    if silent := sorted(row.table_name for row in rows if "fresh" in row and not row.fresh):
+        log.warning("the latest run added no rows to %s", ", ".join(silent))
+        counts |= {f"{name}{SILENT}": 0 for name in silent}
+    if empty := sorted(row.table_name for row in rows if not row.passed):
         raise GateError(f"no rows in {', '.join(empty)}", counts)
     return counts
 

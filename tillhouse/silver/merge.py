@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.entities import (
     CUSTOMERS,
@@ -13,12 +13,17 @@ from tillhouse.entities import (
     SOURCE_FILE,
     Entity,
 )
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import utc_month
 from tillhouse.operators.rows import latest_per_key, require
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Table, Warehouse
 
 
+def load_month() -> Column:
+    """What silver is partitioned by. Records mostly change soon after they were last loaded."""
+    return utc_month(INGESTED_AT)
+
+
 def current_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The version of each record that was loaded last, as a silver row.
 
@@ -43,7 +48,7 @@ def merge_rows(
         changes,
         entity.keys,
         progress,
-        cluster_by=utc_date(INGESTED_AT),
+        partition_by=load_month(),
         unique_changes=True,
         unique_target=entity.unique_in_silver,
     )

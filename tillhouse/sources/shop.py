@@ -7,11 +7,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.entities import Entity
 from tillhouse.sources.archive import ARCHIVE_SCHEMA
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.warehouse import EXPORT_SUFFIX, Table, Warehouse, read_paths
+
+# In place of a folder, this names the tables of the session's catalog, such as silver.orders.
+CATALOG = "catalog:"
 
 
 class ShopData:
-    """Read-only access to a warehouse, or to an export of one with a NAME.parquet per table."""
+    """Read-only access to a warehouse, an export with a NAME.parquet per table, or the catalog."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -23,14 +27,9 @@ class ShopData:
     def silver(self, entity: Entity) -> DataFrame:
         return self._read(entity.silver_table, entity.silver_schema)
 
-    def published(self, name: str) -> DataFrame | None:
-        """A gold table, if the input is a warehouse that has it."""
-        table = Table(self.spark, f"{self.data_dir}/{name}")
-        return table.read() if table.exists() else None
-
     def landing_files(self) -> DataFrame:
         """The landing archive: one row per delivered file, with its text."""
-        return self._read("landing_files", ARCHIVE_SCHEMA)
+        return self._read("landing_files", StructType.fromDDL(ARCHIVE_SCHEMA))
 
     def copy_bronze(self, entity: Entity, warehouse: Warehouse) -> Table:
         """The warehouse's bronze table, started as a copy of the input if it does not exist."""
@@ -42,13 +41,19 @@ class ShopData:
 
     def _paths(self, name: str) -> list[str]:
         stored = Table(self.spark, f"{self.data_dir}/{name}")
-        return stored.paths or [f"{self.data_dir}/{name}.parquet"]
+        return stored.paths if stored.exists() else [f"{stored.path}{EXPORT_SUFFIX}"]
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self._paths(name))
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self.data_dir == CATALOG:
+            return Catalog(self.spark).read(name).to(schema)
+        return read_paths(self.spark, schema, self._paths(name))
 
     def _copy(self, name: str, schema: StructType, warehouse: Warehouse) -> Table:
         table = warehouse.table(name)
-        if not table.exists():
+        if table.exists():
+            return table
+        if self.data_dir == CATALOG:
+            table.replace(self._read(name, schema))
+        else:
             table.adopt(self._paths(name), schema)
         return table

@@ -1,20 +1,19 @@
 """Parquet tables that are written aside and then switched to.
 
 A write goes to a new folder. Only when it has succeeded is a numbered JSON document stored that
-lists the paths which now make up the table. A job that dies therefore leaves the table as it was,
+lists the folders which now make up the table. A job that dies therefore leaves the table as it was,
 readers never see half a write, and a query may read the table that it replaces. Nothing is ever
 overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from posixpath import basename
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.upsert import check_unique, upsert
-from tillhouse.runtime import concurrently, literal_rows, scratch_folder
+from tillhouse.runtime import checkpoint, concurrently, literal_rows, scratch_folder, stack
 from tillhouse.sources.folders import Folder
 
-# Up to this many files, rewriting all costs less than searching for the ones that change.
-FEW_FILES = 32
+# The name of a table that was exported by another system ends like this. It may be partitioned.
+EXPORT_SUFFIX = ".parquet"
+
+_PARTITION = r"[^/]+/_part=-?\d+$"
 
 
 class Progress(NamedTuple):
@@ -45,9 +46,18 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
     progress: dict[str, dict] = field(default_factory=dict)
 
 
+def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of exports and folders. An export is read by its root, to keep partition values."""
+    exports = [[path] for path in paths if path.endswith(EXPORT_SUFFIX)]
+    folders = [path for path in paths if not path.endswith(EXPORT_SUFFIX)]
+    scans = [spark.read.schema(schema).parquet(*group) for group in (*exports, folders) if group]
+    return stack(scans).select(*schema.names) if scans else literal_rows(spark, [], schema)
+
+
 class Table:
     """One stored table. With a `schema`, it reads as empty until it is first written."""
 
@@ -68,9 +78,14 @@ class Table:
 
     @property
     def paths(self) -> list[str]:
-        """The files and folders that hold the table's rows now."""
+        """The folders, and any adopted export, that hold the table's rows now."""
         return self._current().paths
 
+    @property
+    def appended(self) -> list[str]:
+        """The folder of every append that has succeeded, in order."""
+        return self._current().appended
+
     @property
     def schema(self) -> StructType:
         stored = self._current().schema
@@ -90,17 +105,9 @@ class Table:
         older = set(self._load(since).paths) if since > 0 else set()
         return self._scan([path for path in self.paths if path not in older])
 
-    def read_stream(self) -> DataFrame:
-        """Follow the rows that are appended to the table. Rewriting it delivers nothing again.
-
-        The rows of an append that died just before its switch come through as well, like those of
-        a file that was sent twice.
-        """
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/data/*-append")
-
     def adopt(self, paths: Sequence[str], schema: StructType) -> None:
         """Make the table a copy of existing Parquet files, which are neither moved nor changed."""
-        self._switch(self._current(), schema, list(paths), {})
+        self._switch(self._current(), schema=schema.jsonValue(), paths=list(paths))
 
     def widen(self, schema: StructType) -> None:
         """Give an existing table the columns of `schema` that it lacks, null in all stored rows."""
@@ -126,33 +133,23 @@ class Table:
 
     def rewrite(
         self,
-        keys: DataFrame,
+        touched: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
-        cluster_by: Column | None = None,
+        partition_by: Column | None = None,
     ) -> None:
-        """Pass the files that hold any of these keys through `change`; keep the others as they are.
+        """Replace the partitions that hold a touched row, whole, and keep the others as they are.
 
         Args:
-            change: gets all rows of those files, and has to return the ones it does not alter too.
-            cluster_by: a day by which a large table's rows are kept together. Without it, old rows
-                mix with those that still change, and are rewritten with them from then on.
+            touched: filters stored rows for those that are to be altered.
+            change: gets all rows of their partitions, and returns the unaltered ones too.
+            partition_by: a value with few different results, such as a month, each of which gets
+                a folder. Without it, settled rows are rewritten along with those that change.
         """
         base = self._current()
-        stored = self._scan(base.paths)
-        files = [unquote(uri) for uri in stored.inputFiles()]
-        if len(files) <= FEW_FILES:
-            self._write("rewrite", base, change(stored), [], progress)
-            return
-
-        located = stored.select(*keys.columns, "_metadata.file_name")
-        hits = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-        touched = {unquote(row.file_name) for row in hits.collect()}
-        rows = change(self._scan([file for file in files if basename(file) in touched]))
-        if cluster_by is not None:
-            rows = rows.withColumn("_day", cluster_by).hint("rebalance", "_day").drop("_day")
-        kept = [file for file in files if basename(file) not in touched]
-        self._write("rewrite", base, rows, kept, progress)
+        kept = self._untouched(base.paths, touched)
+        rows = change(self._scan([path for path in base.paths if path not in kept]))
+        self._write("rewrite", base, rows, kept, progress, partition_by)
 
     def upsert(
         self,
@@ -161,7 +158,7 @@ class Table:
         progress: Progress | None = None,
         *,
         where: Column | None = None,
-        cluster_by: Column | None = None,
+        partition_by: Column | None = None,
         unique_changes: bool = False,
         unique_target: bool = False,
     ) -> None:
@@ -171,49 +168,76 @@ class Table:
 
         Args:
             where: a further condition for a match, on `target.NAME` and `source.NAME`.
-            cluster_by: as for `rewrite`.
+            partition_by: as for `rewrite`.
             unique_changes: promise that `changes` repeats no key, which saves the check.
             unique_target: promise that the table repeats no key, which allows a cheaper plan.
         """
+        if self.exists() or not unique_changes:
+            changes = checkpoint(changes)
         if not unique_changes:
             check_unique(changes, keys)
+        if not self.exists():
+            self._write("replace", self._current(), changes, [], progress, partition_by)
+            return
+        self.rewrite(
+            lambda stored: lookup(stored, changes.select(*keys), keys, "left_semi"),
+            lambda stored: upsert(stored, changes, keys, where, unique_target),
+            progress,
+            partition_by,
+        )
+
+    def delete(
+        self, keys: DataFrame, instead: DataFrame | None = None, partition_by: Column | None = None
+    ) -> None:
+        """Remove the rows that have one of these stored `keys`, and add any rows `instead`."""
 
-        def apply(stored: DataFrame) -> DataFrame:
-            return upsert(stored, changes, keys, where, unique_target)
+        def change(stored: DataFrame) -> DataFrame:
+            remaining = lookup(stored, keys, keys.columns, "left_anti")
+            return remaining if instead is None else remaining.unionByName(instead)
 
-        if self.exists():
-            self.rewrite(changes.select(*keys), apply, progress, cluster_by)
-        else:
-            self.replace(changes, progress)
+        has_key = partial(lookup, table=keys, on=keys.columns, how="left_semi")
+        self.rewrite(has_key, change, partition_by=partition_by)
 
-    def superseded_files(self) -> list[str]:
-        """The files that were written for this table but are not part of it now."""
-        if not Folder(self.spark, f"{self.path}/data").exists():
+    def _untouched(self, paths: list[str], touched: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The partitions among the paths that hold no touched row. Other paths are never kept."""
+        partitions = {found[0]: path for path in paths if (found := re.search(_PARTITION, path))}
+        if not partitions:
             return []
-        written = self._scan([f"{self.path}/data/*"]).inputFiles()
-        return sorted(set(written) - set(self.read().inputFiles()))
+        scan = self.spark.read.schema(self.schema).parquet(*partitions.values())
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        hits = touched(scan.withColumn("_folder", folder)).select("_folder").distinct()
+        names = {re.search(_PARTITION, hit._folder)[0] for hit in hits.collect()}
+        return [path for name, path in partitions.items() if name not in names]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_paths(self.spark, self.schema, paths)
 
     def _write(
-        self, kind: str, base: _Version, rows: DataFrame, kept: list[str], progress: Progress | None
+        self,
+        kind: str,
+        base: _Version,
+        rows: DataFrame,
+        kept: list[str],
+        progress: Progress | None,
+        partition_by: Column | None = None,
     ) -> int:
         """Write `rows` to a new folder, and switch from `base` to that and the `kept` paths."""
         if progress and self.position(progress.writer) == progress.position:
             return base.progress[progress.writer]["rows"]
         folder = f"{self.path}/data/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-        count = written.get["rows"]
+        count, folders = _write_folders(rows, folder, partition_by)
         note = {progress.writer: {"position": progress.position, "rows": count}} if progress else {}
-        self._switch(base, rows.schema, [*kept, folder], note)
+        self._switch(
+            base,
+            schema=rows.schema.jsonValue(),
+            paths=kept + folders,
+            appended=base.appended + (folders if kind == "append" else []),
+            progress=base.progress | note,
+        )
         return count
 
-    def _switch(self, base: _Version, schema: StructType, paths: list[str], note: dict) -> None:
-        version = _Version(base.number + 1, schema.jsonValue(), paths, base.progress | note)
+    def _switch(self, base: _Version, **changes: object) -> None:
+        version = replace(base, number=base.number + 1, **changes)
         self._versions.add(_document_name(version.number), asdict(version))
         self._known = version
 
@@ -233,6 +257,23 @@ class Table:
         return _Version(**self._versions.read(_document_name(number)))
 
 
+def _write_folders(
+    rows: DataFrame, folder: str, partition_by: Column | None
+) -> tuple[int, list[str]]:
+    """The number of rows written, and the folders that hold them.
+
+    A partition's folder is named by a hash, so every column keeps its exact values in the files.
+    """
+    written = Observation()
+    if partition_by is None:
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        return written.get["rows"], [folder]
+    dealt = rows.withColumn("_part", F.hash(partition_by)).hint("rebalance", "_part")
+    dealt.observe(written, F.count("*").alias("rows")).write.partitionBy("_part").parquet(folder)
+    folders = (f"{folder}/{name}" for name in Folder(rows.sparkSession, folder).names())
+    return written.get["rows"], [path for path in folders if re.search(_PARTITION, path)]
+
+
 def _document_name(number: int) -> str:
     return f"{number:08d}.json"
 

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import micros
 from tillhouse.runtime import stack
 from tillhouse.sources.warehouse import Progress, Warehouse
 
+ApplyBatch = Callable[[DataFrame, Progress], object]
 
-def catch_up(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: Callable[[DataFrame, Progress], object],
-) -> None:
-    """Apply whatever has arrived since the stream of this name last ran, then stop.
+# These bound the size of a batch's filter. Fewer ranges are wider, and so lose nothing.
+_BUCKETS = 1024
+_MAX_RANGES = 16
+
+
+def start_catching_up(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: ApplyBatch
+) -> StreamingQuery:
+    """Start to apply whatever has arrived since the stream of this name last ran.
 
     Spark keeps the stream's offsets in the warehouse, and delivers the last batch again if it was
     interrupted. `apply_batch` passes the `Progress` on to its writes, so none happens twice.
     """
-    query = (
+    return (
         stream.writeStream.foreachBatch(
             lambda batch, number: apply_batch(batch, Progress(name, number))
         )
@@ -30,12 +40,20 @@ def catch_up(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a stream has caught up. It is stopped if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: ApplyBatch) -> None:
+    finish(start_catching_up(stream, warehouse, name, apply_batch))
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share a checkpoint and advance together."""
     return stack(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
@@ -47,9 +65,37 @@ def part(batch: DataFrame, name: str) -> DataFrame:
 
 
 def value_range(batch: DataFrame, number: Column | str) -> tuple[int, int]:
-    """The least and greatest of a whole number in a batch, or an empty range if there is none.
-
-    As literals in a filter, the bounds let a scan skip stored files that the batch cannot affect.
-    """
+    """The least and greatest of a whole number in a batch, or an empty range if there is none."""
     low, high = batch.agg(F.min(number), F.max(number)).first()
     return (0, -1) if low is None else (low, high)
+
+
+def value_ranges(batch: DataFrame, number: Column) -> list[tuple[int, int]]:
+    """A few ranges that cover a whole number's values in a batch and leave out the widest gaps.
+
+    As literals in a filter, they let a scan skip the stored rows that the batch cannot affect. One
+    very late row adds a narrow range of its own, instead of widening one to all of history.
+    """
+    low, high = value_range(batch, number)
+    bucket = F.floor(number.cast("double") / max((high - low) / _BUCKETS, 1))
+    filled = batch.where(number.isNotNull()).groupBy(bucket).agg(F.min(number), F.max(number))
+    spans = sorted(row[1:] for row in filled.collect())
+    gaps = {at: spans[at][0] - spans[at - 1][1] - 1 for at in range(1, len(spans))}
+    widest = nlargest(_MAX_RANGES - 1, filter(gaps.get, gaps), key=gaps.get)
+    cuts = sorted({0, *widest, len(spans)})
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def near_times(start: str, end: str, ranges: list[tuple[int, int]], margin: timedelta) -> Column:
+    """Whether a period comes within `margin` of any of these ranges of microseconds."""
+    return any_of(
+        F.expr(
+            f"{end} >= timestamp_micros({low - micros(margin)})"
+            f" AND {start} <= timestamp_micros({high + micros(margin)})"
+        )
+        for low, high in ranges
+    )

@@ -6,6 +6,7 @@ added and removed, and one row without a product for the visit's other clicks an
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT
 from tillhouse.functions.clicks import VISIT_GAP, is_event, time_of
-from tillhouse.functions.dates import micros, utc_date
+from tillhouse.functions.dates import utc_month, within
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
 from tillhouse.operators.sessions import assign_sessions
-from tillhouse.runtime import checkpoint
+from tillhouse.runtime import checkpoint_and_measure
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
-from tillhouse.streaming.batches import catch_up, value_range
+from tillhouse.streaming.batches import any_of, catch_up, near_times, value_ranges
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
 _VISIT = ("visitor_id", "session_start")
@@ -52,13 +53,14 @@ def joined_visits(carts: DataFrame) -> DataFrame:
 
 
 def reopened_visits(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored visits that had not yet ended at their visitor's first click in the batch."""
-    since = F.unix_micros("session_start") - micros(VISIT_GAP)
-    earliest, _ = value_range(batch, since)
-    visitors = batch.groupBy("visitor_id").agg(F.timestamp_micros(F.min(since)).alias("since"))
-    last_click = F.col("session_end")
-    recent = stored.where(last_click >= F.timestamp_micros(F.lit(earliest)))
-    return lookup(recent, visitors, "visitor_id", "left_semi", where=last_click >= F.col("since"))
+    """The stored visits of the batch's visitors that lie close enough to its clicks to change."""
+    ranges = value_ranges(batch, F.unix_micros("session_start"))
+    nearby = stored.where(near_times("session_start", "session_end", ranges, VISIT_GAP))
+    visitors = batch.groupBy("visitor_id").agg(
+        F.min("session_start").alias("since"), F.max("session_end").alias("until")
+    )
+    meets = within("session_end", "since", VISIT_GAP) & within("until", "session_start", VISIT_GAP)
+    return lookup(nearby, visitors, "visitor_id", "left_semi", where=meets)
 
 
 def abandoned_products(carts: DataFrame) -> DataFrame:
@@ -73,6 +75,13 @@ def abandoned_products(carts: DataFrame) -> DataFrame:
     return lookup(products, purchases, _VISIT, "left_anti", where=follows_add("bought_at"))
 
 
+def _ends_in(month: date) -> Column:
+    """Whether a visit ends in this UTC month, in a form that lets a scan skip other months."""
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    following = (start + timedelta(days=31)).replace(day=1)
+    return (F.col("session_end") >= start) & (F.col("session_end") < following)
+
+
 def follow_abandoned_carts(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep `carts` current, and return the products that were in a cart when its visit ended.
 
@@ -83,16 +92,16 @@ def follow_abandoned_carts(clicks: DataFrame, warehouse: Warehouse) -> DataFrame
     carts = warehouse.table("carts", visits.schema)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        if not carts.exists():
-            carts.replace(joined_visits(batch), progress)
-            return
-        reopened = checkpoint(reopened_visits(carts.read(), batch))
+        reopened, found = checkpoint_and_measure(
+            reopened_visits(carts.read(), batch), months=F.collect_set(utc_month("session_end"))
+        )
         stale, fresh = reopened.select(*_VISIT).distinct(), joined_visits(batch.union(reopened))
-
-        def swap(rows: DataFrame) -> DataFrame:
-            return lookup(rows, stale, _VISIT, "left_anti").union(fresh)
-
-        carts.rewrite(stale, swap, progress, cluster_by=utc_date("session_end"))
+        carts.rewrite(
+            lambda stored: stored.where(any_of(map(_ends_in, found["months"]))),
+            lambda stored: lookup(stored, stale, _VISIT, "left_anti").union(fresh),
+            progress,
+            partition_by=utc_month("session_end"),
+        )
 
     catch_up(visits, warehouse, "abandoned_carts", apply)
     return abandoned_products(carts.read())

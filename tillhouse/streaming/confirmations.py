@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, ORDERS
 from tillhouse.functions.clicks import is_event
-from tillhouse.functions.dates import micros, utc_date, within
+from tillhouse.functions.dates import utc_month, within
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join
 from tillhouse.operators.rows import require
-from tillhouse.runtime import checkpoint, concurrently
+from tillhouse.operators.upsert import upsert
+from tillhouse.runtime import checkpoint, concurrently, stack
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
-from tillhouse.streaming.batches import catch_up, interleave, part, value_range
+from tillhouse.streaming.batches import catch_up, interleave, near_times, part, value_ranges
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
 PATIENCE = timedelta(hours=48)
@@ -44,36 +45,36 @@ def follow_purchase_confirmation(
     """Keep `purchase_confirmations` current: each purchase click, and when its order arrived.
 
     An order confirms a click if it is loaded within `patience` after it. Either may be delivered
-    first. Clicks on `settled_orders` need no confirmation and are left out. A batch looks back no
-    further than `patience` before its earliest click or order.
+    first. Clicks on `settled_orders` need no confirmation and are left out. A batch looks only at
+    the orders that it names, within `patience` of its own clicks and arrivals.
     """
     arrivals = warehouse.table("order_arrivals", "order_id string, arrived_at timestamp")
     confirmations = warehouse.table(
         "purchase_confirmations", "order_id string, purchased_at timestamp, confirmed_at timestamp"
     )
-    store = partial(
-        confirmations.upsert,
-        keys=_PURCHASE,
-        cluster_by=utc_date("purchased_at"),
-        unique_changes=True,
-        unique_target=True,
-    )
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         instant = F.coalesce("purchases.purchased_at", "orders.arrived_at")
-        earliest, _ = value_range(batch, F.unix_micros(instant))
-        since = F.timestamp_micros(F.lit(earliest - micros(patience)))
-
-        new_arrivals = part(batch, "orders").distinct()
-        recent_arrivals = arrivals.read().where(F.col("arrived_at") >= since).union(new_arrivals)
-        new_purchases = lookup(part(batch, "purchases"), settled_orders, "order_id", "left_anti")
-        is_waiting = F.isnull("confirmed_at") & (F.col("purchased_at") >= since)
-        waiting = confirmations.read().where(is_waiting).select(*_PURCHASE).union(new_purchases)
-        outcomes = checkpoint(confirm(waiting.distinct(), recent_arrivals, patience))
+        ranges = value_ranges(batch, F.unix_micros(instant))
+        new_arrivals, clicked = part(batch, "orders").distinct(), part(batch, "purchases")
+        named = stack([new_arrivals, clicked]).select("order_id").distinct()
+
+        def touched(stored: DataFrame, time: str = "purchased_at") -> DataFrame:
+            nearby = stored.where(near_times(time, time, ranges, patience))
+            return lookup(nearby, named, "order_id", "left_semi")
+
+        settled = lookup(settled_orders, named, "order_id", "left_semi")
+        new_purchases = lookup(clicked, settled, "order_id", "left_anti")
+        waiting = touched(confirmations.read().where(F.isnull("confirmed_at")))
+        open_purchases = waiting.select(*_PURCHASE).union(new_purchases).distinct()
+        recent_arrivals = touched(arrivals.read(), "arrived_at").union(new_arrivals)
+        outcomes = checkpoint(confirm(open_purchases, recent_arrivals, patience))
+        merge = partial(upsert, changes=outcomes, keys=_PURCHASE, unique_target=True)
+        month = utc_month("purchased_at")
         concurrently(
             warehouse.spark,
             {
-                "purchases": partial(store, outcomes, progress=progress),
+                "purchases": partial(confirmations.rewrite, touched, merge, progress, month),
                 "orders": partial(arrivals.append, new_arrivals, progress),
             },
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_LINES, ORDERS, Entity
@@ -13,18 +13,24 @@ from tillhouse.functions.money import line_amount
 from tillhouse.gold.facts import touched_orders
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require
-from tillhouse.runtime import concurrently, stack
+from tillhouse.runtime import checkpoint, concurrently, stack
 from tillhouse.silver.merge import current_rows
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
 from tillhouse.streaming.batches import catch_up, interleave, part
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
-# Revenue is kept as a decimal, so that taking an amount back leaves no rounding error behind.
-# An amount that is not finite could never be taken back, and counts as missing.
+# Revenue is summed as a decimal, so that taking an amount back leaves no rounding error behind.
+# An amount that is too large for that, or not finite, is `outsized`. The lines of each such amount
+# are counted in a row of their own, which can be taken back just as exactly.
 _REVENUE = "decimal(38,10)"
-_MART = f"order_date date, order_count long, line_count long, priced_lines long, revenue {_REVENUE}"
+_OUTSIZED = 1e15
 _FIGURES = ("order_count", "line_count", "priced_lines", "revenue")
+_SUMS = (
+    "order_date date, outsized double, "
+    f"order_count long, line_count long, priced_lines long, revenue {_REVENUE}"
+)
+_MART = "order_date date, order_count long, line_count long, revenue double"
 
 
 def before_and_after(earlier: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
@@ -37,29 +43,44 @@ def before_and_after(earlier: DataFrame, new: DataFrame, entity: Entity) -> Data
 
 def corrections(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """What each signed order adds to its day or takes back from it, given its signed lines."""
-    sign = F.col("sign")
-    totals = lines.groupBy("order_id", "sign").agg(
-        sign.alias("order_count"),
+    sign, amount = F.col("sign"), line_amount()
+    fits = F.abs(amount) < _OUTSIZED
+    totals = lines.groupBy("order_id", "sign", F.when(~fits, amount).alias("outsized")).agg(
         (sign * F.count("*")).alias("line_count"),
-        (sign * F.count(line_amount())).alias("priced_lines"),
-        F.sum((sign * line_amount()).try_cast(_REVENUE)).alias("revenue"),
+        (sign * F.count(amount)).alias("priced_lines"),
+        F.sum(F.when(fits, (sign * amount).cast(_REVENUE))).alias("revenue"),
+    )
+    is_first = F.row_number().over(Window.partitionBy("order_id", "sign").orderBy("outsized")) == 1
+    counted = totals.withColumn("order_count", F.when(is_first, sign).otherwise(0))
+    return orders.join(counted, ["order_id", "sign"]).select("order_date", "outsized", *_FIGURES)
+
+
+def daily_figures(sums: DataFrame) -> DataFrame:
+    """Orders, lines and revenue per order date, from the running sums."""
+    priced = F.col("priced_lines")
+    revenue = F.coalesce(F.col("outsized") * priced, F.col("revenue").cast("double"))
+    return sums.groupBy("order_date").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("line_count").alias("line_count"),
+        F.sum(F.when(priced > 0, revenue)).alias("revenue"),
     )
-    return orders.join(totals, ["order_id", "sign"]).select("order_date", *_FIGURES)
 
 
 def follow_daily_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep `live_daily_sales` current and return orders, lines and revenue per order date.
 
     For the orders that a batch touches, the figures so far are taken back and the new ones added.
-    So a line may come before its order, be amended, or move with its order to another day.
+    So a line may come before its order, be amended, or move with its order to another day. The
+    versions of other orders are neither shuffled nor rewritten.
     """
     seen_orders = warehouse.table("daily_sales_orders", orders.schema)
     seen_lines = warehouse.table("daily_sales_lines", lines.schema)
+    sums = warehouse.table("daily_sales_sums", _SUMS)
     mart = warehouse.table("live_daily_sales", _MART)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         new_orders, new_lines = part(batch, "orders"), part(batch, "lines")
-        touched = touched_orders(new_orders, new_lines)
+        touched = checkpoint(touched_orders(new_orders, new_lines))
         old_orders = lookup(seen_orders.read(), touched, "order_id", "left_semi")
         old_lines = lookup(seen_lines.read(), touched, "order_id", "left_semi")
         changes = corrections(
@@ -67,17 +88,18 @@ def follow_daily_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
             before_and_after(old_lines, new_lines, ORDER_LINES),
         )
         days = (
-            stack([mart.read(), changes])
-            .groupBy("order_date")
+            stack([sums.read(), changes])
+            .groupBy("order_date", "outsized")
             .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
         )
-        # The mart goes first: it has to be computed from tables that lack this batch.
-        mart.replace(days.where(F.col("line_count") > 0), progress)
+        # The sums go first: they have to be computed from tables that lack this batch.
+        sums.replace(days.where(F.col("line_count") > 0), progress)
         concurrently(
             warehouse.spark,
             {
                 "orders": partial(seen_orders.append, new_orders, progress),
                 "lines": partial(seen_lines.append, new_lines, progress),
+                "mart": partial(mart.replace, daily_figures(sums.read()), progress),
             },
         )
 
@@ -85,8 +107,7 @@ def follow_daily_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
         orders=require(orders, *ORDERS.required), lines=require(lines, *ORDER_LINES.required)
     )
     catch_up(both, warehouse, "daily_sales", apply)
-    revenue = F.when(F.col("priced_lines") > 0, F.col("revenue").cast("double"))
-    return mart.read().withColumn("revenue", revenue).drop("priced_lines")
+    return mart.read()
 
 
 def stream_daily_sales(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Entity
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.carts import follow_abandoned_carts
 from tillhouse.streaming.confirmations import follow_purchase_confirmation
 from tillhouse.streaming.daily_sales import follow_daily_sales
@@ -19,35 +21,79 @@ from tillhouse.streaming.traffic import follow_hourly_traffic
 from tillhouse.streaming.trending import follow_trending_products
 
 
+def table_stream(table: Table, reader: str) -> DataFrame:
+    """A table's rows as this reader first found them, and then those of every later append.
+
+    Only folders that the table has switched to are listed, so an append that died is never seen.
+    Rewriting the table delivers nothing again.
+    """
+    data = f"{table.path}/data/"
+    starts, record = Folder(table.spark, f"{table.path}/_readers"), f"{reader}.json"
+    if not starts.holds(record):
+        appends, paths = len(table.appended), table.paths
+        if not all(path.startswith(data) for path in paths):
+            # A file stream has one root, so adopted rows are copied below it.
+            paths = [f"{data}{uuid.uuid4().hex}-start"]
+            table.read().write.parquet(paths[0])
+        starts.add(record, {"appends": appends, "paths": paths})
+    start = starts.read(record)
+    paths = start["paths"] + table.appended[start["appends"] :]
+    names = ",".join(path.rpartition("/data/")[2] for path in paths) or "nothing"
+    return table.spark.readStream.schema(table.schema).parquet(f"{data}{{{names}}}")
+
+
 class LiveStream(NamedTuple):
-    """A `follow_` function, the bronze tables that it streams and the silver ones that it reads."""
+    """A `follow_` function and its inputs.
+
+    Attributes:
+        bronze: the tables that it streams.
+        silver: the tables that it reads as they are now.
+        known_at_start: the silver tables whose keys it needs as they were when it first ran.
+    """
 
+    name: str
     follow: Callable[..., DataFrame]
     bronze: tuple[Entity, ...]
     silver: tuple[Entity, ...] = ()
+    known_at_start: tuple[Entity, ...] = ()
 
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Apply the loads that have reached bronze since the last call, and return the result."""
-        streams = [
-            warehouse.table(entity.bronze_table, entity.bronze_schema).read_stream()
-            for entity in self.bronze
-        ]
-        tables = [
-            warehouse.table(entity.silver_table, entity.silver_schema).read()
-            for entity in self.silver
-        ]
-        return self.follow(*streams, *tables, warehouse)
+
+        def stream(entity: Entity) -> DataFrame:
+            table = warehouse.table(entity.bronze_table, entity.bronze_schema)
+            return table_stream(table, self.name)
+
+        def current(entity: Entity) -> DataFrame:
+            return warehouse.table(entity.silver_table, entity.silver_schema).read()
+
+        def at_start(entity: Entity) -> DataFrame:
+            keys = warehouse.table(f"{self.name}_starting_{entity.name}")
+            if not keys.exists():
+                keys.replace(current(entity).select(*entity.keys))
+            return keys.read()
+
+        tables = [*map(current, self.silver), *map(at_start, self.known_at_start)]
+        return self.follow(*map(stream, self.bronze), *tables, warehouse)
 
 
 LIVE_STREAMS = {
-    "orders_merge": LiveStream(partial(follow_merge, entity=ORDERS), (ORDERS,)),
-    "click_dedupe": LiveStream(follow_click_dedupe, (CLICKSTREAM,)),
-    "hourly_traffic": LiveStream(follow_hourly_traffic, (CLICKSTREAM,)),
-    "trending_products": LiveStream(follow_trending_products, (CLICKSTREAM,), (PRODUCTS,)),
-    "abandoned_carts": LiveStream(follow_abandoned_carts, (CLICKSTREAM,)),
-    "daily_sales": LiveStream(follow_daily_sales, (ORDERS, ORDER_LINES)),
-    "orphan_hold": LiveStream(follow_orphan_hold, (ORDERS, CUSTOMERS), (CUSTOMERS,)),
-    "purchase_confirmation": LiveStream(
-        follow_purchase_confirmation, (CLICKSTREAM, ORDERS), (ORDERS,)
-    ),
+    stream.name: stream
+    for stream in (
+        LiveStream("orders_merge", partial(follow_merge, entity=ORDERS), (ORDERS,)),
+        LiveStream("click_dedupe", follow_click_dedupe, (CLICKSTREAM,)),
+        LiveStream("hourly_traffic", follow_hourly_traffic, (CLICKSTREAM,)),
+        LiveStream("trending_products", follow_trending_products, (CLICKSTREAM,), (PRODUCTS,)),
+        LiveStream("abandoned_carts", follow_abandoned_carts, (CLICKSTREAM,)),
+        LiveStream("daily_sales", follow_daily_sales, (ORDERS, ORDER_LINES)),
+        LiveStream(
+            "orphan_hold", follow_orphan_hold, (ORDERS, CUSTOMERS), known_at_start=(CUSTOMERS,)
+        ),
+        LiveStream(
+            "purchase_confirmation",
+            follow_purchase_confirmation,
+            (CLICKSTREAM, ORDERS),
+            known_at_start=(ORDERS,),
+        ),
+    )
 }

@@ -37,7 +37,8 @@ def follow_orphan_hold(
 ) -> DataFrame:
     """Pass orders to `admitted_orders` once their customer is known, and return `waiting_times`.
 
-    The others wait in `held_orders`. `known_customers` are known before the streams begin.
+    The others wait in `held_orders`. `known_customers` are known before the streams begin. Only
+    the customers of new and held orders are shuffled.
     """
     arrivals = warehouse.table("customer_arrivals", "customer_id string, known_on date")
     held = warehouse.table("held_orders", orders.schema)
@@ -46,12 +47,14 @@ def follow_orphan_hold(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         new_orders, new_customers = part(batch, "orders"), part(batch, "customers")
+        pending = held.read().union(new_orders)
+        everybody = stack([always_known, arrivals.read(), new_customers])
         known = (
-            stack([always_known, arrivals.read(), new_customers])
+            lookup(everybody, pending.select("customer_id").distinct(), "customer_id", "left_semi")
             .groupBy("customer_id")
             .agg(F.min("known_on").alias("known_on"))
         )
-        waiting = checkpoint(lookup(held.read().union(new_orders), known, "customer_id"))
+        waiting = checkpoint(lookup(pending, known, "customer_id"))
         concurrently(
             warehouse.spark,
             {

@@ -12,7 +12,7 @@ from tillhouse.operators.rows import earliest_per_key, require
 from tillhouse.silver.merge import merge_rows
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
-from tillhouse.streaming.batches import catch_up, value_range
+from tillhouse.streaming.batches import any_of, catch_up, value_ranges
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
 
@@ -31,7 +31,8 @@ def follow_click_dedupe(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each event to `silver_clickstream` when it is first delivered, and return that table.
 
     The stored ids are the memory, so a copy is recognised however late it comes. Where trackers
-    number events in sequence, a batch skips the files outside its range of ids.
+    number events in sequence, a batch skips the files outside its ranges of ids. What it reads is
+    narrowed to its own ids before any shuffle.
     """
     events = (
         require(clicks, *CLICKSTREAM.required)
@@ -39,11 +40,14 @@ def follow_click_dedupe(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
         .drop("context")
     )
     silver = warehouse.table(CLICKSTREAM.silver_table, events.schema)
+    event_id = F.col("event_id")
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        stored = silver.read().where(F.col("event_id").between(*value_range(batch, "event_id")))
+        ranges = value_ranges(batch, event_id)
+        nearby = silver.read().where(any_of(event_id.between(*bounds) for bounds in ranges))
+        known = nearby.join(batch.select("event_id"), "event_id", "left_semi")
         first_copies = earliest_per_key(batch, ["event_id"], [INGESTED_AT, "event_ts"])
-        silver.append(first_copies.join(stored, "event_id", "left_anti"), progress)
+        silver.append(first_copies.join(known, "event_id", "left_anti"), progress)
 
     catch_up(events, warehouse, "click_dedupe", apply)
     return silver.read()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, PRODUCTS
 from tillhouse.functions.clicks import is_event
-from tillhouse.functions.dates import slot_start, time_slot
+from tillhouse.functions.dates import micros, slot_start, time_slot, utc_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import latest_per_key, require, top_per_group
 from tillhouse.runtime import concurrently, stack
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
-from tillhouse.streaming.batches import catch_up, value_range
+from tillhouse.streaming.batches import any_of, catch_up, near_times, value_ranges
 from tillhouse.streaming.replay import DEFAULT_BATCHES, replay
 
 # A window starts with every slide and lasts this many slides.
@@ -65,7 +65,8 @@ def follow_trending_products(
     """Keep `trending_products` current: the known products with most viewers in each window.
 
     Views are stored once per slide, product and visitor, however often a crawler repeats them.
-    A batch recounts each of its products only around the times at which it has views of it.
+    A batch recounts each of its products only around the times at which it has views of it, and
+    rewrites only the months of those windows.
     """
     seen = warehouse.table("trending_views", "slide long, product_id string, visitor_id string")
     trending = warehouse.table(
@@ -75,22 +76,29 @@ def follow_trending_products(
     slide = F.col("slide")
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        first, last = concurrently(
+        new_views = batch.distinct().sortWithinPartitions(slide)
+        ranges = concurrently(
             warehouse.spark,
             {
-                "stored": partial(seen.append, batch.distinct(), progress),
-                "slides": partial(value_range, batch, slide),
+                "stored": partial(seen.append, new_views, progress),
+                "slides": partial(value_ranges, batch, slide),
             },
         )["slides"]
-        periods = (
-            batch.groupBy("product_id")
-            .agg((F.min(slide) - _REACH).alias("since"), (F.max(slide) + _REACH).alias("until"))
-            .join(products.select("product_id", "category"), "product_id")
-        )
-        recent = seen.read().where(slide.between(first - _REACH, last + _REACH))
-        in_period = slide.between(F.col("since"), F.col("until"))
-        recounts = window_viewers(lookup(recent, periods, "product_id", "inner", in_period))
-        trending.replace(updated_leaders(trending.read(), recounts, top), progress)
+        around = F.explode(F.sequence(slide - _REACH, slide + _REACH))
+        needed = batch.select("product_id", around.alias("slide")).distinct()
+        known = products.select("product_id", "category").join(needed, "product_id")
+        nearby = any_of(slide.between(first - _REACH, last + _REACH) for first, last in ranges)
+        recounts = window_viewers(lookup(seen.read().where(nearby), known, needed.columns, "inner"))
+
+        times = [(first * micros(SLIDE), last * micros(SLIDE)) for first, last in ranges]
+        is_touched = near_times("window_start", "window_start", times, _REACH * SLIDE)
+
+        def update(stored: DataFrame) -> DataFrame:
+            leaders = updated_leaders(stored.where(is_touched), recounts.where(is_touched), top)
+            return stored.where(~is_touched).union(leaders)
+
+        month = utc_month("window_start")
+        trending.rewrite(lambda stored: stored.where(is_touched), update, progress, month)
 
     views = require(clicks.where(is_event("product_view")), "visitor_id", "event_ts", "product_id")
     slides = views.select(time_slot("event_ts", SLIDE).alias("slide"), "product_id", "visitor_id")
