@@ -51,10 +51,14 @@ def tangled_rows():
     return list(enumerate(strings))
 
 
-@pytest.mark.parametrize("tile_rows", [8, 1024])
-def test_groups_equal_brute_force(spark, tile_rows):
+@pytest.mark.parametrize(
+    "search",
+    [MinHash(), MinHash(tile_rows=8), MinHash(crowd_rows=10)],
+    ids=["plain", "tiles", "crowds"],
+)
+def test_groups_equal_brute_force(spark, search):
     rows = tangled_rows()
-    groups = near_duplicate_groups(corpus(spark, rows), MinHash(tile_rows=tile_rows))
+    groups = near_duplicate_groups(corpus(spark, rows), search)
     assert_same_rows(groups, brute_force(rows))
 
 

@@ -5,6 +5,10 @@
 3. Within buckets, the packed low bits of all minima estimate the similarity. Documents that may
    reach the threshold are connected into neighbourhoods.
 4. Only for these are the full sets computed. Within neighbourhoods, they decide the links.
+
+Boilerplate can put a large share of a corpus into one bucket, in which estimating would take
+quadratic time. Such a crowd becomes a neighbourhood as it is, and is then split exactly by the
+rarest shingles of its members.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ from tillhouse.llm.texts import LOWER_CASE, Texts, Words
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import earliest_per_key
-from tillhouse.runtime import checkpoint, stack
+from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
 
 # An estimate may fall so many standard deviations short of the threshold and still be followed up.
 _DEVIATIONS = 6.5
@@ -63,6 +67,7 @@ class MinHash:
         percent: the least Jaccard similarity of two linked documents.
         bits: how many low bits of each minimum are kept.
         tile_rows: about how many documents are compared in one place. It changes no result.
+        crowd_rows: a larger bucket or neighbourhood is a crowd. It changes no result either.
     """
 
     shingle_words: int = 5
@@ -71,6 +76,7 @@ class MinHash:
     band_rows: int = 4
     bits: int = 2
     tile_rows: int = 1024
+    crowd_rows: int = 16_384
 
     @property
     def minima(self) -> int:
@@ -109,14 +115,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         .select("node", "digest", "other")
     )
     different = filled.join(copies, ["node", "digest"], "left_anti")
-
-    neighbours = _neighbourhoods(different, settings)
-    sets = map_batches(
-        texts.join(stored_keys(neighbours.select("node")), "node", "left_semi"),
-        partial(_sets, settings),
-        "node long, features array<long>",
-    )
-    links = spanning_links(neighbours, checkpoint(sets), _Jaccard(settings), settings.tile_rows)
+    links = _links(texts, different, settings)
     components = connected_components(stack([links, copies.drop("digest")]))
 
     component = F.coalesce("component", "node")
@@ -143,27 +142,71 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return kept.select(*docs.columns)
 
 
-def _neighbourhoods(sketches: DataFrame, settings: MinHash) -> DataFrame:
-    """Each `node` that may have a link, with its `group` and that group's most typical `hub`."""
-    entries = sketches.select("node", F.explode("bands").alias("group"))
-    shared = (
-        entries.groupBy("group")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+def _links(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
+    """Enough confirmed links to connect all near duplicates among documents of different sets."""
+    is_crowd = F.col("size") > settings.crowd_rows
+    buckets = checkpoint(_shared(sketches.select("node", F.explode("bands").alias("group"))))
+    signatures, estimate = sketches.select("node", "features"), Estimate(settings)
+    likely = spanning_links(buckets.where(~is_crowd), signatures, estimate, settings.tile_rows)
+    crowded = buckets.where(is_crowd).select("node", F.col("hub").alias("other"))
+    neighbours, largest = _neighbourhoods(stack([likely, crowded]), buckets)
+
+    sets = checkpoint(
+        map_batches(
+            texts.join(stored_keys(neighbours.select("node")), "node", "left_semi"),
+            partial(_sets, settings),
+            "node long, features array<long>",
+        )
     )
-    buckets = checkpoint(lookup(entries, shared, "group", "inner"))
-    signatures = sketches.select("node", "features")
-    likely = spanning_links(buckets, signatures, Estimate(settings), settings.tile_rows)
+    if largest > settings.crowd_rows:
+        in_crowds = sets.join(neighbours.where(is_crowd), "node", "left_semi")
+        parts, _ = _neighbourhoods(_prefix_links(in_crowds, settings.percent), buckets)
+        neighbours = stack([neighbours.where(~is_crowd), parts])
+    return spanning_links(neighbours, sets, _Jaccard(settings), settings.tile_rows)
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries of each `group` that has several, with its `size` and first node as `hub`."""
+    groups = entries.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    return lookup(entries, groups.where(F.col("size") > 1), "group", "inner")
+
 
-    # The document that shares most buckets with most others is the likeliest to link with all.
+def _neighbourhoods(links: DataFrame, buckets: DataFrame) -> tuple[DataFrame, int]:
+    """Each linked `node` with its `group`, that group's `size` and `hub`, and the largest size.
+
+    The hub shares most buckets with most others, which makes it the likeliest to link with all.
+    """
     company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
-    members = connected_components(likely).withColumnRenamed("component", "group")
+    members = connected_components(links).withColumnRenamed("component", "group")
     hubs = (
         members.join(company, "node")
         .groupBy("group")
-        .agg(F.max_by("node", F.struct("company", "node")).alias("hub"))
+        .agg(F.max_by("node", F.struct("company", "node")).alias("hub"), F.count("*").alias("size"))
+    )
+    stored, sizes = checkpoint_and_measure(
+        lookup(members, hubs, "group", "inner"), largest=F.zeroifnull(F.max("size"))
+    )
+    return stored, sizes["largest"]
+
+
+def _prefix_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect every similar pair of sets, and few others (Chaudhuri et al., 2006).
+
+    A set shares at least `percent` of its shingles with a similar one. If both are sorted rarest
+    first, the first that they share therefore follows at most the remaining share of either.
+    """
+    told_apart = sets.withColumn("variant", F.hash("features"))
+    entries = told_apart.select("node", "variant", F.explode("features").alias("group"))
+    counted = lookup(entries, entries.groupBy("group").count(), "group", "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "group")))
+    spare = F.floor(F.count("*") * (100 - percent) / 100).cast("int")
+    prefixes = checkpoint(
+        counted.groupBy("node", "variant")
+        .agg(F.slice(rarest_first, 1, spare + 1).alias("prefix"))
+        .select("node", F.inline("prefix"))
+        .where(F.col("count") > 1)
     )
-    return checkpoint(lookup(members, hubs, "group", "inner"))
+    return _shared(prefixes).select("node", "hub")
 
 
 @dataclass(frozen=True)
