@@ -68,9 +68,10 @@ class NightlyRun:
 
     def stages(self) -> list[dict[str, Step]]:
         """The steps by name, in order. Those of one stage are independent and run side by side."""
-        loading = [{"ingest": self.ingest}, {"bronze_gate": self.bronze_gate}]
+        loads = self.config.landing_dir and self.config.sources
         return [
-            *(loading if self.config.landing_dir and self.config.sources else []),
+            *([{"ingest": self.ingest}] if loads else []),
+            *([{"bronze_gate": self.bronze_gate}] if loads or self.config.catalog else []),
             {f"merge_{entity.name}": partial(self.merge, entity) for entity in self.config.merged},
             {"silver_gate": self.silver_gate},
             {"dimensions": self.dimensions, "facts": self.facts},
