@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import corpus, identified, with_odd_rows
+from tests.llm.corpora import corpus, identified, packed, with_odd_rows
 from tests.support import assert_same_rows
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.range_coder import DamagedBlock, decode_block, encode_block
@@ -79,8 +79,12 @@ def test_token_files_read_back_in_order(spark, tmp_path, settings):
         write_token_files(corpus(spark, rows), folder, tokenizer_file(WORD_TOKENIZER), 1, 10)
     stored = read_token_files(spark, folder).orderBy("start").collect()
     assert [row.doc_id for row in stored] == sorted(doc_id for doc_id, _ in identified(rows))
-    assert [row.start for row in stored] == [0, *accumulate(len(row.ids) for row in stored[:-1])]
-    expected = [(key, [*library_ids(WORD_TOKENIZER, text), 1]) for key, text in identified(rows)]
+    ends = list(accumulate(len(row.ids) // 4 for row in stored))
+    assert [row.start for row in stored] == [0, *ends[:-1]]
+    expected = [
+        (doc_id, packed([*library_ids(WORD_TOKENIZER, text), 1]))
+        for doc_id, text in identified(rows)
+    ]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
 
 

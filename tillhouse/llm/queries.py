@@ -7,26 +7,20 @@ default the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import unnest
 from tillhouse.llm.ball_tree import quantize, top_inner_products
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_id import language_of, train_language_model
 from tillhouse.llm.minhash import near_duplicate_groups
 from tillhouse.llm.packing import cut_pieces, place_pieces
-from tillhouse.llm.range_coder import ids_crc32
 from tillhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.tokenizer import tokenizer_file
+from tillhouse.llm.tokenizer import ID_BYTES, tokenizer_file
 from tillhouse.runtime import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -72,7 +66,10 @@ def stored_token_ids(
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
     return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _checksum("ids")
+        "doc_id",
+        "start",
+        F.floor(F.length("ids") / ID_BYTES).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -85,11 +82,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of any corpus, with a checksum in place of their ids."""
+    docs = read_table(spark, data_dir, "documents")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -149,12 +142,3 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
-
-
-def _checksum(ids: str) -> Column:
-    return F.arrow_udf(_checksums, "long")(ids).alias("ids_crc32")
-
-
-def _checksums(column: pa.Array) -> pa.Array:
-    ids, bounds = map(np.asarray, unnest(column))
-    return pa.array([ids_crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

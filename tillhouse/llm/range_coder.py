@@ -54,7 +54,7 @@ class DamagedBlock(ValueError):
     """A block does not match its checksums."""
 
 
-def ids_crc32(ids: np.ndarray) -> int:
+def _ids_crc32(ids: np.ndarray) -> int:
     """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4"))
 
@@ -88,7 +88,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         low[narrow] = (low[narrow] >> _DIGIT_BITS) + gained
 
     alphabet = zlib.compress(np.packbits(occurs))
-    header = _HEADER.pack(_MAGIC, len(ids), lanes, len(alphabet), ids_crc32(ids))
+    header = _HEADER.pack(_MAGIC, len(ids), lanes, len(alphabet), _ids_crc32(ids))
     body = b"".join([header, alphabet, low.astype("<i8"), *reversed(digits)])
     return body + zlib.crc32(body).to_bytes(4, "little")
 
@@ -123,7 +123,7 @@ def decode_block(block: bytes) -> np.ndarray:
         alphabet.take(step, out=ids)
 
     ids = steps.T.ravel()[:count]
-    if ids_crc32(ids) != checksum:
+    if _ids_crc32(ids) != checksum:
         raise DamagedBlock("the decoded ids do not match their checksum")
     return ids
 

@@ -64,7 +64,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: `doc_id`, its `start` in the stream, and its `ids` with the end id.
 
-    A damaged block fails the job.
+    The ids are little-endian unsigned 32-bit integers. A damaged block fails the job.
     """
     blocks = spark.read.schema(f"part int, {_BLOCK_SCHEMA}").parquet(folder)
     # There is one row per task that wrote the files, which bounds the window and the broadcast.
@@ -77,7 +77,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     placed = blocks.join(F.broadcast(parts), "part").select(
         (F.col("part_start") + F.col("offset")).alias("start"), "doc_ids", "lengths", "block"
     )
-    return map_batches(placed, _documents, "doc_id long, start long, ids array<int>")
+    return map_batches(placed, _documents, "doc_id long, start long, ids binary")
 
 
 def _blocks(
@@ -116,5 +116,5 @@ def _documents(batches: Batches) -> Iterator[Columns]:
             yield {
                 "doc_id": doc_ids.values,
                 "start": start.as_py() + bounds[:-1],
-                "ids": TokenIds(ids, bounds).to_arrow(),
+                "ids": TokenIds(ids, bounds).to_binary(),
             }
