@@ -35,18 +35,24 @@ sent AS (
         AND type <> 'NULL'
 ),
 counts AS (
-    SELECT 'orders' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]')) FROM bronze_orders
+    SELECT 'orders' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]'))
+    FROM bronze_orders
     UNION ALL BY NAME
-    SELECT 'order_lines' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]')) FROM bronze_order_lines
+    SELECT 'order_lines' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]'))
+    FROM bronze_order_lines
     UNION ALL BY NAME
-    SELECT 'customers' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]')) FROM bronze_customers
+    SELECT 'customers' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]'))
+    FROM bronze_customers
     UNION ALL BY NAME
-    SELECT 'products' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]')) FROM bronze_products
+    SELECT 'products' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]'))
+    FROM bronze_products
     UNION ALL BY NAME
-    SELECT 'clickstream' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]')) FROM bronze_clickstream
+    SELECT 'clickstream' AS source_name, count(*) AS old_rows, count(COLUMNS('^[^_]'))
+    FROM bronze_clickstream
 ),
 declared AS (
-    UNPIVOT counts ON COLUMNS(* EXCLUDE (source_name, old_rows)) INTO NAME column_name VALUE old_values
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (source_name, old_rows))
+    INTO NAME column_name VALUE old_values
 ),
 columns AS (
     SELECT source_name, column_name, old_values, NULL AS added_by,
@@ -77,6 +83,7 @@ sizes AS (
     GROUP BY source_name, old_rows
 )
 SELECT source_name, column_name, json_type, added_by, row_count,
-    min(old_values) + count(*) FILTER (fits) AS filled_rows, count(*) FILTER (NOT fits) AS aside_rows
+    min(old_values) + count(*) FILTER (fits) AS filled_rows,
+    count(*) FILTER (NOT fits) AS aside_rows
 FROM judged JOIN sizes USING (source_name)
 GROUP BY ALL

@@ -12,7 +12,8 @@ latest_orders AS (
     FROM days JOIN bronze_orders ON CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) <= run_date
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY run_date, order_id ORDER BY _ingested_at DESC, _source_file DESC, customer_id DESC
+        PARTITION BY run_date, order_id
+        ORDER BY _ingested_at DESC, _source_file DESC, customer_id DESC
     ) = 1
 ),
 latest_lines AS (
@@ -36,5 +37,6 @@ merged_lines AS (
 )
 SELECT run_date, count(DISTINCT order_id) AS total_orders,
     count(DISTINCT customer_id) AS total_customers, sum(amount) AS total_revenue
-FROM days LEFT JOIN (FROM merged_lines JOIN merged_orders USING (run_date, order_id)) USING (run_date)
+FROM days
+LEFT JOIN (FROM merged_lines JOIN merged_orders USING (run_date, order_id)) USING (run_date)
 GROUP BY run_date

@@ -12,7 +12,8 @@ sales AS (
     SELECT order_id, customer_id, order_date, quantity * unit_price AS amount
     FROM silver_order_lines JOIN kept_orders USING (order_id)
 )
-SELECT 'fact_sales' AS table_name, order_id AS member_id, count(*) AS item_count, sum(amount) AS amount
+SELECT 'fact_sales' AS table_name, order_id AS member_id,
+    count(*) AS item_count, sum(amount) AS amount
 FROM sales GROUP BY ALL
 UNION ALL
 SELECT 'fact_orders', order_id, NULL, sum(amount)

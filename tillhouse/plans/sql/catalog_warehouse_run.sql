@@ -55,4 +55,5 @@ UNION ALL SELECT 'silver.orders', count(*), NULL, NULL FROM merged_orders
 UNION ALL SELECT 'silver.order_lines', count(*), NULL, NULL FROM silver_order_lines
 UNION ALL SELECT 'silver.customers', count(*), NULL, NULL FROM merged_customers
 UNION ALL SELECT 'silver.products', count(*), NULL, NULL FROM silver_products
-UNION ALL SELECT table_name, if(published, row_count, NULL), if(published, revenue, NULL), NULL FROM gold
+UNION ALL
+SELECT table_name, if(published, row_count, NULL), if(published, revenue, NULL), NULL FROM gold
