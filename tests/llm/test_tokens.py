@@ -23,7 +23,7 @@ from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizer import Encoder, tokenizer_file
 
 FRAGMENTS = [
-    *" \n\t\r.,!'\x00\x1c\x85\xa0 　́ÀßÿΣİ×漢🙂7",
+    *" \n\t\r.,!'\x00\x1c\x85\xa0 　́ÀßÿΣİ×÷|<_漢🙂7",
     *("  ", " the", "Word", "'s", "'ll", "é", "\n\n", "<|endoftext|>", "<|startoftext|>", "x" * 30),
 ]
 

@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence, Sized
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 from operator import attrgetter
 from pathlib import Path
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import bounds_of, mix, ranges, unnest
+from tillhouse.llm.arrays import GOLDEN, bounds_of, mix, ranges, unnest
 from tillhouse.llm.texts import SPACE, Texts
 
 # The settings under which `stable_boundaries` is proven: the byte-level pattern on raw text, or
@@ -114,12 +114,15 @@ def _worker_encoder(definition: str) -> Encoder:
 def stable_boundaries(data: np.ndarray) -> np.ndarray:
     """The offsets in UTF-8 text at which the patterns split, whatever comes before and after.
 
-    These are where a space or line feed follows anything but white space, where a letter follows
-    such a line feed, and where a comma or full stop follows a letter. Letters are ASCII here. No
-    alternative of the patterns matches across any of them. None looks behind, and the one that
-    looks ahead changes only runs of several spaces, so each side is split as if it stood alone.
+    These are where a space or line feed follows anything but white space, where an ASCII letter
+    follows such a line feed, and where other ASCII follows a Latin letter. No alternative of the
+    patterns matches across any of them. None looks behind, and the one that looks ahead changes
+    only runs of several spaces, so each side is split as if it stood alone.
     """
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    ends_letter = is_letter.copy()
+    # The two bytes of À to ÿ are all letters, except for those of × and ÷.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
     is_newline = data == _NEWLINE
     is_boundary = np.zeros(len(data), bool)
     is_boundary[1:] = (is_newline[1:] | (data[1:] == SPACE)) & (data[:-1] > SPACE)
@@ -127,7 +130,8 @@ def stable_boundaries(data: np.ndarray) -> np.ndarray:
     endings = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
     is_boundary[wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
     is_boundary[1:] |= is_boundary[:-1] & is_newline[:-1] & is_letter[1:]
-    is_boundary[1:] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    # Special strings such as <|endoftext|> have to stay whole.
+    is_boundary[1:] |= ends_letter[:-1] & ~is_letter[1:] & (data[1:] < 128) & (data[1:] != ord("|"))
     return np.flatnonzero(is_boundary)
 
 
@@ -205,39 +209,46 @@ class _Cache:
     """The ids of short stretches in a table of fixed size. A newcomer evicts its slot's holder."""
 
     def __init__(self, id_type: np.dtype) -> None:
-        self._keys = np.zeros((_CACHE_SLOTS, _CACHED_BYTES // 8), np.uint64)
-        self._lengths = np.zeros(_CACHE_SLOTS, np.uint8)
-        self._ids = np.zeros((_CACHE_SLOTS, _CACHED_IDS), id_type)
-        self._counts = np.zeros(_CACHE_SLOTS, np.uint8)
+        entry = [
+            ("key", np.uint64, _CACHED_BYTES // 8),
+            ("ids", id_type, _CACHED_IDS),
+            ("length", np.uint8),
+            ("count", np.uint8),
+        ]
+        self._entries = np.zeros(_CACHE_SLOTS, np.dtype(entry, align=True))
 
     def look_up(self, stretches: Texts, encode: Callable[[Texts], TokenIds]) -> TokenIds:
         """The ids of different stretches. Those that are not known are encoded and remembered."""
         starts, lengths = stretches.bounds[:-1], np.diff(stretches.bounds)
-        offsets = np.arange(0, _CACHED_BYTES, 8)
-        keys = stretches.numbers(
-            starts[:, None] + np.minimum(offsets, lengths[:, None]), lengths[:, None] - offsets
-        )
-        hashes = np.zeros(len(keys), np.uint64)
-        for part in keys.T:
-            hashes = mix(hashes + part)
+        key = [
+            stretches.numbers(starts + np.minimum(offset, lengths), lengths - offset)
+            for offset in range(0, _CACHED_BYTES, 8)
+        ]
+        hashes = mix(reduce(lambda front, part: front * GOLDEN + part, key))
         slots = (hashes % _CACHE_SLOTS).view(np.int64)
-        is_known = (self._lengths[slots] == lengths) & (self._keys.take(slots, 0) == keys).all(1)
-        old, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        entries = self._entries.take(slots)
+        is_known = entries["length"] == lengths
+        for stored, part in zip(entries["key"].T, key, strict=True):
+            is_known &= stored == part
+        new = np.flatnonzero(~is_known)
 
         fresh = encode(stretches.slices(starts[new], starts[new] + lengths[new]))
-        counts = self._counts[slots].astype(np.int64)
+        counts = entries["count"] * is_known.astype(np.int64)
+        remembered = entries["ids"][_first_places(counts)]
         counts[new] = np.diff(fresh.bounds)
-        bounds = bounds_of(counts)
+        bounds, from_cache = bounds_of(counts), np.repeat(is_known, counts)
         ids = np.empty(bounds[-1], np.int32)
-        stored = self._ids.reshape(-1)
-        remembered = stored[ranges(slots[old] * _CACHED_IDS, counts[old])]
-        ids[ranges(bounds[old], counts[old])] = remembered
-        ids[ranges(bounds[new], counts[new])] = fresh.ids
+        ids[from_cache], ids[~from_cache] = remembered, fresh.ids
 
         new = new[(lengths[new] <= _CACHED_BYTES) & (counts[new] <= _CACHED_IDS)]
-        taken, winners = np.unique(slots[new], return_index=True)
-        new = new[winners]
-        self._keys[taken], self._lengths[taken] = keys[new], lengths[new]
-        self._counts[taken] = counts[new]
-        stored[ranges(taken * _CACHED_IDS, counts[new])] = ids[ranges(bounds[new], counts[new])]
+        entries = np.zeros(len(new), self._entries.dtype)
+        entries["key"] = np.column_stack([part[new] for part in key])
+        entries["ids"][_first_places(counts[new])] = ids[ranges(bounds[new], counts[new])]
+        entries["length"], entries["count"] = lengths[new], counts[new]
+        self._entries.put(slots[new], entries)
         return TokenIds(ids, bounds)
+
+
+def _first_places(counts: np.ndarray) -> np.ndarray:
+    """For each entry of the cache, which places hold its ids."""
+    return np.tri(_CACHED_IDS + 1, _CACHED_IDS, -1, bool).take(counts, axis=0)
