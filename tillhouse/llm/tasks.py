@@ -33,6 +33,9 @@ DOC_KEY_SCHEMA = "doc_id long, variant int"
 # Arrays over this much text stay within some tens of megabytes.
 PORTION_BYTES = 2**20
 
+BATCH_BYTES = 2 * PORTION_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # So many narrow rows take some tens of megabytes as a broadcast hash table.
 BROADCAST_ROWS = 500_000
 
@@ -61,10 +64,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Pass each partition through `work`, which yields the columns of `schema` by name."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        # Workers are reused, and would otherwise hold on to what earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return (_record_batch(columns, arrow_schema) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
@@ -74,7 +80,7 @@ def text_function(
     spark: SparkSession, work: Callable[[Texts], Columns], schema: str, size: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct, whose fields `work` computes for many texts."""
-    _ship_package(spark)
+    _prepare(spark)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -136,6 +142,17 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Bound Arrow batches, unless the session states a bound of its own, and ship the code.
+
+    By default a batch holds up to 64 MB of text, in buffers that the JVM and each Python worker
+    keep outside the heap. The setting has to stay, because results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):

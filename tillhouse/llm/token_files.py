@@ -49,7 +49,7 @@ def write_token_files(
         block_tokens: a block is closed once it has this many ids. Smaller blocks are quicker to
             look into, and larger ones compress better.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, cache_slots=2**21)
     ordered = keyed_texts(docs).repartitionByRange(*DOC_KEY).sortWithinPartitions(*DOC_KEY)
     blocks = map_batches(ordered, partial(_blocks, encoder, end_id, block_tokens), _BLOCK_SCHEMA)
     (

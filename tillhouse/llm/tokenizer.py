@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence, Sized
-from functools import lru_cache, reduce
+from functools import cached_property, reduce
 from itertools import chain
 from operator import attrgetter
 from pathlib import Path
@@ -71,7 +71,9 @@ _WIDE_SPACE_ENDINGS = [
 
 ID_BYTES = 4
 
-_CACHE_SLOTS = 2**20
+# A slot takes about 50 bytes in every Python worker.
+CACHE_SLOTS = 2**18
+
 _CACHED_BYTES = 24
 _CACHED_IDS = 10
 
@@ -100,15 +102,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """Send a tokenizer file to the executors. Tasks call the result to get their `Encoder`."""
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: _worker_encoder(definition.value)
-
+def shared_encoder(
+    spark: SparkSession, path: str, cache_slots: int = CACHE_SLOTS
+) -> Callable[[], Encoder]:
+    """Send a tokenizer file to the executors. Tasks call the result to get their `Encoder`.
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    A worker keeps the encoder, with its cache, until it is given a task that has no use for it.
+    """
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"), cache_slots)
+    shared = spark.sparkContext.broadcast(encoder)
+    return lambda: shared.value
 
 
 def stable_boundaries(data: np.ndarray) -> np.ndarray:
@@ -142,7 +145,7 @@ class Encoder:
         can_cut: whether `stable_boundaries` holds for this tokenizer. If not, texts stay whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS) -> None:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
@@ -154,7 +157,12 @@ class Encoder:
             and all(map(_survives_cuts, settings["added_tokens"]))
         )
         self._lower_case = splitting == _LOWER_CASE_WORDS
-        self._cache = _Cache(np.min_scalar_type(max(self.library.get_vocab().values())))
+        self._cache_slots = cache_slots
+        self._id_type = np.min_scalar_type(max(self.library.get_vocab().values()))
+
+    @cached_property
+    def _cache(self) -> _Cache:
+        return _Cache(self._cache_slots, self._id_type)
 
     def encode(self, texts: Texts) -> TokenIds:
         if not self.can_cut:
@@ -208,14 +216,14 @@ def _survives_cuts(added_token: dict) -> bool:
 class _Cache:
     """The ids of short stretches in a table of fixed size. A newcomer evicts its slot's holder."""
 
-    def __init__(self, id_type: np.dtype) -> None:
+    def __init__(self, slots: int, id_type: np.dtype) -> None:
         entry = [
             ("key", np.uint64, _CACHED_BYTES // 8),
             ("ids", id_type, _CACHED_IDS),
             ("length", np.uint8),
             ("count", np.uint8),
         ]
-        self._entries = np.zeros(_CACHE_SLOTS, np.dtype(entry, align=True))
+        self._entries = np.zeros(slots, np.dtype(entry, align=True))
 
     def look_up(self, stretches: Texts, encode: Callable[[Texts], TokenIds]) -> TokenIds:
         """The ids of different stretches. Those that are not known are encoded and remembered."""
@@ -225,7 +233,7 @@ class _Cache:
             for offset in range(0, _CACHED_BYTES, 8)
         ]
         hashes = mix(reduce(lambda front, part: front * GOLDEN + part, key))
-        slots = (hashes % _CACHE_SLOTS).view(np.int64)
+        slots = (hashes % len(self._entries)).view(np.int64)
         entries = self._entries.take(slots)
         is_known = entries["length"] == lengths
         for stored, part in zip(entries["key"].T, key, strict=True):
