@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners, ranges
 from tillhouse.llm.lattice import Lattice, Vocabulary
-from tillhouse.llm.tasks import Batches, Columns, map_batches, text_function, text_portions
+from tillhouse.llm.tasks import (
+    BATCH_BYTES,
+    Batches,
+    Columns,
+    map_batches,
+    text_function,
+    text_portions,
+)
 from tillhouse.llm.texts import LETTERS, Texts, Words
-from tillhouse.operators.rows import top_per_group
+from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint, literal_rows
 
 UNDETERMINED = "und"
@@ -38,9 +45,6 @@ _STRETCH_BYTES = 256
 
 _LATTICE_BYTES = 2**17
 
-# A word is scored once per portion, so large portions save work.
-_SCORED_BYTES = 2**22
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -65,29 +69,22 @@ def train_language_model(
 
     Args:
         vocabulary_path: a tiktoken rank file.
-        rows_per_language: the bound on the training sample. It takes the whole texts of the ids
-            with the smallest hashes. The priors count all labelled rows.
+        rows_per_language: the bound on the training sample. Of a language with more rows, the
+            share that makes this many is drawn by the hash of `doc_id`. Their texts are used
+            whole, and the priors count all labelled rows.
     """
     spark = docs.sparkSession
-    labelled = docs.where(F.isnotnull("doc_id") & F.isnotnull("lang")).select(
-        "lang", "text", F.xxhash64("doc_id").alias("lot")
-    )
-    drawn = top_per_group(labelled.drop("text"), ["lang"], ["lot"], rows_per_language, "rank")
-    labels = (
-        drawn.groupBy("lang")
-        .agg(F.max("lot").alias("last_lot"))
-        .join(labelled.groupBy("lang").count(), "lang")
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
-    )
+    labelled = require(docs.select("doc_id", "lang", "text"), "doc_id", "lang")
+    labels = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     numbered = literal_rows(
         spark,
-        [(label.lang, number, label.last_lot) for number, label in enumerate(labels)],
-        "lang string, language int, last_lot long",
+        [(*label, number) for number, label in enumerate(labels)],
+        "lang string, rows long, language int",
     )
-    sample = labelled.join(F.broadcast(numbered), "lang").where(F.col("lot") <= F.col("last_lot"))
+    is_drawn = F.pmod(F.xxhash64("doc_id"), "rows") < rows_per_language
+    sample = labelled.join(F.broadcast(numbered), "lang").where(is_drawn)
     word_counts = checkpoint(
         map_batches(
             sample.select("language", "text"), _word_counts, "language int, text binary, count long"
@@ -120,7 +117,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str) -
     `UNDETERMINED` with a score of 0, as is every text if the model knows no language.
     """
     predict = partial(_predict, spark.sparkContext.broadcast(model))
-    return text_function(spark, predict, "lang string, score double", _SCORED_BYTES)(text)
+    # A word is scored once per portion, so whole batches save work.
+    return text_function(spark, predict, "lang string, score double", BATCH_BYTES)(text)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
