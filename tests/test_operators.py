@@ -132,6 +132,45 @@ def test_as_of_join_finds_the_nearest_record(events, forward):
     assert_same_rows(as_of_join(rows, records, "key", "time", "since", forward), expected)
 
 
+@pytest.fixture
+def burst(spark):
+    """Numbered rows at a single instant, half of which have the key 0."""
+    key = F.when(F.col("id") < 3000, 0).otherwise(F.col("id") % 100 + 1)
+    return spark.range(0, 6000, 1, 8).select(
+        key.alias("key"), F.lit(at("2026-01-01")).alias("time"), F.col("id").alias("number")
+    )
+
+
+def test_neighbours_of_a_stuck_clock_are_found_in_many_tasks(burst, settings):
+    order = ["time", "number"]
+    whole_key = Window.partitionBy("key").orderBy(*order)
+    before, after = F.lag("number").over(whole_key), F.lead("number").over(whole_key)
+    with settings(AS_IF_HUGE):
+        both = neighbours(burst, "key", order, "number")
+        soon = next_within(burst, "key", order, "number", timedelta(minutes=30))
+        assert_same_rows(both, burst.select("*", before, after))
+        assert_same_rows(soon, burst.select("*", after))
+        assert max(largest_task_share(both), largest_task_share(soon)) < 0.2
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_spreads_a_stuck_clock(burst, settings, forward):
+    records = burst.toDF("key", "since", "value")
+    expected = burst.select("*", "time", F.min("number").over(Window.partitionBy("key")))
+    with settings(AS_IF_HUGE):
+        joined = as_of_join(burst, records, "key", "time", "since", forward)
+        assert_same_rows(joined, expected)
+        assert largest_task_share(joined) < 0.2
+
+
+def test_neighbours_cross_ranges_of_a_single_row(spark, settings):
+    rows = [(None, 1), (None, 2), ("a", 3), ("a", 4), ("a", 5), ("b", 6)]
+    adjacent = [(None, 2), (1, None), (None, 4), (3, 5), (4, None), (None, None)]
+    with settings(AS_IF_HUGE):
+        found = neighbours(literal_rows(spark, rows, "key string, n long"), "key", ["n"], "n")
+        assert_same_rows(found, [row + pair for row, pair in zip(rows, adjacent, strict=True)])
+
+
 def memberships(spark, groups):
     rows = [(number, item) for number, group in enumerate(groups) for item in group]
     return checkpoint(literal_rows(spark, rows, "group long, item long"))

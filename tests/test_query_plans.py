@@ -47,7 +47,9 @@ def test_the_sales_fact_reads_only_the_columns_that_it_publishes(shop, plan):
 
 
 def test_a_click_report_leaves_the_long_page_paths_unread(spark, small_shop, plan):
-    assert "page_path" not in columns_read(plan(search_term_click_through(spark, small_shop)))
+    report = search_term_click_through(spark, small_shop)
+    assert "page_path" not in columns_read(plan(report))
+    assert "page_path" not in spark.read.parquet(*report.inputFiles()).schema.simpleString()
 
 
 def test_lines_are_summed_before_they_are_joined(shop, plan):

@@ -1,8 +1,9 @@
 """Window operations for keys that may have too many rows for one task.
 
 A plain window sends all rows of a key to the same task. These operators cut each key's ordered rows
-into slices, work on the slices in parallel, and pass only a row or two from slice to slice. Copies
-of a row always share a slice, so callers remove them first.
+into slices, work on the slices in parallel, and pass only a row or two from slice to slice. The
+slices are Spark's range partitions, so they stay even when a burst or a stuck clock puts all rows of
+a key at one instant. Copies of a row always share a slice, so callers remove them first.
 """
 
 from __future__ import annotations
@@ -10,62 +11,40 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import HOUR, micros, time_slot, within
+from tillhouse.functions.dates import within
 from tillhouse.runtime import checkpoint, stack
 
 Aggregate = Callable[[str], Column]
 
-# `next_within` repeats one horizon of each slice, so this is also the inverse of its overhead.
-_HORIZONS_PER_SLICE = 4
-
 
 def next_within(
     rows: DataFrame, key: str, order_by: Sequence[str], value: str, horizon: timedelta
 ) -> DataFrame:
     """Add `next_VALUE`: the value in the key's next row if that comes within `horizon`, else null.
 
-    The first of `order_by` is the timestamp. Rows at the start of a slice are also shown to the
-    slice before, so one shuffle is enough.
+    The first of `order_by` is the timestamp.
     """
-    instant = order_by[0]
-    slot = time_slot(instant, horizon)
-    own, before = (F.floor(number / _HORIZONS_PER_SLICE) for number in (slot, slot - 1))
-    slices = F.when(own == before, F.array(own)).otherwise(F.array(own, before))
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)
-    is_soon = within(instant, F.lead(instant).over(in_slice), horizon)
-    return (
-        rows.select("*", F.posexplode(slices).alias("_copy", "_slice"))
-        .withColumn(f"next_{value}", F.when(is_soon, F.lead(value).over(in_slice)))
-        .where(F.col("_copy") == 0)
-        .drop("_copy", "_slice")
-    )
+
+    def following(in_order: WindowSpec) -> dict[str, Column]:
+        is_soon = within(order_by[0], F.lead(order_by[0]).over(in_order), horizon)
+        return {f"next_{value}": F.when(is_soon, F.lead(value).over(in_order))}
+
+    return _from_adjacent_rows(rows, key, order_by, following)
 
 
 def neighbours(rows: DataFrame, key: str, order_by: Sequence[str], value: str) -> DataFrame:
-    """Add `previous_VALUE` and `next_VALUE` from the key's adjacent rows, however far they lie.
+    """Add `previous_VALUE` and `next_VALUE` from the key's adjacent rows, however far they lie."""
 
-    The first of `order_by` is the timestamp, and `value` must not be null. A first window works
-    within each hour. In a second, only each hour's first and last rows meet those of other hours.
-    """
-    before, after = f"previous_{value}", f"next_{value}"
-    hour = time_slot(order_by[0], HOUR)
-    in_hour = Window.partitionBy(key, hour).orderBy(*order_by)
-    is_inner = F.isnotnull(before) & F.isnotnull(after)
-    among_edges = Window.partitionBy(key, "_inner_hour").orderBy(*order_by)
-    return (
-        rows.withColumns({before: F.lag(value).over(in_hour), after: F.lead(value).over(in_hour)})
-        .withColumn("_inner_hour", F.when(is_inner, hour))
-        .withColumns(
-            {
-                before: F.coalesce(before, F.lag(value).over(among_edges)),
-                after: F.coalesce(after, F.lead(value).over(among_edges)),
-            }
-        )
-        .drop("_inner_hour")
-    )
+    def on_both_sides(in_order: WindowSpec) -> dict[str, Column]:
+        return {
+            f"previous_{value}": F.lag(value).over(in_order),
+            f"next_{value}": F.lead(value).over(in_order),
+        }
+
+    return _from_adjacent_rows(rows, key, order_by, on_both_sides)
 
 
 def accumulate(
@@ -109,13 +88,11 @@ def running_totals(
 ) -> DataFrame:
     """Add the running sum of each term, in any order and over any number of rows per key.
 
-    The slices are Spark's range partitions, so they are even whatever the values look like.
     A term of 1 numbers the rows.
     """
-    ranged = rows.withColumns(terms).repartitionByRange(*keys, *order_by)
-    fixed = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows.withColumns(terms), *keys, *order_by)
     sums = dict.fromkeys(terms, F.sum)
-    return accumulate(fixed, keys, order_by, F.col("_range"), sums).drop("_range")
+    return accumulate(ranged, keys, order_by, F.col("_range"), sums).drop("_range")
 
 
 def as_of_join(
@@ -146,6 +123,48 @@ def as_of_join(
             rows.withColumns({"_at": position(row_time), "_is_row": F.lit(True)}),
         ]
     )
-    hour = F.floor(F.col("_at") / micros(HOUR))
-    filled = accumulate(timeline, [key], ["_at", "_is_row"], hour, {"_record": F.min})
+    # Records sort before the rows of their instant, and the hash lets a range end among either.
+    order_by = ["_at", "_is_row"]
+    ranged = _in_ranges(timeline, key, *order_by, F.xxhash64(*timeline.columns))
+    filled = accumulate(ranged, [key], order_by, F.col("_range"), {"_record": F.min})
     return filled.where("_is_row").select(*rows.columns, *(f"_record.{name}" for name in values))
+
+
+def _in_ranges(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Number even ranges of the ordered rows as `_range`.
+
+    Spark samples the bounds anew for every query, so the numbers are stored before they are used.
+    """
+    ranged = rows.repartitionByRange(*order_by)
+    return checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def _from_adjacent_rows(
+    rows: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Add `columns` that look at most one row back or ahead in the key's order.
+
+    Where a key goes on in another range, the row at the edge is shown to that range as a guest.
+    """
+    ranged = _in_ranges(rows, key, *order_by)
+    row, place = F.struct(*rows.columns), F.struct(key, *order_by)
+    among_edges = Window.partitionBy(key).orderBy("_range", *order_by)
+    beside = F.array(F.lag("_range").over(among_edges), F.lead("_range").over(among_edges))
+    guests = (
+        ranged.groupBy("_range")
+        .agg(F.array(F.min_by(row, place), F.max_by(row, place)).alias("_edges"))
+        .select("_range", F.inline("_edges"))
+        .withColumn("_beside", beside)
+        .withColumn("_host", F.explode("_beside"))
+        .where(F.col("_host") != F.col("_range"))
+        .select(*rows.columns, F.col("_host").alias("_range"), F.lit(True).alias("_is_guest"))
+    )
+    return (
+        stack([ranged, guests])
+        .withColumns(columns(Window.partitionBy(key, "_range").orderBy(*order_by)))
+        .where(F.isnull("_is_guest"))
+        .drop("_range", "_is_guest")
+    )
