@@ -8,7 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import checkpoint_and_measure, concurrently, shared_folder, spread
+from tillhouse.runtime import (
+    RollingCheckpoint,
+    checkpoint,
+    checkpoint_and_measure,
+    concurrently,
+    shared_folder,
+    spread,
+)
+from tillhouse.sources.folders import Folder
 
 
 def test_checkpoints_lie_in_the_folder_that_the_cluster_names(spark):
@@ -17,6 +25,24 @@ def test_checkpoints_lie_in_the_folder_that_the_cluster_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_loop_keeps_its_input_and_only_its_last_pass(spark):
+    start = rows = checkpoint(spark.range(1))
+    shared, store = Folder(spark, shared_folder(spark)), RollingCheckpoint()
+    before = set(shared.names())
+    for _ in range(3):
+        rows = store(rows.withColumn("id", F.col("id") + 1))
+    assert (start.first().id, rows.first().id) == (0, 3)
+    assert len(set(shared.names()) ^ before) == 1
+
+
+def test_a_pass_that_fails_leaves_the_one_before(spark):
+    store = RollingCheckpoint()
+    rows = store(spark.range(3))
+    with pytest.raises(Exception, match="broken pass"):
+        store(rows.select(F.raise_error("broken pass").cast("long").alias("id")))
+    assert rows.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

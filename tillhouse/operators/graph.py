@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpoint, checkpoint_and_measure, shuffle_partitions, stack
+from tillhouse.runtime import (
+    RollingCheckpoint,
+    checkpoint,
+    checkpoint_and_measure,
+    shuffle_partitions,
+    stack,
+)
 
 # PageRank broadcasts its scores, each with its node's number, if they take no more than this.
 BROADCAST_BYTES = 32 * 2**20
@@ -32,13 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     downward = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("neighbour"))
     node, neighbour, smallest = F.col("node"), F.col("neighbour"), F.col("smallest")
+    store_edges, store_nodes = RollingCheckpoint(), RollingCheckpoint()
     while True:
-        downward = checkpoint(downward.where(node != neighbour).distinct())
+        downward = store_edges(downward.where(node != neighbour).distinct())
         upward = downward.select(neighbour.alias("node"), node.alias("neighbour"))
         nodes, state = checkpoint_and_measure(
             stack([downward, upward])
             .groupBy("node")
             .agg(F.least(node, F.min(neighbour)).alias("smallest"), F.count("*").alias("degree")),
+            store_nodes,
             unsettled=F.count_if((smallest < node) & (F.col("degree") > 1)),
         )
         if not state["unsettled"]:
@@ -114,6 +122,7 @@ def _converge(
     on until this proves `tolerance` for each score, however small.
     """
     score, move = F.col("score"), F.col("score") - F.col("before")
+    store = RollingCheckpoint()
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = (
@@ -125,7 +134,7 @@ def _converge(
                 )
             )
         scores, step = checkpoint_and_measure(
-            scores, total=F.sum(score), gain=F.avg(move), largest_move=F.max(F.abs(move))
+            scores, store, total=F.sum(score), gain=F.avg(move), largest_move=F.max(F.abs(move))
         )
         # Dividing by the total can double the error, hence the margin.
         if step["largest_move"] <= inflow * tolerance / (2 + tolerance):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
-from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
+from tillhouse.runtime import RollingCheckpoint, checkpoint_and_measure, stack
 
 # The matrix of a chain is held in square tiles of so many states, which take half a megabyte.
 TILE_STATES = 256
@@ -41,8 +41,9 @@ def removal_effects(
     side = max(min(chain["size"], tile_states), 1)
     count = ceil(chain["size"] / side)
     tiles = _identity_minus(_chances(transitions, states), side, count)
+    store = RollingCheckpoint()
     for pivot in range(count):
-        tiles = checkpoint(_eliminate(tiles, pivot, side, count))
+        tiles = store(_eliminate(tiles, pivot, side, count))
 
     row, column, visits = F.col("row"), F.col("column"), F.col("col")
     from_start, to_goal = row == F.lit(chain["start"]), column == F.lit(chain["goal"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, tiled_join
-from tillhouse.runtime import checkpoint, checkpoint_and_measure, stack
+from tillhouse.runtime import RollingCheckpoint, checkpoint, checkpoint_and_measure, stack
 
 # Counting a group of up to this many items directly is cheaper than setting it aside.
 SMALL_GROUP = 32
@@ -145,11 +145,12 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     singles = members.select("group", F.array("item").alias("items"))
     to_pairs = links.withColumns({"items": F.array("last"), "sibling": F.array("added")})
     occurrences = _intersect(singles, to_pairs)
+    store = RollingCheckpoint()
     while True:
         extensions, found = checkpoint_and_measure(_extensions(frequent, links), rows=F.count("*"))
         if not found["rows"]:
             return stack(levels)
-        occurrences = _intersect(checkpoint(occurrences), extensions)
+        occurrences = _intersect(store(occurrences), extensions)
         counted = occurrences.groupBy("items").agg(F.count("*").alias("shared"))
         frequent = checkpoint(counted.where(F.col("shared") >= min_groups))
         levels.append(frequent)

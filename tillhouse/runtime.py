@@ -73,18 +73,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than with `DataFrame.checkpoint`, so that later steps read
     only the columns they need and Spark knows their real size when it chooses a join.
     """
-    folder = scratch_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+class RollingCheckpoint:
+    """A `checkpoint` for the passes of a loop, which keeps only the rows that it stored last.
+
+    A pass may read the one before it. Frames from earlier passes can no longer be read.
+    """
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "pass")
+        stored = _store(rows, folder)
+        outdated, self._own_folder = self._own_folder, folder
+        if outdated:
+            context = rows.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(outdated)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        return stored
+
+
+def _store(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 def checkpoint_and_measure(
-    rows: DataFrame, /, **measures: Column
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and evaluate aggregates over them in the same pass."""
+    """Checkpoint `rows` with `store` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return checkpoint(observed), observation.get
+    return store(observed), observation.get
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
