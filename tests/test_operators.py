@@ -240,6 +240,20 @@ def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark, monkeypat
     assert_same_rows(scores, brute_force.page_rank(nodes, weights).items(), tolerance=1e-3)
 
 
+def test_page_rank_deals_a_hub_into_tiles(spark, settings, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(graph, "_LINKS_PER_TASK", 8)
+    weights = {**{(0, leaf): leaf for leaf in range(1, 60)}, (59, 0): 1}
+    edges = [(*edge, weight) for edge, weight in weights.items()]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = page_rank(
+            spark.range(60).toDF("node"),
+            literal_rows(spark, edges, "source long, target long, weight long"),
+        )
+    expected = brute_force.page_rank(list(range(60)), weights)
+    assert_same_rows(scores, expected.items(), tolerance=1e-3)
+
+
 @pytest.mark.parametrize("tile_states", [markov.TILE_STATES, 4])
 def test_removal_effects_equal_walking_the_chain(spark, tile_states):
     paths = ["SaG"] * 60 + ["SbL"] * 60 + ["SaabG", "SbaL", "ScL", "SbG"]

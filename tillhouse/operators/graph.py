@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -25,6 +25,9 @@ _STEPS_PER_CHECKPOINT = 5
 # Every step starts a task per partition, which does not pay for fewer links than this.
 _LINKS_PER_TASK = 25_000
 
+# Joins each node's score to the links that leave it.
+_ToLinks = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` with its `component`, the smallest node that it is connected to.
@@ -90,8 +93,8 @@ def page_rank(
 def _rank(links: DataFrame, tolerance: float) -> DataFrame:
     """The score of each node, from links that pass a `share` of a `node`'s score to a `target`.
 
-    If the nodes are counted to be few, the links stay in place and each step broadcasts the scores
-    to them. Otherwise each step is a shuffled join.
+    The links are shuffled once and then stay in place. If the nodes are counted to be few, each
+    step broadcasts the scores to them. Otherwise it shuffles the scores.
     """
     is_node = F.isnull("share")
     links, graph = checkpoint_and_measure(
@@ -103,18 +106,43 @@ def _rank(links: DataFrame, tolerance: float) -> DataFrame:
 
     inflow = 1 - graph["passed_on"] / graph["nodes"]
     if graph["nodes"] * _BYTES_PER_SCORE > BROADCAST_BYTES:
-        return _converge(start, lambda old: lookup(links, old, "node", "inner"), inflow, tolerance)
-    partitions = min(graph["links"] // _LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
-    links = links.repartition(partitions, "target").persist()
+        links, to_links = _placed_by_source(links)
+    else:
+        links, to_links = _placed_by_target(links, graph["links"])
     try:
-        return _converge(start, lambda old: links.join(F.broadcast(old), "node"), inflow, tolerance)
+        # Spark knows how cached rows are partitioned only once they have been computed.
+        links.persist().count()
+        return _converge(start, to_links, inflow, tolerance)
     finally:
         links.unpersist()
 
 
-def _converge(
-    scores: DataFrame, to_links: Callable[[DataFrame], DataFrame], inflow: float, tolerance: float
-) -> DataFrame:
+def _placed_by_target(links: DataFrame, count: int) -> tuple[DataFrame, _ToLinks]:
+    """Links whose sums need no shuffle, and the join that broadcasts scores to them."""
+    partitions = min(count // _LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    placed = links.repartition(partitions, "target")
+    return placed, lambda scores: placed.join(F.broadcast(scores), "node")
+
+
+def _placed_by_source(links: DataFrame) -> tuple[DataFrame, _ToLinks]:
+    """Links that are ready for a merge join, and the join that shuffles scores to them.
+
+    A hub's links are dealt into tiles, and its score is sent to each.
+    """
+    counts = links.groupBy("node").agg(F.ceil(F.count("*") / _LINKS_PER_TASK).alias("tiles"))
+    hubs = checkpoint(counts.where(F.col("tiles") > 1))
+    tiles, partitions = F.ifnull("tiles", F.lit(1)), shuffle_partitions(links.sparkSession)
+
+    def deal(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = lookup(rows, hubs, "node").withColumn("tile", tile).drop("tiles")
+        return tiled.repartition(partitions, "node", "tile")
+
+    placed = deal(links, F.pmod(F.xxhash64("target"), tiles)).sortWithinPartitions("node", "tile")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    return placed, lambda scores: placed.join(deal(scores, every_tile), ["node", "tile"])
+
+
+def _converge(scores: DataFrame, to_links: _ToLinks, inflow: float, tolerance: float) -> DataFrame:
     """Pass scores along the links until they have settled, and scale them to sum to 1.
 
     Up to a factor, the scores solve x = inflow + damping * P'x for any even inflow. If a step moves

@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to the same task. These operators cut each key's ordered rows
 into slices, work on the slices in parallel, and pass only a row or two from slice to slice. The
-slices are Spark's range partitions, so they stay even when a burst or a stuck clock puts all rows of
-a key at one instant. Copies of a row always share a slice, so callers remove them first.
+slices are Spark's range partitions, so they stay even when a burst or a stuck clock puts all rows
+of a key at one instant. Copies of a row always share a slice, so callers remove them first.
 """
 
 from __future__ import annotations
