@@ -53,6 +53,7 @@ def accumulate(
     order_by: Sequence[Column | str],
     slice_by: Column,
     aggregates: Mapping[str, Aggregate],
+    slices: int | None = None,
 ) -> DataFrame:
     """Replace each named column by its aggregate over the key's rows up to and including this one.
 
@@ -60,6 +61,8 @@ def accumulate(
         slice_by: a number that never falls along `order_by`. All slices of a key are summarised in
             one task, a row each, so there should be thousands of them rather than billions.
         aggregates: functions that can also combine their own results, such as sum, min and max.
+        slices: promise that `slice_by` is an int from 0 to below this. Each slice then gets a
+            partition of its own, whereas hashing gives some partitions several and others none.
     """
     values = {name: aggregate(name) for name, aggregate in aggregates.items()}
     sliced = rows.withColumn("_slice", slice_by)
@@ -75,9 +78,11 @@ def accumulate(
         .orderBy(F.desc("_carried"), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    dealt = stack([sliced, carried_in])
+    if slices is not None:
+        dealt = dealt.repartitionById(slices, "_slice")
     return (
-        stack([sliced, carried_in])
-        .withColumns({name: value.over(so_far) for name, value in values.items()})
+        dealt.withColumns({name: value.over(so_far) for name, value in values.items()})
         .where(F.isnull("_carried"))
         .drop("_carried", "_slice")
     )
