@@ -80,6 +80,20 @@ def test_further_columns_of_pieces_are_carried_along(spark):
     assert_same_rows(placed.drop("doc_id", "start", "length"), expected)
 
 
+def test_a_length_that_holds_most_ids_is_spread_evenly(spark, settings):
+    length = F.when(F.col("id") % 2 == 0, 256).otherwise(F.col("id") % 16)
+    pieces = spark.range(40_000).select("id", F.lit(0), length).toDF("doc_id", "start", "length")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(many_tasks):
+        placed = place_pieces(pieces, 256).withColumn("task", F.spark_partition_id()).toPandas()
+    ids_per_task = placed.groupby("task")["length"].sum()
+    assert ids_per_task.max() < 1.25 * ids_per_task.sum() / 32
+    assert not placed.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_empty_corpus(spark):
     pieces = cut_pieces(corpus(spark, []), tokenizer_file(BYTE_TOKENIZER), end_id=0, capacity=32)
     assert place_pieces(pieces, 32).count() == 0

@@ -62,12 +62,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "length long, first long, end long, per_sequence long, sequence_id long, offset long",
     )
     # Pieces are numbered within their length, a slice at a time, as one length may have most.
+    slices = shuffle_partitions(spark)
     numbered = accumulate(
         pieces.select("length", F.struct("*").alias("piece"), F.lit(1).alias("number")),
         ["length"],
         ["piece"],
-        F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(shuffle_partitions(spark))),
+        F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(slices)).cast("int"),
         {"number": F.sum},
+        slices,
     )
     nth = F.col("number") - 1 - F.col("first")
     return (
