@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import (
@@ -82,24 +82,26 @@ def size_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def rows_per_run(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
     """Each bronze table's rows for each UTC day on which it got any, and the last of all days."""
+    runs, measured = checkpoint_and_measure(_runs(tables), last_day=F.max("run_date"))
+    return runs, F.lit(measured["last_day"]).cast("date")
+
+
+def _runs(tables: Mapping[str, DataFrame]) -> DataFrame:
     loads = stack(
         rows.select(F.lit(name).alias("table_name"), utc_date(INGESTED_AT).alias("run_date"))
         for name, rows in tables.items()
     )
-    runs, measured = checkpoint_and_measure(
-        loads.groupBy("table_name", "run_date").agg(F.count("*").alias("row_count")),
-        last_day=F.max("run_date"),
-    )
-    return runs, F.lit(measured["last_day"]).cast("date")
+    return loads.groupBy("table_name", "run_date").agg(F.count("*").alias("row_count"))
 
 
 def freshness_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `size_report` of bronze tables, plus each one's rows from the last day with any load."""
-    runs, last_day = rows_per_run(tables)
+    runs = _runs(tables)
     every_table = literal_rows(
         runs.sparkSession, [(name, 0) for name in tables], "table_name string, row_count long"
     )
-    is_latest = F.col("run_date") == last_day
+    # The window sees one row per table and day, however large the tables are.
+    is_latest = F.col("run_date") == F.max("run_date").over(Window.partitionBy(F.lit(0)))
     return (
         stack([runs, every_table])
         .withColumn("latest_rows", F.when(is_latest, F.col("row_count")).otherwise(0))
