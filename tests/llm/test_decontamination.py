@@ -63,6 +63,14 @@ def test_only_contaminated_rows_go(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, "what is"), (2, None), (2, None)])
 
 
+def test_a_prompt_that_all_items_share_is_not_matched_item_by_item(spark):
+    """Item by item, there would be five billion matches."""
+    prompt = "choose the best answer to each of the following questions"
+    items = benchmark(spark, [(number, f"{prompt} {number}") for number in range(50_000)])
+    rows = [*enumerate([f"{prompt} " * 100] * 1000), (1000, "choose the best answer")]
+    assert_same_rows(drop_contaminated(corpus(spark, rows), items).select("doc_id"), [(1000,)])
+
+
 def test_empty_tables(spark):
     result = find_contamination(corpus(spark, [(1, "a b")]), benchmark(spark, []))
     assert_same_rows(result, [(1, 2, 0, [], [])])

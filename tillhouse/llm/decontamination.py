@@ -72,7 +72,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word, with all their columns."""
-    _, matches = _match(docs, benchmark, window_words)
+    # Without ids, a window that many items share meets each document once instead of once an item.
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    _, matches = _match(docs, unnamed, window_words)
     leaks = stored_keys(matches.select(*DOC_KEY).distinct())
     is_leak = (docs["doc_id"] == leaks["doc_id"]) & (F.hash(docs["text"]) == leaks["variant"])
     return docs.where(F.isnotnull("doc_id")).join(leaks, is_leak, "left_anti")
