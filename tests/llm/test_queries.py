@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import packed
+from tests.llm.corpora import corpus, packed
 from tests.support import assert_same_rows, assert_same_table, read_rows
 from tillhouse.llm import queries
 from tillhouse.llm.tokenizer import tokenizer_file
@@ -94,3 +94,22 @@ def test_secret_spans(spark, medium_shop):
         assert row.n_access == len(re.findall("AKIA[A-Z0-9]{12,}", texts[row.doc_id]))
         base = re.findall(r"\b(?:assign|access|hex):\d+:\d+", row.spans)
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
+
+
+def test_secret_spans_cover_whole_assignments(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("é🙂 PassWord' = 'hunter2hunter2'", (1, 0, 0), "assign:3:30"),
+        ("token=" + "ab" * 16, (1, 0, 1), "assign:0:38,hex:6:38"),
+        ("secret: AKIA" + "Z" * 12, (1, 1, 0), "assign:0:24,access:8:24"),
+        ("0" * 31 + "apikey=12345678", (1, 0, 1), "hex:0:32,assign:31:46"),
+        ("password = 1234567", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = corpus(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)

@@ -40,7 +40,7 @@ BASE_SCANNER = Scanner(BASE_RULES)
 
 def by_regex(text):
     found = [
-        (match.start(1), number, match.end(1), kind)
+        (match.start(), number, match.end(), kind)
         for number, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -55,6 +55,18 @@ def test_scanner_equals_regular_expressions(texts):
     assert found.to_pylist() == list(map(by_regex, texts))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
+def test_redaction_covers_the_values_that_regular_expressions_find(text):
+    marked = list(text)
+    for _, pattern, least in PATTERNS:
+        for match in re.finditer(pattern, text):
+            if len(match[1]) >= least:
+                marked[match.start(1) : match.end(1)] = "#" * len(match[1])
+    (changed,) = BASE_SCANNER.redact(Texts.of(pa.array([text])))["changed"].to_pylist()
+    assert (changed or text.encode()).decode() == re.sub("#+", "[REDACTED]", "".join(marked))
+
+
 @pytest.mark.parametrize(
     "pattern", ["a(b|c)*a", "(ab?){2,3}", "[^a]{2,}c", "(?i:A)b+|c{3}", "(a*b)?c"]
 )

@@ -18,16 +18,18 @@ from tillhouse.llm.texts import Texts
 
 
 class Rule(NamedTuple):
-    """A `secret` pattern that directly follows a `lead` pattern. Only the secret is reported.
+    """A `secret` pattern that directly follows a `lead` pattern. Only the secret is redacted.
 
     A rule's matches are the leftmost and longest that do not overlap. One whose secret has fewer
-    than `min_length` bytes is dropped, but still uses up its text.
+    than `min_length` bytes is dropped, but still uses up its text. The reported span is that of the
+    secret, or with `reports_lead` that of the whole match.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     lead: str = ""
+    reports_lead: bool = False
 
 
 # Values assigned to telling names, cloud access key ids and long hexadecimal strings.
@@ -37,6 +39,7 @@ BASE_RULES = (
         r"[A-Za-z0-9+/_.=-]+",
         min_length=8,
         lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
+        reports_lead=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -66,6 +69,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     Positions count code points, and the end is exclusive. Secrets are sorted by start, and ties by
     the order of the rules. Those of different kinds may overlap. A null or empty text has none, and
     every repeated row gets its own list. Nothing is shuffled.
+
+    The span of an assignment runs from its name to the end of its value.
     """
     scan = text_function(
         docs.sparkSession,
@@ -97,7 +102,7 @@ class Scanner:
         self._secrets = [Automaton.matching(rule.secret) for rule in rules]
 
     def locate(self, texts: Texts) -> Columns:
-        rows, starts, ends, numbers = self._scan(texts)
+        rows, starts, ends, numbers = self._scan(texts, with_leads=True)
         inner_bytes = np.flatnonzero(texts.symbols >> 6 == 0b10)
         origin, starts, ends = (
             at - np.searchsorted(inner_bytes, at) for at in (texts.bounds[rows], starts, ends)
@@ -108,7 +113,7 @@ class Scanner:
 
     def redact(self, texts: Texts) -> Columns:
         """The texts that have secrets, redacted. The others are null and need not travel back."""
-        rows, starts, ends = merge_spans(*self._scan(texts)[:3])
+        rows, starts, ends = merge_spans(*self._scan(texts, with_leads=False)[:3])
         rest = texts.without(starts, ends)
         marker = np.frombuffer(REDACTION.encode(), np.uint8)
         gaps = np.repeat(starts - bounds_of(ends - starts)[:-1], len(marker))
@@ -120,8 +125,12 @@ class Scanner:
         changed_rows = pa.array(np.arange(len(texts)), mask=counts == 0)
         return {"changed": redacted.to_arrow().take(changed_rows)}
 
-    def _scan(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        """The row, first byte, end byte and rule of every secret, in the order of the batch."""
+    def _scan(self, texts: Texts, with_leads: bool) -> tuple[np.ndarray, ...]:
+        """The row, first byte, end byte and rule of every secret, in the order of the batch.
+
+        Args:
+            with_leads: start at the lead, for the rules that report theirs.
+        """
         parted = texts.terminated(SEPARATOR)
         states = self._starts.run(parted.symbols[::-1])[::-1]
         hits = np.flatnonzero(self._starts.accepts.any(axis=1)[states])
@@ -129,10 +138,11 @@ class Scanner:
         for number, rule in enumerate(self._rules):
             starts, free_from = hits[self._starts.accepts[states[hits], number]], 0
             while (leftmost := np.searchsorted(starts, free_from)) < len(starts):
-                start, end = self._secret_of(number, data, int(starts[leftmost]))
-                free_from = max(end, starts[leftmost] + 1)
+                at = int(starts[leftmost])
+                start, end = self._secret_of(number, data, at)
+                free_from = max(end, at + 1)
                 if end - start >= rule.min_length:
-                    found.append((start, number, end))
+                    found.append((at if with_leads and rule.reports_lead else start, number, end))
         starts, numbers, ends = np.array(sorted(found), np.int64).reshape(-1, 3).T
         rows = rows_at(parted.bounds, starts)
         return rows, starts - rows, ends - rows, numbers
