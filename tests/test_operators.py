@@ -254,6 +254,16 @@ def test_page_rank_deals_a_hub_into_tiles(spark, settings, monkeypatch):
     assert_same_rows(scores, expected.items(), tolerance=1e-3)
 
 
+def test_page_rank_broadcasts_no_rows_of_a_graph_with_many_nodes(spark, settings):
+    pairs = 15_000
+    edges = spark.range(pairs).selectExpr("2 * id as source", "2 * id + 1 as target", "1 as weight")
+    # Under this limit, a broadcast that holds any row fails.
+    with settings({"spark.sql.maxBroadcastTableSize": "1"}):
+        scores = tuples(page_rank(spark.range(2 * pairs).toDF("node"), edges))
+    expected = [(node, (1.85 if node % 2 else 1) / (2.85 * pairs)) for node in range(2 * pairs)]
+    assert_same_rows(scores, expected, tolerance=1e-3)
+
+
 @pytest.mark.parametrize("tile_states", [markov.TILE_STATES, 4])
 def test_removal_effects_equal_walking_the_chain(spark, tile_states):
     paths = ["SaG"] * 60 + ["SbL"] * 60 + ["SaabG", "SbaL", "ScL", "SbG"]

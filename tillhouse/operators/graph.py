@@ -16,7 +16,8 @@ from tillhouse.runtime import (
     stack,
 )
 
-# PageRank broadcasts its scores, each with its node's number, if they take no more than this.
+# PageRank broadcasts its scores, each with its node's number, if those of all steps together take
+# no more than this. Every broadcast is first gathered in one process.
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_SCORE = 16
 
@@ -25,6 +26,9 @@ _STEPS_PER_CHECKPOINT = 5
 # Every step starts a task per partition, which does not pay for fewer links than this.
 _LINKS_PER_TASK = 25_000
 
+# A step that shuffles has more tasks than there are cores only if each gets about this many links.
+_LINKS_PER_SHUFFLE_TASK = 1_000_000
+
 # Joins each node's score to the links that leave it.
 _ToLinks = Callable[[DataFrame], DataFrame]
 
@@ -74,27 +78,29 @@ def page_rank(
     Scores sum to 1, and each is within a share `tolerance` of its limit. Restarts are uniform, and
     so are moves from a node without outgoing edges.
 
-    Nodes are numbered first, because every step joins and groups by them.
+    Nodes are numbered first, because every step joins and groups by them. These joins are merge
+    joins: Spark would broadcast nodes or edges by their stored size, a fraction of that in memory.
     """
     numbers = checkpoint(nodes.select("node", F.monotonically_increasing_id().alias("number")))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    sources = totals.join(numbers.toDF("source", "from").hint("merge"), "source")
     moves = (
-        lookup(edges, totals.join(numbers.toDF("source", "from"), "source"), "source", "inner")
-        .transform(lookup, numbers.toDF("target", "to"), "target", "inner")
+        lookup(edges, sources.hint("merge"), "source", "inner")
+        .transform(lookup, numbers.toDF("target", "to").hint("merge"), "target", "inner")
         .select("from", "to", damping * F.col("weight") / F.col("total"))
         .toDF("node", "target", "share")
     )
     # A link without a share from each node to itself carries the node and its last score along.
     stays = numbers.select("number", "number").toDF("node", "target")
-    scores = _rank(stack([moves, stays]), tolerance).toDF("number", "score")
-    return numbers.join(scores, "number").drop("number")
+    scores = _rank(stack([moves, stays]), damping, tolerance).toDF("number", "score")
+    return numbers.join(scores.hint("merge"), "number").drop("number")
 
 
-def _rank(links: DataFrame, tolerance: float) -> DataFrame:
+def _rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The score of each node, from links that pass a `share` of a `node`'s score to a `target`.
 
-    The links are shuffled once and then stay in place. If the nodes are counted to be few, each
-    step broadcasts the scores to them. Otherwise it shuffles the scores.
+    The links are shuffled once and then stay in place. If the scores of all steps are few, each
+    step broadcasts them to the links. Otherwise it shuffles them, and they stay on the executors.
     """
     is_node = F.isnull("share")
     links, graph = checkpoint_and_measure(
@@ -105,8 +111,10 @@ def _rank(links: DataFrame, tolerance: float) -> DataFrame:
         return start
 
     inflow = 1 - graph["passed_on"] / graph["nodes"]
-    if graph["nodes"] * _BYTES_PER_SCORE > BROADCAST_BYTES:
-        links, to_links = _placed_by_source(links)
+    affordable_steps = BROADCAST_BYTES // (graph["nodes"] * _BYTES_PER_SCORE)
+    # The moves of the first step sum to less than 2 per node, and each further step damps them.
+    if not _is_settled(2 * graph["nodes"] * damping**affordable_steps, inflow, tolerance):
+        links, to_links = _placed_by_source(links, graph["links"])
     else:
         links, to_links = _placed_by_target(links, graph["links"])
     try:
@@ -124,14 +132,15 @@ def _placed_by_target(links: DataFrame, count: int) -> tuple[DataFrame, _ToLinks
     return placed, lambda scores: placed.join(F.broadcast(scores), "node")
 
 
-def _placed_by_source(links: DataFrame) -> tuple[DataFrame, _ToLinks]:
+def _placed_by_source(links: DataFrame, count: int) -> tuple[DataFrame, _ToLinks]:
     """Links that are ready for a merge join, and the join that shuffles scores to them.
 
     A hub's links are dealt into tiles, and its score is sent to each.
     """
     counts = links.groupBy("node").agg(F.ceil(F.count("*") / _LINKS_PER_TASK).alias("tiles"))
     hubs = checkpoint(counts.where(F.col("tiles") > 1))
-    tiles, partitions = F.ifnull("tiles", F.lit(1)), shuffle_partitions(links.sparkSession)
+    tiles, cores = F.ifnull("tiles", F.lit(1)), links.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(count // _LINKS_PER_TASK + 1, cores), count // _LINKS_PER_SHUFFLE_TASK)
 
     def deal(rows: DataFrame, tile: Column) -> DataFrame:
         tiled = lookup(rows, hubs, "node").withColumn("tile", tile).drop("tiles")
@@ -139,7 +148,12 @@ def _placed_by_source(links: DataFrame) -> tuple[DataFrame, _ToLinks]:
 
     placed = deal(links, F.pmod(F.xxhash64("target"), tiles)).sortWithinPartitions("node", "tile")
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    return placed, lambda scores: placed.join(deal(scores, every_tile), ["node", "tile"])
+
+    def to_links(scores: DataFrame) -> DataFrame:
+        # Without the hint, Spark would broadcast the scores of every step that it finds small.
+        return placed.join(deal(scores, every_tile).hint("merge"), ["node", "tile"])
+
+    return placed, to_links
 
 
 def _converge(scores: DataFrame, to_links: _ToLinks, inflow: float, tolerance: float) -> DataFrame:
@@ -164,8 +178,12 @@ def _converge(scores: DataFrame, to_links: _ToLinks, inflow: float, tolerance: f
         scores, step = checkpoint_and_measure(
             scores, store, total=F.sum(score), gain=F.avg(move), largest_move=F.max(F.abs(move))
         )
-        # Dividing by the total can double the error, hence the margin.
-        if step["largest_move"] <= inflow * tolerance / (2 + tolerance):
+        if _is_settled(step["largest_move"], inflow, tolerance):
             return scores.select("node", (score / step["total"]).alias("score"))
         # An inflow that keeps the total steady lets the scores settle soonest.
         inflow -= step["gain"]
+
+
+def _is_settled(largest_move: float, inflow: float, tolerance: float) -> bool:
+    # Dividing by the total can double the error, hence the margin.
+    return largest_move <= inflow * tolerance / (2 + tolerance)
