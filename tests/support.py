@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.entities import DELETIONS, ENTITIES, STAR_ENTITIES
@@ -71,6 +72,27 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What all the stages that an action runs have read and shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return Work(
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+    )
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples in a fixed order, which rounding errors in doubles hardly affect."""
     if isinstance(rows, DataFrame):

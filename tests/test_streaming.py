@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_table, at, run_sql, write_shop
+from tests.support import assert_same_rows, assert_same_table, at, run_sql, work_of, write_shop
 from tillhouse.entities import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, STAR_ENTITIES
 from tillhouse.plain_sql import plain_sql
 from tillhouse.runtime import literal_rows
@@ -168,6 +168,59 @@ def test_one_old_row_adds_a_range_of_its_own(spark):
     assert value_ranges(batch.where("id < 0"), F.col("id")) == []
 
 
+@pytest.mark.parametrize("first", [None, -(2**63), 0, 2**62 + 1, 2**63 - 1])
+def test_ranges_cover_every_value_whichever_comes_first(spark, first):
+    scattered = [sign * 3**power for sign in (1, -1) for power in range(40)]
+    values = [first, None, *scattered, *scattered, 2**62, 2**62 + 2, -(2**63), 2**63 - 1]
+    ranges = value_ranges(literal_rows(spark, zip(values), "id long"), F.col("id"))
+    assert 1 < len(ranges) <= 16
+    for value in set(values) - {None}:
+        assert sum(low <= value <= high for low, high in ranges) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_odd_clicks_are_deduplicated_in_small_and_large_batches(
+    spark, tmp_path, settings, broadcast_limit
+):
+    def click(event_id, day, visitor=None, event_ts=at("2026-01-01")):
+        row = {"event_id": event_id, "visitor_id": visitor, "event_ts": event_ts}
+        return row | {"_ingested_at": at(f"2026-01-0{day}")}
+
+    incomplete = [click(None, 1), click(1, 1, "untimed", None), click(None, 3)]
+    first = [click(1, 2, "kim"), click(1, 2, "kim"), click(2, 2, ""), click(2, 2)]
+    late = [click(1, 4, "copy"), click(-3, 4, "sam"), click(-3, 4, "sam")]
+    shop = write_shop(tmp_path, bronze_clickstream=[*incomplete, *first, *late])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        events = stream_click_dedupe(spark, shop, batches=4)
+    assert_same_rows(events.select("event_id", "visitor_id"), [(1, "kim"), (2, None), (-3, "sam")])
+
+
+def deduplicate_ids(warehouse, ids):
+    """Deliver a click for each id, and return the work that deduplicating them took."""
+    clicks = ids.select(F.col("id").alias("event_id"), F.lit(at("2026-01-01")).alias("event_ts"))
+    warehouse.table(CLICKSTREAM.bronze_table).append(clicks.to(CLICKSTREAM.bronze_schema))
+    return work_of(warehouse.spark, lambda: LIVE_STREAMS["click_dedupe"].catch_up(warehouse))
+
+
+def test_a_large_batch_of_clicks_is_read_twice_and_the_first_one_once(spark, warehouse, settings):
+    size = 100_000
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        first = deduplicate_ids(warehouse, spark.range(size))
+        second = deduplicate_ids(warehouse, spark.range(size, 2 * size))
+    assert warehouse.read("silver_clickstream").count() == 2 * size
+    assert first.rows_read == size and second.rows_read < 2.1 * size
+
+
+def test_a_small_batch_of_scattered_ids_does_not_shuffle_the_stored_ones(
+    spark, warehouse, settings
+):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        deduplicate_ids(warehouse, spark.range(100_000))
+        work = deduplicate_ids(warehouse, spark.range(0, 101_000, 500, 1))
+    assert warehouse.read("silver_clickstream").count() == 100_002
+    assert work.rows_shuffled < 1000
+
+
 def rows_shuffled(spark):
     """How many rows the stages that Spark still remembers have shuffled, by stage."""
     context = spark.sparkContext._jsc.sc()

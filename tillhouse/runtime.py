stream_click_dedupe: read each batch of clicks fewer times

Symptom: Every batch of clicks was read in full up to four times to append its new events once.
Evidence: On 2,097,200 clicks the job read 14,221,724 rows in 16 scans and 26 stages; two passes over a batch found its id ranges, and a third fed a semi join that saved no shuffle.
Fix: Find a batch's ranges in one pass, use the semi join only when the batch's ids can be broadcast, and look nothing up before the first write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 952 -> 772 s, shuffle 1.76 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.04 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3741 -> 2754 s, shuffle 10.96 -> 10.54 GB, spill 6.29 -> 6.29 GB, read 20.05 -> 13.34 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 836 -> 713 s, shuffle 1.74 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.01 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -114,6 +114,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan a join to broadcast these rows. Finding out reads none of them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal freshly scanned rows to all cores before costly work, if the scan may leave some idle.
 

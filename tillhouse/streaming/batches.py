@@ -20,7 +20,7 @@ from tillhouse.sources.warehouse import Progress, Warehouse
 ApplyBatch = Callable[[DataFrame, Progress], object]
 
 # These bound the size of a batch's filter. Fewer ranges are wider, and so lose nothing.
-_BUCKETS = 1024
+_BUCKETS_PER_DOUBLING = 128
 _MAX_RANGES = 16
 
 
@@ -76,9 +76,15 @@ def value_ranges(batch: DataFrame, number: Column) -> list[tuple[int, int]]:
     As literals in a filter, they let a scan skip the stored rows that the batch cannot affect. One
     very late row adds a narrow range of its own, instead of widening one to all of history.
     """
-    low, high = value_range(batch, number)
-    bucket = F.floor(number.cast("double") / max((high - low) / _BUCKETS, 1))
-    filled = batch.where(number.isNotNull()).groupBy(bucket).agg(F.min(number), F.max(number))
+    values = batch.select(number.alias("value")).where(F.isnotnull("value"))
+    origin = values.first()
+    if origin is None:
+        return []
+    # Buckets widen with their distance from any one of the values. So they are few however far the
+    # values are spread, and the batch is not read a second time to find that out.
+    distance = F.col("value").cast("double") - origin.value
+    bucket = F.floor(F.signum(distance) * F.log2(F.abs(distance) + 1) * _BUCKETS_PER_DOUBLING)
+    filled = values.groupBy(bucket).agg(F.min("value"), F.max("value"))
     spans = sorted(row[1:] for row in filled.collect())
     gaps = {at: spans[at][0] - spans[at - 1][1] - 1 for at in range(1, len(spans))}
     widest = nlargest(_MAX_RANGES - 1, filter(gaps.get, gaps), key=gaps.get)

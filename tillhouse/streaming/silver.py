@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CLICKSTREAM, INGESTED_AT, ORDERS, SOURCE_FILE, Entity
 from tillhouse.operators.rows import earliest_per_key, require
+from tillhouse.runtime import fits_broadcast
 from tillhouse.silver.merge import merge_rows
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.warehouse import Progress, Warehouse
@@ -31,8 +32,8 @@ def follow_click_dedupe(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each event to `silver_clickstream` when it is first delivered, and return that table.
 
     The stored ids are the memory, so a copy is recognised however late it comes. Where trackers
-    number events in sequence, a batch skips the files outside its ranges of ids. What it reads is
-    narrowed to its own ids before any shuffle.
+    number events in sequence, a batch skips the files outside its ranges of ids. A batch that is
+    small enough to be broadcast also narrows what it reads to its own ids before any shuffle.
     """
     events = (
         require(clicks, *CLICKSTREAM.required)
@@ -42,12 +43,17 @@ def follow_click_dedupe(clicks: DataFrame, warehouse: Warehouse) -> DataFrame:
     silver = warehouse.table(CLICKSTREAM.silver_table, events.schema)
     event_id = F.col("event_id")
 
-    def apply(batch: DataFrame, progress: Progress) -> None:
-        ranges = value_ranges(batch, event_id)
+    def stored_near(ids: DataFrame) -> DataFrame:
+        ranges = value_ranges(ids, event_id)
         nearby = silver.read().where(any_of(event_id.between(*bounds) for bounds in ranges))
-        known = nearby.join(batch.select("event_id"), "event_id", "left_semi")
-        first_copies = earliest_per_key(batch, ["event_id"], [INGESTED_AT, "event_ts"])
-        silver.append(first_copies.join(known, "event_id", "left_anti"), progress)
+        # Without a broadcast, this join would read the batch again and still shuffle all `nearby`.
+        return nearby.join(ids, "event_id", "left_semi") if fits_broadcast(ids) else nearby
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        new = earliest_per_key(batch, ["event_id"], [INGESTED_AT, "event_ts"])
+        if silver.exists():
+            new = new.join(stored_near(batch.select("event_id")), "event_id", "left_anti")
+        silver.append(new, progress)
 
     catch_up(events, warehouse, "click_dedupe", apply)
     return silver.read()
