@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -208,6 +209,25 @@ def test_kpi_history_follows_corrections_day_by_day(spark, tmp_path):
     assert_same_rows(kpi_history_backfill(spark, shop), [(day(n), *rest) for n, *rest in expected])
 
 
+def test_kpi_history_copes_with_null_keys_repeats_and_late_orders(spark, tmp_path):
+    unnumbered = line("a", 1, line_number=None)
+    without_order = [line(None, 1000), line("orphan", 1000)]
+    moves = [order("a", 2, "sam"), order("a", 3, "sam"), order("a", 4), order("a", 5, None)]
+    # Made up for the test: a corrupted price, which is amended on the second day.
+    stored_lines = [line("a", math.inf), unnumbered, unnumbered, line("b", None), line("late", 10)]
+    new_lines = [line("a", 5, on=2), line("a", 5, on=2), line("bare", 1000, line_number=None)]
+    shop = write_shop(
+        tmp_path,
+        silver_orders=[*map(order, ["a", "a", "bare", None]), order("b", customer=None)],
+        silver_order_lines=[*stored_lines, *without_order],
+        bronze_orders=[*moves, order("late", 3), order(None, 3)],
+        bronze_order_lines=[*new_lines, *without_order],
+    )
+    expected = [(2, 2, math.inf), (2, 2, 7.0), (3, 3, 17.0), (3, 2, 17.0), (3, 2, 17.0)]
+    history = kpi_history_backfill(spark, shop)
+    assert_same_rows(history, [(day(n), *kpis) for n, kpis in enumerate(expected, 1)])
+
+
 def test_a_deleted_customer_takes_orders_along_but_a_product_does_not(spark, warehouse, tmp_path):
     notices = [("customers", "sam"), ("products", "kite"), ("ORDERS", "a"), ("orders", None)]
     shop = write_shop(

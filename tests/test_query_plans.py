@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import work_of, write_shop
 from tillhouse.analytics.products import top_products_by_category
 from tillhouse.analytics.sales import kpi_country_segment_cube
 from tillhouse.analytics.web import click_sessions, search_term_click_through
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS
+from tillhouse.gold.backfill import kpi_history_backfill
 from tillhouse.gold.facts import order_fact, sales_fact
 from tillhouse.gold.marts import headline_kpis
 from tillhouse.operators.upsert import upsert
@@ -80,6 +82,17 @@ def test_exact_customer_counts_do_not_multiply_the_sales(spark, shop, small_shop
     assert not re.search("Expand.*customer_id", plan(kpi_country_segment_cube(spark, small_shop)))
 
 
+def test_kpi_history_shuffles_the_lines_of_unamended_orders_once(spark, tmp_path, settings):
+    orders = [{"order_id": str(number), "customer_id": "kim"} for number in range(100)]
+    lines = [order | {"line_number": number} for order in orders for number in range(50)]
+    shop = write_shop(
+        tmp_path, silver_orders=orders, silver_order_lines=lines, bronze_order_lines=lines[:1]
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: kpi_history_backfill(spark, shop))
+    assert work.rows_shuffled < 1.2 * len(lines)
+
+
 def test_a_landed_line_is_parsed_once_and_without_python_or_a_shuffle(spark, tmp_path, plan):
     (tmp_path / "orders").mkdir()
     steps = plan(read_landing(spark, str(tmp_path), LandingSource.of(ORDERS, ("jsonl",))))

kpi_history_backfill: follow only what changes through the days

Symptom: The backfill shuffled about seven times the size of its input tables.
Evidence: It wrote 165 MB and read 170 MB in 20 exchanges; each of 1,396,401 stored lines went through three of them although most never change, and orders and lines were joined twice.
Fix: Sum the lines per order, join that once to the orders on the partitioning both have, and keep line versions only for orders that get new lines; unused order columns, versions with the same customer and period ends that never come are dropped early.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 452 s, shuffle 1.88 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 2287 -> 1260 s, shuffle 11.55 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 1.83 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1208 -> 604 MB; with hot keys, at 1 GB of input CPU 602 -> 402 s, shuffle 1.77 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -3,6 +3,9 @@
 Every version of an order or a line holds `since` the day of its load and `until` that of the next.
 Days are numbered from the epoch. Figures are summed per such period, and only the periods, of which
 there are few, are spread over their days.
+
+An order to which bronze brings no line has the same revenue on every day, so one sum stands for its
+lines. Only the lines of the other orders, the `amended` ones, are followed version by version.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import INGESTED_AT, ORDER_LINES, ORDERS, Entity
+from tillhouse.entities import INGESTED_AT, ORDER_LINES, ORDERS, SOURCE_FILE, Entity
 from tillhouse.functions.dates import DAY, time_slot
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import require
 from tillhouse.runtime import checkpoint, stack
 from tillhouse.silver.merge import current_rows
 from tillhouse.sources.shop import ShopData
@@ -34,8 +38,49 @@ def _until_next(keys: Sequence[str]) -> Column:
     return F.lead("since", default=_NEVER).over(Window.partitionBy(*keys).orderBy("since"))
 
 
+def _from_arrival(periods: DataFrame) -> DataFrame:
+    """What is left of each period from the day of its `arrival` on."""
+    cut = periods.withColumn("since", F.greatest("since", "arrival"))
+    return cut.where("since < until").drop("arrival")
+
+
+def _owner_periods(orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The periods in which an order belongs to the same customer."""
+    owner = ["order_id", "customer_id"]
+    stored = orders.select(*owner, F.lit(_ALWAYS).alias("since"))
+    # The customer is the first to break a tie between versions, so later columns cannot change it.
+    versions = _daily_versions(new_orders.select(*owner, INGESTED_AT, SOURCE_FILE), ORDERS)
+    in_order = Window.partitionBy(*ORDERS.keys).orderBy("since")
+    is_first = F.row_number().over(in_order) == 1
+    stays = F.equal_null("customer_id", F.lag("customer_id").over(in_order))
+    return (
+        stack([stored, versions])
+        .withColumn("starts", is_first | ~stays)
+        .where("starts")
+        .select(*owner, "since", _until_next(ORDERS.keys).alias("until"))
+    )
+
+
+def _order_contents(lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Per order, the `arrival` of its first line, whether it is `amended`, and else its revenue."""
+    stored = lines.select("order_id", F.lit(_ALWAYS).alias("since"), line_amount().alias("revenue"))
+    loaded = require(new_lines, *ORDER_LINES.required).select(
+        "order_id", time_slot(INGESTED_AT, DAY).alias("since")
+    )
+    amended = F.bool_or(F.col("since") > _ALWAYS)
+    return (
+        stack([stored, loaded])
+        .groupBy("order_id")
+        .agg(
+            F.min("since").alias("arrival"),
+            amended.alias("amended"),
+            F.when(~amended, F.sum("revenue")).alias("revenue"),
+        )
+    )
+
+
 def _revenue_periods(lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Per order, the revenue of its line versions with each period."""
+    """The order, period and revenue of each version of a line."""
     stored = lines.groupBy(*ORDER_LINES.keys).agg(
         F.lit(_ALWAYS).alias("since"),
         F.count("*").alias("copies"),
@@ -47,8 +92,7 @@ def _revenue_periods(lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         stack([stored, _daily_versions(new_lines, ORDER_LINES)])
         .withColumn("revenue", F.coalesce("revenue", copies * line_amount()))
         .withColumn("until", _until_next(ORDER_LINES.keys))
-        .groupBy("order_id", "since", "until")
-        .agg(F.sum("revenue").alias("revenue"))
+        .select("order_id", "since", "until", "revenue")
     )
 
 
@@ -63,6 +107,7 @@ def _buyer_periods(sold: DataFrame) -> DataFrame:
     open_orders = F.sum("step").over(Window.partitionBy("customer_id").orderBy("since"))
     return (
         sold.select("customer_id", F.inline(steps))
+        .where(F.col("since") < _NEVER)
         .groupBy("customer_id", "since")
         .agg(F.sum("step").alias("step"))
         .withColumns({"until": _until_next(["customer_id"]), "buys": open_orders > 0})
@@ -74,19 +119,14 @@ def kpi_history(
     orders: DataFrame, lines: DataFrame, new_orders: DataFrame, new_lines: DataFrame
 ) -> DataFrame:
     """The KPIs of silver after merging the bronze rows up to each day that bronze spans."""
-    owners = checkpoint(
-        stack([orders.withColumn("since", F.lit(_ALWAYS)), _daily_versions(new_orders, ORDERS)])
-        .withColumn("until", _until_next(ORDERS.keys))
-        .select("order_id", "customer_id", "since", "until")
+    # Both sides are already dealt by order and have a row a day at most, so no key is hot here.
+    owners, contents = _owner_periods(orders, new_orders), _order_contents(lines, new_lines)
+    sold = checkpoint(_from_arrival(owners.join(contents, "order_id")))
+    amended = checkpoint(
+        sold.where("amended").groupBy("order_id").agg(F.min("since").alias("arrival"))
     )
-    revenues = checkpoint(_revenue_periods(lines, new_lines))
-
-    def once_both_exist(periods: DataFrame, others: DataFrame) -> DataFrame:
-        arrivals = others.groupBy("order_id").agg(F.min("since").alias("arrival"))
-        joined = lookup(periods, arrivals, "order_id", "inner")
-        return joined.withColumn("since", F.greatest("since", "arrival")).where("since < until")
+    revenues = _revenue_periods(lookup(lines, amended, "order_id", "left_semi"), new_lines)
 
-    sold = once_both_exist(owners, revenues)
     loaded = time_slot(INGESTED_AT, DAY)
     loads = stack(rows.select(INGESTED_AT) for rows in (new_orders, new_lines))
     span = checkpoint(loads.agg(F.min(loaded).alias("since"), (F.max(loaded) + 1).alias("until")))
@@ -95,7 +135,7 @@ def kpi_history(
         span,
         sold.withColumn("orders", F.lit(1)),
         _buyer_periods(sold).withColumn("customers", F.lit(1)),
-        once_both_exist(revenues, owners),
+        _from_arrival(lookup(revenues, amended, "order_id", "inner")),
     ]
     since, until = F.greatest("since", F.lit(first)), F.least("until", F.lit(end))
     return (
