@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, landed, write_shop
 from tillhouse.analytics.attribution import last_touch_attribution
 from tillhouse.analytics.customers import monthly_revenue_bridge
 from tillhouse.analytics.web import click_sessions, purchase_funnel
-from tillhouse.bronze.inspection import landing_resent_files
+from tillhouse.bronze.inspection import landing_resent_files, landing_schema_inference
 from tillhouse.functions.money import exact_line_amount
 from tillhouse.gold.backfill import kpi_history_backfill
 from tillhouse.gold.deletions import silver_delete_propagation
@@ -197,6 +197,22 @@ def test_a_huge_price_counts_and_an_impossible_one_is_refused(spark):
         amount(9e35)
 
 
+def test_fields_count_per_record_but_a_repeated_path_is_one_file(spark, tmp_path):
+    # Made up for the test: repeated names and a corrupted line.
+    twice = landed("web/a.jsonl", '{"x": 1, "x": "1", "y": 1, "y": null}\n\n{"x": 2}\n{"x":\n{}')
+    other = landed("web/b.json", '[{"x": 3, "z": null}, {"x": 4}]', "2026-03-01")
+    odd = [other | {name: None} for name in ("file_path", "source_name", "file_format", "body")]
+    files = [twice, twice, other | {"landed_at": None}, landed("web/c.json", ""), *odd]
+    assert_same_rows(
+        landing_schema_inference(spark, write_shop(tmp_path, landing_files=files)),
+        [
+            ("web", "x", "string", 2, 1, at("2026-04-02"), True),
+            ("web", "x", "number", 6, 2, loaded(1), True),
+            (None, "x", "number", 2, 1, loaded(1), False),
+        ],
+    )
+
+
 def test_kpi_history_follows_corrections_day_by_day(spark, tmp_path):
     shop = write_shop(
         tmp_path,

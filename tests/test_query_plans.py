@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import work_of, write_shop
+from tests.support import SCHEMAS, landed, work_of, write_shop
 from tillhouse.analytics.products import top_products_by_category
 from tillhouse.analytics.sales import kpi_country_segment_cube
 from tillhouse.analytics.web import click_sessions, search_term_click_through
+from tillhouse.bronze.inspection import delivered_fields
 from tillhouse.entities import CLICKSTREAM, ORDER_LINES, ORDERS
 from tillhouse.gold.backfill import kpi_history_backfill
 from tillhouse.gold.facts import order_fact, sales_fact
@@ -100,6 +103,23 @@ def test_a_landed_line_is_parsed_once_and_without_python_or_a_shuffle(spark, tmp
     assert "Python" not in steps and "Exchange" not in steps
 
 
+@pytest.mark.parametrize("has_large_file", [False, True])
+def test_landed_text_is_shuffled_only_to_balance_it_and_its_fields_once(
+    spark, tmp_path, plan, has_large_file
+):
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "50% of a+b"
+    folder.mkdir()
+    for number in range(cores):
+        records = 100_000 if has_large_file and number == 0 else 1
+        body = "\n".join(f'{{"id": {record}}}' for record in range(records))
+        archive = [landed(f"orders/{number}.jsonl", body)]
+        table = pa.Table.from_pylist(archive, SCHEMAS["landing_files"])
+        pq.write_table(table, folder / f"{number}.parquet")
+    steps = plan(delivered_fields(spark.read.parquet(str(folder))))
+    assert ("RoundRobinPartitioning" in steps) == (has_large_file and cores > 2)
+    assert len(re.findall("Exchange hashpartitioning.*file_path", steps)) == 1
+
+
 def test_a_batch_of_clicks_skips_old_carts_in_the_scan(shop, warehouse, plan):
     visits = single_click_visits(shop.bronze(CLICKSTREAM))
     steps = plan(reopened_visits(warehouse.publish("carts", visits), visits))

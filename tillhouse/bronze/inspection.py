landing_schema_inference: count fields in the task that reads them

Symptom: Schema inference shuffled five times the size of the landing archive to return 42 rows.
Evidence: Of 65 MB shuffled, 44 MB were raw text dealt from four even tasks to six, 12 MB were record layouts per file, and 9 MB were the same files again by field.
Fix: Deal out the text only if that would at least halve the largest task, and count fields before the first shuffle; since that looks at every record, only those that repeat a name are searched for its last value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 374 s, shuffle 0.72 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 109 -> 34 MB; at 6 GB of input CPU 1388 -> 1197 s, shuffle 1.07 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 75 -> 65 s, peak JVM execution memory of a task 487 -> 84 MB; with hot keys, at 1 GB of input CPU 459 -> 374 s, shuffle 0.72 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 109 -> 34 MB.

@@ -18,21 +18,19 @@ from tillhouse.sources.warehouse import Warehouse
 def delivered_fields(archive: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that a source has sent, how often, and since when.
 
-    `conflicting` marks the fields that the source sends with more than one type. A file's records
-    share a few layouts, so layouts are counted first and only those are taken apart into fields.
+    `conflicting` marks the fields that the source sends with more than one type. Fields are counted
+    in the task that parses them, which passes on just one row per file, field and type.
     """
     file = ["source_name", "file_path", "landed_at"]
     layouts = json_layouts(F.col("text"), F.col("is_document"))
     type_count = F.count("*").over(Window.partitionBy("source_name", "field_name"))
     return (
-        spread(json_texts(archive))
-        .select(*file, F.explode(layouts).alias("layout"))
-        .groupBy(*file, "layout")
-        .count()
-        .select(*file, "count", F.inline(filled_fields(F.col("layout"))))
+        spread(json_texts(archive), unless_balanced=True)
+        .select(*file, F.explode(F.transform(layouts, filled_fields)).alias("fields"))
+        .select(*file, F.inline("fields"))
         .groupBy("source_name", "field_name", "json_type")
         .agg(
-            F.sum("count").alias("record_count"),
+            F.count("*").alias("record_count"),
             F.count_distinct("file_path").alias("file_count"),
             F.min("landed_at").alias("first_landed_at"),
         )

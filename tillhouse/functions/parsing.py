@@ -99,11 +99,13 @@ def filled_fields(layout: Column) -> Column:
     """The fields of a record's layout that hold a value. Of a repeated name, the last counts."""
     last_first = F.reverse(layout)
 
-    def is_filled(field: Column, index: Column) -> Column:
-        is_last = F.array_position(last_first["field_name"], field["field_name"]) == index + 1
-        return is_last & field["json_type"].isNotNull()
+    def is_last(field: Column, index: Column) -> Column:
+        return F.array_position(last_first["field_name"], field["field_name"]) == index + 1
 
-    return F.filter(last_first, is_filled)
+    # The search is quadratic in the number of fields, so only a record that needs it pays for it.
+    repeats_a_name = F.size(F.array_distinct(layout["field_name"])) < F.size(layout)
+    fields = F.when(repeats_a_name, F.filter(last_first, is_last)).otherwise(last_first)
+    return F.filter(fields, lambda field: field["json_type"].isNotNull())
 
 
 def csv_records(text: Column) -> Column:

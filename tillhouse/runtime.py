@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -120,13 +124,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, unless_balanced: bool = False) -> DataFrame:
     """Deal freshly scanned rows to all cores before costly work, if the scan may leave some idle.
 
     A scan with more partitions than cores is left alone, so only a small input is ever shuffled.
+
+    Args:
+        unless_balanced: also leave it alone if a shuffle would not even halve its largest task.
+            That is judged by file sizes, so it suits a scan that keeps most of its rows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    partitions = rows.rdd.getNumPartitions()
+    if partitions > cores:
+        return rows
+    # A large file may be a single row group, which one task reads however the file is split.
+    if unless_balanced and 2 * partitions > cores and _largest_file_share(rows) < 2 / cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def _largest_file_share(rows: DataFrame) -> float:
+    """The share of a scan's bytes that its largest file holds."""
+    files = [posixpath.split(unquote(uri)) for uri in rows.inputFiles()]
+    folders = {folder for folder, _ in files}
+    listings = {folder: Folder(rows.sparkSession, folder).sizes() for folder in folders}
+    sizes = [listings[folder][name] for folder, name in files]
+    return max(sizes) / sum(sizes) if any(sizes) else 1
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

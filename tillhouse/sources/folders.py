@@ -30,6 +30,11 @@ class Folder:
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each file, by its name."""
+        statuses = self._system.listStatus(self._path)
+        return {status.getPath().getName(): status.getLen() for status in statuses}
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
