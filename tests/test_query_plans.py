@@ -120,6 +120,11 @@ def test_landed_text_is_shuffled_only_to_balance_it_and_its_fields_once(
     assert len(re.findall("Exchange hashpartitioning.*file_path", steps)) == 1
 
 
+def test_landed_text_is_marked_and_parsed_once_to_find_its_types(shop, plan):
+    steps = plan(delivered_fields(shop.landing_files()))
+    assert steps.count("regexp_replace") == steps.count("from_json") == 1
+
+
 def test_a_batch_of_clicks_skips_old_carts_in_the_scan(shop, warehouse, plan):
     visits = single_click_visits(shop.bronze(CLICKSTREAM))
     steps = plan(reopened_visits(warehouse.publish("carts", visits), visits))

landing_schema_inference: mark the strings of a JSON text once

Symptom: Nearly all the CPU time of schema inference goes into the stage that parses the landed text.
Evidence: The plan held the regular expression that marks string values seven times, and the job took 1420 CPU seconds a GB.
Fix: Pass the marked text to the parser through a lambda, as is already done with the parsed value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 374 s, shuffle 0.72 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 109 -> 34 MB; at 6 GB of input CPU 1388 -> 1197 s, shuffle 1.07 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 75 -> 65 s, peak JVM execution memory of a task 487 -> 84 MB; with hot keys, at 1 GB of input CPU 459 -> 374 s, shuffle 0.72 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 109 -> 34 MB.

@@ -79,7 +79,9 @@ def json_layouts(text: Column, may_be_array: Column) -> Column:
     # Read as text, "1" and 1 look the same, so every string value first gets a leading space.
     # Where the pattern meets a closing quote instead, the space falls outside and changes nothing.
     marked = F.regexp_replace(text, r':\s*+"', "$0 ")
-    records = json_records(marked, may_be_array, MapType(StringType(), StringType()))
+    any_object = MapType(StringType(), StringType())
+    # Through a lambda, the text is marked once, however often `json_records` uses it.
+    records = F.transform(F.array(marked), lambda it: json_records(it, may_be_array, any_object))[0]
 
     def describe(entry: Column) -> Column:
         value = entry["value"]
